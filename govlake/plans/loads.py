@@ -1,0 +1,237 @@
+"""The ways in which a stored table is brought up to date."""
+
+from __future__ import annotations
+
+import logging
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import KW_ONLY, dataclass, replace
+from typing import TYPE_CHECKING
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from govlake.operators.dedupe import without_keys
+from govlake.operators.history import Versioning, current
+from govlake.sources.fetches import MAX_LISTED_FETCHES, Fetches, fetch_day, fetched_at
+from govlake.storage.tables import Change, StoredTable, ValidationError, Version
+
+if TYPE_CHECKING:
+    from govlake.plans.lakehouse import Tables
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Check:
+    """A rule that new rows must meet to be published.
+
+    ``violations`` takes the staged table and the tables named in ``inputs``.
+    """
+
+    violations: Callable[..., DataFrame]
+    inputs: Sequence[str] = ()
+
+
+def require_none(violations: DataFrame, subject: str) -> None:
+    """Raise if a check found anything, with a few examples."""
+    examples = violations.take(5)
+    if examples:
+        raise ValidationError(f"{subject}: {examples}")
+
+
+@dataclass(frozen=True)
+class Table(ABC):
+    """A table that ``build`` computes from the feeds or tables named in ``inputs``."""
+
+    name: str
+    build: Callable[..., DataFrame]
+    inputs: Sequence[str]
+    _: KW_ONLY
+    needs_run_date: bool = False
+    checks: Sequence[Check] = ()
+    report: Callable[[DataFrame], DataFrame] | None = None
+    """A summary of each load, stored beside its rows."""
+
+    @property
+    def layer(self) -> str:
+        prefix = self.name.partition("_")[0]
+        return prefix if prefix in ("bronze", "silver") else "gold"
+
+    def derive(self, tables: Tables) -> DataFrame:
+        """The whole table as a plan over its inputs, with nothing stored."""
+        return tables.call(self.build, self.inputs, self.needs_run_date)
+
+    @abstractmethod
+    def changes(self, tables: Tables, target: StoredTable) -> Iterator[Change]:
+        """What ``target`` lacks. Each change must be published before the next is drawn."""
+
+    def load(self, tables: Tables, target: StoredTable) -> bool:
+        """Bring ``target`` up to date, and tell whether there was anything to do."""
+        changed = False
+        for change in self.changes(tables, target):
+            staged = target.stage(change)
+            for check in self.checks:
+                others = [tables[name] for name in check.inputs]
+                found = check.violations(target.read(staged), *others)
+                require_none(found, f"{self.name} has {check.violations.__name__}")
+            if self.report is not None:
+                target.write_report(staged, self.report(self._reported_rows(target, staged)))
+            target.publish(staged)
+            changed = True
+        return changed
+
+    def _reported_rows(self, target: StoredTable, staged: Version) -> DataFrame:
+        return target.read(staged, staged.new_folders)
+
+
+@dataclass(frozen=True)
+class FeedTable(Table):
+    """A table that takes in the fetches of one feed, and remembers which it has seen."""
+
+    _: KW_ONLY
+    skipped: Callable[[], Column] | None = None
+    """The feed rows that ``build`` has no use for. They are counted for each load."""
+    fetches_per_load: int = MAX_LISTED_FETCHES
+
+    def changes(self, tables: Tables, target: StoredTable) -> Iterator[Change]:
+        feed = tables[self.inputs[0]]
+        while True:
+            version = target.version()
+            seen = version.progress.get("fetches", [])
+            pending = self._pending_fetches(feed, seen)
+            if version.number and not pending:
+                return
+            taken = self._acceptable(sorted(pending), seen)
+            stored = target.read(version) if version.number else None
+            change = self._change(Fetches(feed.where(fetched_at(taken)), taken), stored)
+            counts = {
+                "fetches_taken": len(taken),
+                "fetches_passed_over": len(pending) - len(taken),
+                "rows_skipped": sum(pending[time] for time in taken),
+            }
+            log.info("%s: %s", self.name, counts)
+            yield replace(change, progress={"fetches": sorted([*seen, *pending]), **counts})
+            if len(pending) < self.fetches_per_load:
+                return
+
+    def _pending_fetches(self, feed: DataFrame, seen: list[int]) -> dict[int, int]:
+        """The times of the oldest fetches not seen yet, each with its number of skipped rows."""
+        skipped = F.lit(False) if self.skipped is None else self.skipped()
+        fetches = feed.where(~fetched_at(seen)).groupBy(F.unix_micros("ingestion_ts").alias("time"))
+        return dict(fetches.agg(F.count_if(skipped)).orderBy("time").take(self.fetches_per_load))
+
+    def _acceptable(self, pending: list[int], seen: list[int]) -> list[int]:
+        return pending
+
+    @abstractmethod
+    def _change(self, fetches: Fetches, stored: DataFrame | None) -> Change:
+        """What the fetches add to the stored rows."""
+
+
+@dataclass(frozen=True)
+class History(FeedTable):
+    """Versions merged from snapshots. A load rewrites the current versions, never closed ones."""
+
+    _: KW_ONLY
+    versioning: Versioning
+
+    def derive(self, tables: Tables) -> DataFrame:
+        return self.build(Fetches(tables[self.inputs[0]]))
+
+    def _acceptable(self, pending: list[int], seen: list[int]) -> list[int]:
+        in_order = [time for time in pending if not seen or time > seen[-1]]
+        if len(in_order) < len(pending):
+            log.warning("%s: snapshots older than the stored history are left out", self.name)
+        return in_order
+
+    def _change(self, fetches: Fetches, stored: DataFrame | None) -> Change:
+        rows = self.build(fetches, None if stored is None else current(stored))
+        return Change(rows, partition_by="is_current", replaces_partitions=["true"])
+
+    def _reported_rows(self, target: StoredTable, staged: Version) -> DataFrame:
+        return target.read(staged)
+
+
+@dataclass(frozen=True)
+class DailyLog(FeedTable):
+    """A log that takes one fetch for each UTC day and passes over the others."""
+
+    def derive(self, tables: Tables) -> DataFrame:
+        return self.build(Fetches(tables[self.inputs[0]]))
+
+    def _acceptable(self, pending: list[int], seen: list[int]) -> list[int]:
+        stored_days = set(map(fetch_day, seen))
+        first_of_day = {fetch_day(time): time for time in reversed(pending)}
+        return [time for day, time in first_of_day.items() if day not in stored_days]
+
+    def _change(self, fetches: Fetches, stored: DataFrame | None) -> Change:
+        return Change(self.build(fetches))
+
+
+@dataclass(frozen=True)
+class KeyedLog(FeedTable):
+    """A log that takes from each fetch the records whose key it does not hold yet."""
+
+    def _change(self, fetches: Fetches, stored: DataFrame | None) -> Change:
+        return Change(self.build(fetches.rows, stored))
+
+
+@dataclass(frozen=True)
+class EnrichedLog(Table):
+    """A log that follows its first input, a bronze log. Rows keep the names of their load day.
+
+    Only bronze loads not read before are opened, and of those only unseen ``keys`` are appended.
+    """
+
+    _: KW_ONLY
+    keys: Sequence[str]
+    look_back: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    """Adds to the new bronze rows those older ones that ``build`` needs to see as well."""
+
+    def changes(self, tables: Tables, target: StoredTable) -> Iterator[Change]:
+        bronze = tables.stored(self.inputs[0])
+        available, version = bronze.version(), target.version()
+        done = set(version.progress.get("bronze_folders", [])) & set(available.folders)
+        pending = [folder for folder in available.folders if folder not in done]
+        if version.number and not any(available.folders[folder] for folder in pending):
+            return
+        new = bronze.read(available, pending)
+        if done and self.look_back is not None:
+            new = self.look_back(new, bronze.read(available, done))
+        rows = self.build(new, *(tables[name] for name in self.inputs[1:]))
+        if version.number:
+            rows = without_keys(rows, target.read(version).select(*self.keys).distinct(), self.keys)
+        yield Change(rows, progress={"bronze_folders": list(available.folders)})
+
+
+@dataclass(frozen=True)
+class Rebuilt(Table):
+    """A table that is replaced, rows and schema, whenever one of its inputs has changed."""
+
+    def changes(self, tables: Tables, target: StoredTable) -> Iterator[Change]:
+        built_from = tables.loads_behind(self.inputs)
+        if built_from is not None and self.needs_run_date:
+            built_from["run_date"] = str(tables.run_date)
+        if built_from is None or built_from != target.version().progress.get("built_from"):
+            progress = {"built_from": built_from}
+            yield Change(self.derive(tables), replaces_all=True, progress=progress)
+
+
+@dataclass(frozen=True)
+class View:
+    """A cheaper way to rows that stored tables also hold, for when those are not stored.
+
+    Most leave out name lookups that their readers do not need.
+    """
+
+    name: str
+    build: Callable[..., DataFrame]
+    inputs: Sequence[str]
+    _: KW_ONLY
+    stored_in: Sequence[str]
+    from_stored: Callable[..., DataFrame] = lambda rows: rows
+    needs_run_date: bool = False
+
+    def derive(self, tables: Tables) -> DataFrame:
+        return tables.call(self.build, self.inputs, self.needs_run_date)
