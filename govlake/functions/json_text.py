@@ -9,11 +9,13 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def parse_object(text: Column | str, fields: str) -> Column:
     """The declared ``fields`` of a JSON object as a struct; null unless the text is one.
 
-    Spark stops reading at the brace that closes the root object and ignores what follows. Reading
-    the text as the only element of an array makes trailing text an error too.
+    Spark stops reading at the brace that closes the root object and ignores what follows. So the
+    text is read as the first element of an array, and counts only if the null behind it is next.
     """
-    bracketed = F.concat(F.lit("["), text, F.lit("]"))
-    return F.get(F.from_json(bracketed, f"array<struct<{fields}>>", _STRICT), 0)
+    bracketed = F.concat(F.lit("["), text, F.lit(",null]"))
+    elements = F.from_json(bracketed, f"array<struct<{fields}>>", _STRICT)
+    whole = F.call_function("filter", F.array(elements), F.expr("a -> size(a) = 2 AND a[1] IS NULL"))
+    return F.get(whole, 0)[0]
 
 
 def string_field(text: Column | str, name: str) -> Column:

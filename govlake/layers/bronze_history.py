@@ -69,7 +69,7 @@ def gateways(pages: Fetches, current: DataFrame | None = None) -> DataFrame:
     """
     listings = Fetches(pages.rows.where(~call_unusable()))
     fields = "id string, name string, type string, gatewayStatus string, gatewayAnnotation string"
-    listed = records(listings.until_next(listings.rows), fields).selectExpr(
+    listed = records(listings.spans(listings.rows), fields).selectExpr(
         "record.id AS gateway_id",
         "record.name AS display_name",
         "record.type AS type",
@@ -168,9 +168,9 @@ def _scan_history(
     current: DataFrame | None,
 ) -> DataFrame:
     """History of a paged listing, where an entity can come twice: its least row counts."""
-    entries = listed.select(*versioning.keys, *columns, "ingestion_ts")
-    once = first_per_key(entries, [*versioning.keys, "ingestion_ts"], columns)
-    return _versions(versioning, scans.until_next(once), _reopened(current, scans))
+    (key,) = versioning.keys
+    entries = listed.where(f"{key} IS NOT NULL").selectExpr(key, *columns, "ingestion_ts")
+    return _versions(versioning, scans.spans(entries, one_per=[key]), _reopened(current, scans))
 
 
 def _lookup_history(
@@ -186,20 +186,24 @@ def _lookup_history(
     to repeat the previous answer instead.
     """
     parent = versioning.keys[0]
-    calls = lookups.until_next(lookups.rows)
-    if not lookups.is_single:
-        # Most answers are the same as last time. Merged first, each is parsed only once.
-        answer = [name for name in lookups.rows.columns if name not in (parent, "ingestion_ts")]
-        calls = merge_spans(calls, [parent], answer, call_failed() if keep_skipped else None)
+    # Most answers are the same as last time. As one span, they are parsed only once.
+    calls = lookups.spans(lookups.rows)
     stored = _reopened(current, lookups)
-    if keep_skipped and stored is not None:
-        stored = _outlast_failures(stored, calls, parent, lookups)
+    if keep_skipped:
+        answer = [name for name in lookups.rows.columns if name not in (parent, "ingestion_ts")]
+        calls = merge_spans(calls, [parent], answer, repeats_previous=call_failed())
+        if stored is not None:
+            stored = _outlast_failures(stored, calls, parent, lookups)
     return _versions(versioning, _first_listed(versioning, parse(calls)), stored)
 
 
 def _first_listed(versioning: Versioning, listed: DataFrame) -> DataFrame:
-    """Of a key that one answer lists twice, the first record counts."""
-    return first_per_key(listed, [*versioning.keys, "ingestion_ts"], ["position"]).drop("position")
+    """Of a key that one answer lists twice, the first record counts.
+
+    A key comes in one answer per fetch, so it cannot be hot, and versioning reuses this shuffle.
+    """
+    by_key = listed.repartition(*versioning.keys)
+    return first_per_key(by_key, [*versioning.keys, "ingestion_ts"], ["position"]).drop("position")
 
 
 def _reopened(current: DataFrame | None, fetches: Fetches) -> DataFrame | None:

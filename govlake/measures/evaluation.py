@@ -49,15 +49,15 @@ def evaluate(
     where = where or {}
     _check_request(measures, by, where, run_date)
     labels = {f"_by{position}": column for position, column in enumerate(by)}
-    request = _Request(tables, labels, where, links, with_total)
     settings = {"run_date": run_date, "monthly_cost": monthly_cost}
+    request = _Request(tables, labels, where, links, with_total, settings)
 
     by_reach: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for name in measures:
         by_reach[request.labels_reaching(MEASURES[name])].append(name)
-    result = request.aggregate(tuple(labels), by_reach.pop(tuple(labels), []), settings)
+    result = request.aggregate(tuple(labels), by_reach.pop(tuple(labels), []))
     for reach, names in by_reach.items():
-        result = request.repeat_over(result, request.aggregate(reach, names, settings), reach)
+        result = request.repeat_over(result, reach, names)
 
     return result.selectExpr(
         *(["is_total"] if with_total else []),
@@ -93,6 +93,16 @@ def _output_names(by: Sequence[str]) -> list[str]:
     ]
 
 
+def _copied_into_total(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Each row for its group and, unlabelled, for the total, unless it already says which."""
+    scopes = "array(false, true)"
+    if "is_total" in rows.columns:
+        scopes = f"IF(is_total IS NULL, {scopes}, array(is_total))"
+    others = (name for name in rows.columns if name != "is_total")
+    copies = rows.selectExpr(*others, f"explode({scopes}) AS is_total")
+    return copies.withColumns({name: F.expr(f"IF(is_total, NULL, {name})") for name in labels})
+
+
 @dataclass(frozen=True)
 class _Request:
     tables: Mapping[str, DataFrame]
@@ -101,41 +111,52 @@ class _Request:
     where: Mapping[str, Column | str]
     links: Collection[str]
     with_total: bool
+    settings: Mapping[str, object]
 
     def labels_reaching(self, group: MeasureGroup) -> tuple[str, ...]:
         reached = () if group.ignores_grouping else self._paths(group)
         return tuple(label for label, name in self.labels.items() if _table_of(name) in reached)
 
-    def aggregate(
-        self, labels: Sequence[str], measures: Sequence[str], settings: Mapping[str, object]
-    ) -> DataFrame:
+    def aggregate(self, labels: Sequence[str], measures: Sequence[str]) -> DataFrame:
         """The measures by the given labels. Without measures, just the groups that exist."""
-        groups = list(dict.fromkeys(MEASURES[name] for name in measures)) or [self._bare_groups()]
-        rows = stack(*(self._figures(group, labels) for group in groups))
-        if self.with_total:
-            # A row without figures changes no measure, but makes sure that the total exists.
-            total = literal_frame(rows.sparkSession, [{"is_total": True}], "is_total boolean")
-            rows = stack(rows, total)
+        rows = self._stacked(labels, measures)
         if not measures:
             return rows.select(*self._keys(labels)).distinct()
-        values = [
-            F.expr(MEASURES[name].measures[name].format(**settings)).alias(name)
-            for name in measures
-        ]
-        return rows.groupBy(*self._keys(labels)).agg(*values)
+        return rows.groupBy(*self._keys(labels)).agg(*self._values(measures))
 
-    def repeat_over(self, fine: DataFrame, coarse: DataFrame, labels: Sequence[str]) -> DataFrame:
-        """Give each fine group the measures of the coarser group that it lies in."""
-        keys = self._keys(labels)
-        values = F.struct(*(name for name in coarse.columns if name not in keys))
+    def repeat_over(
+        self, groups: DataFrame, labels: Sequence[str], measures: Sequence[str]
+    ) -> DataFrame:
+        """Add measures that only some of the labels of ``groups`` reach."""
+        rows = self._stacked(labels, measures)
+        values = F.struct(*self._values(measures)).alias("_values")
         if not labels:
-            only = coarse.where("is_total") if self.with_total else coarse
-            return fine.withColumn("_values", only.select(values).scalar()).select(
-                *fine.columns, "_values.*"
+            everything = rows.where("is_total") if self.with_total else rows
+            repeated = groups.withColumn("_values", everything.agg(values).scalar())
+        else:
+            key = F.struct(*self._keys(labels))
+            coarse = rows.groupBy(key.alias("_group")).agg(values)
+            over_nothing = rows.limit(0).agg(values).scalar()
+            repeated = groups.join(coarse, key == F.col("_group"), "left").withColumn(
+                "_values", F.coalesce("_values", over_nothing)
             )
-        keyed = coarse.select(F.struct(*keys).alias("_group"), values.alias("_values"))
-        joined = fine.join(keyed, F.struct(*keys) == F.col("_group"), "left")
-        return joined.select(*fine.columns, "_values.*")
+        return repeated.select(*groups.columns, "_values.*")
+
+    def _values(self, measures: Sequence[str]) -> list[Column]:
+        return [
+            F.expr(MEASURES[name].measures[name].format(**self.settings)).alias(name)
+            for name in measures
+        ]
+
+    def _stacked(self, labels: Sequence[str], measures: Sequence[str]) -> DataFrame:
+        """The labelled figures behind the measures, fact on top of fact."""
+        groups = list(dict.fromkeys(MEASURES[name] for name in measures)) or [self._bare_groups()]
+        rows = stack(*(self._figures(group, labels, len(groups) == 1) for group in groups))
+        if not self.with_total:
+            return rows
+        # A row without figures changes no measure, but makes sure that the total exists.
+        total = literal_frame(rows.sparkSession, [{"is_total": True}], "is_total boolean")
+        return stack(rows, total)
 
     def _keys(self, labels: Sequence[str]) -> list[str]:
         return ["is_total", *labels] if self.with_total else list(labels)
@@ -151,8 +172,11 @@ class _Request:
                 return group
         raise ValueError(f"No relationship ties {list(self.labels.values())} together")
 
-    def _figures(self, group: MeasureGroup, labels: Sequence[str]) -> DataFrame:
-        """The group's figures, on rows that carry the labels and pass the filters."""
+    def _figures(self, group: MeasureGroup, labels: Sequence[str], alone: bool) -> DataFrame:
+        """The group's figures, on rows that carry the labels and pass the filters.
+
+        Unless the group is ``alone``, it is fully reduced before the others' columns widen it.
+        """
         paths = self._paths(group)
         wanted = {*(_table_of(self.labels[label]) for label in labels), *self.where} & set(paths)
         used = [link for link in LINKS if any(link in paths[table] for table in wanted)]
@@ -173,11 +197,11 @@ class _Request:
         rows = self._with_dimensions(rows, group.table, used, labels)
 
         if self.with_total:
-            rows = rows.selectExpr("*", "explode(array(false, true)) AS is_total")
-            rows = rows.withColumns({name: F.expr(f"IF(is_total, NULL, {name})") for name in labels})
-        if group.per:
-            return rows.groupBy(*self._keys(labels), *group.per).agg(*combined)
-        return rows.selectExpr(*self._keys(labels), *group.figures)
+            rows = _copied_into_total(rows, labels)
+        grain = [*self._keys(labels), *group.per]
+        if group.per or (combined and not alone):
+            return rows.groupBy(*grain).agg(*combined)
+        return rows.selectExpr(*grain, *group.figures)
 
     def _labelled(self, rows: DataFrame, table: str, labels: Sequence[str]) -> DataFrame:
         """Apply the table's own filter and add the labels that are columns of it."""
@@ -200,7 +224,12 @@ class _Request:
             dimension = self._with_dimensions(dimension, link.dimension, used, labels)
             columns = [label for label in labels if label in dimension.columns]
             if not link.key_is_unique:
-                dimension = dimension.select(link.key, *columns).distinct()
+                # A fact counts once in each group that shares its key, and once in the total.
+                dimension = dimension.select(link.key, *columns)
+                if self.with_total:
+                    dimension = _copied_into_total(dimension, columns)
+                    columns.append("is_total")
+                dimension = dimension.distinct()
             how = "inner" if self._is_filtered(link.dimension, used) else "left"
             rows = lookup(rows, dimension, link.column, columns, dimension_key=link.key, how=how)
         return rows

@@ -29,11 +29,11 @@ def lookup(
     version history and each row takes the version in force on the date in that column.
     """
     names = columns if isinstance(columns, Mapping) else {name: name for name in columns}
+    wanted = [f"{dimension_key or key} AS _key"]
+    wanted += [f"{source} AS {name}" for name, source in names.items()]
     # Adaptive execution splits a skewed join only if both inputs come straight from a shuffle.
     # A computed key keeps Spark from reusing a partitioning that the dimension already has.
-    wanted = [f"concat({dimension_key or key}, '') AS _key"]
-    wanted += [f"{source} AS {name}" for name, source in names.items()]
-    condition = f"{key} = _key"
+    condition = f"{key} = concat(_key, '')"
     if as_of is not None:
         wanted += ["valid_from AS _from", "valid_to AS _to"]
         condition += f" AND _from <= {as_of} AND (_to IS NULL OR _to > {as_of})"

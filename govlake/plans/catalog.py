@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from govlake.layers import bronze_history, bronze_logs, forecast, gold, silver
+from govlake.operators.history import current
 from govlake.plans.loads import (
     Check,
     DailyLog,
@@ -129,7 +130,7 @@ SILVER = (
     Rebuilt(
         "silver_workspace_roles",
         silver.workspace_roles,
-        ["bronze_workspace_roles", "workspace_versions"],
+        ["bronze_workspace_roles", "current_workspaces"],
     ),
     Rebuilt("silver_item_users", silver.item_users, ["bronze_item_users", "placed_items"]),
     EnrichedLog(
@@ -149,7 +150,7 @@ SILVER = (
     EnrichedLog(
         "silver_job_history",
         silver.job_history,
-        ["bronze_job_history", "workspace_versions"],
+        ["bronze_job_history", "current_workspaces"],
         keys=["job_id"],
         report=_run_stats_by("item_name", "item_type", "is_failure"),
     ),
@@ -167,7 +168,7 @@ SILVER = (
 STAR_SCHEMA = (
     Rebuilt("dim_capacity", gold.dim_capacity, ["silver_capacities"]),
     Rebuilt("dim_workspace", gold.dim_workspace, ["silver_workspaces"]),
-    Rebuilt("dim_item", gold.dim_item, ["item_versions"]),
+    Rebuilt("dim_item", gold.dim_item, ["current_items"]),
     Rebuilt("dim_user", gold.dim_user, ["events"]),
     Rebuilt("dim_gateway", gold.dim_gateway, ["silver_gateways"]),
     Rebuilt("fact_activity", gold.fact_activity, ["events"]),
@@ -196,9 +197,9 @@ STAR_SCHEMA = (
         needs_run_date=True,
         report=_counts_by("lifecycle_status"),
     ),
-    Rebuilt("bridge_item_datasource", gold.bridge_item_datasource, ["datasource_versions"]),
-    Rebuilt("bridge_workspace_access", gold.bridge_workspace_access, ["role_versions"]),
-    Rebuilt("bridge_item_access", gold.bridge_item_access, ["share_versions"]),
+    Rebuilt("bridge_item_datasource", gold.bridge_item_datasource, ["current_datasources"]),
+    Rebuilt("bridge_workspace_access", gold.bridge_workspace_access, ["current_roles"]),
+    Rebuilt("bridge_item_access", gold.bridge_item_access, ["current_shares"]),
 )
 
 FORECAST = (
@@ -231,43 +232,30 @@ def _join_on_item(items: DataFrame, lifecycle: DataFrame) -> DataFrame:
     return items.join(lifecycle, "item_id")
 
 
+def _current_versions(name: str, history: str) -> View:
+    return View(
+        name, current, [f"bronze_{history}"], stored_in=[f"silver_{history}"], from_stored=current
+    )
+
+
 _VIEWS = (
+    _current_versions("current_workspaces", "workspaces"),
+    _current_versions("current_items", "items"),
+    _current_versions("current_datasources", "datasources"),
+    _current_versions("current_roles", "workspace_roles"),
+    _current_versions("current_shares", "item_users"),
     View(
         "workspace_versions",
         bronze_history.WORKSPACES.one_per_day,
         ["bronze_workspaces"],
         stored_in=["silver_workspaces"],
     ),
-    View(
-        "item_versions",
-        bronze_history.ITEMS.one_per_day,
-        ["bronze_items"],
-        stored_in=["silver_items"],
-    ),
     View(
         "placed_items",
         silver.items,
         ["bronze_items", "workspace_versions"],
         stored_in=["silver_items"],
     ),
-    View(
-        "datasource_versions",
-        bronze_history.DATASOURCES.one_per_day,
-        ["bronze_datasources"],
-        stored_in=["silver_datasources"],
-    ),
-    View(
-        "role_versions",
-        bronze_history.WORKSPACE_ROLES.one_per_day,
-        ["bronze_workspace_roles"],
-        stored_in=["silver_workspace_roles"],
-    ),
-    View(
-        "share_versions",
-        bronze_history.ITEM_USERS.one_per_day,
-        ["bronze_item_users"],
-        stored_in=["silver_item_users"],
-    ),
     View(
         "events",
         silver.distinct_events,

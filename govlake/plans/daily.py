@@ -64,13 +64,17 @@ def run_daily(
 ) -> dict[str, Outcome]:
     """Load the tables in dependency order, independent ones side by side.
 
-    ``only`` limits which tables are stored; what else they need is derived from the feeds. A table
-    that still fails after its retries holds back its dependants, the rest of the run goes on, and
-    ``IncompleteRun`` is raised at the end.
+    A table that still fails after its retries holds back its dependants. The rest of the run goes
+    on, and ``IncompleteRun`` is raised at the end.
+
+    ``only`` limits which tables are loaded. Others that they need are read as they stand, or
+    derived from the feeds if they have never been stored.
     """
     if unknown := set(only) - set(TABLES):
         raise ValueError(f"Unknown tables: {sorted(unknown)}")
-    tables = Tables(feeds, lakehouse, only, run_date)
+    if run_date is None and any(TABLES[name].needs_run_date for name in only):
+        raise ValueError("The calendar and the item lifecycle need a run date")
+    tables = Tables(feeds, lakehouse, {*only, *lakehouse.published()}, run_date)
 
     def load_after(table: Table, upstream: list[Future]) -> Outcome:
         if not all(earlier.result().is_good for earlier in upstream):

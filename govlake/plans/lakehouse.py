@@ -28,8 +28,20 @@ class Lakehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
-    def exists(self) -> bool:
-        return Location(self.spark, f"{self.path}/bronze").exists()
+    def published(self) -> list[str]:
+        """The names of the tables that have been loaded, in dependency order."""
+        layers = {table.layer for table in TABLES.values()}
+        folders = {
+            name
+            for layer in layers
+            for name in Location(self.spark, f"{self.path}/{layer}").children()
+        }
+        return [name for name in TABLES if name in folders and self.table(name).exists()]
+
+    def create_views(self) -> None:
+        """Make the tables, as they stand now, available to Spark SQL under their names."""
+        for name in self.published():
+            self.read(name).createOrReplaceTempView(name)
 
     def row_counts(self, names: Iterable[str] = TABLES) -> DataFrame:
         """The rows of each table, as counted when its loads were read back."""
@@ -125,8 +137,11 @@ class Tables:
 
 
 def open_tables(spark: SparkSession, folder: str, run_date: date | None = None) -> Tables:
-    """The tables of a lakehouse folder, or those that a feed folder would give if it were loaded."""
+    """The tables of a lakehouse, or those that a feed folder would give if it were loaded.
+
+    ``run_date`` applies to what is derived. Stored tables keep the date of the run that built them.
+    """
     lakehouse = Lakehouse(spark, folder)
-    if lakehouse.exists():
-        return Tables(lakehouse=lakehouse, stored=TABLES, run_date=run_date)
+    if published := lakehouse.published():
+        return Tables(lakehouse=lakehouse, stored=published, run_date=run_date)
     return Tables(FeedFolder(spark, folder), run_date=run_date)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from govlake.operators.history import current
+from govlake.layers.bronze_history import ITEM_USERS, WORKSPACE_ROLES
 from govlake.plans.lakehouse import open_tables
 from govlake.queries.defaults import RUN_DATE
 from govlake.reports import access, lineage
@@ -21,14 +21,16 @@ def effective_access(spark: SparkSession, folder: str) -> DataFrame:
 def access_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every grant, change and revocation of workspace roles and direct shares."""
     tables = open_tables(spark, folder)
-    return access.access_change_log(tables["role_versions"], tables["share_versions"])
+    return access.access_change_log(
+        WORKSPACE_ROLES.one_per_day(tables["bronze_workspace_roles"]),
+        ITEM_USERS.one_per_day(tables["bronze_item_users"]),
+    )
 
 
 def unused_shares(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Direct shares whose holder has not touched the item for over 45 days."""
     tables = open_tables(spark, folder)
-    shares = current(tables["bronze_item_users"])
-    return access.unused_shares(shares, tables["fact_activity"], run_date)
+    return access.unused_shares(tables["current_shares"], tables["fact_activity"], run_date)
 
 
 def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:

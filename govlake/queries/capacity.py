@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from govlake.layers import forecast
 from govlake.learning.cost_anomalies import score_jumps
-from govlake.operators.history import current
 from govlake.plans.lakehouse import open_tables
 from govlake.plans.loads import require_none
 from govlake.reports import capacity, cost, load_checks
@@ -50,7 +49,7 @@ def capacity_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     tables = open_tables(spark, folder)
     return capacity.capacity_scorecard(
         tables["dim_capacity"],
-        current(tables["bronze_workspaces"]),
+        tables["current_workspaces"],
         tables["dim_item"],
         tables["fact_refresh"],
         tables["fact_activity"],

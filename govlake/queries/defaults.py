@@ -5,5 +5,5 @@ from datetime import UTC, date, datetime
 RUN_DATE = date(2025, 4, 13)
 PAST_INVENTORY_DATE = date(2025, 2, 18)
 NEW_COLUMN_DATE = date(2025, 3, 1)
-TRAINING_CUTOFF = datetime(2025, 3, 17, tzinfo=UTC)
+TRAINING_CUTOFF = date(2025, 3, 17)
 DRILL_CUTOFF = datetime(2025, 4, 8, 12, tzinfo=UTC)

@@ -31,3 +31,8 @@ def entry_points(modules=(*LOADS, *REPORTS)) -> dict[str, Callable[..., DataFram
         and member.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def needs_feeds(entry_point: Callable[..., DataFrame]) -> bool:
+    """Whether an entry point reads raw feeds, so that a lakehouse will not do."""
+    return "feeds" in inspect.signature(entry_point).parameters

@@ -44,7 +44,8 @@ def inventory_over_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """When each item was created, changed, retired or came back, with old and new values."""
-    return change_log(open_tables(spark, folder)["item_versions"], ITEMS.keys, ITEMS.tracked)
+    versions = ITEMS.one_per_day(open_tables(spark, folder)["bronze_items"])
+    return change_log(versions, ITEMS.keys, ITEMS.tracked)
 
 
 def workspace_change_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from govlake.operators.frames import stack
-from govlake.operators.history import current
 from govlake.plans.catalog import BRONZE
 from govlake.plans.lakehouse import Tables, open_tables
 from govlake.plans.loads import History
@@ -35,7 +34,7 @@ def previous_day_activity(spark: SparkSession, feeds: str) -> DataFrame:
 def lookup_targets(spark: SparkSession, feeds: str) -> DataFrame:
     """Every per-item and per-workspace lookup that is due, with how it last ended."""
     tables = open_tables(spark, feeds)
-    workspaces = current(tables["bronze_workspaces"])
+    workspaces = tables["current_workspaces"]
     return load_checks.lookup_targets(tables["dim_item"], workspaces, _lookup_calls(tables))
 
 

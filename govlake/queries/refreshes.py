@@ -1,14 +1,13 @@
 """How healthy refreshes and jobs are, and why they break."""
 
 import logging
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from govlake.functions.times import utc_date
 from govlake.layers import silver
 from govlake.learning import failure_messages, failure_risk
-from govlake.operators.history import current
 from govlake.plans.lakehouse import open_tables
 from govlake.queries.defaults import RUN_DATE, TRAINING_CUTOFF
 from govlake.reports import failures, refreshes
@@ -35,7 +34,7 @@ def refresh_health(spark: SparkSession, folder: str) -> DataFrame:
     """Refreshes, failures, success rate and duration per item and workspace."""
     tables = open_tables(spark, folder)
     return refreshes.refresh_health(
-        tables["fact_refresh"], tables["dim_item"], current(tables["bronze_workspaces"])
+        tables["fact_refresh"], tables["dim_item"], tables["current_workspaces"]
     )
 
 
@@ -99,14 +98,14 @@ def failure_message_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_failure_risk(
-    spark: SparkSession, folder: str, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """The probability of failure of each refresh from ``cutoff`` on, learned from those before."""
     tables = open_tables(spark, folder)
     examples = materialize(
         failure_risk.refresh_features(tables["fact_refresh"], tables["fact_activity"])
     )
-    is_past = F.col("start_time") < cutoff
+    is_past = utc_date("start_time") < cutoff
     model = failure_risk.RiskModel.train(examples.where(is_past))
     predictions = model.predict(examples.where(~is_past))
     log.info("Mean squared error on held-out refreshes: %s", model.errors(predictions).first())

@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from govlake.functions.times import SECONDS_PER_DAY, utc_date
+from govlake.operators.dedupe import first_per_key
 from govlake.operators.ordered import with_preceding
+from govlake.operators.snapshots import fold_snapshots
 
 MAX_LISTED_FETCHES = 4096
 
@@ -51,33 +53,33 @@ class Fetches:
         found = self._distinct().select(F.unix_micros("ingestion_ts")).take(self._max_listed + 1)
         return sorted(time for (time,) in found) if len(found) <= self._max_listed else None
 
-    @property
-    def is_single(self) -> bool:
-        """Whether there is at most one fetch, as in an ordinary daily run."""
-        return self._times is not None and len(self._times) <= 1
-
     def first_time(self) -> Column:
         """Time of the earliest fetch; null if there is none."""
         if self._times is None:
             return self.rows.agg(F.min("ingestion_ts")).scalar()
         return F.timestamp_micros(F.lit(min(self._times, default=None)).cast("bigint"))
 
-    def until_next(self, records: DataFrame) -> DataFrame:
-        """Add ``until``, the time of the fetch after each record's own; null for the last."""
-        if self._times is None:
-            schedule = with_preceding(
-                self._distinct().withColumn("_schedule", F.lit(0)),
-                "until",
-                F.col("ingestion_ts"),
-                keys=["_schedule"],
-                order=[F.desc("ingestion_ts")],
-            )
-            return records.join(schedule, "ingestion_ts").select(*records.columns, "until")
-        if self.is_single:
-            return records.withColumn("until", F.lit(None).cast("timestamp"))
-        following = ", ".join(f"{time}L, {after}L" for time, after in pairwise(self._times))
-        until = f"timestamp_micros(try_element_at(map({following}), unix_micros(ingestion_ts)))"
-        return records.withColumn("until", F.expr(until))
+    def spans(self, entries: DataFrame, one_per: Sequence[str] = ()) -> DataFrame:
+        """Take each fetch as a full snapshot: an entry holds from ``ingestion_ts`` to ``until``.
+
+        ``until`` is the time of a later fetch, or null after the last. If ``one_per`` names a key,
+        only its least entry counts in each fetch.
+        """
+        if self._times is not None and len(self._times) > 1:
+            return fold_snapshots(entries, self._times, one_per)
+        if one_per:
+            key = [*one_per, "ingestion_ts"]
+            entries = first_per_key(entries, key, [c for c in entries.columns if c not in key])
+        if self._times is not None:
+            return entries.withColumn("until", F.lit(None).cast("timestamp"))
+        schedule = with_preceding(
+            self._distinct().withColumn("_schedule", F.lit(0)),
+            "until",
+            F.col("ingestion_ts"),
+            keys=["_schedule"],
+            order=[F.desc("ingestion_ts")],
+        )
+        return entries.join(schedule, "ingestion_ts").select(*entries.columns, "until")
 
     def first_of_each_day(self) -> DataFrame:
         """The rows of each UTC day's earliest fetch."""

@@ -55,7 +55,9 @@ def land(folder: Path | str, name: str, rows: Iterable[Mapping | tuple]) -> None
     """Add one file to a feed, as the collector would."""
     target = Path(folder) / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow(rows, FEED_SCHEMAS[name]), target / f"{uuid.uuid4().hex}.parquet")
+    hidden = target / "_landing"
+    pq.write_table(_arrow(rows, FEED_SCHEMAS[name]), hidden)
+    hidden.rename(target / f"{uuid.uuid4().hex}.parquet")
 
 
 def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
