@@ -21,6 +21,7 @@ from govlake.operators.dedupe import first_per_key
 from govlake.operators.history import current
 from govlake.operators.joins import lookup
 from govlake.operators.ordered import with_preceding
+from govlake.operators.salting import Salting
 
 _VERSION_COLUMNS = ("ingestion_ts", "ingestion_date", "valid_from", "valid_to", "is_current")
 _DATASET_NAMES = {"dataset_name": "item_name", "workspace_name": "workspace_name"}
@@ -99,6 +100,7 @@ def activity_events(bronze: DataFrame, item_versions: DataFrame) -> DataFrame:
         "object_id",
         context,
         dimension_key="item_id",
+        salting=Salting.measure(bronze, "object_id", spread_by=["event_id"]),
     )
     return events.select(*bronze.columns, *context, "is_failure")
 
@@ -145,7 +147,8 @@ def distinct_jobs(sightings: DataFrame) -> DataFrame:
 
 def job_history(bronze: DataFrame, workspace_versions: DataFrame) -> DataFrame:
     """Distinct job runs with the current name of their workspace."""
-    return _with_workspace_name(distinct_jobs(bronze), workspace_versions)
+    salting = Salting.measure(bronze, "workspace_id", spread_by=["job_id"])
+    return _with_workspace_name(distinct_jobs(bronze), workspace_versions, salting)
 
 
 def metric_deltas(bronze: DataFrame) -> DataFrame:
@@ -161,7 +164,8 @@ def metric_deltas(bronze: DataFrame) -> DataFrame:
 
 def item_metrics(bronze: DataFrame, item_versions: DataFrame) -> DataFrame:
     """Rolling item totals with their change and the item's current names."""
-    return with_item_names(metric_deltas(bronze), item_versions)
+    salting = Salting.measure(bronze, "item_id", spread_by=_METRIC_ORDER)
+    return with_item_names(metric_deltas(bronze), item_versions, salting)
 
 
 def with_previous_metrics(new: DataFrame, older: DataFrame) -> DataFrame:
@@ -192,9 +196,12 @@ def daily_utilization(buckets: DataFrame) -> DataFrame:
     )
 
 
-def with_item_names(rows: DataFrame, item_versions: DataFrame) -> DataFrame:
+def with_item_names(
+    rows: DataFrame, item_versions: DataFrame, salting: Salting | None = None
+) -> DataFrame:
     """Add the current ``item_name`` and ``workspace_name`` of each row's item."""
-    return lookup(rows, current(item_versions), "item_id", ["item_name", "workspace_name"])
+    names = ["item_name", "workspace_name"]
+    return lookup(rows, current(item_versions), "item_id", names, salting=salting)
 
 
 def _with_dataset_names(rows: DataFrame, item_versions: DataFrame) -> DataFrame:
@@ -203,8 +210,11 @@ def _with_dataset_names(rows: DataFrame, item_versions: DataFrame) -> DataFrame:
     )
 
 
-def _with_workspace_name(rows: DataFrame, workspace_versions: DataFrame) -> DataFrame:
-    return lookup(rows, current(workspace_versions), "workspace_id", ["workspace_name"])
+def _with_workspace_name(
+    rows: DataFrame, workspace_versions: DataFrame, salting: Salting | None = None
+) -> DataFrame:
+    workspaces_now = current(workspace_versions)
+    return lookup(rows, workspaces_now, "workspace_id", ["workspace_name"], salting=salting)
 
 
 def _metric_order(metrics: DataFrame) -> list[str]:

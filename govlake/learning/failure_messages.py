@@ -4,7 +4,8 @@
 2. Among the messages of one error code, a word that far fewer wordings contain than the words
    around it is a value too. This needs no list of known messages and works in any language.
 3. Messages with equal templates are one problem. Those whose template does not recur are pooled
-   under their error code, with a null template.
+   under their error code, with a null template. So are all messages of a code whose failures
+   seldom agree in their template: there the text is incidental, and the code names the problem.
 
 Every step is a count or an equi-join. Messages are never compared in pairs.
 """
@@ -17,18 +18,20 @@ from govlake.storage.scratch import materialize
 
 RARE_WORD_RATIO = 3
 MIN_RECURRENCES = 3
-MIN_SHARE_OF_CODE = 0.002
+# A code is split by template if two of its failures have at least this chance of sharing one.
+MIN_AGREEMENT = 0.1
 
 # A stack frame tells where a problem struck, not what it is.
 _STACK_FRAME = r"""(?m)^[ \t]+(at |File ").*$"""
 _QUOTED = r""""[^"\n]*"|(?<!\w)'[^'\n]*'"""
 _VALUE_WORD = r"(?<!\S)\S*?(\d|\w[._/\\@]\w)\S*"
+_REPEATED_WILDCARD = r"(?<=\*) \*(?!\S)"
 
 
 def assign_problems(
     failures: DataFrame,
     min_recurrences: int = MIN_RECURRENCES,
-    min_share: float = MIN_SHARE_OF_CODE,
+    min_agreement: float = MIN_AGREEMENT,
 ) -> DataFrame:
     """Add ``problem_id`` and ``template`` to runs with ``run_kind``, ``error_code``, ``message``."""
     runs = materialize(
@@ -36,16 +39,12 @@ def assign_problems(
         .withColumn("wording", _without_values("message"))
         .withColumn("wording_id", _fingerprint("scope", "wording"))
     )
-    wordings = runs.groupBy("wording_id", "scope", "wording").agg(F.count("*").alias("failures"))
-    templates = materialize(_templates(wordings))
-
-    per_scope = templates.groupBy("scope").agg(F.sum("failures").alias("scope_failures"))
-    per_template = templates.groupBy("template_id", "scope", "template").agg(
-        F.sum("failures").alias("failures")
-    )
-    recurring = lookup(per_template, per_scope, "scope", ["scope_failures"]).where(
-        f"failures >= greatest({min_recurrences}, {min_share} * scope_failures)"
+    has_code = F.isnotnull("error_code").alias("has_code")
+    wordings = runs.groupBy("wording_id", "scope", has_code, "wording").agg(
+        F.count("*").alias("failures")
     )
+    templates = materialize(_templates(wordings))
+    recurring = _recurring(templates, min_recurrences, min_agreement)
     known = lookup(templates.drop("template"), recurring, "template_id", ["template"], how="inner")
     return lookup(runs, known, "wording_id", ["template"]).select(
         *failures.columns, _fingerprint("scope", "template").alias("problem_id"), "template"
@@ -64,6 +63,19 @@ def summarize_problems(assigned: DataFrame) -> DataFrame:
     return problems.orderBy(F.desc("failures"), "problem_id")
 
 
+def _recurring(templates: DataFrame, min_recurrences: int, min_agreement: float) -> DataFrame:
+    """The templates that stand for a problem of their own."""
+    per_template = templates.groupBy("template_id", "scope", "has_code", "template").agg(
+        F.expr("double(sum(failures)) AS n")
+    )
+    per_scope = per_template.groupBy("scope").agg(
+        F.expr("try_divide(sum(n * (n - 1)), sum(n) * (sum(n) - 1)) AS agreement")
+    )
+    return lookup(per_template, per_scope, "scope", ["agreement"]).where(
+        f"n >= {min_recurrences} AND (agreement >= {min_agreement} OR NOT has_code)"
+    )
+
+
 def _fingerprint(*columns: str) -> Column:
     return F.md5(F.to_json(F.struct(*columns)))
 
@@ -76,18 +88,18 @@ def _without_values(message: str) -> Column:
 
 def _templates(wordings: DataFrame) -> DataFrame:
     """Give each distinct wording a ``template``, in which its rare words are ``*``."""
-    words = wordings.selectExpr(
-        "wording_id", "scope", "failures", "posexplode(split(wording, ' ')) AS (position, word)"
-    ).withColumn("term", F.concat("scope", "word"))
+    kept = [name for name in wordings.columns if name != "wording"]
+    words = wordings.selectExpr(*kept, "posexplode(split(wording, ' ')) AS (position, word)")
+    words = words.withColumn("term", F.concat("scope", "word"))
     support = words.groupBy("term").agg(F.count_distinct("wording_id").alias("support"))
     rebuilt = (
         lookup(words, support, "term", ["support"])
-        .groupBy("wording_id", "scope", "failures")
+        .groupBy(*kept)
         .agg(F.expr("sort_array(collect_list(struct(position, word, support))) AS words"))
-        .selectExpr("*", "sort_array(words.support)[int(size(words) / 2)] AS typical_support")
+        .selectExpr("*", "sort_array(words.support)[int(size(words) / 2)] AS typical")
     )
-    masked = f"transform(words, w -> IF(w.support * {RARE_WORD_RATIO} > typical_support, w.word, '*'))"
-    template = F.regexp_replace(F.array_join(F.expr(masked), " "), r"(?<=\*) \*(?!\S)", "")
-    return rebuilt.select("wording_id", "scope", "failures", template.alias("template")).withColumn(
+    masked = f"transform(words, w -> IF(w.support * {RARE_WORD_RATIO} > typical, w.word, '*'))"
+    template = F.regexp_replace(F.array_join(F.expr(masked), " "), _REPEATED_WILDCARD, "")
+    return rebuilt.select(*kept, template.alias("template")).withColumn(
         "template_id", _fingerprint("scope", "template")
     )

@@ -9,7 +9,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from govlake.operators.joins import fan_out_join, lookup
+from govlake.operators.joins import lookup
+from govlake.operators.salting import Salting
 from govlake.storage.scratch import materialize
 
 
@@ -22,11 +23,10 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
     paths = materialize(_proper(edges).distinct().withColumn("hops", F.lit(1)))
     depth = 1
     while not (longest := paths.where(F.col("hops") == depth)).isEmpty():
-        extended = fan_out_join(
-            paths.selectExpr("source AS via", "target", f"hops + {depth} AS hops"),
-            longest.selectExpr("source", "target AS via"),
-            "via",
-            spread_by="target",
+        onward = paths.selectExpr("source AS via", "target", f"hops + {depth} AS hops")
+        salting = Salting.measure(onward, "via", spread_by=["target"])
+        extended = lookup(
+            onward, longest, "via", ["source"], dimension_key="target", salting=salting, how="inner"
         )
         known = paths.unionByName(extended.where("source != target").drop("via"))
         paths = materialize(known.groupBy("source", "target").agg(F.min("hops").alias("hops")))

@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from govlake.functions.times import time_slot
-
-ROWS_PER_SALT = 10_000
+from govlake.operators.salting import Salting
 
 
 def lookup(
@@ -21,12 +20,16 @@ def lookup(
     *,
     dimension_key: str | None = None,
     as_of: str | None = None,
+    salting: Salting | None = None,
     how: str = "left",
 ) -> DataFrame:
     """Add dimension ``columns`` to the rows by a text key; rows without a match get nulls.
 
     ``columns`` may map new names to the dimension's names. With ``as_of``, the dimension is a
     version history and each row takes the version in force on the date in that column.
+
+    Adaptive execution splits a key once its input is very large. Pass a ``salting`` where that is
+    too late: for the largest logs, and where a key has many dimension rows and the output fans out.
     """
     names = columns if isinstance(columns, Mapping) else {name: name for name in columns}
     wanted = [f"{dimension_key or key} AS _key"]
@@ -37,8 +40,13 @@ def lookup(
     if as_of is not None:
         wanted += ["valid_from AS _from", "valid_to AS _to"]
         condition += f" AND _from <= {as_of} AND (_to IS NULL OR _to > {as_of})"
-    joined = rows.join(dimension.selectExpr(*wanted), F.expr(condition), how)
-    return joined.drop("_key", "_from", "_to")
+    dimension = dimension.selectExpr(*wanted)
+    if salting is not None and salting.salts:
+        rows = salting.scatter(rows, key, "_salt")
+        dimension = salting.replicate(dimension, "_key", "_key_salt")
+        condition += " AND _salt = _key_salt"
+    joined = rows.join(dimension, F.expr(condition), how)
+    return joined.drop("_key", "_from", "_to", "_salt", "_key_salt")
 
 
 def join_within(
@@ -63,30 +71,3 @@ def join_within(
         .where(F.col(time).between(start, end))
         .drop("_slot")
     )
-
-
-def fan_out_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    *,
-    spread_by: str,
-    rows_per_salt: int = ROWS_PER_SALT,
-) -> DataFrame:
-    """Many-to-many inner join on a text key, whose output may be far larger than its inputs.
-
-    Adaptive execution judges skew by input size and would miss that. So the left rows of a crowded
-    key are salted by ``spread_by``, and only that key's right rows are copied to each salt.
-    """
-    crowded = (
-        left.groupBy(key)
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        .where("_salts > 1")
-    )
-    salted = lookup(left, crowded, key, ["_salts"]).selectExpr(
-        *left.columns, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1)) AS _salt"
-    )
-    copied = lookup(right, crowded, key, ["_salts"]).selectExpr(
-        *right.columns, "explode(sequence(0L, coalesce(_salts, 1) - 1)) AS _salt"
-    )
-    return salted.join(copied, [key, "_salt"]).drop("_salt")

@@ -40,27 +40,27 @@ def _nearest_earlier_value(keys: Sequence[str], order: Sequence[Column | str]) -
 def _preceding_by_slices(
     valued: DataFrame, name: str, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
+    slices = int(valued.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The partition of origin is the last sort key, so even equal copies spread over slices.
     # Writing the slices fixes their sampled bounds and row positions against any recomputation.
     sliced = materialize(
         valued.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*keys, *order, "_origin")
+        .repartitionByRange(slices, *keys, *order, "_origin")
         .sortWithinPartitions(*keys, *order)
         .withColumns(
             {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
         )
     ).withColumn("_key", F.struct(*keys))
     # A slice hands on only the key it ends with, so there is one handover row per slice.
-    slice_ends = sliced.groupBy("_slice").agg(
-        F.max(F.when(F.isnotnull("_value"), F.struct("_position", "_key", "_value"))).alias(
-            "_value"
-        )
-    )
+    candidate = F.when(F.isnotnull("_value"), F.struct("_position", "_key", "_value"))
+    slice_ends = sliced.groupBy("_slice").agg(F.max(candidate).alias("_value"))
     handovers = slice_ends.select("_slice", _nearest_earlier_value([], ["_slice"]).alias("_handed"))
     within_slice = _nearest_earlier_value(["_slice", *keys], ["_position"])
     handed_over = F.expr("CASE WHEN _handed._key <=> _key THEN _handed._value END")
-    return sliced.join(F.broadcast(handovers), "_slice").withColumn(
-        name, F.coalesce(within_slice, handed_over)
+    return (
+        sliced.repartitionById(slices, "_slice")
+        .join(F.broadcast(handovers), "_slice")
+        .withColumn(name, F.coalesce(within_slice, handed_over))
     )
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from govlake.functions.times import utc_date, year_month
 from govlake.operators.frames import stack
 from govlake.operators.history import change_log
-from govlake.operators.joins import fan_out_join
+from govlake.operators.joins import lookup
+from govlake.operators.salting import Salting
+from govlake.storage.scratch import materialize
 
 UNUSED_AFTER_DAYS = 45
 USER_SKETCH_BITS = 13
@@ -19,21 +21,20 @@ def effective_access(items: DataFrame, roles: DataFrame, shares: DataFrame) -> D
 
     The two kinds identify people differently and are not matched. Groups are not expanded.
     """
-    placed = items.select("item_id", "workspace_id")
+    placed = materialize(items.select("item_id", "workspace_id"))
     principal = ["principal_display_name", "principal_type"]
-    by_role = roles.selectExpr(
-        "workspace_id", "'workspace' AS origin", "principal_id", *principal, "role AS access_level"
-    )
-    by_share = shares.selectExpr(
-        "item_id",
-        "'direct' AS origin",
-        "principal_identifier",
-        *principal,
-        "access_right AS access_level",
+    by_role = lookup(
+        placed,
+        roles.withColumnRenamed("role", "access_level"),
+        "workspace_id",
+        ["principal_id", *principal, "access_level"],
+        salting=Salting.measure(placed, "workspace_id", spread_by=["item_id"]),
+        how="inner",
     )
+    by_share = placed.join(shares.withColumnRenamed("access_right", "access_level"), "item_id")
     grants = stack(
-        fan_out_join(placed, by_role, "workspace_id", spread_by="item_id"),
-        placed.join(by_share, "item_id"),
+        by_role.withColumn("origin", F.lit("workspace")),
+        by_share.withColumn("origin", F.lit("direct")),
     )
     return grants.select(
         *placed.columns,

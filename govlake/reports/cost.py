@@ -32,8 +32,12 @@ def latest_cu_by_item(usage: DataFrame) -> DataFrame:
 
 def costliest_of_latest_snapshot(metrics: DataFrame, count: int = TOP_CONSUMERS) -> DataFrame:
     """Rank the enriched metric rows of the most recent snapshot by their rolling total."""
+    return _ranked(latest_snapshot(metrics, "ingestion_date"), count)
+
+
+def _ranked(snapshot: DataFrame, count: int) -> DataFrame:
     order = [F.desc_nulls_last("sum_cu"), *_COST_TIE_BREAK, "delta_cu"]
-    return top(latest_snapshot(metrics, "ingestion_date"), order, count).select(
+    return top(snapshot, order, count).select(
         "place",
         "item_id",
         "item_name",
@@ -49,11 +53,13 @@ def costliest_of_latest_snapshot(metrics: DataFrame, count: int = TOP_CONSUMERS)
 def top_consumers(
     bronze_metrics: DataFrame, item_versions: DataFrame, count: int = TOP_CONSUMERS
 ) -> DataFrame:
-    """The costliest rows of the most recent snapshot, enriching only the items that make the list."""
-    latest = latest_snapshot(bronze_metrics, "ingestion_date").select("item_id", "sum_cu")
-    leaders = latest.orderBy(F.desc_nulls_last("sum_cu"), "item_id").take(count)
+    """The costliest rows of the latest snapshot. Only items that make the list are enriched."""
+    order = [F.desc("ingestion_date"), F.desc_nulls_last("sum_cu"), "item_id"]
+    leaders = bronze_metrics.orderBy(*order).select("item_id", "ingestion_date").take(count)
+    latest_date = leaders[0].ingestion_date if leaders else None
     their_rows = bronze_metrics.where(F.col("item_id").isin([row.item_id for row in leaders]))
-    return costliest_of_latest_snapshot(silver.item_metrics(their_rows, item_versions), count)
+    enriched = silver.with_item_names(silver.metric_deltas(their_rows), item_versions)
+    return _ranked(enriched.where(F.col("ingestion_date") == latest_date), count)
 
 
 def cost_kpis(utilization: DataFrame, monthly_cost: float = MONTHLY_COST_USD) -> DataFrame:

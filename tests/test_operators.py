@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from govlake.functions.times import add_seconds
 from govlake.operators.dedupe import first_sightings
 from govlake.operators.graph import connected_components, reachable_pairs
-from govlake.operators.joins import fan_out_join, join_within, lookup
+from govlake.operators.joins import join_within, lookup
 from govlake.operators.ordered import top, with_preceding
+from govlake.operators.salting import Salting
 from tests.support import assert_same_rows, day, fetch, frame, settings, tuples
 
 EDGES = "source string, target string"
@@ -96,12 +97,18 @@ def test_preceding_value_of_equal_copies_is_null_exactly_once(spark):
         assert_same_rows(result.groupBy("before").count(), [(None, 1), (7, 399)])
 
 
-def test_fan_out_join_equals_a_plain_join(spark):
-    keys = ["hot"] * 40 + ["a", "a", "lonely", None]
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_a_salted_lookup_spreads_hot_keys_and_equals_a_plain_join(spark, how):
+    keys = ["hot"] * 40 + [None] * 20 + ["a", "a", "", "lonely"]
     left = frame(spark, "key string, id int", [(key, n) for n, key in enumerate(keys)])
-    right = frame(spark, "key string, role int", [("hot", 1), ("hot", 1), ("a", 2), (None, 3)])
-    salted = fan_out_join(left, right, "key", spread_by="id", rows_per_salt=7)
-    assert_same_rows(salted, left.join(right, "key"))
+    partners = [("hot", 1), ("hot", 1), ("a", 2), ("", 3), (None, 4)]
+    right = frame(spark, "key string, role int", partners)
+    salting = Salting.measure(left, "key", spread_by=["id"], rows_per_salt=7)
+    assert salting.salts == {"hot": 6, "": 4}
+    sizes = salting.scatter(left, "key", "salt").groupBy("key", "salt").count()
+    assert max(size for (size,) in tuples(sizes, "count")) < 15
+    salted = lookup(left, right, "key", ["role"], salting=salting, how=how)
+    assert_same_rows(salted, left.join(right, "key", how))
 
 
 @pytest.mark.parametrize("slot_seconds", [7, 60, 3600])
