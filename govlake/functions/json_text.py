@@ -14,7 +14,7 @@ def parse_object(text: Column | str, fields: str) -> Column:
     """
     bracketed = F.concat(F.lit("["), text, F.lit(",null]"))
     elements = F.from_json(bracketed, f"array<struct<{fields}>>", _STRICT)
-    whole = F.call_function("filter", F.array(elements), F.expr("a -> size(a) = 2 AND a[1] IS NULL"))
+    whole = F.filter(F.array(elements), lambda read: (F.size(read) == 2) & F.get(read, 1).isNull())
     return F.get(whole, 0)[0]
 
 

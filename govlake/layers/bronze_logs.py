@@ -11,7 +11,7 @@ from govlake.functions.text import empty_to_null, first_present
 from govlake.functions.times import parse_time, seconds_between, utc_date
 from govlake.operators.dedupe import first_per_key, first_sightings, without_keys
 from govlake.sources.fetches import Fetches
-from govlake.sources.responses import records
+from govlake.sources.responses import records, spread_for_parsing
 
 BUCKET_KEY = ("sku", "window_start_time")
 
@@ -107,7 +107,8 @@ def job_sightings(lookups: DataFrame) -> DataFrame:
         "start_time": parse_time("record.startTimeUtc"),
         "end_time": parse_time("record.endTimeUtc"),
     }
-    runs = records(lookups, fields).where("record.id IS NOT NULL").withColumns(times)
+    calls = spread_for_parsing(lookups, "item_id", "ingestion_ts")
+    runs = records(calls, fields).where("record.id IS NOT NULL").withColumns(times)
     return runs.select(
         F.expr("record.id AS job_id"),
         "item_id",
@@ -138,8 +139,11 @@ def cu_buckets(buckets: DataFrame, stored: DataFrame | None = None) -> DataFrame
     """Each 30-second bucket of a SKU as it was first delivered."""
     readings = [name for name in buckets.columns if name != "ingestion_ts"]
     first = first_per_key(buckets, BUCKET_KEY, ["ingestion_ts"])
-    unseen = first if stored is None else without_keys(first, stored, BUCKET_KEY)
-    return unseen.select(*readings, *_ingestion_stamp())
+    if stored is not None:
+        # Fetches overlap by days only, so file statistics rule out nearly all stored buckets.
+        oldest = buckets.agg(F.min("window_start_time")).scalar()
+        first = without_keys(first, stored.where(F.col("window_start_time") >= oldest), BUCKET_KEY)
+    return first.select(*readings, *_ingestion_stamp())
 
 
 def _ingestion_stamp() -> list[Column | str]:

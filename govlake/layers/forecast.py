@@ -221,7 +221,7 @@ def _fitted(series: DataFrame) -> DataFrame:
 
 
 def _band(z_score: float) -> list[Column]:
-    """The line at ``x`` and its band. Use cannot be negative, and without a line all three are 0."""
+    """The line at ``x`` and its band. None goes below 0, and without a line all three are 0."""
     line = F.expr("intercept + slope * x")
     margin = F.col("residual_std") * z_score
     curves = {

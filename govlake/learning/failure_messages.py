@@ -33,7 +33,7 @@ def assign_problems(
     min_recurrences: int = MIN_RECURRENCES,
     min_agreement: float = MIN_AGREEMENT,
 ) -> DataFrame:
-    """Add ``problem_id`` and ``template`` to runs with ``run_kind``, ``error_code``, ``message``."""
+    """Add ``problem_id`` and ``template`` to failed runs, by kind, error code and message."""
     runs = materialize(
         failures.withColumn("scope", _fingerprint("run_kind", "error_code"))
         .withColumn("wording", _without_values("message"))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class Link:
-    """``table.column`` refers to ``dimension.key``. An optional link is followed only on request."""
+    """``table.column`` refers to ``dimension.key``. Optional links are followed on request."""
 
     table: str
     column: str

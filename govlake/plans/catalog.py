@@ -158,7 +158,7 @@ SILVER = (
         "silver_item_metrics",
         silver.item_metrics,
         ["bronze_item_metrics", "placed_items"],
-        keys=["item_id", "ingestion_date"],
+        keys=["ingestion_date"],
         look_back=silver.with_previous_metrics,
         report=cost.costliest_of_latest_snapshot,
     ),

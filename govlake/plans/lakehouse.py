@@ -12,6 +12,7 @@ from govlake.plans.catalog import TABLES, VIEWS
 from govlake.sources.feeds import FeedFolder
 from govlake.sources.schemas import FEED_SCHEMAS
 from govlake.storage.files import Location
+from govlake.storage.scratch import materialize
 from govlake.storage.tables import StoredTable
 
 
@@ -60,7 +61,7 @@ class Tables:
     """Feeds, tables and views as DataFrames: ``tables["dim_item"]``.
 
     Tables named in ``stored`` are read from the lakehouse. Any other is a plan over its inputs,
-    in the end over the feeds.
+    in the end over the feeds. Those named in ``reused`` are computed only once, into scratch space.
     """
 
     def __init__(
@@ -69,11 +70,13 @@ class Tables:
         lakehouse: Lakehouse | None = None,
         stored: Collection[str] = (),
         run_date: date | None = None,
+        reused: Collection[str] = (),
     ):
         self.run_date = run_date
         self._feeds = feeds
         self._lakehouse = lakehouse
         self._stored = frozenset(stored)
+        self._reused = frozenset(reused)
         self._frames: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -130,18 +133,21 @@ class Tables:
             return self.stored(name).read()
         if self._is_stored_view(name):
             return self.call(VIEWS[name].from_stored, VIEWS[name].stored_in)
-        return (TABLES.get(name) or VIEWS[name]).derive(self)
+        derived = (TABLES.get(name) or VIEWS[name]).derive(self)
+        return materialize(derived) if name in self._reused else derived
 
     def _is_stored_view(self, name: str) -> bool:
         return name in VIEWS and self._stored.issuperset(VIEWS[name].stored_in)
 
 
-def open_tables(spark: SparkSession, folder: str, run_date: date | None = None) -> Tables:
+def open_tables(
+    spark: SparkSession, folder: str, run_date: date | None = None, reused: Collection[str] = ()
+) -> Tables:
     """The tables of a lakehouse, or those that a feed folder would give if it were loaded.
 
     ``run_date`` applies to what is derived. Stored tables keep the date of the run that built them.
     """
     lakehouse = Lakehouse(spark, folder)
     if published := lakehouse.published():
-        return Tables(lakehouse=lakehouse, stored=published, run_date=run_date)
-    return Tables(FeedFolder(spark, folder), run_date=run_date)
+        return Tables(lakehouse=lakehouse, stored=published, run_date=run_date, reused=reused)
+    return Tables(FeedFolder(spark, folder), run_date=run_date, reused=reused)

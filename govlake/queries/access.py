@@ -4,7 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from govlake.layers.bronze_history import ITEM_USERS, WORKSPACE_ROLES
+from govlake.layers.bronze_history import DATASOURCES, GATEWAYS, ITEM_USERS, WORKSPACE_ROLES
+from govlake.operators.history import change_log
 from govlake.plans.lakehouse import open_tables
 from govlake.queries.defaults import RUN_DATE
 from govlake.reports import access, lineage
@@ -12,7 +13,7 @@ from govlake.reports import access, lineage
 
 def effective_access(spark: SparkSession, folder: str) -> DataFrame:
     """Who can see each current item, through a workspace role or a direct share."""
-    tables = open_tables(spark, folder)
+    tables = open_tables(spark, folder, reused=["dim_item"])
     return access.effective_access(
         tables["dim_item"], tables["bridge_workspace_access"], tables["bridge_item_access"]
     )
@@ -46,6 +47,18 @@ def gateway_dependencies(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def gateway_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """When each gateway appeared, went offline, came back, was reconfigured or was removed."""
+    versions = open_tables(spark, folder)["silver_gateways"]
+    return change_log(versions, GATEWAYS.keys, GATEWAYS.tracked)
+
+
+def datasource_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """When each dataset gained or lost a source, or had one pointed elsewhere."""
+    versions = DATASOURCES.one_per_day(open_tables(spark, folder)["bronze_datasources"])
+    return change_log(versions, DATASOURCES.keys, DATASOURCES.tracked)
+
+
 def lineage_impact(spark: SparkSession, feeds: str) -> DataFrame:
     """Everything downstream of each store or dataset, through any number of steps."""
     tables = open_tables(spark, feeds)

@@ -18,10 +18,16 @@ def inventory_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def items_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    """Item types ranked by their number of items. These are also the choices of a type filter."""
+    """Item types ranked by their number of items."""
     return inventory.items_by_type(open_tables(spark, folder)["dim_item"])
 
 
+def item_type_choices(spark: SparkSession, folder: str) -> DataFrame:
+    """The item types by which the refresh reports can be narrowed."""
+    items = open_tables(spark, folder)["dim_item"]
+    return items.select("item_type").distinct().orderBy("item_type")
+
+
 def workspace_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Current workspaces by type, state and trial capacity."""
     return inventory.workspace_counts(open_tables(spark, folder)["dim_workspace"])

@@ -1,11 +1,15 @@
 """Checks on what the collector fetched and on what was loaded from it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from govlake.measures.relationships import LINKS
 from govlake.operators.frames import stack
 from govlake.plans.catalog import BRONZE
 from govlake.plans.lakehouse import Tables, open_tables
 from govlake.plans.loads import History
+from govlake.queries.defaults import RUN_DATE
 from govlake.reports import load_checks
 
 
@@ -21,6 +25,18 @@ def history_load_check(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def relationship_check(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """For each relationship of the star schema, the rows that find no partner in the dimension."""
+    linked = {table for link in LINKS for table in (link.table, link.dimension)}
+    tables = open_tables(spark, folder, run_date, reused=linked)
+    return stack(
+        *(
+            load_checks.unmatched_keys(tables[link.table], tables[link.dimension], link)
+            for link in LINKS
+        )
+    )
+
+
 def activity_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Audit rows and new events per load day, activity and outcome."""
     return load_checks.activity_counts(open_tables(spark, folder)["bronze_activity_events"])

@@ -10,6 +10,8 @@ from govlake.measures.evaluation import evaluate
 from govlake.plans.lakehouse import open_tables
 from govlake.queries.defaults import RUN_DATE
 
+_SHARED_TABLES = ("dim_item", "dim_workspace", "silver_capacities", "fact_capacity_utilization")
+
 
 def measure_query(
     spark: SparkSession,
@@ -21,7 +23,7 @@ def measure_query(
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Any measures under any grouping and filter, with a total. By default, all of them per SKU."""
-    tables = open_tables(spark, folder, run_date)
+    tables = open_tables(spark, folder, run_date, reused=_SHARED_TABLES)
     return evaluate(
         tables, measures, by, where, links=links, with_total=bool(by), run_date=run_date
     )

@@ -1,13 +1,15 @@
 """How healthy refreshes and jobs are, and why they break."""
 
 import logging
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from govlake.functions.times import utc_date
 from govlake.layers import silver
-from govlake.learning import failure_messages, failure_risk
+from govlake.learning import failure_messages
+from govlake.learning.failure_risk import RiskModel, refresh_features
 from govlake.plans.lakehouse import open_tables
 from govlake.queries.defaults import RUN_DATE, TRAINING_CUTOFF
 from govlake.reports import failures, refreshes
@@ -16,25 +18,29 @@ from govlake.storage.scratch import materialize
 log = logging.getLogger(__name__)
 
 
-def refresh_kpis(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+def refresh_kpis(
+    spark: SparkSession, folder: str, run_date: date = RUN_DATE, item_types: Collection[str] = ()
+) -> DataFrame:
     """Headline refresh health and distinct users, per item type and for the tenant."""
     tables = open_tables(spark, folder)
     return refreshes.refresh_kpis(
-        tables["fact_refresh"], tables["fact_activity"], tables["dim_item"], run_date
+        tables["fact_refresh"], tables["fact_activity"], tables["dim_item"], run_date, item_types
     )
 
 
-def failures_by_item(spark: SparkSession, folder: str) -> DataFrame:
+def failures_by_item(
+    spark: SparkSession, folder: str, item_types: Collection[str] = ()
+) -> DataFrame:
     """Item names ranked by their failed refreshes."""
     tables = open_tables(spark, folder)
-    return refreshes.failures_by_item(tables["fact_refresh"], tables["dim_item"])
+    return refreshes.failures_by_item(tables["fact_refresh"], tables["dim_item"], item_types)
 
 
-def refresh_health(spark: SparkSession, folder: str) -> DataFrame:
+def refresh_health(spark: SparkSession, folder: str, item_types: Collection[str] = ()) -> DataFrame:
     """Refreshes, failures, success rate and duration per item and workspace."""
     tables = open_tables(spark, folder)
     return refreshes.refresh_health(
-        tables["fact_refresh"], tables["dim_item"], tables["current_workspaces"]
+        tables["fact_refresh"], tables["dim_item"], tables["current_workspaces"], item_types
     )
 
 
@@ -101,12 +107,22 @@ def refresh_failure_risk(
     spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:
     """The probability of failure of each refresh from ``cutoff`` on, learned from those before."""
-    tables = open_tables(spark, folder)
-    examples = materialize(
-        failure_risk.refresh_features(tables["fact_refresh"], tables["fact_activity"])
-    )
-    is_past = utc_date("start_time") < cutoff
-    model = failure_risk.RiskModel.train(examples.where(is_past))
-    predictions = model.predict(examples.where(~is_past))
+    model, predictions = _held_out_risk(spark, folder, cutoff)
     log.info("Mean squared error on held-out refreshes: %s", model.errors(predictions).first())
     return predictions
+
+
+def refresh_risk_accuracy(
+    spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
+    """The error of the failure risk on held-out refreshes, beside that of a constant guess."""
+    model, predictions = _held_out_risk(spark, folder, cutoff)
+    return model.errors(predictions)
+
+
+def _held_out_risk(spark: SparkSession, folder: str, cutoff: date) -> tuple[RiskModel, DataFrame]:
+    tables = open_tables(spark, folder)
+    examples = materialize(refresh_features(tables["fact_refresh"], tables["fact_activity"]))
+    is_past = utc_date("start_time") < cutoff
+    model = RiskModel.train(examples.where(is_past))
+    return model, model.predict(examples.where(~is_past))

@@ -8,7 +8,8 @@ WITH RECURSIVE edges AS (
     )
     WHERE source IN (SELECT item_id FROM dim_item) AND target IN (SELECT item_id FROM dim_item)
 ), search AS (
-    SELECT DISTINCT source AS upstream_id, 0 AS hops, [source] AS frontier, [source] AS seen FROM edges
+    SELECT DISTINCT source AS upstream_id, 0 AS hops, [source] AS frontier, [source] AS seen
+    FROM edges
     UNION ALL
     SELECT upstream_id, hops + 1, list(DISTINCT target), seen || list(DISTINCT target)
     FROM (SELECT *, unnest(frontier) AS source FROM search) JOIN edges USING (source)

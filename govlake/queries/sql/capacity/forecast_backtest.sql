@@ -11,7 +11,8 @@ WITH points AS (
     FROM training GROUP BY sku, n
 )
 SELECT sku, n AS train_weeks, week_start_date, x - n + 1 AS horizon, y AS cu_actual,
-       greatest(0, a + b * x) AS cu_forecast, greatest(0, a + b * x - 1.96 * s) AS cu_forecast_lower,
+       greatest(0, a + b * x) AS cu_forecast,
+       greatest(0, a + b * x - 1.96 * s) AS cu_forecast_lower,
        greatest(0, a + b * x + 1.96 * s) AS cu_forecast_upper,
        100 * (cu_forecast - y) / nullif(y, 0) AS error_pct
 FROM fits JOIN points USING (sku) WHERE x >= n

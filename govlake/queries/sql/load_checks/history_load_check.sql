@@ -2,26 +2,27 @@ WITH versions AS (
     SELECT 'bronze_capacities' AS table_name, [capacity_id] AS entity, valid_from, valid_to
     FROM bronze_capacities
     UNION ALL
-    SELECT 'bronze_workspaces' AS table_name, [workspace_id] AS entity, valid_from, valid_to
+    SELECT 'bronze_workspaces', [workspace_id], valid_from, valid_to
     FROM bronze_workspaces
     UNION ALL
-    SELECT 'bronze_items' AS table_name, [item_id] AS entity, valid_from, valid_to
+    SELECT 'bronze_items', [item_id], valid_from, valid_to
     FROM bronze_items
     UNION ALL
-    SELECT 'bronze_gateways' AS table_name, [gateway_id] AS entity, valid_from, valid_to
+    SELECT 'bronze_gateways', [gateway_id], valid_from, valid_to
     FROM bronze_gateways
     UNION ALL
-    SELECT 'bronze_datasources' AS table_name, [dataset_id, datasource_id] AS entity, valid_from, valid_to
+    SELECT 'bronze_datasources', [dataset_id, datasource_id], valid_from, valid_to
     FROM bronze_datasources
     UNION ALL
-    SELECT 'bronze_workspace_roles' AS table_name, [workspace_id, principal_id] AS entity, valid_from, valid_to
+    SELECT 'bronze_workspace_roles', [workspace_id, principal_id], valid_from, valid_to
     FROM bronze_workspace_roles
     UNION ALL
-    SELECT 'bronze_item_users' AS table_name, [item_id, principal_identifier] AS entity, valid_from, valid_to
+    SELECT 'bronze_item_users', [item_id, principal_identifier], valid_from, valid_to
     FROM bronze_item_users
 ), names AS (
     SELECT unnest(['bronze_capacities', 'bronze_workspaces', 'bronze_items', 'bronze_gateways',
-                   'bronze_datasources', 'bronze_workspace_roles', 'bronze_item_users']) AS table_name
+                   'bronze_datasources', 'bronze_workspace_roles', 'bronze_item_users'])
+        AS table_name
 )
 SELECT table_name, count(entity) AS versions,
        count(entity) FILTER (valid_to IS NULL) AS current_rows, count(DISTINCT entity) AS entities,

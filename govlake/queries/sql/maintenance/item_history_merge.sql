@@ -8,7 +8,8 @@ WITH recent AS (
 ), stored AS (
     SELECT item_id, count(*) AS versions, count(*) FILTER (is_old) AS old_versions,
            max(valid_from) FILTER (is_old) AS last_old_start
-    FROM (SELECT *, ingestion_ts < (SELECT max(ingestion_ts) FROM recent) AS is_old FROM bronze_items)
+    FROM (SELECT *, ingestion_ts < (SELECT max(ingestion_ts) FROM recent) AS is_old
+          FROM bronze_items)
     GROUP BY item_id
 )
 SELECT item_id,

@@ -4,7 +4,8 @@ SELECT record ->> 'id' AS job_id, item_id, item_name, item_type, workspace_id,
        record ->> 'status' AS status, record ->> '$.failureReason.errorCode' AS failure_error_code,
        record ->> '$.failureReason.message' AS failure_message,
        TRY_CAST(record ->> '$.failureReason.isRetriable' AS BOOLEAN) AS failure_is_retriable,
-       record ->> 'rootActivityId' AS root_activity_id, times[1] AS start_time, times[2] AS end_time,
+       record ->> 'rootActivityId' AS root_activity_id,
+       times[1] AS start_time, times[2] AS end_time,
        date_diff('second', date_trunc('second', times[1]), date_trunc('second', times[2]))
            AS duration_seconds,
        status = 'Failed' AS is_failure, ingestion_ts, ingestion_ts::DATE AS ingestion_date

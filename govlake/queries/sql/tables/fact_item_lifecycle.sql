@@ -7,7 +7,8 @@ SELECT *, greatest(last_refresh_date, last_job_date, last_activity_date) AS last
 FROM (
     SELECT item_id,
         (SELECT max(end_time) FROM fact_refresh WHERE item_id = i.item_id) AS last_refresh_date,
-        (SELECT max(end_time) FROM fact_item_job_history WHERE item_id = i.item_id) AS last_job_date,
+        (SELECT max(end_time) FROM fact_item_job_history WHERE item_id = i.item_id)
+            AS last_job_date,
         (SELECT max(creation_time) FROM fact_activity WHERE item_id = i.item_id)
             AS last_activity_date
     FROM dim_item i

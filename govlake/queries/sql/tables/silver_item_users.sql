@@ -3,6 +3,7 @@ SELECT v.item_id, v.principal_identifier, v.principal_display_name, v.principal_
        v.ingestion_ts, v.ingestion_date, v.valid_from, v.valid_to, v.is_current
 FROM (
     SELECT * FROM bronze_item_users
-    QUALIFY ingestion_ts = max(ingestion_ts) OVER (PARTITION BY item_id, principal_identifier, valid_from)
+    QUALIFY ingestion_ts = max(ingestion_ts)
+        OVER (PARTITION BY item_id, principal_identifier, valid_from)
 ) v
 LEFT JOIN silver_items i ON i.item_id = v.item_id AND i.is_current

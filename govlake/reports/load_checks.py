@@ -9,6 +9,7 @@ from govlake.functions.text import mentions_failure
 from govlake.functions.times import DAYS_PER_WEEK, parse_time, utc_date, week_start
 from govlake.layers.bronze_history import ACCESS_RIGHT_FIELDS
 from govlake.layers.silver import distinct_events
+from govlake.measures.relationships import Link
 from govlake.operators.frames import stack
 from govlake.operators.history import current
 from govlake.sources.responses import call_failed, parsed_body
@@ -179,6 +180,19 @@ def bucket_totals(buckets: DataFrame) -> DataFrame:
     )
 
 
+def unmatched_keys(rows: DataFrame, dimension: DataFrame, link: Link) -> DataFrame:
+    """How many rows have no key for a relationship, and how many a key that its dimension lacks."""
+    used = rows.groupBy(F.col(link.column).alias("key")).count()
+    offered = dimension.selectExpr(f"{link.key} AS key", "true AS found").distinct()
+    return used.join(offered, "key", "left").selectExpr(
+        f"'{link.name}' AS relationship",
+        f"'{link.dimension}' AS dimension",
+        "coalesce(sum(count), 0) AS row_count",
+        "coalesce(sum(count) FILTER (WHERE key IS NULL), 0) AS without_key",
+        "coalesce(sum(count) FILTER (WHERE key IS NOT NULL AND found IS NULL), 0) AS unmatched",
+    )
+
+
 def unreconciled_weeks(
     weekly: DataFrame, daily: DataFrame, buckets: DataFrame | None = None
 ) -> DataFrame:

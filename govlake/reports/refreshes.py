@@ -1,8 +1,9 @@
-"""How healthy are dataset refreshes?"""
+"""How healthy are dataset refreshes? ``item_types`` narrows a report to items of those types."""
 
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from govlake.measures.evaluation import evaluate
@@ -11,7 +12,11 @@ _HEALTH = ("total_refreshes", "failed_refreshes", "success_rate_pct", "avg_durat
 
 
 def refresh_kpis(
-    refreshes: DataFrame, activity: DataFrame, items: DataFrame, run_date: date
+    refreshes: DataFrame,
+    activity: DataFrame,
+    items: DataFrame,
+    run_date: date,
+    item_types: Collection[str] = (),
 ) -> DataFrame:
     """Headline figures for each item type and the tenant. Unknown items count in the total only."""
     tables = {
@@ -25,29 +30,35 @@ def refresh_kpis(
         tables,
         [*measures, "total_items"],
         ["dim_item.item_type", "dim_item.is_known"],
+        _of_types(item_types),
         with_total=True,
         run_date=run_date,
     )
     return kpis.where("is_total OR is_known").drop("is_known", "total_items")
 
 
-def failures_by_item(refreshes: DataFrame, items: DataFrame) -> DataFrame:
+def failures_by_item(
+    refreshes: DataFrame, items: DataFrame, item_types: Collection[str] = ()
+) -> DataFrame:
     """Item names that have failed refreshes, the most failures first."""
     failures = evaluate(
         {"fact_refresh": refreshes, "dim_item": items},
         ["failed_refreshes"],
         ["dim_item.item_name"],
-        {"fact_refresh": "is_failure"},
+        {"fact_refresh": "is_failure", **_of_types(item_types)},
     )
     return failures.orderBy(F.desc("failed_refreshes"), "item_name")
 
 
-def refresh_health(refreshes: DataFrame, items: DataFrame, workspaces: DataFrame) -> DataFrame:
+def refresh_health(
+    refreshes: DataFrame, items: DataFrame, workspaces: DataFrame, item_types: Collection[str] = ()
+) -> DataFrame:
     """Refreshes, failures, success rate and duration under today's item and workspace names."""
     health = evaluate(
         {"fact_refresh": refreshes, "dim_item": items, "dim_workspace": workspaces},
         _HEALTH,
         ["dim_item.item_name", "dim_item.item_type", "dim_workspace.workspace_name"],
+        _of_types(item_types),
     )
     return health.orderBy(F.desc("failed_refreshes"), "item_name", "workspace_name")
 
@@ -60,3 +71,7 @@ def refresh_run_stats(refreshes: DataFrame, items: DataFrame) -> DataFrame:
         ["dim_item.item_name", "fact_refresh.status", "fact_refresh.is_failure"],
     )
     return stats.withColumnsRenamed({"item_name": "dataset_name", "total_refreshes": "runs"})
+
+
+def _of_types(item_types: Collection[str]) -> dict[str, Column]:
+    return {"dim_item": F.col("item_type").isin(*item_types)} if item_types else {}

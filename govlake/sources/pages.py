@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, VariantType
 
 from govlake.functions.times import parse_time
 from govlake.sources.schemas import FEED_SCHEMAS
@@ -176,22 +176,19 @@ def read_pages(
         raise ValidationError(f"{path}: {expected_records} records landed, {found} were read")
 
     schema = StructType.fromDDL(FEED_SCHEMAS[feed])
-    parsed = records.withColumn("record", F.from_json("text", _as_text(schema, layout)))
+    parsed = records.withColumn("record", F.from_json("text", _loose(schema, layout)))
     return parsed.select(*(_column(column, layout).alias(column.name) for column in schema))
 
 
-def _as_text(schema: StructType, layout: PageLayout) -> StructType:
-    """The record fields behind ``schema``. Read as text, ``64``, ``64.0`` and ``"64"`` all pass."""
-    return StructType(
-        [
-            StructField(
-                layout.fields[column.name],
-                _as_text(column.dataType, layout) if _is_struct(column.dataType) else StringType(),
-            )
-            for column in schema
-            if column.name in layout.fields
-        ]
-    )
+def _loose(data_type: DataType, layout: PageLayout) -> DataType:
+    """The type to parse a field as, so that ``64``, ``64.0`` and ``"64"`` all pass."""
+    if isinstance(data_type, StructType):
+        mapped = [part for part in data_type if part.name in layout.fields]
+        return StructType(
+            [StructField(layout.fields[p.name], _loose(p.dataType, layout)) for p in mapped]
+        )
+    # Read as text, a large count with a fraction would be rounded to a double on the way.
+    return VariantType() if data_type == LongType() else StringType()
 
 
 def _column(column: StructField, layout: PageLayout) -> Column:
@@ -205,7 +202,7 @@ def _column(column: StructField, layout: PageLayout) -> Column:
 
 
 def _typed(value: Column, data_type: DataType, layout: PageLayout) -> Column:
-    if _is_struct(data_type):
+    if isinstance(data_type, StructType):
         parts = (
             _typed(value[layout.fields[part.name]], part.dataType, layout).alias(part.name)
             for part in data_type
@@ -216,7 +213,3 @@ def _typed(value: Column, data_type: DataType, layout: PageLayout) -> Column:
     if data_type == LongType():
         value = value.try_cast("decimal(38, 18)")
     return value.try_cast(data_type.simpleString())
-
-
-def _is_struct(data_type: DataType) -> bool:
-    return isinstance(data_type, StructType)

@@ -29,3 +29,12 @@ def records(calls: DataFrame, fields: str) -> DataFrame:
     """
     listed = F.posexplode(parsed_body(f"struct<{fields}>")["value"])
     return calls.where(~call_failed()).select("*", listed.alias("position", "record"))
+
+
+def spread_for_parsing(calls: DataFrame, *key: str) -> DataFrame:
+    """Deal the calls out to all cores if they come in fewer files than there are cores.
+
+    Bodies compress very well, so a small file can hold far more parsing than one task should do.
+    """
+    cores = calls.sparkSession.sparkContext.defaultParallelism
+    return calls.repartition(cores, *key) if len(calls.inputFiles()) < cores else calls

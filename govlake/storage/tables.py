@@ -186,4 +186,5 @@ def _with_new_columns(stored: StructType, incoming: StructType) -> StructType:
             raise ValidationError(
                 f"Column {column.name} is {stored_types[column.name]}, not {incoming_type}"
             )
-    return StructType([*stored, *(column for column in incoming if column.name not in stored_types)])
+    added = [column for column in incoming if column.name not in stored_types]
+    return StructType([*stored, *added])

@@ -20,6 +20,7 @@ from govlake.storage.tables import StoredTable, ValidationError
 from tests.support import assert_same_rows, expected_result, fetch, land, records, tuples
 from tests.unruly_feeds import FETCHES
 
+LOOKED_UP = {"item_name", "item_type", "dataset_name", "workspace_name"}
 LAKEHOUSE_REPORTS = {
     name: report
     for name, report in entry_points(REPORTS).items()
@@ -59,7 +60,7 @@ def test_increments_add_up_to_a_full_build(feeds, grown, table):
     if isinstance(table, EnrichedLog):
         bronze_columns = set(grown.read(table.inputs[0]).columns)
         assert bronze_columns <= set(stored.columns)
-        names_at_load = {"item_name", "item_type", "dataset_name", "workspace_name"} - bronze_columns
+        names_at_load = LOOKED_UP - bronze_columns
     assert_same_rows(stored.drop(*names_at_load), derived.drop(*names_at_load))
 
 
@@ -82,13 +83,16 @@ def test_row_counts_and_views_show_what_is_stored(spark, unruly_folder, grown):
 
 
 def test_a_new_run_date_rebuilds_only_what_depends_on_it(feeds, fresh):
-    only = ["bronze_items", "dim_item", *TABLES["fact_item_lifecycle"].inputs, "fact_item_lifecycle"]
+    only = ["bronze_items", *TABLES["fact_item_lifecycle"].inputs, "fact_item_lifecycle"]
     run_daily(feeds, fresh, RUN_DATE, only=only)
     idle = dict(tuples(fresh.read("fact_item_lifecycle"), "item_id", "days_since_last_seen"))
 
     later = RUN_DATE + timedelta(10)
     outcomes = run_daily(feeds, fresh, later, only=["dim_item", "fact_item_lifecycle"])
-    assert statuses(outcomes) == {"dim_item": Status.UP_TO_DATE, "fact_item_lifecycle": Status.LOADED}
+    assert statuses(outcomes) == {
+        "dim_item": Status.UP_TO_DATE,
+        "fact_item_lifecycle": Status.LOADED,
+    }
     assert_same_rows(
         fresh.read("fact_item_lifecycle").select("item_id", "days_since_last_seen"),
         [(item, days and days + 10) for item, days in idle.items()],
@@ -169,13 +173,14 @@ def test_a_load_records_its_summary_and_the_rows_it_skipped(unruly_folder, feeds
 def test_the_audit_log_keeps_every_source_field(spark, unruly_folder, feeds):
     events = entry_points()["bronze_activity_events"](spark, unruly_folder)
     assert_same_rows(events.drop("raw_json"), expected_result(unruly_folder, "loaded_events"))
-    source = {(row["event_id"], row.pop("ingestion_ts")): row for row in records(feeds["activity_log"])}
+    landed = records(feeds["activity_log"])
+    source = {(row["event_id"], row.pop("ingestion_ts")): row for row in landed}
     for event_id, fetched, raw in tuples(events, "event_id", "ingestion_ts", "raw_json"):
         filled = {name: v for name, v in source[event_id, fetched].items() if v is not None}
         assert json.loads(raw) == filled
 
 
-def test_a_loaded_refresh_keeps_its_first_status_and_the_name_of_its_load_day(spark, tmp_path, fresh):
+def test_a_refresh_keeps_its_first_status_and_the_name_of_its_load_day(spark, tmp_path, fresh):
     only = ["bronze_refresh_history", "silver_refresh_history"]
     days = [("Old", "r1", "Unknown"), ("New", "r1", "Failed"), ("New", "r2", "Completed")]
     for number, (name, refresh, status) in enumerate(days, start=1):

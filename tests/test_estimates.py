@@ -56,7 +56,9 @@ def test_percentiles_are_values_of_nearly_the_right_rank(spark, request, feeds):
 
 def test_percentiles_of_a_large_week(spark):
     buckets = spark.range(300_000).selectExpr(
-        "'F64' AS sku", "timestamp_seconds(0) AS window_start_time", "double(id * 7 % 300000) AS cus"
+        "'F64' AS sku",
+        "timestamp_seconds(0) AS window_start_time",
+        "double(id * 7 % 300000) AS cus",
     )
     (row,) = records(approx_cu_percentiles(buckets))
     estimates = (row["p50_cu"], row["p95_cu"], row["p99_cu"])

@@ -34,3 +34,17 @@ def test_report_is_sorted_with_nulls_last(spark, unruly_folder, name, column, de
     present = sorted((value for value in values if value is not None), reverse=descending)
     assert len(set(present)) > 1
     assert values == present + [None] * (len(values) - len(present))
+
+
+def test_refresh_reports_can_be_narrowed_to_item_types(spark, unruly_folder):
+    health = tuples(expected_result(unruly_folder, "refresh_health"))
+    chosen = next(item_type for _, item_type, _, _, failed, *_ in health if item_type and failed)
+    wanted = [row for row in health if row[1] == chosen]
+    failures = sum(row[4] for row in wanted)
+
+    def narrowed(name):
+        return QUERIES[name](spark, unruly_folder, item_types=[chosen])
+
+    assert_same_rows(narrowed("refresh_health"), wanted)
+    assert sum(failed for _, failed in tuples(narrowed("failures_by_item"))) == failures
+    assert tuples(narrowed("refresh_kpis"), "failed_refreshes") == [(failures,)] * 2

@@ -39,7 +39,7 @@ def test_parse_time_takes_only_full_iso_times(spark, ansi):
 
 
 def test_dates_and_hours_are_utc_whatever_the_session_zone(spark):
-    moments = [at("2025-03-09T00:00"), at("2025-03-09T23:59:59.999999"), at("1969-12-31T23:59:59.5")]
+    moments = [at("2025-03-09"), at("2025-03-09T23:59:59.999999"), at("1969-12-31T23:59:59.5")]
     assert applied(spark, times.utc_date, "timestamp", moments) == [m.date() for m in moments]
     assert applied(spark, times.utc_hour, "timestamp", moments) == [
         moment.replace(minute=0, second=0, microsecond=0) for moment in moments
@@ -63,7 +63,7 @@ def test_first_present_skips_empty_text_but_keeps_an_empty_fallback(spark):
 
 
 def test_failure_and_trial_flags(spark):
-    failures = {"Failed": True, "PartialFailure": True, "Completed": False, "FAİL": False, None: None}
+    failures = {"Failed": True, "PartialFailure": True, "Done": False, "FAİL": False, None: None}
     assert_maps(spark, text.mentions_failure, failures)
     trials = {"Trial": True, "ft1-0002": True, "F64": False, " Trial": False, None: None}
     assert_maps(spark, text.is_trial_sku, trials)

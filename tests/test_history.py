@@ -11,6 +11,7 @@ from govlake.layers import bronze_history, silver
 from govlake.operators.history import change_log, state_as_of
 from govlake.plans.catalog import BRONZE, TABLES
 from govlake.plans.lakehouse import Tables
+from govlake.plans.maintenance import merge_item_snapshots
 from govlake.sources.feeds import FeedFolder
 from govlake.sources.fetches import Fetches
 from govlake.storage.tables import StoredTable
@@ -149,8 +150,9 @@ def test_only_a_readable_gateway_listing_changes_the_history(spark):
 )
 def test_failed_share_lookups(spark, keep_skipped, validity):
     shared = '{"value": [{"identifier": "p", "reportUserAccessRight": "Read"}]}'
-    calls = [("a", 1, 200), ("a", 2, 429), ("a", 3, 500), ("a", 4, 200), ("b", 5, 500), ("a", 6, 500)]
-    lookups = feed(spark, "share_lookups", [(i, fetch(n), "Report", s, shared) for i, n, s in calls])
+    statuses = {1: 200, 2: 429, 3: 500, 4: 200, 6: 500}
+    calls = [("a", fetch(number), "Report", status, shared) for number, status in statuses.items()]
+    lookups = feed(spark, "share_lookups", [*calls, ("other", fetch(5), "Report", 500, None)])
     history = bronze_history.item_users(Fetches(lookups), keep_skipped=keep_skipped)
     assert_same_rows(
         history.select("valid_from", "valid_to"), [(day(a), day(b)) for a, b in validity]
@@ -178,10 +180,9 @@ def test_loading_in_steps_equals_loading_at_once(spark, unruly_folder, tmp_path,
 
 def test_a_merge_leaves_closed_versions_where_they_are(spark, tmp_path):
     target = StoredTable(spark, str(tmp_path))
-    load = TABLES["bronze_items"].load
-    load(Tables({"item_scans": feed(spark, "item_scans", [scan(1), scan(2, name="B")])}), target)
+    merge_item_snapshots(target, feed(spark, "item_scans", [scan(1), scan(2, name="B")]))
     (closed,) = [folder for folder in target.version().folders if folder.endswith("false")]
-    load(Tables({"item_scans": feed(spark, "item_scans", [scan(3, name="C")])}), target)
+    merge_item_snapshots(target, feed(spark, "item_scans", [scan(3, name="C")]))
     assert closed in target.version().folders
     assert target.version().row_count == 3
 
@@ -189,7 +190,7 @@ def test_a_merge_leaves_closed_versions_where_they_are(spark, tmp_path):
 def test_a_snapshot_older_than_the_history_is_passed_over(spark, tmp_path, caplog):
     target = StoredTable(spark, str(tmp_path))
     for scans in ([scan(5)], [scan(2, name="Stale")]):
-        TABLES["bronze_items"].load(Tables({"item_scans": feed(spark, "item_scans", scans)}), target)
+        merge_item_snapshots(target, feed(spark, "item_scans", scans))
     assert tuples(target.read(), "item_name", "is_current") == [("Sales", True)]
     assert target.version().progress["fetches_passed_over"] == 1
     assert "older than the stored history" in caplog.text

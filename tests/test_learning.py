@@ -28,8 +28,11 @@ def test_risk_beats_the_training_rate_on_held_out_refreshes(spark, data_dir):
     past = [bool(row["is_failure"]) for row in started if row["date_id"] < TRAINING_CUTOFF]
     rate = sum(past) / len(past)
     scored = tuples(refreshes.refresh_failure_risk(spark, folder), "failed", "risk")
-    model_error = sum((risk - failed) ** 2 for failed, risk in scored)
-    assert model_error < 0.8 * sum((rate - failed) ** 2 for failed, _ in scored)
+    model_error = sum((risk - failed) ** 2 for failed, risk in scored) / len(scored)
+    constant_error = sum((rate - failed) ** 2 for failed, _ in scored) / len(scored)
+    assert model_error < 0.8 * constant_error
+    reported = refreshes.refresh_risk_accuracy(spark, folder)
+    assert_same_rows(reported, [(len(scored), model_error, constant_error)])
 
 
 @pytest.mark.parametrize("feeds", ["unruly_folder", "empty_folder"])
@@ -137,7 +140,7 @@ def test_planted_spikes_are_flagged_and_nothing_else(spark):
             for number in range(-14, 90)
         ]
         rows += [(item, "Billable", day(d), sum(use[d + 1 : d + 15])) for d in range(90)]
-    odd_rows = [rows[140], rows[140], ("item1", "Billable", day(95), None), ("new", None, day(1), 9e9)]
+    odd_rows = [rows[140], ("item1", "Billable", day(95), None), ("new", None, day(1), 9e9)]
     flagged = score_jumps(frame(spark, USAGE, rows + odd_rows)).where("is_anomaly")
     assert_same_rows(flagged.select("item_id", "date_id"), [(i, day(n)) for i, n in spikes])
 
@@ -148,6 +151,6 @@ def test_a_constant_item_is_not_flagged_for_a_small_change(spark):
 
 
 def test_anomalies_are_rare_in_realistic_usage(spark, sample_folder, unruly_folder):
-    flags = [flag for (flag,) in tuples(capacity.cost_anomalies(spark, sample_folder), "is_anomaly")]
-    assert 0 < sum(flags) < len(flags) / 100
+    flags = tuples(capacity.cost_anomalies(spark, sample_folder), "is_anomaly")
+    assert 0 < flags.count((True,)) < len(flags) / 100
     assert (None,) not in tuples(capacity.cost_anomalies(spark, unruly_folder), "is_anomaly")

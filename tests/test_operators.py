@@ -116,7 +116,8 @@ def test_join_within_equals_comparing_all_pairs(spark, slot_seconds):
     generator = random.Random(slot_seconds)
 
     def timed(count):
-        times = [fetch(1) + timedelta(seconds=10 * generator.randrange(-30, 30)) for _ in range(count)]
+        offsets = generator.choices(range(-300, 300, 10), k=count)
+        times = [fetch(1) + timedelta(seconds=offset) for offset in offsets]
         return [(generator.choice(["a", "b", None]), time) for time in [*times, None]]
 
     periods, events = timed(20), timed(100)

@@ -76,6 +76,6 @@ def test_missing_records_are_noticed(spark, tmp_path):
 
 def test_a_cut_off_page_is_an_error(spark, tmp_path):
     # The broken page is made up for the test.
-    (tmp_path / "a.json").write_text('{"ingestion_ts": "2025-03-01T06:00:00", "value": [{"id": "c"}')
+    (tmp_path / "a.json").write_text(json.dumps({**FETCHED, "value": [{"id": "c"}]})[:-2])
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
         tuples(read_pages(spark, str(tmp_path), "capacity_scans"))
