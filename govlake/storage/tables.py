@@ -37,7 +37,7 @@ class Change:
     rows: DataFrame
     replaces_all: bool = False
     partition_by: str | None = None
-    replaces_partitions: Collection[date | str] = ()
+    replaces_partitions: Collection[date | int | str] = ()
     progress: Mapping[str, Any] = field(default_factory=dict)
     """What the job must remember for its next run. It is published together with the rows."""
 
@@ -68,7 +68,7 @@ class Version:
 
 
 class StoredTable:
-    """A table in a folder. Partition columns, where used, hold dates or booleans."""
+    """A table in a folder. Partition columns, where used, hold dates, integers or booleans."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark

@@ -7,14 +7,13 @@ concerns. Applying a micro-batch twice changes nothing, which makes a restart sa
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
-from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from govlake.functions.times import week_start
+from govlake.functions.times import DAYS_PER_WEEK
 from govlake.operators.frames import empty_frame
 from govlake.sources.feeds import FeedFolder
 from govlake.sources.schemas import FEED_SCHEMAS
@@ -85,8 +84,9 @@ class DailyRollup(FeedStream):
         if journal.progress.get("batch_id") != batch_id:
             entry = Change(_with_week(batch), partition_by="week", progress={"batch_id": batch_id})
             journal = self.journal.write(entry)
-        arrived = self.journal.read(journal, journal.new_folders).select("date_id").distinct()
-        changed = _shifted([day for (day,) in arrived.collect()], range(self.lookback_days + 1))
+        arrived = self.journal.read(journal, journal.new_folders)
+        days = [day for (day,) in arrived.select(F.unix_date("date_id")).distinct().collect()]
+        changed = _shifted(days, range(self.lookback_days + 1))
         needed = _shifted(changed, range(-self.lookback_days, 1))
 
         evidence = self.journal.read(journal).where(_in_weeks_of(needed) & _on(needed))
@@ -99,22 +99,28 @@ class DailyRollup(FeedStream):
         return self.table.read().drop("week")
 
 
+# Days and weeks are handled as numbers since the epoch: sources use placeholder dates in the years
+# 1 and 9999, at the very edge of what Python's dates can hold. The epoch was a Thursday.
+_DAYS_SINCE_MONDAY = 3
+
+
 def _with_week(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("week", week_start("date_id"))
+    week = F.floor((F.unix_date("date_id") + _DAYS_SINCE_MONDAY) / DAYS_PER_WEEK)
+    return rows.withColumn("week", week)
 
 
-def _shifted(days: Collection[date], offsets: range) -> set[date]:
-    return {day + timedelta(offset) for day in days for offset in offsets}
+def _weeks(days: Collection[int]) -> set[int]:
+    return {(day + _DAYS_SINCE_MONDAY) // DAYS_PER_WEEK for day in days}
 
 
-def _weeks(days: Collection[date]) -> set[date]:
-    return {day - timedelta(day.weekday()) for day in days}
+def _shifted(days: Collection[int], offsets: range) -> set[int]:
+    return {day + offset for day in days for offset in offsets}
 
 
-def _on(days: Collection[date], column: str = "date_id") -> Column:
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    return F.expr(f"{column} IN ({listed})" if days else "false")
+def _on(days: Collection[int]) -> Column:
+    listed = ", ".join(f"date_from_unix_date({day})" for day in days)
+    return F.expr(f"date_id IN ({listed})" if days else "false")
 
 
-def _in_weeks_of(days: Collection[date]) -> Column:
-    return _on(_weeks(days), "week")
+def _in_weeks_of(days: Collection[int]) -> Column:
+    return F.col("week").isin(*_weeks(days))

@@ -94,12 +94,12 @@ def test_a_late_event_updates_the_next_days_alert_and_rewrites_no_other_week(spa
     land(tmp_path, "refresh_polls", polls)
     land(tmp_path, "activity_log", [])
     job.catch_up(feeds)
-    (untouched,) = [folder for folder in job.table.version().folders if folder.endswith("03-24")]
+    touched, untouched = sorted(job.table.version().folders)
 
     land(tmp_path, "activity_log", [event("sunday", "2025-03-09T01:00:00")])
     alerts = job.catch_up(feeds).select("refresh_id", "prior_events")
     assert_same_rows(alerts, [("monday", 1), ("later", 0)])
-    assert untouched in job.table.version().folders
+    assert {touched, untouched} & job.table.version().folders.keys() == {untouched}
 
 
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
@@ -120,3 +120,13 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
 def test_a_stream_without_files_gives_a_typed_empty_table(spark, tmp_path, job):
     result = job(spark, str(tmp_path / "job")).catch_up(FeedFolder(spark, str(tmp_path)))
     assert result.columns and result.isEmpty()
+
+
+@pytest.mark.parametrize("job", [jobs.ActivityCounts, jobs.FailureAlerts])
+def test_placeholder_dates_do_not_stop_a_stream(spark, tmp_path, job):
+    for number, time in enumerate(["0001-01-01T00:00:00", "9999-12-31T23:59:59"]):
+        refresh = {"request_id": time, "status": "Failed", "start_time": time}
+        poll = {"dataset_id": "d", "ingestion_ts": fetch(number), "last_refresh": refresh}
+        land(tmp_path, "refresh_polls", [poll])
+        land(tmp_path, "activity_log", [event(time, time)])
+    assert job(spark, str(tmp_path / "job")).catch_up(FeedFolder(spark, str(tmp_path))).count() == 2
