@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from govlake.measures.relationships import LINKS
 from govlake.plans.catalog import TABLES
 from govlake.plans.daily import RETRY_WAIT_SECONDS, IncompleteRun, run_daily
 from govlake.plans.lakehouse import Lakehouse
+from govlake.plans.policy import Policy
 from govlake.queries.index import REPORTS, entry_points, needs_feeds
 from govlake.queries.measures import measure_query
 from govlake.session import create_session
@@ -53,6 +55,11 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--lakehouse", required=True)
     daily.add_argument("--date", required=True, type=date.fromisoformat, help="the run date")
     daily.add_argument("--only", nargs="+", choices=TABLES, default=TABLES, metavar="TABLE")
+    daily.add_argument("--rebuild", action="store_true", help="replace derived tables in any case")
+    daily.add_argument("--active-days", type=int, default=Policy.active_days)
+    daily.add_argument("--inactive-days", type=int, default=Policy.inactive_days)
+    daily.add_argument("--horizon-weeks", type=int, default=Policy.horizon_weeks)
+    daily.add_argument("--keep-skipped", action="store_true", help="failed lookups close nothing")
     daily.add_argument("--retry-wait", type=float, default=RETRY_WAIT_SECONDS, metavar="SECONDS")
 
     status = command("status", _status)
@@ -92,7 +99,9 @@ def _daily(options: argparse.Namespace) -> None:
         FeedFolder(spark, options.feeds),
         lakehouse,
         options.date,
+        policy=Policy(**{field.name: getattr(options, field.name) for field in fields(Policy)}),
         only=options.only,
+        rebuild=options.rebuild,
         retry_wait_seconds=options.retry_wait,
     )
     lakehouse.row_counts(options.only).show(len(TABLES), truncate=False)

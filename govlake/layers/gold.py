@@ -25,24 +25,28 @@ INACTIVE_DAYS = 60
 
 
 def dim_capacity(capacities: DataFrame) -> DataFrame:
+    """The current capacities."""
     return current(capacities).select(
         "capacity_id", "capacity_name", "sku", "region", "state", "is_trial_sku"
     )
 
 
 def dim_workspace(workspaces: DataFrame) -> DataFrame:
+    """The current workspaces. The trial flag is that of the day their version opened."""
     return current(workspaces).select(
         "workspace_id", "workspace_name", "workspace_type", "capacity_id", "state", "is_trial_sku"
     )
 
 
 def dim_item(items: DataFrame) -> DataFrame:
+    """The current items. Type and description are those of the day their version opened."""
     return current(items).select(
         "item_id", "item_name", "item_type", "workspace_id", "state", "description"
     )
 
 
 def dim_gateway(gateways: DataFrame) -> DataFrame:
+    """The current gateways."""
     return current(gateways).select("gateway_id", "display_name", "type", "gateway_status")
 
 
@@ -67,6 +71,7 @@ def dim_date(*facts: DataFrame, run_date: date, lead_days: int = CALENDAR_LEAD_D
 
 
 def fact_activity(events: DataFrame) -> DataFrame:
+    """One row per audit event, dated by its creation."""
     return events.select(
         "event_id",
         "creation_time",
@@ -82,6 +87,7 @@ def fact_activity(events: DataFrame) -> DataFrame:
 
 
 def fact_refresh(refreshes: DataFrame) -> DataFrame:
+    """One row per dataset refresh."""
     return _run_fact(
         refreshes,
         ids=["refresh_id", "dataset_id AS item_id"],
@@ -90,6 +96,7 @@ def fact_refresh(refreshes: DataFrame) -> DataFrame:
 
 
 def fact_item_job_history(jobs: DataFrame) -> DataFrame:
+    """One row per notebook or orchestration run."""
     return _run_fact(
         jobs,
         ids=["job_id", "item_id", "workspace_id"],
@@ -178,14 +185,14 @@ def items_with_lifecycle(
 
 
 def fact_item_lifecycle(
-    items: DataFrame, refreshes: DataFrame, jobs: DataFrame, activity: DataFrame, *, run_date: date
+    items: DataFrame, refreshes: DataFrame, jobs: DataFrame, activity: DataFrame, **settings
 ) -> DataFrame:
-    return items_with_lifecycle(
-        items.select("item_id"), refreshes, jobs, activity, run_date=run_date
-    )
+    """The lifecycle columns alone. It takes the settings of ``items_with_lifecycle``."""
+    return items_with_lifecycle(items.select("item_id"), refreshes, jobs, activity, **settings)
 
 
 def bridge_item_datasource(datasources: DataFrame) -> DataFrame:
+    """The sources that each dataset reads now. Cloud sources have no gateway."""
     return current(datasources).selectExpr(
         "dataset_id AS item_id",
         "datasource_id",
@@ -196,6 +203,7 @@ def bridge_item_datasource(datasources: DataFrame) -> DataFrame:
 
 
 def bridge_workspace_access(roles: DataFrame) -> DataFrame:
+    """The roles held in each workspace now."""
     return current(roles).select(
         "workspace_id",
         "principal_id",
@@ -208,6 +216,7 @@ def bridge_workspace_access(roles: DataFrame) -> DataFrame:
 
 
 def bridge_item_access(shares: DataFrame) -> DataFrame:
+    """The direct shares of each item now."""
     return current(shares).select(
         "item_id",
         "principal_identifier",

@@ -12,6 +12,7 @@ from govlake.plans.loads import (
     EnrichedLog,
     History,
     KeyedLog,
+    ProjectedLog,
     Rebuilt,
     Table,
     View,
@@ -29,6 +30,8 @@ def _run_stats_by(*columns: str):
 
 
 _history = partial(History, report=load_checks.version_counts)
+_lookup_history = partial(_history, skipped=call_failed, settings=["keep_skipped"])
+_LIFECYCLE_SETTINGS = ("run_date", "active_days", "inactive_days")
 
 BRONZE = (
     _history(
@@ -56,26 +59,23 @@ BRONZE = (
         versioning=bronze_history.GATEWAYS,
         skipped=call_unusable,
     ),
-    _history(
+    _lookup_history(
         "bronze_datasources",
         bronze_history.datasources,
         ["datasource_lookups"],
         versioning=bronze_history.DATASOURCES,
-        skipped=call_failed,
     ),
-    _history(
+    _lookup_history(
         "bronze_workspace_roles",
         bronze_history.workspace_roles,
         ["role_lookups"],
         versioning=bronze_history.WORKSPACE_ROLES,
-        skipped=call_failed,
     ),
-    _history(
+    _lookup_history(
         "bronze_item_users",
         bronze_history.item_users,
         ["share_lookups"],
         versioning=bronze_history.ITEM_USERS,
-        skipped=call_failed,
     ),
     DailyLog(
         "bronze_activity_events",
@@ -171,10 +171,17 @@ STAR_SCHEMA = (
     Rebuilt("dim_item", gold.dim_item, ["current_items"]),
     Rebuilt("dim_user", gold.dim_user, ["events"]),
     Rebuilt("dim_gateway", gold.dim_gateway, ["silver_gateways"]),
-    Rebuilt("fact_activity", gold.fact_activity, ["events"]),
-    Rebuilt("fact_refresh", gold.fact_refresh, ["refreshes"]),
-    Rebuilt("fact_item_job_history", gold.fact_item_job_history, ["job_runs"]),
-    Rebuilt("fact_capacity_consumption", gold.fact_capacity_consumption, ["metric_deltas"]),
+    ProjectedLog("fact_activity", gold.fact_activity, ["events"], log="silver_activity_events"),
+    ProjectedLog("fact_refresh", gold.fact_refresh, ["refreshes"], log="silver_refresh_history"),
+    ProjectedLog(
+        "fact_item_job_history", gold.fact_item_job_history, ["job_runs"], log="silver_job_history"
+    ),
+    ProjectedLog(
+        "fact_capacity_consumption",
+        gold.fact_capacity_consumption,
+        ["metric_deltas"],
+        log="silver_item_metrics",
+    ),
     Rebuilt(
         "fact_capacity_utilization", gold.fact_capacity_utilization, ["silver_daily_utilization"]
     ),
@@ -188,13 +195,13 @@ STAR_SCHEMA = (
             "item_usage",
             "fact_capacity_utilization",
         ],
-        needs_run_date=True,
+        settings=["run_date"],
     ),
     Rebuilt(
         "fact_item_lifecycle",
         gold.fact_item_lifecycle,
         ["dim_item", "fact_refresh", "fact_item_job_history", "fact_activity"],
-        needs_run_date=True,
+        settings=_LIFECYCLE_SETTINGS,
         report=_counts_by("lifecycle_status"),
     ),
     Rebuilt("bridge_item_datasource", gold.bridge_item_datasource, ["current_datasources"]),
@@ -207,6 +214,7 @@ FORECAST = (
         "fact_capacity_forecast",
         forecast.fact_capacity_forecast,
         ["fact_capacity_utilization"],
+        settings=["horizon_weeks"],
         checks=[
             Check(load_checks.unreconciled_weeks, ["fact_capacity_utilization"]),
             Check(load_checks.broken_forecast_series),
@@ -216,6 +224,7 @@ FORECAST = (
         "capacity_planning_summary",
         forecast.capacity_planning_summary,
         ["fact_capacity_utilization", "dim_capacity"],
+        settings=["horizon_weeks"],
     ),
 )
 
@@ -285,7 +294,7 @@ _VIEWS = (
         "items_with_lifecycle",
         gold.items_with_lifecycle,
         ["dim_item", "fact_refresh", "fact_item_job_history", "fact_activity"],
-        needs_run_date=True,
+        settings=_LIFECYCLE_SETTINGS,
         stored_in=["dim_item", "fact_item_lifecycle"],
         from_stored=_join_on_item,
     ),

@@ -17,6 +17,7 @@ from pyspark import inheritable_thread_target
 from govlake.plans.catalog import TABLES
 from govlake.plans.lakehouse import Lakehouse, Tables
 from govlake.plans.loads import Table
+from govlake.plans.policy import Policy
 from govlake.sources.feeds import FeedFolder
 
 log = logging.getLogger(__name__)
@@ -58,7 +59,9 @@ def run_daily(
     lakehouse: Lakehouse,
     run_date: date | None = None,
     *,
+    policy: Policy | None = None,
     only: Collection[str] = TABLES,
+    rebuild: bool = False,
     retries: int = RETRIES,
     retry_wait_seconds: float = RETRY_WAIT_SECONDS,
 ) -> dict[str, Outcome]:
@@ -68,13 +71,17 @@ def run_daily(
     on, and ``IncompleteRun`` is raised at the end.
 
     ``only`` limits which tables are loaded. Others that they need are read as they stand, or
-    derived from the feeds if they have never been stored.
+    derived from the feeds if they have never been stored. ``rebuild`` replaces the gold tables and
+    the silver histories even if their inputs are unchanged, as is needed after a change of code.
     """
     if unknown := set(only) - set(TABLES):
         raise ValueError(f"Unknown tables: {sorted(unknown)}")
-    if run_date is None and any(TABLES[name].needs_run_date for name in only):
-        raise ValueError("The calendar and the item lifecycle need a run date")
-    tables = Tables(feeds, lakehouse, {*only, *lakehouse.published()}, run_date)
+    stored = frozenset([*only, *lakehouse.published()])
+    tables = Tables(
+        feeds, lakehouse, stored, run_date=run_date, policy=policy or Policy(), rebuild=rebuild
+    )
+    # A missing setting is the caller's mistake, so it is raised before anything is written.
+    tables.settings([setting for name in only for setting in TABLES[name].settings])
 
     def load_after(table: Table, upstream: list[Future]) -> Outcome:
         if not all(earlier.result().is_good for earlier in upstream):

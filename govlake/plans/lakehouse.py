@@ -1,7 +1,7 @@
 """Access to the tables by name, whether they are stored or derived from the feeds on the fly."""
 
 from collections.abc import Callable, Collection, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from govlake.operators.frames import literal_frame
 from govlake.plans.catalog import TABLES, VIEWS
+from govlake.plans.policy import Policy
 from govlake.sources.feeds import FeedFolder
 from govlake.sources.schemas import FEED_SCHEMAS
 from govlake.storage.files import Location
@@ -57,50 +58,52 @@ class Lakehouse:
         return literal_frame(self.spark, counts, "layer string, table_name string, row_count long")
 
 
+@dataclass(frozen=True)
 class Tables:
     """Feeds, tables and views as DataFrames: ``tables["dim_item"]``.
 
-    Tables named in ``stored`` are read from the lakehouse. Any other is a plan over its inputs,
-    in the end over the feeds. Those named in ``reused`` are computed only once, into scratch space.
+    Tables named in ``in_lakehouse`` are read from there. Any other is a plan over its inputs, in
+    the end over the feeds.
     """
 
-    def __init__(
-        self,
-        feeds: FeedFolder | Mapping[str, DataFrame] | None = None,
-        lakehouse: Lakehouse | None = None,
-        stored: Collection[str] = (),
-        run_date: date | None = None,
-        reused: Collection[str] = (),
-    ):
-        self.run_date = run_date
-        self._feeds = feeds
-        self._lakehouse = lakehouse
-        self._stored = frozenset(stored)
-        self._reused = frozenset(reused)
-        self._frames: dict[str, DataFrame] = {}
+    feeds: FeedFolder | Mapping[str, DataFrame] | None = None
+    lakehouse: Lakehouse | None = None
+    in_lakehouse: frozenset[str] = frozenset()
+    _: KW_ONLY
+    run_date: date | None = None
+    policy: Policy = field(default_factory=Policy)
+    rebuild: bool = False
+    """Whether tables that follow from other tables count as out of date in any case."""
+    reused: Collection[str] = ()
+    """Derived tables with several readers. They are computed once, into scratch space."""
+    _frames: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = self._frame(name)
         return self._frames[name]
 
+    def settings(self, names: Collection[str]) -> dict[str, object]:
+        """The named ones of the run date and the policy's fields."""
+        if "run_date" in names and self.run_date is None:
+            raise ValueError("The calendar and the item lifecycle need a run date")
+        known = {"run_date": self.run_date, **asdict(self.policy)}
+        return {name: known[name] for name in names}
+
     def call(
-        self, build: Callable[..., DataFrame], inputs: Iterable[str], needs_run_date: bool = False
+        self, build: Callable[..., DataFrame], inputs: Iterable[str], settings: Collection[str] = ()
     ) -> DataFrame:
-        """Apply a transformation to the named inputs."""
-        if needs_run_date and self.run_date is None:
-            raise ValueError(f"{build.__name__} needs a run date")
-        settings = {"run_date": self.run_date} if needs_run_date else {}
-        return build(*(self[name] for name in inputs), **settings)
+        """Apply a transformation to the named inputs and settings."""
+        return build(*(self[name] for name in inputs), **self.settings(settings))
 
     def stored(self, name: str) -> StoredTable:
-        if name not in self._stored:
+        if name not in self.in_lakehouse:
             raise ValueError(f"{name} is needed as a stored table, so it must be loaded too")
-        return self._lakehouse.table(name)
+        return self.lakehouse.table(name)
 
     def last_fetch(self, name: str) -> Column:
         """The time of the newest fetch behind a bronze table, even if it changed no row."""
-        if name in self._stored:
+        if name in self.in_lakehouse:
             fetches = self.stored(name).version().progress["fetches"]
             return F.timestamp_micros(F.lit(max(fetches, default=None)).cast("bigint"))
         return self[TABLES[name].inputs[0]].agg(F.max("ingestion_ts")).scalar()
@@ -109,7 +112,7 @@ class Tables:
         """The feeds and stored tables that are read to get the named ones."""
         found = set()
         for name in names:
-            if name in FEED_SCHEMAS or name in self._stored:
+            if name in FEED_SCHEMAS or name in self.in_lakehouse:
                 found.add(name)
             elif self._is_stored_view(name):
                 found.update(VIEWS[name].stored_in)
@@ -120,24 +123,24 @@ class Tables:
     def loads_behind(self, names: Iterable[str]) -> dict[str, str] | None:
         """The newest load of each source; None if one is a feed, which has no versions."""
         sources = self.sources(names)
-        if not sources <= self._stored:
+        if not sources <= self.in_lakehouse:
             return None
         return {name: self.stored(name).version().load for name in sources}
 
     def _frame(self, name: str) -> DataFrame:
         if name in FEED_SCHEMAS:
-            if self._feeds is None:
+            if self.feeds is None:
                 raise ValueError(f"{name} is a raw feed: run this on the feed folder")
-            return self._feeds[name]
-        if name in self._stored:
+            return self.feeds[name]
+        if name in self.in_lakehouse:
             return self.stored(name).read()
         if self._is_stored_view(name):
             return self.call(VIEWS[name].from_stored, VIEWS[name].stored_in)
         derived = (TABLES.get(name) or VIEWS[name]).derive(self)
-        return materialize(derived) if name in self._reused else derived
+        return materialize(derived) if name in self.reused else derived
 
     def _is_stored_view(self, name: str) -> bool:
-        return name in VIEWS and self._stored.issuperset(VIEWS[name].stored_in)
+        return name in VIEWS and self.in_lakehouse.issuperset(VIEWS[name].stored_in)
 
 
 def open_tables(
@@ -148,6 +151,6 @@ def open_tables(
     ``run_date`` applies to what is derived. Stored tables keep the date of the run that built them.
     """
     lakehouse = Lakehouse(spark, folder)
-    if published := lakehouse.published():
-        return Tables(lakehouse=lakehouse, stored=published, run_date=run_date, reused=reused)
-    return Tables(FeedFolder(spark, folder), run_date=run_date, reused=reused)
+    published = frozenset(lakehouse.published())
+    feeds = None if published else FeedFolder(spark, folder)
+    return Tables(feeds, lakehouse, published, run_date=run_date, reused=reused)

@@ -48,7 +48,8 @@ class Table(ABC):
     build: Callable[..., DataFrame]
     inputs: Sequence[str]
     _: KW_ONLY
-    needs_run_date: bool = False
+    settings: Sequence[str] = ()
+    """The keyword arguments that ``build`` takes from the run: its date or fields of its policy."""
     checks: Sequence[Check] = ()
     report: Callable[[DataFrame], DataFrame] | None = None
     """A summary of each load, stored beside its rows."""
@@ -60,7 +61,7 @@ class Table(ABC):
 
     def derive(self, tables: Tables) -> DataFrame:
         """The whole table as a plan over its inputs, with nothing stored."""
-        return tables.call(self.build, self.inputs, self.needs_run_date)
+        return tables.call(self.build, self.inputs, self.settings)
 
     @abstractmethod
     def changes(self, tables: Tables, target: StoredTable) -> Iterator[Change]:
@@ -104,7 +105,7 @@ class FeedTable(Table):
                 return
             taken = self._acceptable(sorted(pending), seen)
             stored = target.read(version) if version.number else None
-            change = self._change(Fetches(feed.where(fetched_at(taken)), taken), stored)
+            change = self._change(tables, Fetches(feed.where(fetched_at(taken)), taken), stored)
             counts = {
                 "fetches_taken": len(taken),
                 "fetches_passed_over": len(pending) - len(taken),
@@ -125,7 +126,7 @@ class FeedTable(Table):
         return pending
 
     @abstractmethod
-    def _change(self, fetches: Fetches, stored: DataFrame | None) -> Change:
+    def _change(self, tables: Tables, fetches: Fetches, stored: DataFrame | None) -> Change:
         """What the fetches add to the stored rows."""
 
 
@@ -137,7 +138,7 @@ class History(FeedTable):
     versioning: Versioning
 
     def derive(self, tables: Tables) -> DataFrame:
-        return self.build(Fetches(tables[self.inputs[0]]))
+        return self.build(Fetches(tables[self.inputs[0]]), **tables.settings(self.settings))
 
     def _acceptable(self, pending: list[int], seen: list[int]) -> list[int]:
         in_order = [time for time in pending if not seen or time > seen[-1]]
@@ -145,8 +146,9 @@ class History(FeedTable):
             log.warning("%s: snapshots older than the stored history are left out", self.name)
         return in_order
 
-    def _change(self, fetches: Fetches, stored: DataFrame | None) -> Change:
-        rows = self.build(fetches, None if stored is None else current(stored))
+    def _change(self, tables: Tables, fetches: Fetches, stored: DataFrame | None) -> Change:
+        open_versions = None if stored is None else current(stored)
+        rows = self.build(fetches, open_versions, **tables.settings(self.settings))
         return Change(rows, partition_by="is_current", replaces_partitions=["true"])
 
     def _reported_rows(self, target: StoredTable, staged: Version) -> DataFrame:
@@ -165,7 +167,7 @@ class DailyLog(FeedTable):
         first_of_day = {fetch_day(time): time for time in reversed(pending)}
         return [time for day, time in first_of_day.items() if day not in stored_days]
 
-    def _change(self, fetches: Fetches, stored: DataFrame | None) -> Change:
+    def _change(self, tables: Tables, fetches: Fetches, stored: DataFrame | None) -> Change:
         return Change(self.build(fetches))
 
 
@@ -173,7 +175,7 @@ class DailyLog(FeedTable):
 class KeyedLog(FeedTable):
     """A log that takes from each fetch the records whose key it does not hold yet."""
 
-    def _change(self, fetches: Fetches, stored: DataFrame | None) -> Change:
+    def _change(self, tables: Tables, fetches: Fetches, stored: DataFrame | None) -> Change:
         return Change(self.build(fetches.rows, stored))
 
 
@@ -210,12 +212,38 @@ class Rebuilt(Table):
     """A table that is replaced, rows and schema, whenever one of its inputs has changed."""
 
     def changes(self, tables: Tables, target: StoredTable) -> Iterator[Change]:
-        built_from = tables.loads_behind(self.inputs)
-        if built_from is not None and self.needs_run_date:
-            built_from["run_date"] = str(tables.run_date)
-        if built_from is None or built_from != target.version().progress.get("built_from"):
-            progress = {"built_from": built_from}
-            yield Change(self.derive(tables), replaces_all=True, progress=progress)
+        loads = tables.loads_behind(self.inputs)
+        settings = {name: str(value) for name, value in tables.settings(self.settings).items()}
+        basis = {"loads": loads, "settings": settings}
+        if tables.rebuild or loads is None or basis != target.version().progress:
+            yield Change(self.derive(tables), replaces_all=True, progress=basis)
+
+
+@dataclass(frozen=True)
+class ProjectedLog(Rebuilt):
+    """A fact with one row for each row of a silver log.
+
+    It is replaced like any gold table. But while the log has only grown and the columns are the
+    same, appending the new rows gives the same table without rewriting all of history.
+    """
+
+    _: KW_ONLY
+    log: str
+
+    def changes(self, tables: Tables, target: StoredTable) -> Iterator[Change]:
+        if tables.sources(self.inputs) != {self.log}:
+            yield from super().changes(tables, target)
+            return
+        silver, version = tables.stored(self.log), target.version()
+        available = silver.version()
+        progress = {"log_folders": list(available.folders)}
+        done = set(version.progress.get("log_folders", []))
+        whole = self.build(silver.read(available))
+        only_grew = "log_folders" in version.progress and done <= set(available.folders)
+        if tables.rebuild or not only_grew or whole.dtypes != target.read(version).dtypes:
+            yield Change(whole, replaces_all=True, progress=progress)
+        elif pending := set(available.folders) - done:
+            yield Change(self.build(silver.read(available, pending)), progress=progress)
 
 
 @dataclass(frozen=True)
@@ -231,7 +259,7 @@ class View:
     _: KW_ONLY
     stored_in: Sequence[str]
     from_stored: Callable[..., DataFrame] = lambda rows: rows
-    needs_run_date: bool = False
+    settings: Sequence[str] = ()
 
     def derive(self, tables: Tables) -> DataFrame:
-        return tables.call(self.build, self.inputs, self.needs_run_date)
+        return tables.call(self.build, self.inputs, self.settings)

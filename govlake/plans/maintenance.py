@@ -1,19 +1,18 @@
 """Loads that go beyond the daily run: upserts, added columns and a recovery drill."""
 
-from dataclasses import replace
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from govlake.functions.json_text import string_field
 from govlake.functions.times import utc_date, week_start
-from govlake.layers import bronze_history, bronze_logs
-from govlake.operators.frames import literal_frame, stack
+from govlake.layers import bronze_logs
+from govlake.operators.frames import stack
 from govlake.plans.catalog import TABLES
 from govlake.plans.daily import run_daily
 from govlake.plans.lakehouse import Lakehouse, Tables
+from govlake.plans.policy import Policy
 from govlake.sources.feeds import FeedFolder
 from govlake.sources.responses import call_failed
 from govlake.storage.tables import Change, StoredTable
@@ -65,10 +64,8 @@ def merge_shares_keeping_skipped(
 
     The shares of such an item are then only presumed, so ``skipped`` lists the items per fetch.
     """
-    tolerant = partial(bronze_history.item_users, keep_skipped=True)
-    replace(TABLES["bronze_item_users"], build=tolerant).load(
-        Tables({"share_lookups": lookups}), history
-    )
+    source = Tables({"share_lookups": lookups}, policy=Policy(keep_skipped=True))
+    TABLES["bronze_item_users"].load(source, history)
     failures = lookups.where(call_failed()).select("ingestion_ts", "item_id", "status_code")
     if skipped.exists():
         failures = failures.subtract(skipped.read())
@@ -125,11 +122,11 @@ def recovery_drill(feeds: FeedFolder, lakehouse: Lakehouse, cutoff: datetime) ->
     a third written but not published and a fourth untouched. A restart and a replay follow.
     """
 
-    def load_and_count(offered: FeedFolder) -> dict[str, int]:
+    def load(offered: FeedFolder) -> dict[str, DataFrame]:
         run_daily(offered, lakehouse, only=DRILL_TABLES)
-        return {name: lakehouse.table(name).version().row_count for name in DRILL_TABLES}
+        return {name: lakehouse.read(name) for name in DRILL_TABLES}
 
-    before = load_and_count(feeds.before(cutoff))
+    stages = {"rows_before": load(feeds.before(cutoff))}
 
     *finished, interrupted, _ = DRILL_TABLES
     run_daily(feeds, lakehouse, only=finished)
@@ -138,16 +135,12 @@ def recovery_drill(feeds: FeedFolder, lakehouse: Lakehouse, cutoff: datetime) ->
     if unpublished is not None:
         target.stage(unpublished)
 
-    after = load_and_count(feeds)
-    replayed = load_and_count(feeds)
-    counts = [
-        {
-            "table_name": name,
-            "rows_before": before[name],
-            "rows_after": after[name],
-            "rows_after_replay": replayed[name],
-        }
-        for name in DRILL_TABLES
-    ]
-    schema = "table_name string, rows_before long, rows_after long, rows_after_replay long"
-    return literal_frame(lakehouse.spark, counts, schema)
+    stages["rows_after"] = load(feeds)
+    stages["rows_after_replay"] = load(feeds)
+    # Published files never change, so each stage can still be counted as it was.
+    counts = (
+        rows.selectExpr(f"'{name}' AS table_name", f"count(*) AS {stage}")
+        for stage, tables in stages.items()
+        for name, rows in tables.items()
+    )
+    return stack(*counts).groupBy("table_name").agg(*(F.max(name).alias(name) for name in stages))

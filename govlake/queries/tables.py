@@ -29,14 +29,14 @@ def gold_star_schema(spark: SparkSession, feeds: str, run_date: date = RUN_DATE)
     """Publish the 15 star schema tables from stored silver tables and list their rows."""
     target = Lakehouse(spark, scratch_folder(spark))
     names = [table.name for table in (*BRONZE, *SILVER, *STAR_SCHEMA)]
-    run_daily(FeedFolder(spark, feeds), target, run_date, only=names)
+    run_daily(FeedFolder(spark, feeds), target, run_date, only=names, rebuild=True)
     return target.row_counts(table.name for table in STAR_SCHEMA).drop("layer")
 
 
 def _load(spark: SparkSession, feeds: str, *names: str, run_date: date | None = None) -> DataFrame:
     """Store the named tables and read the last one back."""
     target = Lakehouse(spark, scratch_folder(spark))
-    run_daily(FeedFolder(spark, feeds), target, run_date, only=names)
+    run_daily(FeedFolder(spark, feeds), target, run_date, only=names, rebuild=True)
     return target.read(names[-1])
 
 

@@ -120,7 +120,7 @@ class StoredTable:
             load=load,
             columns=tuple(column.jsonValue() for column in schema),
             folders={**kept, **self._write_load(change, load)},
-            progress={**base.progress, **change.progress},
+            progress=change.progress,
         )
 
     def publish(self, version: Version) -> Version:

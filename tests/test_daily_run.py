@@ -12,6 +12,7 @@ from govlake.plans.daily import IncompleteRun, Status, run_daily
 from govlake.plans.lakehouse import Lakehouse, Tables
 from govlake.plans.loads import EnrichedLog
 from govlake.plans.maintenance import merge_shares_keeping_skipped, upsert_job_runs
+from govlake.plans.policy import Policy
 from govlake.queries import expected
 from govlake.queries.defaults import RUN_DATE
 from govlake.queries.index import REPORTS, entry_points, needs_feeds
@@ -99,6 +100,35 @@ def test_a_new_run_date_rebuilds_only_what_depends_on_it(feeds, fresh):
     )
 
 
+def test_a_new_policy_rebuilds_what_depends_on_it(feeds, fresh):
+    only = ["bronze_cu_buckets", "fact_capacity_forecast", "fact_item_lifecycle"]
+    run_daily(feeds, fresh, RUN_DATE, only=only[:2])
+    run_daily(feeds, fresh, RUN_DATE, only=only, policy=Policy(0, 1000, horizon_weeks=3))
+    projected = fresh.read("fact_capacity_forecast").where("is_forecast").groupBy("sku").count()
+    assert set(tuples(projected, "count")) == {(3,)}
+    classes = set(tuples(fresh.read("fact_item_lifecycle"), "lifecycle_status"))
+    assert classes == {("Inactive",), ("No Activity Recorded",)}
+
+
+def test_a_log_fact_grows_by_appends_until_its_columns_change(feeds, fresh, monkeypatch):
+    only = ["bronze_job_history", "silver_job_history", "fact_item_job_history"]
+    table, fact = TABLES[only[-1]], fresh.table(only[-1])
+    run_daily(feeds.before(FETCHES[3]), fresh, only=only)
+    first = fact.version()
+    run_daily(feeds, fresh, only=only)
+    appended = fact.read()
+    assert first.folders.keys() < fact.version().folders.keys()
+
+    run_daily(feeds, fresh, only=only, rebuild=True)
+    assert len(fact.version().folders) == 1
+    assert_same_rows(fact.read(), appended)
+
+    narrower = replace(table, build=lambda jobs: table.build(jobs).select("job_id"))
+    monkeypatch.setitem(TABLES, table.name, narrower)
+    run_daily(feeds, fresh, only=only)
+    assert_same_rows(fact.read(), appended.select("job_id"))
+
+
 def break_table(monkeypatch, name, times):
     """Make a table's build fail so many times, and return the list of its attempts."""
     attempts, build = [], TABLES[name].build
@@ -153,7 +183,7 @@ def test_a_failed_table_holds_back_its_dependants_until_the_next_run(feeds, fres
 def test_a_forecast_that_fails_its_checks_is_not_published(feeds, fresh, damage, complaint):
     table = replace(
         TABLES["fact_capacity_forecast"],
-        build=lambda daily: damage(forecast.fact_capacity_forecast(daily)),
+        build=lambda daily, **settings: damage(forecast.fact_capacity_forecast(daily, **settings)),
     )
     with pytest.raises(ValidationError, match=complaint):
         table.load(Tables(feeds), fresh.table(table.name))

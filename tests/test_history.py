@@ -12,6 +12,7 @@ from govlake.operators.history import change_log, state_as_of
 from govlake.plans.catalog import BRONZE, TABLES
 from govlake.plans.lakehouse import Tables
 from govlake.plans.maintenance import merge_item_snapshots
+from govlake.plans.policy import Policy
 from govlake.sources.feeds import FeedFolder
 from govlake.sources.fetches import Fetches
 from govlake.storage.tables import StoredTable
@@ -159,23 +160,23 @@ def test_failed_share_lookups(spark, keep_skipped, validity):
     )
 
 
-TOLERANT_SHARES = replace(
-    TABLES["bronze_item_users"],
-    name="bronze_tolerant_shares",
-    build=partial(bronze_history.item_users, keep_skipped=True),
+@pytest.mark.parametrize(
+    ("name", "keep_skipped"),
+    [(table.name, False) for table in BRONZE]
+    + [(table.name, True) for table in BRONZE if "keep_skipped" in table.settings],
 )
-
-
-@pytest.mark.parametrize("table", [*BRONZE, TOLERANT_SHARES], ids=lambda table: table.name)
-def test_loading_in_steps_equals_loading_at_once(spark, unruly_folder, tmp_path, table):
+def test_loading_in_steps_equals_loading_at_once(
+    spark, unruly_folder, tmp_path, name, keep_skipped
+):
     feeds = FeedFolder(spark, unruly_folder)
+    tables_of = partial(Tables, policy=Policy(keep_skipped=keep_skipped))
     target = StoredTable(spark, str(tmp_path))
-    stepwise = replace(table, fetches_per_load=5, report=None)
+    table = replace(TABLES[name], fetches_per_load=5, report=None)
     for cutoff in (FETCHES[0], FETCHES[4], FETCHES[5], FETCHES[7]):
-        stepwise.load(Tables(feeds.before(cutoff)), target)
-    assert stepwise.load(Tables(feeds), target)
-    assert not stepwise.load(Tables(feeds), target)
-    assert_same_rows(target.read(), table.derive(Tables(feeds)))
+        table.load(tables_of(feeds.before(cutoff)), target)
+    assert table.load(tables_of(feeds), target)
+    assert not table.load(tables_of(feeds), target)
+    assert_same_rows(target.read(), table.derive(tables_of(feeds)))
 
 
 def test_a_merge_leaves_closed_versions_where_they_are(spark, tmp_path):
