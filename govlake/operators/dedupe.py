@@ -33,3 +33,13 @@ def first_sightings(
 def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``known``."""
     return rows.join(known.select(*keys), list(keys), "left_anti").select(*rows.columns)
+
+
+def common_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of a batch that are stored already.
+
+    If Spark finds the batch small enough to broadcast, it filters the stored keys as it scans them
+    and shuffles only the matches.
+    """
+    offered = batch.select(*keys).distinct()
+    return stored.select(*keys).distinct().join(offered, list(keys), "left_semi")

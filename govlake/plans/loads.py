@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import KW_ONLY, dataclass, replace
 from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from govlake.operators.dedupe import without_keys
+from govlake.operators.dedupe import common_keys, without_keys
 from govlake.operators.history import Versioning, current
 from govlake.sources.fetches import MAX_LISTED_FETCHES, Fetches, fetch_day, fetched_at
+from govlake.storage.scratch import materialize
 from govlake.storage.tables import Change, StoredTable, ValidationError, Version
 
 if TYPE_CHECKING:
@@ -64,23 +65,26 @@ class Table(ABC):
         return tables.call(self.build, self.inputs, self.settings)
 
     @abstractmethod
-    def changes(self, tables: Tables, target: StoredTable) -> Iterator[Change]:
-        """What ``target`` lacks. Each change must be published before the next is drawn."""
+    def next_change(self, tables: Tables, target: StoredTable, version: Version) -> Change | None:
+        """What ``version`` of the target lacks; None if it is up to date."""
 
     def load(self, tables: Tables, target: StoredTable) -> bool:
         """Bring ``target`` up to date, and tell whether there was anything to do."""
-        changed = False
-        for change in self.changes(tables, target):
-            staged = target.stage(change)
-            for check in self.checks:
-                others = [tables[name] for name in check.inputs]
-                found = check.violations(target.read(staged), *others)
-                require_none(found, f"{self.name} has {check.violations.__name__}")
-            if self.report is not None:
-                target.write_report(staged, self.report(self._reported_rows(target, staged)))
-            target.publish(staged)
-            changed = True
-        return changed
+        first = version = target.version()
+        while change := self.next_change(tables, target, version):
+            staged = target.stage(change, version)
+            self._audit(tables, target, staged)
+            version = target.publish(staged)
+            if not version.progress.get("more_pending"):
+                break
+        return version is not first
+
+    def _audit(self, tables: Tables, target: StoredTable, staged: Version) -> None:
+        for check in self.checks:
+            found = check.violations(target.read(staged), *(tables[name] for name in check.inputs))
+            require_none(found, f"{self.name} has {check.violations.__name__}")
+        if self.report is not None:
+            target.write_report(staged, self.report(self._reported_rows(target, staged)))
 
     def _reported_rows(self, target: StoredTable, staged: Version) -> DataFrame:
         return target.read(staged, staged.new_folders)
@@ -95,26 +99,27 @@ class FeedTable(Table):
     """The feed rows that ``build`` has no use for. They are counted for each load."""
     fetches_per_load: int = MAX_LISTED_FETCHES
 
-    def changes(self, tables: Tables, target: StoredTable) -> Iterator[Change]:
+    def next_change(self, tables: Tables, target: StoredTable, version: Version) -> Change | None:
         feed = tables[self.inputs[0]]
-        while True:
-            version = target.version()
-            seen = version.progress.get("fetches", [])
-            pending = self._pending_fetches(feed, seen)
-            if version.number and not pending:
-                return
-            taken = self._acceptable(sorted(pending), seen)
-            stored = target.read(version) if version.number else None
-            change = self._change(tables, Fetches(feed.where(fetched_at(taken)), taken), stored)
-            counts = {
-                "fetches_taken": len(taken),
-                "fetches_passed_over": len(pending) - len(taken),
-                "rows_skipped": sum(pending[time] for time in taken),
-            }
-            log.info("%s: %s", self.name, counts)
-            yield replace(change, progress={"fetches": sorted([*seen, *pending]), **counts})
-            if len(pending) < self.fetches_per_load:
-                return
+        seen = version.progress.get("fetches", [])
+        pending = self._pending_fetches(feed, seen)
+        if version.number and not pending:
+            return None
+        taken = self._acceptable(sorted(pending), seen)
+        counts = {
+            "fetches_taken": len(taken),
+            "fetches_passed_over": len(pending) - len(taken),
+            "rows_skipped": sum(pending[time] for time in taken),
+        }
+        log.info("%s: %s", self.name, counts)
+        progress = {
+            "fetches": sorted([*seen, *pending]),
+            "more_pending": len(pending) == self.fetches_per_load,
+            **counts,
+        }
+        stored = target.read(version) if version.number else None
+        change = self._change(tables, Fetches(feed.where(fetched_at(taken)), taken), stored)
+        return replace(change, progress=progress)
 
     def _pending_fetches(self, feed: DataFrame, seen: list[int]) -> dict[int, int]:
         """The times of the oldest fetches not seen yet, each with its number of skipped rows."""
@@ -191,32 +196,33 @@ class EnrichedLog(Table):
     look_back: Callable[[DataFrame, DataFrame], DataFrame] | None = None
     """Adds to the new bronze rows those older ones that ``build`` needs to see as well."""
 
-    def changes(self, tables: Tables, target: StoredTable) -> Iterator[Change]:
+    def next_change(self, tables: Tables, target: StoredTable, version: Version) -> Change | None:
         bronze = tables.stored(self.inputs[0])
-        available, version = bronze.version(), target.version()
+        available = bronze.version()
         done = set(version.progress.get("bronze_folders", [])) & set(available.folders)
         pending = [folder for folder in available.folders if folder not in done]
         if version.number and not any(available.folders[folder] for folder in pending):
-            return
+            return None
         new = bronze.read(available, pending)
         if done and self.look_back is not None:
-            new = self.look_back(new, bronze.read(available, done))
+            new = materialize(self.look_back(new, bronze.read(available, done)))
         rows = self.build(new, *(tables[name] for name in self.inputs[1:]))
         if version.number:
-            rows = without_keys(rows, target.read(version).select(*self.keys).distinct(), self.keys)
-        yield Change(rows, progress={"bronze_folders": list(available.folders)})
+            rows = without_keys(rows, common_keys(target.read(version), new, self.keys), self.keys)
+        return Change(rows, progress={"bronze_folders": list(available.folders)})
 
 
 @dataclass(frozen=True)
 class Rebuilt(Table):
     """A table that is replaced, rows and schema, whenever one of its inputs has changed."""
 
-    def changes(self, tables: Tables, target: StoredTable) -> Iterator[Change]:
+    def next_change(self, tables: Tables, target: StoredTable, version: Version) -> Change | None:
         loads = tables.loads_behind(self.inputs)
         settings = {name: str(value) for name, value in tables.settings(self.settings).items()}
         basis = {"loads": loads, "settings": settings}
-        if tables.rebuild or loads is None or basis != target.version().progress:
-            yield Change(self.derive(tables), replaces_all=True, progress=basis)
+        if loads is not None and basis == version.progress and not tables.rebuild:
+            return None
+        return Change(self.derive(tables), replaces_all=True, progress=basis)
 
 
 @dataclass(frozen=True)
@@ -230,20 +236,20 @@ class ProjectedLog(Rebuilt):
     _: KW_ONLY
     log: str
 
-    def changes(self, tables: Tables, target: StoredTable) -> Iterator[Change]:
+    def next_change(self, tables: Tables, target: StoredTable, version: Version) -> Change | None:
         if tables.sources(self.inputs) != {self.log}:
-            yield from super().changes(tables, target)
-            return
-        silver, version = tables.stored(self.log), target.version()
+            return super().next_change(tables, target, version)
+        silver = tables.stored(self.log)
         available = silver.version()
         progress = {"log_folders": list(available.folders)}
         done = set(version.progress.get("log_folders", []))
         whole = self.build(silver.read(available))
         only_grew = "log_folders" in version.progress and done <= set(available.folders)
         if tables.rebuild or not only_grew or whole.dtypes != target.read(version).dtypes:
-            yield Change(whole, replaces_all=True, progress=progress)
-        elif pending := set(available.folders) - done:
-            yield Change(self.build(silver.read(available, pending)), progress=progress)
+            return Change(whole, replaces_all=True, progress=progress)
+        if pending := set(available.folders) - done:
+            return Change(self.build(silver.read(available, pending)), progress=progress)
+        return None
 
 
 @dataclass(frozen=True)

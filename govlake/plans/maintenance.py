@@ -81,17 +81,17 @@ def upsert_job_runs(runs: StoredTable, lookups: DataFrame) -> None:
     sightings = bronze_logs.job_sightings(lookups).selectExpr(
         "job_id", *_RUN_OUTCOME, "ingestion_ts AS first_seen_ts", "ingestion_ts AS last_seen_ts"
     )
-    weeks = []
-    if runs.exists():
-        stored = runs.read()
+    version, weeks = runs.version(), []
+    if version.number:
+        stored = runs.read(version)
         touched = stored.join(sightings.select("job_id").distinct(), "job_id", "left_semi")
         weeks = [week for (week,) in touched.select("first_seen_week").distinct().collect()]
-        rewritten = stored.where(F.col("first_seen_week").isin(weeks))
+        rewritten = runs.read(version, version.folders_of(weeks))
         sightings = sightings.unionByName(rewritten.drop("first_seen_week"))
     merged = _latest_sightings(sightings).withColumn(
         "first_seen_week", week_start(utc_date("first_seen_ts"))
     )
-    runs.write(Change(merged, partition_by="first_seen_week", replaces_partitions=weeks))
+    runs.write(Change(merged, partition_by="first_seen_week", replaces_partitions=weeks), version)
 
 
 def _latest_sightings(sightings: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def recovery_drill(feeds: FeedFolder, lakehouse: Lakehouse, cutoff: datetime) ->
     *finished, interrupted, _ = DRILL_TABLES
     run_daily(feeds, lakehouse, only=finished)
     target = lakehouse.table(interrupted)
-    unpublished = next(TABLES[interrupted].changes(Tables(feeds), target), None)
+    unpublished = TABLES[interrupted].next_change(Tables(feeds), target, target.version())
     if unpublished is not None:
         target.stage(unpublished)
 

@@ -101,11 +101,14 @@ def approx_active_users(activity: DataFrame, sketch_bits: int = USER_SKETCH_BITS
         "workspace_id",
         "IF(user_id IS NULL, NULL, xxhash64(user_id)) AS user_hash",
     )
-    groups = events.groupingSets([["month", "workspace_id"], ["month"]], "month", "workspace_id")
+    sketches = events.groupBy("month", "workspace_id").agg(
+        F.count("*").alias("events"), F.hll_sketch_agg("user_hash", sketch_bits).alias("users")
+    )
+    groups = sketches.groupingSets([["month", "workspace_id"], ["month"]], "month", "workspace_id")
     counts = groups.agg(
         (F.grouping("workspace_id") == 1).alias("is_total"),
-        F.count("*").alias("event_count"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_hash", sketch_bits)).alias("approx_users"),
+        F.sum("events").alias("event_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
     )
     return counts.select(
         year_month("month").alias("year_month"),

@@ -168,9 +168,10 @@ def read_pages(
     pages = spark.read.json(
         path, f"ingestion_ts string, {layout.envelope}", multiLine=page_per_file, mode="FAILFAST"
     )
+    undated = F.raise_error(F.lit(f"A page in {path} has no valid ingestion_ts"))
     records = pages.select(
-        parse_time("ingestion_ts").alias("ingestion_ts"),
-        F.expr(f"coalesce({layout.records}, array()) AS records"),
+        F.coalesce(parse_time("ingestion_ts"), undated).alias("ingestion_ts"),
+        F.expr(f"{layout.records} AS records"),
     ).selectExpr("ingestion_ts", "explode(array_compact(records)) AS text")
     if expected_records is not None and (found := records.count()) != expected_records:
         raise ValidationError(f"{path}: {expected_records} records landed, {found} were read")

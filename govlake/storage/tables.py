@@ -8,11 +8,13 @@ own, and counts only once a small version file lists it::
     bronze_items/_versions/000002.json
 
 Nothing is ever deleted here. Folders that the newest version does not list are reported by
-``unused_folders`` and can be left to a retention job. A table takes one writer at a time.
+``unused_folders`` and can be left to a retention job. Of two overlapping writers, the one
+that publishes second is refused.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
@@ -25,6 +27,13 @@ from pyspark.sql.types import StructType
 from govlake.operators.frames import empty_frame
 from govlake.storage.files import Location
 
+PartitionValue = date | int | str
+
+
+def partition_of(folder: str) -> str:
+    """The partition value in the name of a table's folder."""
+    return folder.rpartition("=")[2]
+
 
 class ValidationError(RuntimeError):
     """Written rows failed a check, so they were not published."""
@@ -37,7 +46,7 @@ class Change:
     rows: DataFrame
     replaces_all: bool = False
     partition_by: str | None = None
-    replaces_partitions: Collection[date | int | str] = ()
+    replaces_partitions: Collection[PartitionValue] = ()
     progress: Mapping[str, Any] = field(default_factory=dict)
     """What the job must remember for its next run. It is published together with the rows."""
 
@@ -66,6 +75,11 @@ class Version:
         """The folders that this version's own load wrote."""
         return [folder for folder in self.folders if folder.partition("/")[0] == self.load]
 
+    def folders_of(self, partitions: Collection[PartitionValue]) -> list[str]:
+        """The folders that hold the given partitions."""
+        wanted = set(map(str, partitions))
+        return [folder for folder in self.folders if partition_of(folder) in wanted]
+
 
 class StoredTable:
     """A table in a folder. Partition columns, where used, hold dates, integers or booleans."""
@@ -76,14 +90,19 @@ class StoredTable:
 
     def version(self) -> Version:
         """The newest published version."""
-        names = Location(self.spark, f"{self.path}/_versions").children()
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if not numbers:
+        # Versions are numbered without gaps, so bisecting finds it without a long listing.
+        missing = 1
+        while self._version_file(missing).exists():
+            missing *= 2
+        if missing == 1:
             return Version()
-        return Version(**json.loads(self._version_file(max(numbers)).read_text()))
+        first_missing = bisect_left(
+            range(missing), True, missing // 2 + 1, key=lambda n: not self._version_file(n).exists()
+        )
+        return Version(**json.loads(self._version_file(first_missing - 1).read_text()))
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self._version_file(1).exists()
 
     def read(
         self, version: Version | None = None, folders: Collection[str] | None = None
@@ -97,24 +116,23 @@ class StoredTable:
             return empty_frame(self.spark, version.schema)
         return self._scan(version.schema, folders)
 
-    def write(self, change: Change) -> Version:
+    def write(self, change: Change, base: Version | None = None) -> Version:
         """Stage a change and publish it."""
-        return self.publish(self.stage(change))
+        return self.publish(self.stage(change, base))
+
+    def stage(self, change: Change, base: Version | None = None) -> Version:
+        """Write the rows and read them back. Readers see nothing of this until ``publish``.
 
-    def stage(self, change: Change) -> Version:
-        """Write the rows and read them back. Readers see nothing of this until ``publish``."""
-        base = self.version()
+        ``base`` is the version that the change was worked out from, by default the newest.
+        """
+        base = base or self.version()
         load = f"load={base.number + 1:06d}-{uuid.uuid4().hex[:8]}"
         if change.replaces_all:
             schema, kept = change.rows.schema, {}
         else:
             schema = _with_new_columns(base.schema, change.rows.schema)
-            replaced = {f"{change.partition_by}={value}" for value in change.replaces_partitions}
-            kept = {
-                folder: rows
-                for folder, rows in base.folders.items()
-                if folder.partition("/")[2] not in replaced
-            }
+            replaced = set(base.folders_of(change.replaces_partitions))
+            kept = {folder: rows for folder, rows in base.folders.items() if folder not in replaced}
         return Version(
             number=base.number + 1,
             load=load,

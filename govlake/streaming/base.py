@@ -6,6 +6,7 @@ concerns. Applying a micro-batch twice changes nothing, which makes a restart sa
 """
 
 from abc import ABC, abstractmethod
+from collections import Counter
 from collections.abc import Callable, Collection
 from functools import partial
 
@@ -17,7 +18,7 @@ from govlake.functions.times import DAYS_PER_WEEK
 from govlake.operators.frames import empty_frame
 from govlake.sources.feeds import FeedFolder
 from govlake.sources.schemas import FEED_SCHEMAS
-from govlake.storage.tables import Change, StoredTable
+from govlake.storage.tables import Change, StoredTable, Version, partition_of
 
 
 class FeedStream(ABC):
@@ -70,6 +71,7 @@ class DailyRollup(FeedStream):
 
     lookback_days = 0
     """How many earlier days the summary of a day depends on as well."""
+    max_pieces_per_week = 64
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -83,17 +85,29 @@ class DailyRollup(FeedStream):
         journal = self.journal.version()
         if journal.progress.get("batch_id") != batch_id:
             entry = Change(_with_week(batch), partition_by="week", progress={"batch_id": batch_id})
-            journal = self.journal.write(entry)
+            journal = self.journal.write(entry, self._compacted(journal))
         arrived = self.journal.read(journal, journal.new_folders)
         days = [day for (day,) in arrived.select(F.unix_date("date_id")).distinct().collect()]
         changed = _shifted(days, range(self.lookback_days + 1))
         needed = _shifted(changed, range(-self.lookback_days, 1))
 
-        evidence = self.journal.read(journal).where(_in_weeks_of(needed) & _on(needed))
+        evidence = self.journal.read(journal, journal.folders_of(_weeks(needed))).where(_on(needed))
         rows = _with_week(self.summarize(evidence).where(_on(changed)))
-        if self.table.exists():
-            rows = rows.unionByName(self.table.read().where(_in_weeks_of(changed) & ~_on(changed)))
-        self.table.write(Change(rows, partition_by="week", replaces_partitions=_weeks(changed)))
+        table, weeks = self.table.version(), _weeks(changed)
+        if table.number:
+            same_weeks = self.table.read(table, table.folders_of(weeks))
+            rows = rows.unionByName(same_weeks.where(~_on(changed)))
+        self.table.write(Change(rows, partition_by="week", replaces_partitions=weeks), table)
+
+    def _compacted(self, journal: Version) -> Version:
+        """Rewrite the weeks that many micro-batches have fragmented, without repeated rows."""
+        pieces = Counter(map(partition_of, journal.folders))
+        weeks = [week for week, count in pieces.items() if count >= self.max_pieces_per_week]
+        if not weeks:
+            return journal
+        rows = self.journal.read(journal, journal.folders_of(weeks)).distinct()
+        merged = Change(rows, partition_by="week", replaces_partitions=weeks)
+        return self.journal.write(merged, journal)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("week")
@@ -120,7 +134,3 @@ def _shifted(days: Collection[int], offsets: range) -> set[int]:
 def _on(days: Collection[int]) -> Column:
     listed = ", ".join(f"date_from_unix_date({day})" for day in days)
     return F.expr(f"date_id IN ({listed})" if days else "false")
-
-
-def _in_weeks_of(days: Collection[int]) -> Column:
-    return F.col("week").isin(*_weeks(days))

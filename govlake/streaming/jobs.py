@@ -9,7 +9,7 @@ from govlake.functions.text import mentions_failure
 from govlake.functions.times import utc_date, utc_hour
 from govlake.layers import bronze_logs, silver
 from govlake.operators.frames import stack
-from govlake.plans.maintenance import merge_item_snapshots
+from govlake.plans.maintenance import merge_item_snapshots, upsert_job_runs
 from govlake.reports.failures import events_before
 from govlake.streaming.base import DailyRollup, FeedStream
 
@@ -115,9 +115,23 @@ class ItemHistory(FeedStream):
         merge_item_snapshots(self.table, batch)
 
 
+class JobRuns(FeedStream):
+    """Each job run with the latest outcome that any lookup has shown."""
+
+    def source(self, read_feed: Callable[[str], DataFrame]) -> DataFrame:
+        return read_feed("job_lookups")
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        upsert_job_runs(self.table, batch)
+
+    def result(self) -> DataFrame:
+        return super().result().drop("first_seen_week")
+
+
 STREAMS: dict[str, type[FeedStream]] = {
     "activity_counts": ActivityCounts,
     "daily_utilization": DailyUtilization,
     "failure_alerts": FailureAlerts,
     "item_history": ItemHistory,
+    "job_runs": JobRuns,
 }

@@ -5,6 +5,7 @@ from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from govlake.sources.feeds import FeedFolder
 from govlake.sources.pages import PAGE_LAYOUTS, read_pages
@@ -79,3 +80,9 @@ def test_a_cut_off_page_is_an_error(spark, tmp_path):
     (tmp_path / "a.json").write_text(json.dumps({**FETCHED, "value": [{"id": "c"}]})[:-2])
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
         tuples(read_pages(spark, str(tmp_path), "capacity_scans"))
+
+
+def test_a_page_without_a_fetch_time_is_an_error(spark, tmp_path):
+    path = write_pages(tmp_path / "a.json", [{"value": [{"id": "c"}]}])
+    with pytest.raises(PySparkException, match="no valid ingestion_ts"):
+        read_pages(spark, path, "capacity_scans").collect()

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from govlake.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from govlake.storage.tables import Change, StoredTable, ValidationError
+from govlake.storage.tables import Change, StoredTable, ValidationError, Version
 from tests.support import assert_same_rows, day, frame, tuples
 
 
@@ -24,6 +24,12 @@ def test_a_table_that_was_never_published_cannot_be_read(table):
         table.read()
 
 
+def test_the_newest_version_is_found(table):
+    for number in range(1, 20):
+        table.publish(Version(number))
+        assert table.version().number == number
+
+
 def test_staged_rows_stay_invisible_and_are_never_picked_up_later(spark, table):
     table.write(Change(numbers(spark, 1), progress={"step": 1}))
     abandoned = table.stage(Change(numbers(spark, 2), progress={"step": 2}))
@@ -44,10 +50,10 @@ def test_a_write_that_fails_midway_changes_nothing(spark, table):
 
 
 def test_the_second_of_two_concurrent_writers_is_refused(spark, table):
-    first, second = (table.stage(Change(numbers(spark, n))) for n in (1, 2))
-    table.publish(first)
+    seen_by_both = table.version()
+    table.write(Change(numbers(spark, 1)), seen_by_both)
     with pytest.raises(FileExistsError):
-        table.publish(second)
+        table.write(Change(numbers(spark, 2)), seen_by_both)
     assert tuples(table.read()) == [(1,)]
 
 

@@ -11,10 +11,11 @@ from govlake.streaming import jobs
 from tests.support import assert_same_rows, expected_result, fetch, land, records, tuples
 from tests.unruly_feeds import FETCHES
 
-ROLLUPS = [
+ORDER_FREE_JOBS = [
     (jobs.ActivityCounts, "stream_activity_counts", ["activity_log"]),
     (jobs.DailyUtilization, "silver_daily_utilization", ["cu_buckets"]),
     (jobs.FailureAlerts, "stream_failure_alerts", ["refresh_polls", "activity_log"]),
+    (jobs.JobRuns, "job_runs_upsert", ["job_lookups"]),
 ]
 
 
@@ -27,8 +28,8 @@ def event(event_id, created, item="d"):
     }
 
 
-@pytest.mark.parametrize(("job", "relation", "feed_names"), ROLLUPS)
-def test_rollup_ignores_arrival_order_and_batching(
+@pytest.mark.parametrize(("job", "relation", "feed_names"), ORDER_FREE_JOBS)
+def test_stream_ignores_arrival_order_and_batching(
     spark, unruly_folder, tmp_path, job, relation, feed_names
 ):
     source = FeedFolder(spark, unruly_folder)
@@ -40,6 +41,7 @@ def test_rollup_ignores_arrival_order_and_batching(
             for part in parts:
                 land(tmp_path, name, rows[name][part::3])
         restarted = job(spark, str(tmp_path / "job"))
+        restarted.max_pieces_per_week = 3
         result = restarted.catch_up(FeedFolder(spark, str(tmp_path)), max_files=1)
     assert_same_rows(result, expected_result(unruly_folder, relation))
 
@@ -102,6 +104,16 @@ def test_a_late_event_updates_the_next_days_alert_and_rewrites_no_other_week(spa
     assert {touched, untouched} & job.table.version().folders.keys() == {untouched}
 
 
+def test_a_fragmented_week_of_the_journal_is_compacted(spark, tmp_path):
+    for name in "abacad":
+        land(tmp_path, "activity_log", [event(name, "2025-03-01T10:00:00")])
+    job = jobs.ActivityCounts(spark, str(tmp_path / "job"))
+    job.max_pieces_per_week = 2
+    result = job.catch_up(FeedFolder(spark, str(tmp_path)), max_files=1)
+    assert tuples(result, "event_count") == [(4,)]
+    assert len(job.journal.version().folders) == 2
+
+
 def test_a_running_stream_picks_up_new_files(spark, tmp_path):
     land(tmp_path, "activity_log", [])
     job = jobs.ActivityCounts(spark, str(tmp_path / "job"))
