@@ -67,6 +67,11 @@ def approx_cu_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return capacity.approx_cu_percentiles(open_tables(spark, folder)["bronze_cu_buckets"])
 
 
+def capacity_rightsizing(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each SKU could shrink or should grow, and to which size."""
+    return capacity.capacity_rightsizing(open_tables(spark, folder)["bronze_cu_buckets"])
+
+
 def weekly_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Use per SKU and week, checked against the daily totals and the raw buckets."""
     tables = open_tables(spark, folder)

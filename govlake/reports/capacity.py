@@ -14,6 +14,9 @@ from govlake.reports.cost import latest_snapshot
 
 THROTTLED_ABOVE_PCT = 100
 PERCENTILE_ACCURACY = 10_000
+# Capacities are sold in powers of two, from this many units up.
+SMALLEST_SIZE_UNITS = 2
+COVERAGE_PCT = 99
 
 _SCORECARD_COUNTS = (
     "workspaces",
@@ -146,3 +149,40 @@ def approx_cu_percentiles(buckets: DataFrame, accuracy: int = PERCENTILE_ACCURAC
         "quantiles[1] AS p95_cu",
         "quantiles[2] AS p99_cu",
     )
+
+
+def capacity_rightsizing(buckets: DataFrame, coverage_pct: float = COVERAGE_PCT) -> DataFrame:
+    """The smallest size that would have carried ``coverage_pct`` of each SKU's buckets.
+
+    Buckets are counted by the size they needed, so a few rows per SKU give the exact answer.
+    """
+    units = f"greatest(cus / {BUCKET_SECONDS}, {SMALLEST_SIZE_UNITS})"
+    next_power_of_two = f"shiftleft(1L, length(bin(ceil({units}) - 1)))"
+    sized_at = "IF(base_capacity_units IS NULL, NULL, window_start_time)"
+    needs = (
+        buckets.where("cus IS NOT NULL")
+        .groupBy("sku", F.expr(f"{next_power_of_two} AS needed_units"))
+        .agg(
+            F.expr("count(*) AS buckets"),
+            F.expr(f"max({sized_at}) AS sized_at"),
+            F.expr(f"max_by(base_capacity_units, {sized_at}) AS base_units"),
+        )
+    )
+    covered = needs.selectExpr(
+        "*",
+        """100 * sum(buckets) OVER (PARTITION BY sku ORDER BY needed_units)
+               / sum(buckets) OVER (PARTITION BY sku) AS covered_pct""",
+    )
+    enough = f"FILTER (WHERE covered_pct >= {coverage_pct})"
+    sizes = covered.groupBy("sku").agg(
+        F.expr("sum(buckets) AS buckets"),
+        F.expr("max_by(base_units, sized_at) AS current_units"),
+        F.expr(f"min(needed_units) {enough} AS recommended_units"),
+        F.expr(f"min(covered_pct) {enough} AS covered_pct"),
+    )
+    return sizes.selectExpr(
+        "*",
+        """CASE WHEN recommended_units < current_units THEN 'shrink'
+                WHEN recommended_units = current_units THEN 'keep'
+                WHEN recommended_units > current_units THEN 'grow' END AS advice""",
+    )
