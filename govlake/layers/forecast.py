@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from govlake.functions.times import DAYS_PER_WEEK, SECONDS_PER_DAY, week_start
+from govlake.operators.dedupe import without_keys
+from govlake.operators.frames import stack
 from govlake.operators.joins import lookup
 
 BUCKET_SECONDS = 30
@@ -126,9 +128,10 @@ def capacity_planning_summary(
         "forecast_confidence",
         "confidence_caveat",
     )
-    return lookup(per_sku, capacities, "sku", ["capacity_id"]).select(
-        "capacity_id", *per_sku.columns
-    )
+    # Unlike an outer join, an inner join can be split when very many capacities share one SKU.
+    owned = lookup(per_sku, capacities, "sku", ["capacity_id"], how="inner")
+    unowned = without_keys(per_sku, capacities.select("sku").distinct(), ["sku"])
+    return stack(owned, unowned).select("capacity_id", *per_sku.columns)
 
 
 def backtest(

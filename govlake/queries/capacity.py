@@ -104,5 +104,5 @@ def forecast_by_week(spark: SparkSession, folder: str) -> DataFrame:
 
 def planning_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The capacity planning cards, per capacity name and for the tenant."""
-    tables = open_tables(spark, folder)
+    tables = open_tables(spark, folder, reused=["fact_capacity_utilization", "dim_capacity"])
     return capacity.planning_kpis(tables["capacity_planning_summary"], tables["dim_capacity"])

@@ -14,6 +14,9 @@ from govlake.storage.files import Location
 
 log = logging.getLogger(__name__)
 
+# A collector may sort its files into subfolders, whose names must not turn into columns.
+_ANY_DEPTH = {"recursiveFileLookup": True}
+
 
 @dataclass(frozen=True)
 class FeedFolder:
@@ -33,7 +36,7 @@ class FeedFolder:
     def __getitem__(self, name: str) -> DataFrame:
         """A feed with its declared schema. One that has never landed is empty."""
         if Location(self.spark, self._feed_path(name)).exists():
-            reader = self.spark.read.schema(FEED_SCHEMAS[name])
+            reader = self.spark.read.schema(FEED_SCHEMAS[name]).options(**_ANY_DEPTH)
             return self._up_to_cutoff(reader.parquet(self._feed_path(name)))
         pages = f"{self.path}/{name}.json"
         if name in PAGE_LAYOUTS and Location(self.spark, pages).exists():
@@ -45,7 +48,7 @@ class FeedFolder:
 
     def stream(self, name: str, max_files: int | None = None) -> DataFrame:
         """A feed as a stream of its files, at most ``max_files`` in a micro-batch."""
-        reader = self.spark.readStream.schema(FEED_SCHEMAS[name])
+        reader = self.spark.readStream.schema(FEED_SCHEMAS[name]).options(**_ANY_DEPTH)
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         # A file stream needs a folder or a pattern. The braces let a single file pass as well.

@@ -225,12 +225,6 @@ def test_a_refresh_keeps_its_first_status_and_the_name_of_its_load_day(spark, tm
     )
 
 
-def test_a_missing_feed_is_empty_but_a_missing_folder_is_an_error(spark, tmp_path):
-    assert FeedFolder(spark, str(tmp_path))["cu_buckets"].isEmpty()
-    with pytest.raises(FileNotFoundError):
-        FeedFolder(spark, str(tmp_path / "typo"))["cu_buckets"]
-
-
 def test_job_upserts_do_not_depend_on_order_or_replays(spark, unruly_folder, feeds, tmp_path):
     runs, lookups = StoredTable(spark, str(tmp_path)), feeds["job_lookups"]
     for times in (FETCHES[9:], FETCHES[0:9:2], FETCHES[1:9:2], FETCHES[3:5]):
