@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -34,6 +34,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except IncompleteRun as error:
         log.error("The run is incomplete: %s", error)
         return 1
+    except (FileNotFoundError, ValueError) as error:
+        log.error("%s", error)
+        return 2
     return 0
 
 
@@ -54,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--feeds", required=True)
     daily.add_argument("--lakehouse", required=True)
     daily.add_argument("--date", required=True, type=date.fromisoformat, help="the run date")
+    daily.add_argument("--before", type=_utc_time, help="leave out fetches from this time on")
     daily.add_argument("--only", nargs="+", choices=TABLES, default=TABLES, metavar="TABLE")
     daily.add_argument("--rebuild", action="store_true", help="replace derived tables in any case")
     daily.add_argument("--active-days", type=int, default=Policy.active_days)
@@ -91,12 +95,17 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
 def _daily(options: argparse.Namespace) -> None:
     """Load new fetches, and publish the star schema and the forecast."""
     spark = create_session()
     lakehouse = Lakehouse(spark, options.lakehouse)
     run_daily(
-        FeedFolder(spark, options.feeds),
+        FeedFolder(spark, options.feeds, cutoff=options.before),
         lakehouse,
         options.date,
         policy=Policy(**{field.name: getattr(options, field.name) for field in fields(Policy)}),

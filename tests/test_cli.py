@@ -3,6 +3,7 @@ import pytest
 from govlake.cli import main
 from govlake.plans.lakehouse import Lakehouse
 from tests.support import assert_same_rows, expected_result, tuples
+from tests.unruly_feeds import FETCHES
 
 
 def test_daily_then_status_report_and_measure(spark, unruly_folder, tmp_path, capsys):
@@ -38,6 +39,18 @@ def test_an_unreadable_feed_fails_the_run_but_not_the_other_tables(spark, tmp_pa
     assert Lakehouse(spark, lakehouse).published() == ["bronze_gateways"]
 
 
+def test_a_cutoff_holds_back_later_fetches(spark, unruly_folder, tmp_path):
+    load = ["daily", "--feeds", unruly_folder, "--lakehouse", str(tmp_path), "--date", "2025-01-08"]
+    assert main([*load, "--before", "2025-01-08", "--only", "bronze_items"]) == 0
+    history = Lakehouse(spark, str(tmp_path)).read("bronze_items")
+    assert set(tuples(history, "ingestion_ts")) == {(FETCHES[0],)}
+
+
+def test_a_wrong_folder_is_reported_without_a_traceback(spark, tmp_path, caplog):
+    assert main(["report", "items_by_type", "--folder", str(tmp_path / "typo")]) == 2
+    assert "No feed folder" in caplog.text
+
+
 def test_a_report_that_depends_on_a_date_asks_for_it(unruly_folder, capsys):
     with pytest.raises(SystemExit):
         main(["report", "cleanup_list", "--folder", unruly_folder])
