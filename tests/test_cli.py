@@ -2,8 +2,7 @@ import pytest
 
 from govlake.cli import main
 from govlake.plans.lakehouse import Lakehouse
-from tests.support import assert_same_rows, expected_result, tuples
-from tests.unruly_feeds import FETCHES
+from tests.support import assert_same_rows, day, expected_result, fetch, land, tuples
 
 
 def test_daily_then_status_report_and_measure(spark, unruly_folder, tmp_path, capsys):
@@ -39,11 +38,12 @@ def test_an_unreadable_feed_fails_the_run_but_not_the_other_tables(spark, tmp_pa
     assert Lakehouse(spark, lakehouse).published() == ["bronze_gateways"]
 
 
-def test_a_cutoff_holds_back_later_fetches(spark, unruly_folder, tmp_path):
-    load = ["daily", "--feeds", unruly_folder, "--lakehouse", str(tmp_path), "--date", "2025-01-08"]
-    assert main([*load, "--before", "2025-01-08", "--only", "bronze_items"]) == 0
-    history = Lakehouse(spark, str(tmp_path)).read("bronze_items")
-    assert set(tuples(history, "ingestion_ts")) == {(FETCHES[0],)}
+def test_a_cutoff_holds_back_later_fetches(spark, tmp_path):
+    land(tmp_path, "item_scans", [{"item_id": str(n), "ingestion_ts": fetch(n)} for n in (1, 2)])
+    lakehouse = Lakehouse(spark, str(tmp_path / "lakehouse"))
+    load = ["daily", "--feeds", str(tmp_path), "--lakehouse", lakehouse.path, "--date", str(day(2))]
+    assert main([*load, "--before", f"{day(2)}T06:00", "--only", "bronze_items"]) == 0
+    assert tuples(lakehouse.read("bronze_items"), "item_id", "is_current") == [("1", True)]
 
 
 def test_a_wrong_folder_is_reported_without_a_traceback(spark, tmp_path, caplog):
