@@ -164,7 +164,8 @@ def metric_deltas(bronze: DataFrame) -> DataFrame:
 
 def item_metrics(bronze: DataFrame, item_versions: DataFrame) -> DataFrame:
     """Rolling item totals with their change and the item's current names."""
-    salting = Salting.measure(bronze, "item_id", spread_by=_METRIC_ORDER)
+    # Metric rows have no id. Equal copies can be told apart only by the partition they are in.
+    salting = Salting.measure(bronze, "item_id", spread_by=[*_METRIC_ORDER, F.spark_partition_id()])
     return with_item_names(metric_deltas(bronze), item_versions, salting)
 
 

@@ -20,11 +20,15 @@ class Salting:
     """
 
     salts: Mapping[str, int]
-    spread_by: Sequence[str]
+    spread_by: Sequence[Column | str]
 
     @classmethod
     def measure(
-        cls, rows: DataFrame, key: str, spread_by: Sequence[str], rows_per_salt: int = ROWS_PER_SALT
+        cls,
+        rows: DataFrame,
+        key: str,
+        spread_by: Sequence[Column | str],
+        rows_per_salt: int = ROWS_PER_SALT,
     ) -> "Salting":
         """Count the keys and pick the most frequent. Null is a key like any other."""
         counts = rows.groupBy(_or_blank(key)).count().where(F.col("count") > rows_per_salt)

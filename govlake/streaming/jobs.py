@@ -84,8 +84,11 @@ class FailureAlerts(DailyRollup):
             .selectExpr("item_id", "refresh_id", "time AS start_time", "date_id")
             .distinct()
         )
-        events = rows.where("event_id IS NOT NULL").selectExpr(
-            "item_id", "event_id", "time AS creation_time"
+        # Copies of one event would all meet in one slot of the join, so they are merged first.
+        events = (
+            rows.where("event_id IS NOT NULL")
+            .selectExpr("item_id", "event_id", "time AS creation_time")
+            .distinct()
         )
         alerts = (
             stack(failures, events_before(failures, events))
