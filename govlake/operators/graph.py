@@ -18,7 +18,7 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
     """Every ``target`` that each ``source`` leads to, other than itself, with the fewest ``hops``.
 
     A shortest path longer than n begins with one of exactly n. Extending only those by the paths
-    known so far doubles the depth with each pass and builds no path twice.
+    known so far doubles the depth with each pass, and puts each path together in one way only.
     """
     paths = materialize(_proper(edges).distinct().withColumn("hops", F.lit(1)))
     depth = 1
@@ -46,8 +46,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # A hub takes the best hash of its leaves in one pass. Ranking the same way once more lets
         # all of its leaves follow.
         leaders = _least_neighbours(remaining, seed=step // 2)
-        if merges and remaining.isEmpty():
-            break
         merges.append(leaders)
         merged = remaining
         for end in ("source", "target"):
@@ -55,6 +53,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         remaining = materialize(
             _undirected(merged.selectExpr("new_source AS source", "new_target AS target"))
         )
+        if remaining.isEmpty():
+            break
     labels = merges.pop()
     for earlier in reversed(merges):
         followed = lookup(earlier, labels, "component", {"last": "component"}, dimension_key="node")
