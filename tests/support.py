@@ -2,7 +2,8 @@
 
 import math
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -115,6 +116,17 @@ def _same_value(got: object, want: object) -> bool:
     return type(got) is type(want) and got == want
 
 
+def side_by_side(request, check: Callable[[str], None]) -> dict[str, Future]:
+    """From a fixture, run ``check`` for the ``name`` of each selected test that uses the fixture.
+
+    On small inputs Spark spends its time planning, on one core, so this is several times faster.
+    """
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in users)
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]):
     """Change session settings for the length of a block."""

@@ -4,17 +4,25 @@ import pytest
 
 from govlake.queries import expected
 from govlake.queries.index import entry_points
-from tests.support import assert_same_rows, expected_result, tuples
+from tests.support import assert_same_rows, expected_result, side_by_side, tuples
 
 QUERIES = entry_points()
 WITH_SQL = [name for name in QUERIES if name in expected.definitions()]
 
 
+@pytest.fixture(scope="module", params=["sample_folder", "unruly_folder", "empty_folder"])
+def comparisons(spark, request):
+    folder = request.getfixturevalue(request.param)
+
+    def compare(name):
+        assert_same_rows(QUERIES[name](spark, folder), expected_result(folder, name))
+
+    return side_by_side(request, compare)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("feeds", ["sample_folder", "unruly_folder", "empty_folder"])
-def test_query_matches_sql(spark, request, feeds, name):
-    folder = request.getfixturevalue(feeds)
-    assert_same_rows(QUERIES[name](spark, folder), expected_result(folder, name))
+def test_query_matches_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(

@@ -10,7 +10,7 @@ from govlake.plans.lakehouse import open_tables
 from govlake.queries import expected
 from govlake.queries.defaults import RUN_DATE
 from govlake.queries.index import REPORTS, entry_points
-from tests.support import assert_same_rows, executed_plan, expected_result, settings
+from tests.support import assert_same_rows, executed_plan, expected_result, settings, side_by_side
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|Broadcast|Python|Pandas")
@@ -31,14 +31,22 @@ def test_no_table_needs_a_broadcast_a_cross_join_or_python(spark, tables, name):
         assert not UNSCALABLE.search(planned(tables[name].select("*")))
 
 
-@pytest.mark.parametrize("name", entry_points(REPORTS))
-def test_no_report_needs_a_broadcast_a_cross_join_python_or_ansi_mode(spark, unruly_folder, name):
-    with settings(spark, {**NO_BROADCAST, "spark.sql.ansi.enabled": False}):
+@pytest.fixture(scope="module")
+def runs_without_broadcast(spark, unruly_folder, request):
+    def check(name):
         result = entry_points(REPORTS)[name](spark, unruly_folder)
         assert not UNSCALABLE.search(planned(result))
         if name in expected.definitions():
             assert_same_rows(result, expected_result(unruly_folder, name))
 
+    with settings(spark, {**NO_BROADCAST, "spark.sql.ansi.enabled": False}):
+        return side_by_side(request, check)
+
+
+@pytest.mark.parametrize("name", entry_points(REPORTS))
+def test_no_report_needs_a_broadcast_a_cross_join_python_or_ansi_mode(runs_without_broadcast, name):
+    runs_without_broadcast[name].result()
+
 
 def test_repeated_events_are_thinned_out_before_the_only_shuffle(tables):
     plan = planned(tables["fact_activity"])
