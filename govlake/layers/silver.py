@@ -169,13 +169,9 @@ def item_metrics(bronze: DataFrame, item_versions: DataFrame) -> DataFrame:
     return with_item_names(metric_deltas(bronze), item_versions, salting)
 
 
-def with_previous_metrics(new: DataFrame, older: DataFrame) -> DataFrame:
-    """New metric rows, plus those older rows that their deltas can reach back to."""
-    first_new_date = new.agg(F.min("ingestion_date")).scalar()
-    is_earlier = F.col("ingestion_date") < first_new_date
-    latest_first = [F.desc(name) for name in _metric_order(older)]
-    last_earlier = first_per_key(older.where(is_earlier), ["item_id"], latest_first)
-    return new.unionByName(last_earlier).unionByName(older.where(~is_earlier))
+def last_metrics(bronze: DataFrame) -> DataFrame:
+    """Each item's last row, which the delta of its next one reaches back to."""
+    return first_per_key(bronze, ["item_id"], [F.desc(name) for name in _metric_order(bronze)])
 
 
 def daily_utilization(buckets: DataFrame) -> DataFrame:

@@ -1,0 +1,33 @@
+"""A Bloom filter as a table, to thin out the large side of a join before it is shuffled.
+
+Spark adds such a filter by itself only for very small, filtered inputs. Here each key sets a few
+bits within one 64-bit word (a blocked filter; Putze, Sanders and Singler, 2007), so building the
+filter is an aggregation and testing a key is a single lookup.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The most rows, of two longs each, that are broadcast. With 30 million keys in the filter, about
+# one stranger in thirty gets through.
+FILTER_WORDS = 2**22
+# Where in a key's hash the positions of its bits begin. The low end picks the word.
+_BIT_OFFSETS = (40, 46, 52)
+
+
+def maybe_among(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], words: int = FILTER_WORDS
+) -> DataFrame:
+    """Every row whose key occurs in ``others``, and by chance some whose key does not.
+
+    More keys let more strangers through, but never make the filter larger than ``words`` rows.
+    The key columns must have the same types on both sides.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = f"pmod({key_hash}, {words})"
+    bits = " | ".join(f"shiftleft(1L, int(({key_hash} >> {at}) & 63))" for at in _BIT_OFFSETS)
+    bloom = others.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    all_set = F.expr(f"_word = {word} AND (~_bits & ({bits})) = 0")
+    return rows.join(F.broadcast(bloom), all_set, "left_semi")

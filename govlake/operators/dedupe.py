@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from govlake.operators.bloom import maybe_among
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in the given order.
@@ -26,7 +28,7 @@ def first_sightings(
     """
     earliest = rows.groupBy(key).agg(F.min(time).alias(time))
     if known is not None:
-        earliest = without_keys(earliest, known.select(key).distinct(), [key])
+        earliest = without_keys(earliest, common_keys(known, rows, [key]), [key])
     return rows.join(earliest, [key, time], "left_semi").select(*rows.columns)
 
 
@@ -36,10 +38,8 @@ def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Data
 
 
 def common_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct keys of a batch that are stored already.
+    """The distinct stored keys that a batch may repeat: all that it does, and a few more.
 
-    If Spark finds the batch small enough to broadcast, it filters the stored keys as it scans them
-    and shuffles only the matches.
+    The others are dropped as they are scanned, so a long log is not shuffled for each new day.
     """
-    offered = batch.select(*keys).distinct()
-    return stored.select(*keys).distinct().join(offered, list(keys), "left_semi")
+    return maybe_among(stored.select(*keys), batch, keys).distinct()

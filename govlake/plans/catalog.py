@@ -6,17 +6,10 @@ from pyspark.sql import DataFrame
 
 from govlake.layers import bronze_history, bronze_logs, forecast, gold, silver
 from govlake.operators.history import current
-from govlake.plans.loads import (
-    Check,
-    DailyLog,
-    EnrichedLog,
-    History,
-    KeyedLog,
-    ProjectedLog,
-    Rebuilt,
-    Table,
-    View,
-)
+from govlake.plans.loads.base import Check, Table, View
+from govlake.plans.loads.digests import distinct_values, latest_per_item
+from govlake.plans.loads.from_feeds import DailyLog, History, KeyedLog
+from govlake.plans.loads.from_tables import DailySummary, EnrichedLog, ProjectedLog, Rebuilt
 from govlake.reports import cost, load_checks
 from govlake.sources.responses import call_failed, call_unusable
 
@@ -32,6 +25,7 @@ def _run_stats_by(*columns: str):
 _history = partial(History, report=load_checks.version_counts)
 _lookup_history = partial(_history, skipped=call_failed, settings=["keep_skipped"])
 _LIFECYCLE_SETTINGS = ("run_date", "active_days", "inactive_days")
+_DATED_LOGS = ("fact_activity", "fact_refresh", "fact_item_job_history", "item_usage")
 
 BRONZE = (
     _history(
@@ -159,49 +153,47 @@ SILVER = (
         silver.item_metrics,
         ["bronze_item_metrics", "placed_items"],
         keys=["ingestion_date"],
-        look_back=silver.with_previous_metrics,
+        look_back=silver.last_metrics,
         report=cost.costliest_of_latest_snapshot,
     ),
-    Rebuilt("silver_daily_utilization", silver.daily_utilization, ["bronze_cu_buckets"]),
+    DailySummary(
+        "silver_daily_utilization",
+        silver.daily_utilization,
+        ["bronze_cu_buckets"],
+        time="window_start_time",
+    ),
 )
 
 STAR_SCHEMA = (
     Rebuilt("dim_capacity", gold.dim_capacity, ["silver_capacities"]),
     Rebuilt("dim_workspace", gold.dim_workspace, ["silver_workspaces"]),
     Rebuilt("dim_item", gold.dim_item, ["current_items"]),
-    Rebuilt("dim_user", gold.dim_user, ["events"]),
+    Rebuilt("dim_user", gold.dim_user, ["events"], digests={"events": distinct_values("user_id")}),
     Rebuilt("dim_gateway", gold.dim_gateway, ["silver_gateways"]),
-    ProjectedLog("fact_activity", gold.fact_activity, ["events"], log="silver_activity_events"),
-    ProjectedLog("fact_refresh", gold.fact_refresh, ["refreshes"], log="silver_refresh_history"),
-    ProjectedLog(
-        "fact_item_job_history", gold.fact_item_job_history, ["job_runs"], log="silver_job_history"
-    ),
-    ProjectedLog(
-        "fact_capacity_consumption",
-        gold.fact_capacity_consumption,
-        ["metric_deltas"],
-        log="silver_item_metrics",
-    ),
+    ProjectedLog("fact_activity", gold.fact_activity, ["events"]),
+    ProjectedLog("fact_refresh", gold.fact_refresh, ["refreshes"]),
+    ProjectedLog("fact_item_job_history", gold.fact_item_job_history, ["job_runs"]),
+    ProjectedLog("fact_capacity_consumption", gold.fact_capacity_consumption, ["metric_deltas"]),
     Rebuilt(
         "fact_capacity_utilization", gold.fact_capacity_utilization, ["silver_daily_utilization"]
     ),
     Rebuilt(
         "dim_date",
         gold.dim_date,
-        [
-            "fact_activity",
-            "fact_refresh",
-            "fact_item_job_history",
-            "item_usage",
-            "fact_capacity_utilization",
-        ],
+        [*_DATED_LOGS, "fact_capacity_utilization"],
         settings=["run_date"],
+        digests=dict.fromkeys(_DATED_LOGS, distinct_values("date_id")),
     ),
     Rebuilt(
         "fact_item_lifecycle",
         gold.fact_item_lifecycle,
         ["dim_item", "fact_refresh", "fact_item_job_history", "fact_activity"],
         settings=_LIFECYCLE_SETTINGS,
+        digests={
+            "fact_refresh": latest_per_item("end_time"),
+            "fact_item_job_history": latest_per_item("end_time"),
+            "fact_activity": latest_per_item("creation_time"),
+        },
         report=_counts_by("lifecycle_status"),
     ),
     Rebuilt("bridge_item_datasource", gold.bridge_item_datasource, ["current_datasources"]),

@@ -16,7 +16,7 @@ from pyspark import inheritable_thread_target
 
 from govlake.plans.catalog import TABLES
 from govlake.plans.lakehouse import Lakehouse, Tables
-from govlake.plans.loads import Table
+from govlake.plans.loads.base import Table
 from govlake.plans.policy import Policy
 from govlake.sources.feeds import FeedFolder
 

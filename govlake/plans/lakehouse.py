@@ -101,6 +101,12 @@ class Tables:
             raise ValueError(f"{name} is needed as a stored table, so it must be loaded too")
         return self.lakehouse.table(name)
 
+    def stored_as(self, name: str) -> StoredTable | None:
+        """The stored table that holds exactly the rows of a table or view, if there is one."""
+        if self._is_stored_view(name) and VIEWS[name].from_stored is None:
+            (name,) = VIEWS[name].stored_in
+        return self.stored(name) if name in self.in_lakehouse else None
+
     def last_fetch(self, name: str) -> Column:
         """The time of the newest fetch behind a bronze table, even if it changed no row."""
         if name in self.in_lakehouse:
@@ -132,8 +138,8 @@ class Tables:
             if self.feeds is None:
                 raise ValueError(f"{name} is a raw feed: run this on the feed folder")
             return self.feeds[name]
-        if name in self.in_lakehouse:
-            return self.stored(name).read()
+        if stored := self.stored_as(name):
+            return stored.read()
         if self._is_stored_view(name):
             return self.call(VIEWS[name].from_stored, VIEWS[name].stored_in)
         derived = (TABLES.get(name) or VIEWS[name]).derive(self)

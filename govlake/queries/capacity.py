@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from govlake.layers import forecast
 from govlake.learning.cost_anomalies import score_jumps
 from govlake.plans.lakehouse import open_tables
-from govlake.plans.loads import require_none
+from govlake.plans.loads.base import require_none
 from govlake.reports import capacity, cost, load_checks
 from govlake.storage.scratch import materialize
 

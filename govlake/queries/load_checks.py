@@ -8,7 +8,7 @@ from govlake.measures.relationships import LINKS
 from govlake.operators.frames import stack
 from govlake.plans.catalog import BRONZE
 from govlake.plans.lakehouse import Tables, open_tables
-from govlake.plans.loads import History
+from govlake.plans.loads.from_feeds import History
 from govlake.queries.defaults import RUN_DATE
 from govlake.reports import load_checks
 

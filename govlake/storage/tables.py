@@ -16,7 +16,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
 
@@ -80,6 +80,17 @@ class Version:
         wanted = set(map(str, partitions))
         return [folder for folder in self.folders if partition_of(folder) in wanted]
 
+    def folders_added_to(self, earlier: Collection[str] | None) -> list[str] | None:
+        """The folders with rows beyond the ``earlier`` ones; None unless the table only grew."""
+        if earlier is None or not self.folders.keys() >= set(earlier):
+            return None
+        return sorted(name for name in self.folders.keys() - earlier if self.folders[name])
+
+    def limited_to(self, folders: Collection[str]) -> "Version":
+        """This version without the folders that are not among the given ones."""
+        kept = sorted(self.folders.keys() & folders)
+        return replace(self, folders={name: self.folders[name] for name in kept})
+
 
 class StoredTable:
     """A table in a folder. Partition columns, where used, hold dates, integers or booleans."""
@@ -154,6 +165,10 @@ class StoredTable:
         """The summary of the newest load."""
         return self.spark.read.parquet(f"{self.path}/{self.version().load}/_report/*.parquet")
 
+    def companion(self, name: str) -> "StoredTable":
+        """A table inside this one's folder, for what its loads keep between runs."""
+        return StoredTable(self.spark, f"{self.path}/_companions/{name}")
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced rows and of stopped loads. Safe to remove while no job runs."""
         used = set(self.version().folders)
@@ -161,7 +176,10 @@ class StoredTable:
         present = set(self._data_folders(self.path)) - partitioned
         for load in partitioned:
             present.update(f"{load}/{name}" for name in self._data_folders(f"{self.path}/{load}"))
-        return sorted(f"{self.path}/{folder}" for folder in present - used)
+        unused = [f"{self.path}/{folder}" for folder in present - used]
+        for name in Location(self.spark, f"{self.path}/_companions").children():
+            unused += self.companion(name).unused_folders()
+        return sorted(unused)
 
     def _write_load(self, change: Change, load: str) -> dict[str, int]:
         written = Observation()

@@ -10,7 +10,7 @@ from govlake.layers import forecast
 from govlake.plans.catalog import TABLES
 from govlake.plans.daily import IncompleteRun, Status, run_daily
 from govlake.plans.lakehouse import Lakehouse, Tables
-from govlake.plans.loads import EnrichedLog
+from govlake.plans.loads.from_tables import EnrichedLog
 from govlake.plans.maintenance import merge_shares_keeping_skipped, upsert_job_runs
 from govlake.plans.policy import Policy
 from govlake.queries import expected
