@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from govlake.layers.bronze_history import DATASOURCES, GATEWAYS, ITEM_USERS, WORKSPACE_ROLES
-from govlake.operators.history import change_log
+from govlake.operators.history import change_log, state_as_of
 from govlake.plans.lakehouse import open_tables
-from govlake.queries.defaults import RUN_DATE
-from govlake.reports import access, lineage
+from govlake.queries.defaults import PAST_INVENTORY_DATE, RUN_DATE
+from govlake.reports import access, failures, lineage
 
 
 def effective_access(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,6 +19,13 @@ def effective_access(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def access_as_of(spark: SparkSession, folder: str, day: date = PAST_INVENTORY_DATE) -> DataFrame:
+    """Who could see each item at the end of a past day."""
+    tables = open_tables(spark, folder, reused=["bronze_items"])
+    histories = ("bronze_items", "bronze_workspace_roles", "bronze_item_users")
+    return access.effective_access(*(state_as_of(tables[name], day) for name in histories))
+
+
 def access_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Every grant, change and revocation of workspace roles and direct shares."""
     tables = open_tables(spark, folder)
@@ -28,10 +35,29 @@ def access_change_log(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def unused_shares(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Direct shares whose holder has not touched the item for over 45 days."""
+def unused_shares(
+    spark: SparkSession,
+    folder: str,
+    run_date: date = RUN_DATE,
+    after_days: int = access.UNUSED_AFTER_DAYS,
+) -> DataFrame:
+    """Direct shares whose holder has not touched the item for long, by default over 45 days."""
     tables = open_tables(spark, folder)
-    return access.unused_shares(tables["current_shares"], tables["fact_activity"], run_date)
+    return access.unused_shares(
+        tables["current_shares"], tables["fact_activity"], run_date, after_days
+    )
+
+
+def ownerless_workspaces(
+    spark: SparkSession,
+    folder: str,
+    run_date: date = RUN_DATE,
+    after_days: int = access.UNUSED_AFTER_DAYS,
+) -> DataFrame:
+    """Workspaces that hold items but have no admin who is known to be active."""
+    tables = open_tables(spark, folder)
+    inputs = ("current_workspaces", "dim_item", "bridge_workspace_access", "fact_activity")
+    return access.ownerless_workspaces(*(tables[name] for name in inputs), run_date, after_days)
 
 
 def approx_active_users(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,6 +93,18 @@ def lineage_impact(spark: SparkSession, feeds: str) -> DataFrame:
     )
 
 
+def stale_dependants(spark: SparkSession, feeds: str) -> DataFrame:
+    """The reports and datasets that show old data because a dataset upstream keeps failing."""
+    tables = open_tables(spark, feeds, reused=["dim_item"])
+    items = tables["dim_item"]
+    return lineage.stale_dependants(
+        lineage.lineage_impact(tables["bridge_item_datasource"], tables["activity_log"], items),
+        failures.failure_streaks(failures.refresh_runs(tables["fact_refresh"])),
+        items,
+        tables["fact_activity"],
+    )
+
+
 def shared_source_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Datasets that shared sources tie together, as units for outage and migration planning."""
     return lineage.shared_source_groups(open_tables(spark, folder)["bridge_item_datasource"])

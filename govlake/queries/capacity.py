@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from govlake.layers import forecast
 from govlake.learning.cost_anomalies import score_jumps
-from govlake.plans.lakehouse import open_tables
+from govlake.measures.definitions import MONTHLY_COST_USD
+from govlake.plans.lakehouse import Tables, open_tables
 from govlake.plans.loads.base import require_none
-from govlake.reports import capacity, cost, load_checks
+from govlake.reports import capacity, cost, failures, load_checks, workload
 from govlake.storage.scratch import materialize
 
 
@@ -16,9 +17,21 @@ def top_consumers(spark: SparkSession, folder: str, count: int = cost.TOP_CONSUM
     return cost.top_consumers(tables["bronze_item_metrics"], tables["placed_items"], count)
 
 
-def cost_kpis(spark: SparkSession, folder: str) -> DataFrame:
+def cost_kpis(
+    spark: SparkSession, folder: str, monthly_cost: float = MONTHLY_COST_USD
+) -> DataFrame:
     """Capacity use, interactive share and idle cost, per SKU and month and overall."""
-    return cost.cost_kpis(open_tables(spark, folder)["fact_capacity_utilization"])
+    return cost.cost_kpis(open_tables(spark, folder)["fact_capacity_utilization"], monthly_cost)
+
+
+def workspace_chargeback(
+    spark: SparkSession, folder: str, monthly_cost: float = MONTHLY_COST_USD
+) -> DataFrame:
+    """Each workspace's part of the monthly cost, by what its items use."""
+    tables = open_tables(spark, folder)
+    return cost.workspace_chargeback(
+        tables["item_usage"], tables["dim_item"], tables["current_workspaces"], monthly_cost
+    )
 
 
 def cu_by_item(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,6 +75,19 @@ def throttling_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return capacity.throttling_episodes(open_tables(spark, folder)["bronze_cu_buckets"])
 
 
+def throttling_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each SKU's refreshes and jobs fail more or take longer on throttled days."""
+    tables = open_tables(spark, folder)
+    return workload.throttling_impact(
+        _placed_runs(tables), tables["bronze_capacities"], tables["fact_capacity_utilization"]
+    )
+
+
+def run_concurrency(spark: SparkSession, folder: str) -> DataFrame:
+    """The most refreshes and jobs that ran at once on each capacity and day."""
+    return workload.run_concurrency(_placed_runs(open_tables(spark, folder)))
+
+
 def approx_cu_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Typical and peak 30-second load per SKU and week, to judge whether it can shrink."""
     return capacity.approx_cu_percentiles(open_tables(spark, folder)["bronze_cu_buckets"])
@@ -106,3 +132,10 @@ def planning_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """The capacity planning cards, per capacity name and for the tenant."""
     tables = open_tables(spark, folder, reused=["fact_capacity_utilization", "dim_capacity"])
     return capacity.planning_kpis(tables["capacity_planning_summary"], tables["dim_capacity"])
+
+
+def _placed_runs(tables: Tables) -> DataFrame:
+    runs = failures.all_runs(tables["fact_refresh"], tables["fact_item_job_history"])
+    return workload.with_capacity_of_the_day(
+        runs, tables["bronze_items"], tables["bronze_workspaces"]
+    )

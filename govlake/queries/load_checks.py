@@ -64,6 +64,12 @@ def refresh_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     return load_checks.refresh_status_counts(open_tables(spark, folder)["bronze_refresh_history"])
 
 
+def missed_refreshes(spark: SparkSession, feeds: str) -> DataFrame:
+    """How many of each dataset's recent refreshes fell between two polls and were never seen."""
+    tables = open_tables(spark, feeds)
+    return load_checks.missed_refreshes(tables["refresh_polls"], tables["fact_refresh"])
+
+
 def job_run_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Number and mean duration of job runs by item name, type and status."""
     return load_checks.job_run_stats(open_tables(spark, folder)["job_runs"])

@@ -78,24 +78,20 @@ def refresh_attribution(spark: SparkSession, folder: str) -> DataFrame:
 
 def failure_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Unbroken series of failed refreshes or jobs per item, and when each ended."""
-    tables = open_tables(spark, folder)
-    return failures.failure_streaks(tables["fact_refresh"], tables["fact_item_job_history"])
+    return failures.failure_streaks(_runs(spark, folder))
 
 
 def failure_causes(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh and job failures by error code and week."""
-    tables = open_tables(spark, folder)
-    return failures.failure_causes(tables["fact_refresh"], tables["fact_item_job_history"])
+    return failures.failure_causes(_runs(spark, folder))
 
 
 def failures_by_problem(spark: SparkSession, folder: str) -> DataFrame:
     """Each failed refresh or job with the recurring problem that its message points to."""
-    tables = open_tables(spark, folder)
-    runs = failures.all_runs(tables["fact_refresh"], tables["fact_item_job_history"])
-    failed = runs.where("is_failure").select(
-        "run_kind", "run_id", "item_id", "start_time", "error_code", "message"
+    failed = _runs(spark, folder).where("is_failure")
+    return failure_messages.assign_problems(
+        failed.select("run_kind", "run_id", "item_id", "start_time", "error_code", "message")
     )
-    return failure_messages.assign_problems(failed)
 
 
 def failure_message_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,6 +116,11 @@ def refresh_risk_accuracy(
     return model.errors(predictions)
 
 
+def _runs(spark: SparkSession, folder: str) -> DataFrame:
+    tables = open_tables(spark, folder)
+    return failures.all_runs(tables["fact_refresh"], tables["fact_item_job_history"])
+
+
 def _held_out_risk(spark: SparkSession, folder: str, cutoff: date) -> tuple[RiskModel, DataFrame]:
     tables = open_tables(spark, folder)
     examples = materialize(refresh_features(tables["fact_refresh"], tables["fact_activity"]))

@@ -46,5 +46,10 @@ def stream_failure_alerts(spark: SparkSession, feeds: str) -> DataFrame:
     return _catch_up(jobs.FailureAlerts, spark, feeds)
 
 
+def stream_job_runs(spark: SparkSession, feeds: str) -> DataFrame:
+    """Each job run with its latest outcome, upserted as the lookups land."""
+    return _catch_up(jobs.JobRuns, spark, feeds)
+
+
 def _catch_up(job: type[FeedStream], spark: SparkSession, feeds: str) -> DataFrame:
     return job(spark, scratch_folder(spark)).catch_up(FeedFolder(spark, feeds))

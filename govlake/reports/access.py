@@ -11,6 +11,7 @@ from govlake.operators.history import change_log
 from govlake.operators.joins import lookup
 from govlake.operators.salting import Salting
 
+ADMIN_ROLE = "Admin"
 UNUSED_AFTER_DAYS = 45
 USER_SKETCH_BITS = 13
 
@@ -90,6 +91,48 @@ def unused_shares(
     )
 
 
+def ownerless_workspaces(
+    workspaces: DataFrame,
+    items: DataFrame,
+    roles: DataFrame,
+    activity: DataFrame,
+    run_date: date,
+    after_days: int = UNUSED_AFTER_DAYS,
+) -> DataFrame:
+    """Workspaces that hold items, but whose admins have done nothing for over ``after_days``.
+
+    Any activity in the tenant counts. ``finding`` sets apart workspaces without any admin, and
+    those with only groups or applications, whose activity cannot be traced.
+    """
+    people = activity.groupBy(F.lower("user_id").alias("person")).agg(
+        F.max("creation_time").alias("last_active")
+    )
+    admins = roles.where(F.col("role") == ADMIN_ROLE).select(
+        "workspace_id", F.lower("user_principal_name").alias("person")
+    )
+    contents = stack(
+        lookup(admins, people, "person", ["last_active"]).withColumn("is_admin", F.lit(True)),
+        items.select("workspace_id", "item_id"),
+    )
+    per_workspace = contents.groupBy("workspace_id").agg(
+        F.count("item_id").alias("total_items"),
+        F.count("is_admin").alias("admins"),
+        F.count("person").alias("named_admins"),
+        F.datediff(F.lit(run_date), utc_date(F.max("last_active"))).alias("days_unattended"),
+    )
+    return (
+        workspaces.select("workspace_id", "workspace_name")
+        .join(per_workspace.where("total_items > 0"), "workspace_id")
+        .where(F.isnull("days_unattended") | (F.col("days_unattended") > after_days))
+        .selectExpr(
+            "*",
+            """CASE WHEN admins = 0 THEN 'no admin'
+                    WHEN named_admins = 0 THEN 'no named admin'
+                    ELSE 'no active admin' END AS finding""",
+        )
+    )
+
+
 def approx_active_users(activity: DataFrame, sketch_bits: int = USER_SKETCH_BITS) -> DataFrame:
     """Events and estimated distinct users per month, for each workspace and for the tenant.
 

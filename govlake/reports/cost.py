@@ -11,6 +11,7 @@ from govlake.layers import silver
 from govlake.measures.definitions import MONTHLY_COST_USD, UTILIZATION
 from govlake.measures.evaluation import evaluate
 from govlake.operators.frames import stack
+from govlake.operators.joins import lookup
 from govlake.operators.ordered import top
 
 ROLLING_DAYS = 14
@@ -73,6 +74,33 @@ def cost_kpis(utilization: DataFrame, monthly_cost: float = MONTHLY_COST_USD) ->
     )
 
 
+def workspace_chargeback(
+    usage: DataFrame,
+    items: DataFrame,
+    workspaces: DataFrame,
+    monthly_cost: float = MONTHLY_COST_USD,
+) -> DataFrame:
+    """Split the monthly cost among workspaces by their items' share of the latest snapshot.
+
+    Retired and unknown items are charged to a null workspace, so the charges add up to the cost.
+    """
+    costs = latest_cu_by_item(usage)
+    share = F.try_divide("latest_cu", costs.agg(F.sum("latest_cu")).scalar())
+    per_workspace = (
+        lookup(costs, items, "item_id", ["workspace_id"])
+        .groupBy("workspace_id")
+        .agg(F.count("*").alias("metered_items"), F.sum("latest_cu").alias("latest_cu"))
+    )
+    return lookup(per_workspace, workspaces, "workspace_id", ["workspace_name"]).select(
+        "workspace_id",
+        "workspace_name",
+        "metered_items",
+        "latest_cu",
+        (100 * share).alias("share_pct"),
+        (monthly_cost * share).alias("charge_usd"),
+    )
+
+
 def cu_by_item(usage: DataFrame, items: DataFrame) -> DataFrame:
     """Item names ranked by their rolling totals summed over all snapshots: a trend figure."""
     trend = evaluate(

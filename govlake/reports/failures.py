@@ -15,6 +15,7 @@ LOOKBACK_SECONDS = SECONDS_PER_DAY
 ATTRIBUTION_SECONDS = 300
 
 _REFRESH_KEY = ("refresh_id", "item_id")
+_RUN_COLUMNS = ("item_id", "date_id", "start_time", "duration_seconds", "is_failure")
 _SLOTS_PER_LOOKBACK = 8
 
 
@@ -94,44 +95,43 @@ def failures_by_gateway(
     return lookup(through_gateways, gateway_versions, "gateway_id", gateway, as_of="date_id")
 
 
-def all_runs(refreshes: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Refreshes and job runs in one shape, told apart by ``run_kind``.
+def refresh_runs(refreshes: DataFrame) -> DataFrame:
+    """Refreshes in the shape of ``all_runs``.
 
     A refresh's error is mostly JSON with a code and a description, but can be plain text.
     """
-    shared = ["item_id", "date_id", "start_time", "duration_seconds", "is_failure"]
     errors = {
         "error_code": string_field("error_json", "errorCode"),
         "message": F.coalesce(string_field("error_json", "errorDescription"), "error_json"),
     }
-    return stack(
-        refreshes.withColumns(errors).selectExpr(
-            "'refresh' AS run_kind", "refresh_id AS run_id", *shared, *errors
-        ),
-        jobs.selectExpr(
-            "'job' AS run_kind",
-            "job_id AS run_id",
-            *shared,
-            "failure_error_code AS error_code",
-            "failure_message AS message",
-        ),
+    return refreshes.withColumns(errors).selectExpr(
+        "'refresh' AS run_kind", "refresh_id AS run_id", *_RUN_COLUMNS, *errors
+    )
+
+
+def all_runs(refreshes: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Refreshes and job runs in one shape, told apart by ``run_kind``."""
+    job_runs = jobs.selectExpr(
+        "'job' AS run_kind",
+        "job_id AS run_id",
+        *_RUN_COLUMNS,
+        "failure_error_code AS error_code",
+        "failure_message AS message",
     )
+    return stack(refresh_runs(refreshes), job_runs)
 
 
-def failure_streaks(refreshes: DataFrame, jobs: DataFrame) -> DataFrame:
+def failure_streaks(runs: DataFrame) -> DataFrame:
     """Unbroken series of failures per item. ``next_run_time`` is null while it still fails.
 
     The failures of a streak are those followed by the same next run that did not fail.
     """
     series = ["run_kind", "item_id"]
-    runs = materialize(
-        all_runs(refreshes, jobs)
-        .where("start_time IS NOT NULL")
-        .selectExpr(*series, "start_time", "run_id", "is_failure <=> true AS failed")
-    )
+    outcomes = runs.selectExpr(*series, "start_time", "run_id", "is_failure <=> true AS failed")
+    timed = materialize(outcomes.where("start_time IS NOT NULL"))
     run = F.struct("start_time", "run_id")
     latest_first = [F.desc("start_time"), F.desc("run_id")]
-    marked = with_preceding(runs, "ended_by", F.when(~F.col("failed"), run), series, latest_first)
+    marked = with_preceding(timed, "ended_by", F.when(~F.col("failed"), run), series, latest_first)
     streaks = (
         marked.where("failed")
         .groupBy(*series, "ended_by")
@@ -151,9 +151,9 @@ def failure_streaks(refreshes: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
-def failure_causes(refreshes: DataFrame, jobs: DataFrame) -> DataFrame:
+def failure_causes(runs: DataFrame) -> DataFrame:
     """Failures, affected items and time lost per error code and week."""
-    failed = all_runs(refreshes, jobs).where("is_failure")
+    failed = runs.where("is_failure")
     week = week_start("date_id").alias("week_start_date")
     return failed.groupBy("run_kind", week, "error_code").agg(
         F.expr("count(*) AS failures"),

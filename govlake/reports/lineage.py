@@ -53,6 +53,26 @@ def lineage_impact(links: DataFrame, activity_log: DataFrame, items: DataFrame)
     return pairs.selectExpr("source AS upstream_id", "target AS downstream_id", "hops")
 
 
+def stale_dependants(
+    impact: DataFrame, refresh_streaks: DataFrame, items: DataFrame, activity: DataFrame
+) -> DataFrame:
+    """The items downstream of each dataset whose refreshes are still failing.
+
+    ``used_while_stale`` tells whether anyone has worked with the item since the failures began.
+    """
+    failing = refresh_streaks.where("next_run_time IS NULL")
+    outage = {"failing_since": "first_failure_time", "failures": "failures"}
+    uses = activity.groupBy("item_id").agg(F.max("creation_time").alias("last_used"))
+    dependants = lookup(
+        lookup(impact, failing, "upstream_id", outage, dimension_key="item_id", how="inner"),
+        items.join(uses, "item_id", "left"),
+        "downstream_id",
+        ["item_name", "item_type", "last_used"],
+        dimension_key="item_id",
+    )
+    return dependants.selectExpr("*", "(last_used >= failing_since) <=> true AS used_while_stale")
+
+
 def shared_source_groups(links: DataFrame) -> DataFrame:
     """Group the datasets that shared sources tie together, directly or through other datasets.
 

@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from govlake.functions.text import mentions_failure
-from govlake.functions.times import DAYS_PER_WEEK, parse_time, utc_date, week_start
+from govlake.functions.times import (
+    DAYS_PER_WEEK,
+    SECONDS_PER_DAY,
+    add_seconds,
+    parse_time,
+    utc_date,
+    week_start,
+)
 from govlake.layers.bronze_history import ACCESS_RIGHT_FIELDS
 from govlake.layers.silver import distinct_events
 from govlake.measures.relationships import Link
+from govlake.operators.dedupe import first_per_key
 from govlake.operators.frames import stack
 from govlake.operators.history import current
 from govlake.sources.responses import call_failed, parsed_body
@@ -29,6 +37,9 @@ LOOKUP_ITEM_TYPES = {
     "jobs": ("Notebook", "DataPipeline"),
 }
 
+# How far back the refresh counts in a poll reach.
+POLL_STATISTICS_DAYS = 7
+
 _SUM_TOLERANCE = 1e-9
 
 
@@ -166,6 +177,33 @@ def refresh_status_counts(refreshes: DataFrame) -> DataFrame:
     return refreshes.groupBy("status").agg(F.expr("count(*) AS refreshes"))
 
 
+def missed_refreshes(polls: DataFrame, refreshes: DataFrame) -> DataFrame:
+    """The refreshes that each dataset's last poll counts, beside those that the history holds.
+
+    A poll shows only the latest refresh, so the history of a dataset that refreshes more often than
+    it is polled has holes.
+    """
+    last_polls = first_per_key(polls, ["dataset_id"], [F.desc("ingestion_ts")]).selectExpr(
+        "dataset_id AS item_id",
+        "ingestion_ts AS polled_at",
+        "try_cast(refresh_count AS bigint) AS reported_refreshes",
+        "try_cast(refresh_failures AS bigint) AS reported_failures",
+    )
+    since = add_seconds("polled_at", -POLL_STATISTICS_DAYS * SECONDS_PER_DAY)
+    is_counted = F.col("start_time").between(since, F.col("polled_at"))
+    compared = (
+        last_polls.join(refreshes, "item_id", "left")
+        .groupBy(*last_polls.columns)
+        .agg(
+            F.count_if(is_counted).alias("stored_refreshes"),
+            F.count_if(is_counted & F.col("is_failure")).alias("stored_failures"),
+        )
+    )
+    return compared.where("reported_refreshes IS NOT NULL").selectExpr(
+        "*", "greatest(reported_refreshes, stored_refreshes) - stored_refreshes AS missed_refreshes"
+    )
+
+
 def snapshot_totals(metrics: DataFrame) -> DataFrame:
     """Rows and total rolling use of each item metrics snapshot."""
     return metrics.groupBy("ingestion_date").agg(

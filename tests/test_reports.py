@@ -3,7 +3,7 @@
 from datetime import timedelta
 
 from govlake.layers import gold, silver
-from govlake.reports import access, capacity, cost, failures
+from govlake.reports import access, capacity, cost, failures, workload
 from tests.support import assert_same_rows, day, feed, fetch, frame, tuples
 
 REFRESHES = """
@@ -92,7 +92,7 @@ def test_attribution_takes_the_earlier_of_two_equally_near_requests(spark):
 def test_a_run_of_unknown_outcome_ends_a_streak(spark):
     outcomes = [True, True, None, False, True]
     runs = [refresh(f"r{n}", fetch(n), is_failure=failed) for n, failed in enumerate(outcomes)]
-    streaks = failures.failure_streaks(frame(spark, REFRESHES, runs), frame(spark, JOBS, []))
+    streaks = failures.failure_streaks(failures.refresh_runs(frame(spark, REFRESHES, runs)))
     assert_same_rows(
         streaks.select("first_run_id", "failures", "next_run_time"),
         [("r0", 2, fetch(2)), ("r4", 1, None)],
@@ -143,3 +143,36 @@ def test_a_share_is_unused_from_the_forty_sixth_day(spark):
     events = [event("1", fetch(55), user_id="a"), event("2", fetch(54), user_id="b")]
     unused = access.unused_shares(shares, frame(spark, ACTIVITY, events), day(100))
     assert_same_rows(unused.select("principal_identifier", "days_unused"), [("B", 46), ("C", None)])
+
+
+def test_concurrency_carries_runs_over_midnight_and_frees_the_second_of_an_end(spark):
+    hours = {fetch(1, 23): 27, fetch(3, 1): 2, fetch(3, 2): 1, fetch(3, 9): None}
+    runs = [("c", start, length and 3600 * length) for start, length in hours.items()]
+    schema = "capacity_id string, start_time timestamp, duration_seconds long"
+    assert_same_rows(
+        workload.run_concurrency(frame(spark, schema, runs)),
+        [("c", day(1), 1, 1, fetch(1, 23)), ("c", day(3), 2, 2, fetch(3, 1))],
+    )
+
+
+def test_a_workspace_is_ownerless_unless_a_named_admin_was_active(spark):
+    grants = [
+        ("attended", "Admin", "A"),
+        ("attended", "Admin", "b"),
+        ("left", "Admin", "b"),
+        ("group", "Admin", None),
+        ("viewed", "Viewer", "a"),
+    ]
+    names = ["attended", "left", "group", "viewed"]
+    events = [event("1", fetch(55), user_id="a"), event("2", fetch(54), user_id="B")]
+    found = access.ownerless_workspaces(
+        frame(spark, "workspace_id string, workspace_name string", [(n, n) for n in [*names, "x"]]),
+        frame(spark, "workspace_id string, item_id string", [(name, "i") for name in names]),
+        frame(spark, "workspace_id string, role string, user_principal_name string", grants),
+        frame(spark, ACTIVITY, events),
+        day(100),
+    )
+    assert_same_rows(
+        found.select("workspace_id", "finding"),
+        [("left", "no active admin"), ("group", "no named admin"), ("viewed", "no admin")],
+    )
