@@ -3,13 +3,13 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from govlake.measures.definitions import MEASURES
+from govlake.measures.definitions import MEASURES, MONTHLY_COST_USD
 from govlake.measures.relationships import LINKS
 from govlake.plans.catalog import TABLES
 from govlake.plans.daily import RETRY_WAIT_SECONDS, IncompleteRun, run_daily
@@ -23,6 +23,18 @@ from govlake.streaming.jobs import STREAMS
 
 log = logging.getLogger(__name__)
 
+# CSV is written for spreadsheets, with doubled quotes, and keeps the spaces around names.
+_OUTPUT_FORMATS = {
+    "parquet": {},
+    "json": {},
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -44,13 +56,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("govlake", description="Governance lakehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run, *, has_result: bool = False) -> argparse.ArgumentParser:
+    def command(name: str, run) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run, fail=options.error)
-        if has_result:
-            options.add_argument("--folder", required=True, help="a lakehouse or a feed folder")
-            options.add_argument("--output", help="a new folder for the whole result, as Parquet")
-            options.add_argument("--rows", type=int, default=50, help="rows to print otherwise")
+        options.set_defaults(run=run)
         return options
 
     daily = command("daily", _daily)
@@ -75,17 +83,23 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list)
 
-    report = command("report", _report, has_result=True)
-    report.add_argument("name", choices=entry_points(REPORTS), metavar="REPORT")
-    report.add_argument("--date", type=date.fromisoformat, help="for reports that depend on one")
+    reports = command("report", _report).add_subparsers(required=True, metavar="REPORT")
+    for name, report in _reports().items():
+        options = reports.add_parser(name, description=inspect.getdoc(report))
+        options.set_defaults(report=report, fail=options.error)
+        _add_result_options(options)
+        for parameter in _parameters_of(report):
+            _add_parameter(options, parameter)
 
-    measure = command("measure", _measure, has_result=True)
+    measure = command("measure", _measure)
+    _add_result_options(measure)
     measure.add_argument("measures", nargs="+", choices=MEASURES, metavar="MEASURE")
     measure.add_argument("--by", nargs="+", default=[], metavar="TABLE.COLUMN")
     measure.add_argument("--where", nargs=2, action="append", default=[], metavar=("TABLE", "SQL"))
     optional_links = [link.name for link in LINKS if link.optional]
     measure.add_argument("--links", nargs="+", default=[], choices=optional_links, metavar="LINK")
     measure.add_argument("--date", required=True, type=date.fromisoformat, help="the run date")
+    measure.add_argument("--monthly-cost", type=float, default=MONTHLY_COST_USD, metavar="USD")
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)
@@ -95,6 +109,35 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _reports() -> dict[str, Callable[..., DataFrame]]:
+    """The reports by name. Measures have a command of their own."""
+    return {name: run for name, run in entry_points(REPORTS).items() if run is not measure_query}
+
+
+def _parameters_of(report: Callable[..., DataFrame]) -> list[inspect.Parameter]:
+    """What a report takes besides the session and the folder."""
+    return list(inspect.signature(report).parameters.values())[2:]
+
+
+def _add_parameter(options: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag = "--" + parameter.name.replace("_", "-")
+    if parameter.annotation is date:
+        options.add_argument("--date", dest=parameter.name, type=date.fromisoformat)
+    elif parameter.annotation == Collection[str]:
+        options.add_argument(flag, nargs="+", default=parameter.default)
+    else:
+        options.add_argument(
+            flag, type=parameter.annotation, default=parameter.default, help="default: %(default)s"
+        )
+
+
+def _add_result_options(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--folder", required=True, help="a lakehouse or a feed folder")
+    options.add_argument("--output", help="a new folder for the whole result")
+    options.add_argument("--format", choices=_OUTPUT_FORMATS, default="parquet")
+    options.add_argument("--rows", type=int, default=50, help="rows to print without --output")
+
+
 def _utc_time(text: str) -> datetime:
     time = datetime.fromisoformat(text)
     return time if time.tzinfo else time.replace(tzinfo=UTC)
@@ -126,12 +169,12 @@ def _status(options: argparse.Namespace) -> None:
             for folder in lakehouse.table(name).unused_folders():
                 print(folder)
     else:
-        lakehouse.row_counts(lakehouse.published()).show(len(TABLES), truncate=False)
+        lakehouse.status().show(len(TABLES), truncate=False)
 
 
 def _list(options: argparse.Namespace) -> None:
     """List the reports and the measures."""
-    for name, report in entry_points(REPORTS).items():
+    for name, report in _reports().items():
         remark = " Needs the feed folder." if needs_feeds(report) else ""
         print(f"{name:24}{inspect.getdoc(report)}{remark}")
     print("\nMeasures:", ", ".join(MEASURES))
@@ -139,12 +182,11 @@ def _list(options: argparse.Namespace) -> None:
 
 def _report(options: argparse.Namespace) -> None:
     """Run one report."""
-    report = entry_points(REPORTS)[options.name]
-    parameters = inspect.signature(report).parameters
-    dates = {name: options.date for name in parameters if parameters[name].annotation is date}
-    if dates and options.date is None:
-        options.fail(f"{options.name} needs --date")
-    _deliver(report(create_session(), options.folder, **dates), options)
+    report = options.report
+    arguments = {taken.name: getattr(options, taken.name) for taken in _parameters_of(report)}
+    if None in arguments.values():
+        options.fail(f"{report.__name__} needs --date")
+    _deliver(report(create_session(), options.folder, **arguments), options)
 
 
 def _measure(options: argparse.Namespace) -> None:
@@ -160,6 +202,7 @@ def _measure(options: argparse.Namespace) -> None:
         conditions,
         options.links,
         options.date,
+        options.monthly_cost,
     )
     _deliver(result, options)
 
@@ -177,6 +220,6 @@ def _stream(options: argparse.Namespace) -> None:
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
-        result.write.parquet(options.output)
+        result.write.save(options.output, options.format, **_OUTPUT_FORMATS[options.format])
     else:
         result.show(options.rows, truncate=80)

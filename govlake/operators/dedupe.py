@@ -28,7 +28,7 @@ def first_sightings(
     """
     earliest = rows.groupBy(key).agg(F.min(time).alias(time))
     if known is not None:
-        earliest = without_keys(earliest, common_keys(known, rows, [key]), [key])
+        earliest = without_keys(earliest, keys_to_check(known, rows, [key]), [key])
     return rows.join(earliest, [key, time], "left_semi").select(*rows.columns)
 
 
@@ -37,7 +37,7 @@ def without_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(known.select(*keys), list(keys), "left_anti").select(*rows.columns)
 
 
-def common_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def keys_to_check(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct stored keys that a batch may repeat: all that it does, and a few more.
 
     The others are dropped as they are scanned, so a long log is not shuffled for each new day.

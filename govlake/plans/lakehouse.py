@@ -45,17 +45,32 @@ class Lakehouse:
         for name in self.published():
             self.read(name).createOrReplaceTempView(name)
 
-    def row_counts(self, names: Iterable[str] = TABLES) -> DataFrame:
-        """The rows of each table, as counted when its loads were read back."""
-        counts = [
+    def status(self, names: Iterable[str] | None = None) -> DataFrame:
+        """Size and loads of the named tables, or else of all published ones.
+
+        Bronze tables also show their newest fetch, and how many rows their last load skipped.
+        """
+        versions = {name: self.table(name).version() for name in names or self.published()}
+        states = [
             {
                 "layer": TABLES[name].layer,
                 "table_name": name,
-                "row_count": self.table(name).version().row_count,
+                "row_count": version.row_count,
+                "loads": version.number,
+                "last_fetch": max(version.progress.get("fetches", []), default=None),
+                "rows_skipped": version.progress.get("rows_skipped"),
             }
-            for name in names
+            for name, version in versions.items()
         ]
-        return literal_frame(self.spark, counts, "layer string, table_name string, row_count long")
+        schema = """
+            layer string, table_name string, row_count long, loads int, last_fetch long,
+            rows_skipped long"""
+        status = literal_frame(self.spark, states, schema)
+        return status.withColumn("last_fetch", F.timestamp_micros("last_fetch"))
+
+    def row_counts(self, names: Iterable[str] = TABLES) -> DataFrame:
+        """The rows of each table, as counted when its loads were read back."""
+        return self.status(names).select("layer", "table_name", "row_count")
 
 
 @dataclass(frozen=True)

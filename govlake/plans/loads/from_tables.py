@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from govlake.functions.times import SECONDS_PER_DAY, time_slot
-from govlake.operators.dedupe import common_keys, without_keys
+from govlake.operators.dedupe import keys_to_check, without_keys
 from govlake.operators.frames import stack
 from govlake.plans.loads.base import Table
 from govlake.plans.loads.digests import Digest, digested
@@ -48,7 +48,7 @@ class EnrichedLog(Table):
             rows = stack(rows, self._preceding(rows, bronze, done, target))
         enriched = self.build(rows, *(tables[name] for name in self.inputs[1:]))
         if version.number:
-            known = common_keys(target.read(version), rows, self.keys)
+            known = keys_to_check(target.read(version), rows, self.keys)
             enriched = without_keys(enriched, known, self.keys)
         return Change(enriched, progress={"bronze_folders": list(available.folders)})
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from govlake.functions.json_text import string_field
 from govlake.functions.times import utc_date, week_start
 from govlake.layers import bronze_logs
+from govlake.operators.bloom import maybe_among
 from govlake.operators.frames import stack
 from govlake.plans.catalog import TABLES
 from govlake.plans.daily import run_daily
@@ -83,8 +84,9 @@ def upsert_job_runs(runs: StoredTable, lookups: DataFrame) -> None:
     )
     version, weeks = runs.version(), []
     if version.number:
-        stored = runs.read(version)
-        touched = stored.join(sightings.select("job_id").distinct(), "job_id", "left_semi")
+        listed = sightings.select("job_id").distinct()
+        candidates = maybe_among(runs.read(version), listed, ["job_id"])
+        touched = candidates.join(listed, "job_id", "left_semi")
         weeks = [week for (week,) in touched.select("first_seen_week").distinct().collect()]
         rewritten = runs.read(version, version.folders_of(weeks))
         sightings = sightings.unionByName(rewritten.drop("first_seen_week"))

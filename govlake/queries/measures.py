@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from govlake.measures.definitions import MEASURES
+from govlake.measures.definitions import MEASURES, MONTHLY_COST_USD
 from govlake.measures.evaluation import evaluate
 from govlake.plans.lakehouse import open_tables
 from govlake.queries.defaults import RUN_DATE
@@ -21,9 +21,17 @@ def measure_query(
     where: Mapping[str, str] | None = None,
     links: Sequence[str] = ("fact_capacity_utilization.sku",),
     run_date: date = RUN_DATE,
+    monthly_cost: float = MONTHLY_COST_USD,
 ) -> DataFrame:
     """Any measures under any grouping and filter, with a total. By default, all of them per SKU."""
     tables = open_tables(spark, folder, run_date, reused=_SHARED_TABLES)
     return evaluate(
-        tables, measures, by, where, links=links, with_total=bool(by), run_date=run_date
+        tables,
+        measures,
+        by,
+        where,
+        links=links,
+        with_total=bool(by),
+        run_date=run_date,
+        monthly_cost=monthly_cost,
     )

@@ -24,11 +24,16 @@ def call_unusable() -> Column:
 def records(calls: DataFrame, fields: str) -> DataFrame:
     """One row per listed ``record``, with its ``position`` and the columns of its call.
 
-    Failed calls and unreadable bodies give no rows. Fields that are not declared are never parsed,
-    so they cannot end up in a table.
+    Failed calls and unreadable bodies give no rows. Fields that are not declared are left behind,
+    so they cannot end up in a table. An element that is no object is a record without fields.
     """
-    listed = F.posexplode(parsed_body(f"struct<{fields}>")["value"])
-    return calls.where(~call_failed()).select("*", listed.alias("position", "record"))
+    record_type = f"struct<{fields}>"
+    answers = calls.where(~call_failed()).withColumn("_answer", parsed_body(record_type))
+    # The typed parser gives up on the whole array at such an element. Only then is the body read
+    # again, as a variant, which is slower but converts each element on its own.
+    one_by_one = F.try_variant_get(F.try_parse_json("body"), "$.value", f"array<{record_type}>")
+    listed = F.when(F.isnotnull("_answer"), F.coalesce("_answer.value", one_by_one))
+    return answers.select("*", F.posexplode(listed).alias("position", "record")).drop("_answer")
 
 
 def spread_for_parsing(calls: DataFrame, *key: str) -> DataFrame:

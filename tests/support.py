@@ -1,11 +1,13 @@
 """Building small inputs and comparing results."""
 
+import inspect
 import math
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -116,15 +118,20 @@ def _same_value(got: object, want: object) -> bool:
     return type(got) is type(want) and got == want
 
 
-def side_by_side(request, check: Callable[[str], None]) -> dict[str, Future]:
-    """From a fixture, run ``check`` for the ``name`` of each selected test that uses the fixture.
+def side_by_side(request, check: Callable[..., None]) -> dict[object, Future]:
+    """From a fixture, run ``check`` for each selected test that uses the fixture.
 
-    On small inputs Spark spends its time planning, on one core, so this is several times faster.
+    It gets the test's parameters that it names, and their values are the key of its result. On
+    small inputs Spark spends its time planning, on one core, so this is several times faster.
     """
-    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
-    names = dict.fromkeys(test.callspec.params["name"] for test in users)
+    names = inspect.signature(check).parameters
+    cases = {
+        itemgetter(*names)(test.callspec.params): [test.callspec.params[name] for name in names]
+        for test in request.session.items
+        if request.fixturename in test.fixturenames
+    }
     with ThreadPoolExecutor(max_workers=5) as pool:
-        return {name: pool.submit(check, name) for name in names}
+        return {key: pool.submit(check, *arguments) for key, arguments in cases.items()}
 
 
 @contextmanager

@@ -1,3 +1,5 @@
+import csv
+
 import pytest
 
 from govlake.cli import main
@@ -57,6 +59,19 @@ def test_a_report_that_depends_on_a_date_asks_for_it(unruly_folder, capsys):
     assert "needs --date" in capsys.readouterr().err
 
 
+def test_a_report_takes_its_own_options_and_writes_csv(spark, unruly_folder, tmp_path):
+    target = ["--output", str(tmp_path / "health"), "--format", "csv"]
+    chosen = ["Report", "SemanticModel", "Notebook"]
+    main(["report", "refresh_health", "--folder", unruly_folder, *target, "--item-types", *chosen])
+    written = []
+    for part in (tmp_path / "health").glob("*.csv"):
+        with part.open(encoding="utf-8", newline="") as lines:
+            written += [(row["item_name"], row["item_type"]) for row in csv.DictReader(lines)]
+    health = tuples(expected_result(unruly_folder, "refresh_health"))
+    assert written
+    assert_same_rows(written, [(name or "", kind) for name, kind, *_ in health if kind in chosen])
+
+
 def test_stream_catches_up(spark, unruly_folder, tmp_path, capsys):
     main(["stream", "daily_utilization", "--feeds", unruly_folder, "--folder", str(tmp_path)])
     days = expected_result(unruly_folder, "silver_daily_utilization").num_rows

@@ -18,7 +18,15 @@ from govlake.queries.defaults import RUN_DATE
 from govlake.queries.index import REPORTS, entry_points, needs_feeds
 from govlake.sources.feeds import FeedFolder
 from govlake.storage.tables import StoredTable, ValidationError
-from tests.support import assert_same_rows, expected_result, fetch, land, records, tuples
+from tests.support import (
+    assert_same_rows,
+    expected_result,
+    fetch,
+    land,
+    records,
+    side_by_side,
+    tuples,
+)
 from tests.unruly_feeds import FETCHES
 
 LOOKED_UP = {"item_name", "item_type", "dataset_name", "workspace_name"}
@@ -53,22 +61,38 @@ def statuses(outcomes):
     return {name: outcome.status for name, outcome in outcomes.items()}
 
 
-@pytest.mark.parametrize("table", TABLES.values(), ids=TABLES)
-def test_increments_add_up_to_a_full_build(feeds, grown, table):
-    stored, derived = grown.read(table.name), Tables(feeds, run_date=RUN_DATE)[table.name]
-    assert stored.dtypes == derived.dtypes
-    names_at_load = []
-    if isinstance(table, EnrichedLog):
-        bronze_columns = set(grown.read(table.inputs[0]).columns)
-        assert bronze_columns <= set(stored.columns)
-        names_at_load = LOOKED_UP - bronze_columns
-    assert_same_rows(stored.drop(*names_at_load), derived.drop(*names_at_load))
+@pytest.fixture(scope="module")
+def grown_tables(feeds, grown, request):
+    def compare(name):
+        stored, derived = grown.read(name), Tables(feeds, run_date=RUN_DATE)[name]
+        assert stored.dtypes == derived.dtypes
+        names_at_load = []
+        if isinstance(TABLES[name], EnrichedLog):
+            bronze_columns = set(grown.read(TABLES[name].inputs[0]).columns)
+            assert bronze_columns <= set(stored.columns)
+            names_at_load = LOOKED_UP - bronze_columns
+        assert_same_rows(stored.drop(*names_at_load), derived.drop(*names_at_load))
+
+    return side_by_side(request, compare)
+
+
+@pytest.mark.parametrize("name", TABLES)
+def test_increments_add_up_to_a_full_build(grown_tables, name):
+    grown_tables[name].result()
+
+
+@pytest.fixture(scope="module")
+def lakehouse_reports(spark, unruly_folder, grown, request):
+    def compare(name):
+        result = LAKEHOUSE_REPORTS[name](spark, grown.path)
+        assert_same_rows(result, expected_result(unruly_folder, name))
+
+    return side_by_side(request, compare)
 
 
 @pytest.mark.parametrize("name", LAKEHOUSE_REPORTS)
-def test_reports_run_on_the_stored_tables(spark, unruly_folder, grown, name):
-    result = LAKEHOUSE_REPORTS[name](spark, grown.path)
-    assert_same_rows(result, expected_result(unruly_folder, name))
+def test_reports_run_on_the_stored_tables(lakehouse_reports, name):
+    lakehouse_reports[name].result()
 
 
 def test_a_replay_writes_nothing(feeds, grown):

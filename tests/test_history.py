@@ -16,7 +16,7 @@ from govlake.plans.policy import Policy
 from govlake.sources.feeds import FeedFolder
 from govlake.sources.fetches import Fetches
 from govlake.storage.tables import StoredTable
-from tests.support import assert_same_rows, day, feed, fetch, tuples
+from tests.support import assert_same_rows, day, feed, fetch, side_by_side, tuples
 from tests.unruly_feeds import FETCHES
 
 VERSION = ("item_id", "item_name", "description", "ingestion_ts", "valid_to")
@@ -146,6 +146,18 @@ def test_only_a_readable_gateway_listing_changes_the_history(spark):
     assert "not-a-key" not in str(tuples(history))
 
 
+def test_a_stray_element_does_not_revoke_the_shares_listed_beside_it(spark):
+    # The odd bodies are made up for the test.
+    share = '{"identifier": "p", "reportUserAccessRight": "Read"}'
+    arrays = [f"[{share}]", f'[7, {share}, "x", []]', f"[{share}]", f"[7, {share}]}}"]
+    calls = [("a", fetch(n), "Report", 200, f'{{"value": {v}}}') for n, v in enumerate(arrays, 1)]
+    history = bronze_history.item_users(Fetches(feed(spark, "share_lookups", calls)))
+    assert_same_rows(
+        history.select("principal_identifier", "valid_from", "valid_to"),
+        [("p", day(1), day(4)), (None, day(2), day(3))],
+    )
+
+
 @pytest.mark.parametrize(
     ("keep_skipped", "validity"), [(False, [(1, 2), (4, 5)]), (True, [(1, 5)])]
 )
@@ -160,23 +172,30 @@ def test_failed_share_lookups(spark, keep_skipped, validity):
     )
 
 
+@pytest.fixture(scope="module")
+def stepwise_loads(spark, unruly_folder, tmp_path_factory, request):
+    feeds, folder = FeedFolder(spark, unruly_folder), tmp_path_factory.mktemp("stepwise")
+
+    def compare(name, keep_skipped):
+        tables_of = partial(Tables, policy=Policy(keep_skipped=keep_skipped))
+        target = StoredTable(spark, str(folder / f"{name}-{keep_skipped}"))
+        table = replace(TABLES[name], fetches_per_load=5, report=None)
+        for cutoff in (FETCHES[0], FETCHES[4], FETCHES[5], FETCHES[7]):
+            table.load(tables_of(feeds.before(cutoff)), target)
+        assert table.load(tables_of(feeds), target)
+        assert not table.load(tables_of(feeds), target)
+        assert_same_rows(target.read(), table.derive(tables_of(feeds)))
+
+    return side_by_side(request, compare)
+
+
 @pytest.mark.parametrize(
     ("name", "keep_skipped"),
     [(table.name, False) for table in BRONZE]
     + [(table.name, True) for table in BRONZE if "keep_skipped" in table.settings],
 )
-def test_loading_in_steps_equals_loading_at_once(
-    spark, unruly_folder, tmp_path, name, keep_skipped
-):
-    feeds = FeedFolder(spark, unruly_folder)
-    tables_of = partial(Tables, policy=Policy(keep_skipped=keep_skipped))
-    target = StoredTable(spark, str(tmp_path))
-    table = replace(TABLES[name], fetches_per_load=5, report=None)
-    for cutoff in (FETCHES[0], FETCHES[4], FETCHES[5], FETCHES[7]):
-        table.load(tables_of(feeds.before(cutoff)), target)
-    assert table.load(tables_of(feeds), target)
-    assert not table.load(tables_of(feeds), target)
-    assert_same_rows(target.read(), table.derive(tables_of(feeds)))
+def test_loading_in_steps_equals_loading_at_once(stepwise_loads, name, keep_skipped):
+    stepwise_loads[name, keep_skipped].result()
 
 
 def test_a_merge_leaves_closed_versions_where_they_are(spark, tmp_path):
