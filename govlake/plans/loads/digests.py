@@ -28,17 +28,12 @@ def latest_per_item(time: str) -> Digest:
 def digested(
     log: StoredTable, version: Version, digest: Digest, store: StoredTable, anew: bool = False
 ) -> DataFrame:
-    """The digest of a version of a log, resumed from what ``store`` holds unless ``anew``.
-
-    Nothing is stored while the log consists of a single load.
-    """
-    rows = digest(log.read(version))
-    if len(version.folders) <= 1:
-        return rows
+    """The digest of a version of a log, resumed from what ``store`` holds unless ``anew``."""
     earlier = store.version()
     added = None if anew else version.folders_added_to(earlier.progress.get("log_folders"))
     if added == []:
         return store.read(earlier)
+    rows = digest(log.read(version))
     if added is not None:
         rows = digest(stack(store.read(earlier), log.read(version, added).select(*rows.columns)))
     change = Change(rows, replaces_all=True, progress={"log_folders": list(version.folders)})

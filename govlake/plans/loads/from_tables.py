@@ -18,6 +18,7 @@ from govlake.operators.dedupe import keys_to_check, without_keys
 from govlake.operators.frames import stack
 from govlake.plans.loads.base import Table
 from govlake.plans.loads.digests import Digest, digested
+from govlake.storage.scratch import materialize
 from govlake.storage.tables import Change, StoredTable, Version
 
 if TYPE_CHECKING:
@@ -45,7 +46,7 @@ class EnrichedLog(Table):
             return None
         rows = bronze.read(available, pending)
         if done.folders and self.look_back is not None:
-            rows = stack(rows, self._preceding(rows, bronze, done, target))
+            rows = stack(rows, self._preceding(rows, done, tables, target))
         enriched = self.build(rows, *(tables[name] for name in self.inputs[1:]))
         if version.number:
             known = keys_to_check(target.read(version), rows, self.keys)
@@ -53,15 +54,17 @@ class EnrichedLog(Table):
         return Change(enriched, progress={"bronze_folders": list(available.folders)})
 
     def _preceding(
-        self, new: DataFrame, bronze: StoredTable, done: Version, target: StoredTable
+        self, new: DataFrame, done: Version, tables: Tables, target: StoredTable
     ) -> DataFrame:
+        bronze = tables.stored(self.inputs[0])
         is_earlier = F.col("ingestion_date") < new.agg(F.min("ingestion_date")).first()[0]
-        latest = digested(bronze, done, self.look_back, target.companion(self.inputs[0]))
-        if latest.where(~is_earlier).isEmpty():
-            return latest
-        # A day has landed late, so the rows that it follows lie further back.
+        if done.row_count >= tables.policy.digest_from_rows:
+            latest = digested(bronze, done, self.look_back, target.companion(self.inputs[0]))
+            # The digest will not do for a day that landed late: what it follows lies further back.
+            if latest.where(~is_earlier).isEmpty():
+                return latest
         older = bronze.read(done)
-        return stack(self.look_back(older.where(is_earlier)), older.where(~is_earlier))
+        return materialize(stack(self.look_back(older.where(is_earlier)), older.where(~is_earlier)))
 
 
 @dataclass(frozen=True)
@@ -82,10 +85,9 @@ class Rebuilt(Table):
 
     def _input(self, name: str, tables: Tables, target: StoredTable) -> DataFrame:
         log = tables.stored_as(name) if name in self.digests else None
-        if log is None:
+        if log is None or (version := log.version()).row_count < tables.policy.digest_from_rows:
             return tables[name]
-        store = target.companion(name)
-        return digested(log, log.version(), self.digests[name], store, anew=tables.rebuild)
+        return digested(log, version, self.digests[name], target.companion(name), tables.rebuild)
 
 
 @dataclass(frozen=True)

@@ -93,7 +93,10 @@ def upsert_job_runs(runs: StoredTable, lookups: DataFrame) -> None:
     merged = _latest_sightings(sightings).withColumn(
         "first_seen_week", week_start(utc_date("first_seen_ts"))
     )
-    runs.write(Change(merged, partition_by="first_seen_week", replaces_partitions=weeks), version)
+    change = Change(
+        merged, partition_by="first_seen_week", replaces_partitions=weeks, gather_partitions=True
+    )
+    runs.write(change, version)
 
 
 def _latest_sightings(sightings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import DataType, LongType, StructField, StructType
 
 from govlake.functions.times import parse_time
 from govlake.sources.schemas import FEED_SCHEMAS
@@ -21,6 +21,7 @@ class PageLayout:
     """Where a page keeps its records, and which of their fields fills each column of the feed."""
 
     envelope: str
+    """The schema of a page, with ``%s`` for the type of a record."""
     records: str
     fields: Mapping[str, str]
     other_fields: str | None = None
@@ -28,12 +29,12 @@ class PageLayout:
 
 
 def _listing(array: str, other_fields: str | None = None, **fields: str) -> PageLayout:
-    return PageLayout(f"{array} array<string>", array, fields, other_fields)
+    return PageLayout(f"{array} array<%s>", array, fields, other_fields)
 
 
 def _query_result(table: str, **fields: str) -> PageLayout:
     return PageLayout(
-        "results array<struct<tables: array<struct<rows: array<string>>>>>",
+        "results array<struct<tables: array<struct<rows: array<%s>>>>>",
         "get(get(results, 0).tables, 0).rows",
         {column: f"{table}[{field}]" for column, field in fields.items()},
     )
@@ -156,6 +157,7 @@ def read_pages(
     feed: str,
     *,
     page_per_file: bool = False,
+    keep_other_fields: bool = True,
     expected_records: int | None = None,
 ) -> DataFrame:
     """One row per record, with the columns of ``feed``. A page without its array has none.
@@ -163,42 +165,55 @@ def read_pages(
     Files hold one page per line, unless ``page_per_file``. A malformed page is an error, because
     skipping part of a snapshot would retire everything on it. So is a number of records other than
     ``expected_records``, if the collector has counted them.
+
+    A feed that keeps the undeclared fields of its records has to parse each record twice. Without
+    ``keep_other_fields`` they are ignored instead, and their column is null.
     """
-    layout = PAGE_LAYOUTS[feed]
+    layout, schema = PAGE_LAYOUTS[feed], StructType.fromDDL(FEED_SCHEMAS[feed])
+    record_type = _loose(schema, layout)
+    via_text = keep_other_fields and layout.other_fields is not None
+    envelope = layout.envelope % ("string" if via_text else record_type)
     pages = spark.read.json(
-        path, f"ingestion_ts string, {layout.envelope}", multiLine=page_per_file, mode="FAILFAST"
+        path, f"ingestion_ts string, {envelope}", multiLine=page_per_file, mode="FAILFAST"
     )
     undated = F.raise_error(F.lit(f"A page in {path} has no valid ingestion_ts"))
     records = pages.select(
         F.coalesce(parse_time("ingestion_ts"), undated).alias("ingestion_ts"),
         F.expr(f"{layout.records} AS records"),
-    ).selectExpr("ingestion_ts", "explode(array_compact(records)) AS text")
+    ).selectExpr("ingestion_ts", "explode(records) AS record")
+    records = records.where("record IS NOT NULL")
     if expected_records is not None and (found := records.count()) != expected_records:
         raise ValidationError(f"{path}: {expected_records} records landed, {found} were read")
 
-    schema = StructType.fromDDL(FEED_SCHEMAS[feed])
-    parsed = records.withColumn("record", F.from_json("text", _loose(schema, layout)))
-    return parsed.select(*(_column(column, layout).alias(column.name) for column in schema))
+    parts = {"other_fields": F.lit(None).cast("string")}
+    if via_text:
+        parts = {"other_fields": _undeclared(layout), "record": F.from_json("record", record_type)}
+    columns = (_column(column, layout).alias(column.name) for column in schema)
+    return records.withColumns(parts).select(*columns)
 
 
-def _loose(data_type: DataType, layout: PageLayout) -> DataType:
+def _loose(data_type: DataType, layout: PageLayout) -> str:
     """The type to parse a field as, so that ``64``, ``64.0`` and ``"64"`` all pass."""
     if isinstance(data_type, StructType):
-        mapped = [part for part in data_type if part.name in layout.fields]
-        return StructType(
-            [StructField(layout.fields[p.name], _loose(p.dataType, layout)) for p in mapped]
-        )
+        mapped = (part for part in data_type if part.name in layout.fields)
+        fields = (f"`{layout.fields[p.name]}`: {_loose(p.dataType, layout)}" for p in mapped)
+        return f"struct<{', '.join(fields)}>"
     # Read as text, a large count with a fraction would be rounded to a double on the way.
-    return VariantType() if data_type == LongType() else StringType()
+    return "variant" if data_type == LongType() else "string"
+
+
+def _undeclared(layout: PageLayout) -> Column:
+    """The fields in a record's text that fill no column, as a JSON object."""
+    every_field = F.from_json("record", "map<string, variant>")
+    mapped = list(layout.fields.values())
+    return F.to_json(F.map_filter(every_field, lambda name, _: ~name.isin(mapped)))
 
 
 def _column(column: StructField, layout: PageLayout) -> Column:
     if column.name == "ingestion_ts":
         return F.col("ingestion_ts")
     if column.name == layout.other_fields:
-        every_field = F.from_json("text", "map<string, variant>")
-        mapped = list(layout.fields.values())
-        return F.to_json(F.map_filter(every_field, lambda name, _: ~name.isin(mapped)))
+        return F.col("other_fields")
     return _typed(F.col("record")[layout.fields[column.name]], column.dataType, layout)
 
 

@@ -47,6 +47,8 @@ class Change:
     replaces_all: bool = False
     partition_by: str | None = None
     replaces_partitions: Collection[PartitionValue] = ()
+    gather_partitions: bool = False
+    """Shuffle the rows into files of even size, rather than one for each task and partition."""
     progress: Mapping[str, Any] = field(default_factory=dict)
     """What the job must remember for its next run. It is published together with the rows."""
 
@@ -182,8 +184,10 @@ class StoredTable:
         return sorted(unused)
 
     def _write_load(self, change: Change, load: str) -> dict[str, int]:
-        written = Observation()
-        writer = change.rows.observe(written, F.count("*").alias("rows")).write
+        rows, written = change.rows, Observation()
+        if change.gather_partitions:
+            rows = rows.hint("rebalance", change.partition_by)
+        writer = rows.observe(written, F.count("*").alias("rows")).write
         if change.partition_by:
             writer = writer.partitionBy(change.partition_by)
         writer.parquet(f"{self.path}/{load}")
@@ -192,7 +196,7 @@ class StoredTable:
         if change.partition_by:
             value = F.col(change.partition_by).cast("string")
             counts = read_back.groupBy(value).count().collect()
-            folders = {f"{load}/{change.partition_by}={value}": rows for value, rows in counts}
+            folders = {f"{load}/{change.partition_by}={value}": count for value, count in counts}
         else:
             folders = {load: read_back.count()}
         if sum(folders.values()) != written.get["rows"]:

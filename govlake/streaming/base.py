@@ -18,7 +18,7 @@ from govlake.functions.times import DAYS_PER_WEEK
 from govlake.operators.frames import empty_frame
 from govlake.sources.feeds import FeedFolder
 from govlake.sources.schemas import FEED_SCHEMAS
-from govlake.storage.tables import Change, StoredTable, Version, partition_of
+from govlake.storage.tables import Change, PartitionValue, StoredTable, Version, partition_of
 
 
 class FeedStream(ABC):
@@ -97,7 +97,7 @@ class DailyRollup(FeedStream):
         if table.number:
             same_weeks = self.table.read(table, table.folders_of(weeks))
             rows = rows.unionByName(same_weeks.where(~_on(changed)))
-        self.table.write(Change(rows, partition_by="week", replaces_partitions=weeks), table)
+        self.table.write(_replacing(weeks, rows), table)
 
     def _compacted(self, journal: Version) -> Version:
         """Rewrite the weeks that many micro-batches have fragmented, without repeated rows."""
@@ -106,13 +106,16 @@ class DailyRollup(FeedStream):
         if not weeks:
             return journal
         rows = self.journal.read(journal, journal.folders_of(weeks)).distinct()
-        merged = Change(rows, partition_by="week", replaces_partitions=weeks)
-        return self.journal.write(merged, journal)
+        return self.journal.write(_replacing(weeks, rows), journal)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("week")
 
 
+def _replacing(weeks: Collection[PartitionValue], rows: DataFrame) -> Change:
+    return Change(rows, partition_by="week", replaces_partitions=weeks, gather_partitions=True)
+
+
 # Days and weeks are handled as numbers since the epoch: sources use placeholder dates in the years
 # 1 and 9999, at the very edge of what Python's dates can hold. The epoch was a Thursday.
 _DAYS_SINCE_MONDAY = 3

@@ -44,11 +44,15 @@ def feeds(spark, unruly_folder):
 
 @pytest.fixture(scope="module")
 def grown(spark, feeds, tmp_path_factory):
-    """A lakehouse that began empty and took in the fetches over three more runs."""
+    """A lakehouse that began empty and took in the fetches over three more runs.
+
+    Its logs outgrow the size for digests on the way.
+    """
     lakehouse = Lakehouse(spark, str(tmp_path_factory.mktemp("lakehouse")))
+    policy = Policy(digest_from_rows=10)
     for cutoff in (FETCHES[0], FETCHES[4], FETCHES[11]):
-        run_daily(feeds.before(cutoff), lakehouse, cutoff.date())
-    run_daily(feeds, lakehouse, RUN_DATE)
+        run_daily(feeds.before(cutoff), lakehouse, cutoff.date(), policy=policy)
+    run_daily(feeds, lakehouse, RUN_DATE, policy=policy)
     return lakehouse
 
 

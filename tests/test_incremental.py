@@ -7,10 +7,15 @@ from govlake.plans.catalog import TABLES
 from govlake.plans.daily import run_daily
 from govlake.plans.lakehouse import Lakehouse, Tables
 from govlake.plans.loads.digests import digested, latest_per_item
+from govlake.plans.policy import Policy
 from govlake.sources.feeds import FeedFolder
 from govlake.storage.tables import Change, StoredTable
 from tests.support import assert_same_rows, day, fetch, frame, land, tuples
 
+with_and_without_digests = pytest.mark.parametrize(
+    "policy", [Policy(digest_from_rows=0), Policy()], ids=["digests", "whole logs"]
+)
+
 
 @pytest.fixture
 def feeds(spark, tmp_path):
@@ -49,21 +54,23 @@ def test_a_digest_reads_each_load_once_and_starts_over_when_the_log_is_replaced(
     old_files = set(log.read().inputFiles())
     assert_same_rows(after_writing([("a", 3), ("b", 4)]), [("a", 5), ("b", 4), (None, 2)])
     assert files_read and old_files.isdisjoint(files_read)
-    assert ["/_companions/latest/" in folder for folder in log.unused_folders()] == [True]
+    assert ["/_companions/latest/" in folder for folder in log.unused_folders()] == [True, True]
 
     assert_same_rows(after_writing([("c", 1)], replaces_all=True), [("c", 1)])
     assert_same_rows(after_writing([("a", 2)]), [("a", 2), ("c", 1)])
 
 
-def test_an_item_that_comes_back_keeps_its_last_use(tmp_path, feeds, lakehouse):
+def test_an_item_that_comes_back_finds_its_last_use_in_the_digest(tmp_path, feeds, lakehouse):
     logs = ["bronze_activity_events", "silver_activity_events", "fact_activity"]
-    for number, (listed, used) in enumerate(["aa", "bb", "bb", "ab"], start=1):
+    how = {"only": [*logs, "fact_item_lifecycle"], "policy": Policy(digest_from_rows=0)}
+    for number, (listed, used) in enumerate(["aa", "bb", "ab"], start=1):
+        fetched = {"ingestion_ts": fetch(number)}
         event = {"event_id": str(number), "creation_time": f"{day(number)}T01:00:00"}
-        land(tmp_path, "item_scans", [{"item_id": listed, "ingestion_ts": fetch(number)}])
-        land(tmp_path, "activity_log", [{**event, "object_id": used, "ingestion_ts": fetch(number)}])
-        run_daily(feeds, lakehouse, day(number), only=[*logs, "fact_item_lifecycle"])
+        land(tmp_path, "item_scans", [{**fetched, "item_id": listed}])
+        land(tmp_path, "activity_log", [{**fetched, **event, "object_id": used}])
+        run_daily(feeds, lakehouse, day(number), **how)
     lifecycle = lakehouse.read("fact_item_lifecycle")
-    assert tuples(lifecycle, "item_id", "days_since_last_seen") == [("a", 3)]
+    assert tuples(lifecycle, "item_id", "days_since_last_seen") == [("a", 2)]
 
 
 def test_late_buckets_complete_their_day_and_leave_the_others(tmp_path, feeds, lakehouse):
@@ -78,11 +85,13 @@ def test_late_buckets_complete_their_day_and_leave_the_others(tmp_path, feeds, l
     )
 
 
-def test_deltas_reach_back_over_missed_days_and_from_a_late_day(tmp_path, feeds, lakehouse):
+@with_and_without_digests
+def test_deltas_reach_back_over_missed_days_and_from_a_late_day(tmp_path, feeds, lakehouse, policy):
+    only = ["bronze_item_metrics", "silver_item_metrics"]
     for number, items in ((1, "ab"), (2, "a"), (4, "a"), (5, "ab"), (3, "ab")):
         snapshot = {"ingestion_ts": fetch(number), "sum_cu": float(number**2)}
         land(tmp_path, "item_metrics", [{**snapshot, "item_id": item} for item in items])
-        run_daily(feeds, lakehouse, only=["bronze_item_metrics", "silver_item_metrics"])
+        run_daily(feeds, lakehouse, only=only, policy=policy)
     deltas = {"a": {1: None, 2: 3.0, 3: 5.0, 4: 12.0, 5: 9.0}, "b": {1: None, 3: 8.0, 5: 24.0}}
     assert_same_rows(
         lakehouse.read("silver_item_metrics").select("item_id", "ingestion_date", "delta_cu"),

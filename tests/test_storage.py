@@ -90,6 +90,13 @@ def test_only_the_named_partitions_are_replaced(spark, table):
     assert len(table.unused_folders()) == 3
 
 
+def test_gathered_partitions_are_not_scattered_over_the_files_of_all_tasks(spark, table):
+    rows = spark.range(240, numPartitions=8).selectExpr("id", "id % 3 AS week")
+    table.write(Change(rows, partition_by="week", gather_partitions=True))
+    assert len(table.read().inputFiles()) == 3
+    assert_same_rows(table.read(), rows)
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     shared = Path(spark.conf.get(CHECKPOINT_SETTING)).as_uri()
     files = materialize(numbers(spark, 1)).inputFiles()
