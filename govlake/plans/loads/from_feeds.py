@@ -55,8 +55,14 @@ class FeedTable(Table):
 
     def _pending_fetches(self, feed: DataFrame, seen: list[int]) -> dict[int, int]:
         """The times of the oldest fetches not seen yet, each with its number of skipped rows."""
-        skipped = F.lit(False) if self.skipped is None else self.skipped()
-        fetches = feed.where(~fetched_at(seen)).groupBy(F.unix_micros("ingestion_ts").alias("time"))
+        unseen, skipped = feed.where(~fetched_at(seen)), F.lit(False)
+        if self.skipped is not None:
+            skipped = self.skipped()
+            if seen:
+                # With this bound, nothing but the times is read from the files of old fetches.
+                oldest = unseen.agg(F.min("ingestion_ts")).scalar()
+                unseen = unseen.where(F.col("ingestion_ts") >= oldest)
+        fetches = unseen.groupBy(F.unix_micros("ingestion_ts").alias("time"))
         return dict(fetches.agg(F.count_if(skipped)).orderBy("time").take(self.fetches_per_load))
 
     def _acceptable(self, pending: list[int], seen: list[int]) -> list[int]:

@@ -26,10 +26,14 @@ def fetch_day(time: int) -> int:
 
 
 def fetched_at(times: Collection[int]) -> Column:
-    """Whether a row belongs to one of the given fetches."""
+    """Whether a row belongs to one of the given fetches. Scans skip files outside their range."""
     if not times:
         return F.lit(False)
-    return F.expr(f"ingestion_ts IN ({', '.join(f'timestamp_micros({t})' for t in times)})")
+    return F.expr(
+        f"""ingestion_ts >= timestamp_micros({min(times)})
+            AND ingestion_ts <= timestamp_micros({max(times)})
+            AND unix_micros(ingestion_ts) IN ({", ".join(f"{time}L" for time in times)})"""
+    )
 
 
 class Fetches:
