@@ -27,7 +27,8 @@ def refresh_features(refreshes: DataFrame, activity: DataFrame) -> DataFrame:
 
     Starts, outcomes and edits are laid on one timeline per dataset, and a start sees only what lies
     strictly before it. An outcome enters once its run has both started and ended. Of the edits only
-    each hour's first enters, which bounds the timeline and does not depend on later events.
+    each hour's first enters, which does not depend on later events. As a poll shows one refresh per
+    dataset, even the busiest timeline grows with the calendar alone.
     """
     runs = refreshes.where("start_time IS NOT NULL").selectExpr(
         "refresh_id", "item_id", "start_time", "end_time", "is_failure <=> true AS failed"

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-None forces a broadcast: every side grows with the tenant, so Spark decides from measured sizes.
+None forces a side to be broadcast: all grow with the tenant, so Spark decides from measured sizes.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from govlake.functions.times import time_slot
+from govlake.operators.bloom import maybe_among
 from govlake.operators.salting import Salting
 
 
@@ -58,16 +59,18 @@ def join_within(
     end: Column,
     time: str,
     slot_seconds: int,
+    few_match: bool = False,
 ) -> DataFrame:
     """Pair each period with the events of its key whose ``time`` is in ``[start, end]``.
 
     Periods are copied to each time slot they touch and joined on key and slot. An event therefore
     meets only nearby periods, and a busy key is spread over as many tasks as it has slots.
+
+    If ``few_match``, a Bloom filter drops most other events before they are shuffled.
     """
     touched = F.sequence(time_slot(start, slot_seconds), time_slot(end, slot_seconds))
-    return (
-        periods.withColumn("_slot", F.explode(touched))
-        .join(events.withColumn("_slot", time_slot(time, slot_seconds)), [key, "_slot"])
-        .where(F.col(time).between(start, end))
-        .drop("_slot")
-    )
+    periods = periods.withColumn("_slot", F.explode(touched))
+    events = events.withColumn("_slot", time_slot(time, slot_seconds))
+    if few_match:
+        events = maybe_among(events, periods, [key, "_slot"])
+    return periods.join(events, [key, "_slot"]).where(F.col(time).between(start, end)).drop("_slot")

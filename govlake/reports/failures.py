@@ -31,6 +31,7 @@ def events_before(
         end=F.col("start_time"),
         time="creation_time",
         slot_seconds=max(1, lookback_seconds // _SLOTS_PER_LOOKBACK),
+        few_match=True,
     )
     return pairs.where("creation_time < start_time")
 
@@ -39,7 +40,7 @@ def changes_before_failure(
     refreshes: DataFrame, activity: DataFrame, lookback_seconds: int = LOOKBACK_SECONDS
 ) -> DataFrame:
     """Each failed refresh with every event on its dataset before it, or once with none."""
-    failures = refreshes.where("is_failure").select(*_REFRESH_KEY, "start_time")
+    failures = materialize(refreshes.where("is_failure").select(*_REFRESH_KEY, "start_time"))
     event_columns = ["event_id", "creation_time", "activity", "user_id"]
     # The pairs are read twice. An outer join would avoid that, but could not split a busy item.
     pairs = materialize(

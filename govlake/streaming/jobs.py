@@ -9,8 +9,9 @@ from govlake.functions.text import mentions_failure
 from govlake.functions.times import utc_date, utc_hour
 from govlake.layers import bronze_logs, silver
 from govlake.operators.frames import stack
+from govlake.operators.trailing import trailing_counts
 from govlake.plans.maintenance import merge_item_snapshots, upsert_job_runs
-from govlake.reports.failures import events_before
+from govlake.reports.failures import LOOKBACK_SECONDS
 from govlake.streaming.base import DailyRollup, FeedStream
 
 
@@ -79,26 +80,11 @@ class FailureAlerts(DailyRollup):
         return both.dropna(subset=["item_id", "time"]).withColumn("date_id", utc_date("time"))
 
     def summarize(self, rows: DataFrame) -> DataFrame:
-        failures = (
-            rows.where("refresh_id IS NOT NULL")
-            .selectExpr("item_id", "refresh_id", "time AS start_time", "date_id")
-            .distinct()
-        )
-        # Copies of one event would all meet in one slot of the join, so they are merged first.
-        events = (
-            rows.where("event_id IS NOT NULL")
-            .selectExpr("item_id", "event_id", "time AS creation_time")
-            .distinct()
-        )
-        alerts = (
-            stack(failures, events_before(failures, events))
-            .groupBy(*failures.columns)
-            .agg(
-                F.count_distinct("event_id").alias("prior_events"),
-                F.max("creation_time").alias("last_event_time"),
-            )
-        )
-        return alerts.withColumnRenamed("item_id", "dataset_id")
+        failures = rows.where("refresh_id IS NOT NULL").select("item_id", "refresh_id", "time")
+        events = rows.where("event_id IS NOT NULL")
+        alerts = trailing_counts(failures.distinct(), events, "item_id", LOOKBACK_SECONDS)
+        dated = alerts.withColumn("date_id", utc_date("time"))
+        return dated.withColumnsRenamed({"item_id": "dataset_id", "time": "start_time"})
 
     def result(self) -> DataFrame:
         return super().result().drop("date_id")

@@ -14,6 +14,7 @@ from govlake.operators.graph import connected_components, reachable_pairs
 from govlake.operators.joins import join_within, lookup
 from govlake.operators.ordered import top, with_preceding
 from govlake.operators.salting import Salting
+from govlake.operators.trailing import trailing_counts
 from tests.support import assert_same_rows, day, fetch, frame, settings, tuples
 
 EDGES = "source string, target string"
@@ -111,8 +112,9 @@ def test_a_salted_lookup_spreads_hot_keys_and_equals_a_plain_join(spark, how):
     assert_same_rows(salted, left.join(right, "key", how))
 
 
+@pytest.mark.parametrize("few_match", [False, True])
 @pytest.mark.parametrize("slot_seconds", [7, 60, 3600])
-def test_join_within_equals_comparing_all_pairs(spark, slot_seconds):
+def test_join_within_equals_comparing_all_pairs(spark, slot_seconds, few_match):
     generator = random.Random(slot_seconds)
 
     def timed(count):
@@ -135,10 +137,36 @@ def test_join_within_equals_comparing_all_pairs(spark, slot_seconds):
         end=add_seconds("start", 60),
         time="time",
         slot_seconds=slot_seconds,
+        few_match=few_match,
     )
     assert_same_rows(pairs, wanted)
 
 
+@pytest.mark.parametrize("window_seconds", [100, 1000])
+def test_trailing_counts_equal_looking_back_from_each_probe(spark, window_seconds):
+    generator = random.Random(window_seconds)
+    times = [fetch(1) + timedelta(seconds=offset) for offset in range(0, 4000, 50)]
+
+    def timed(count):
+        keys = generator.choices(["a", "a", "b", None], k=count)
+        return list(zip(keys, generator.choices([*times, None], k=count), strict=True))
+
+    probes = [*timed(60), ("quiet", times[9]), ("a", None)]
+    events = [(*row, f"e{generator.randrange(40)}") for row in timed(200)]
+    window, wanted = timedelta(seconds=window_seconds), []
+    for key, end in probes:
+        own = [(time, name) for other, time, name in events if key and key == other and time]
+        found = [(time, name) for time, name in own if end and end - window <= time < end]
+        wanted.append((key, end, len({name for _, name in found}), max(found, default=[None])[0]))
+    counted = trailing_counts(
+        frame(spark, "key string, time timestamp", probes),
+        frame(spark, "key string, time timestamp, event_id string", events * 2),
+        "key",
+        window_seconds,
+    )
+    assert_same_rows(counted, wanted)
+
+
 def test_lookup_as_of_takes_validity_as_half_open(spark):
     versions = frame(
         spark,
