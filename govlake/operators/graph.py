@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins. Edges are ``source`` and ``target``, both text.
+"""Graph algorithms as repeated joins. Edges are ``source`` and ``target``, of one type.
 
 Both need only a logarithmic number of passes, and write each pass to scratch space so that plans
 stay short and a lost executor costs one pass at most.

@@ -24,7 +24,7 @@ def lookup(
     salting: Salting | None = None,
     how: str = "left",
 ) -> DataFrame:
-    """Add dimension ``columns`` to the rows by a text key; rows without a match get nulls.
+    """Add dimension ``columns`` to the rows by a key; rows without a match get nulls.
 
     ``columns`` may map new names to the dimension's names. With ``as_of``, the dimension is a
     version history and each row takes the version in force on the date in that column.
@@ -37,7 +37,7 @@ def lookup(
     wanted += [f"{source} AS {name}" for name, source in names.items()]
     # Adaptive execution splits a skewed join only if both inputs come straight from a shuffle.
     # A computed key keeps Spark from reusing a partitioning that the dimension already has.
-    condition = f"{key} = concat(_key, '')"
+    condition = f"{key} = greatest(_key, _key)"
     if as_of is not None:
         wanted += ["valid_from AS _from", "valid_to AS _to"]
         condition += f" AND _from <= {as_of} AND (_to IS NULL OR _to > {as_of})"

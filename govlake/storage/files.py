@@ -16,6 +16,10 @@ class Location:
     def _java_class(self, name: str):
         return getattr(self._spark._jvm, name)
 
+    def url(self) -> str:
+        """The full address, with the scheme and host that a bare path leaves to the settings."""
+        return self._file_system.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
