@@ -10,12 +10,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from govlake.llm.common.arrays import changes, distinct, offsets_of, owners_of, ranges
+from govlake.llm.common.arrays import changes, distinct, offsets_of
 
 _BASE = 0x9E3779B97F4A7C15
 _PLACE_BITS = 18
 _WINDOWS_AT_ONCE = 1 << 15
-_LONGEST_RUN = 1 << 10
+_SIGHTINGS_PER_RUN = 8
 
 
 class Runs(NamedTuple):
@@ -57,16 +57,18 @@ class Anchoring:
         inside = cuts[:-1] < stops[text]
         text, start, stop = text[inside], cuts[:-1][inside], cuts[1:][inside]
         pick = np.searchsorted(firsts, start, "right") - 1
-        # In periodic text the same anchor comes again and again. That is one run.
-        heads = np.flatnonzero(changes(text) | changes(anchors[pick]))
-        return _in_portions(
-            Runs(
-                text[heads],
-                start[heads] - offsets[text[heads]],
-                np.maximum.reduceat(stop, heads) - offsets[text[heads]],
-                anchors[pick[heads]],
-                np.add.reduceat(changes(places[pick]), heads, dtype=np.int64),
-            )
+        # In periodic text the same anchor comes again and again. With the same number of periods
+        # in each run, nearly all of those runs are equal.
+        new, sighted = changes(text) | changes(anchors[pick]), changes(places[pick])
+        number = np.cumsum(sighted)
+        number -= np.maximum.accumulate(number * new)
+        heads = np.flatnonzero(new | sighted & (number % _SIGHTINGS_PER_RUN == 1))
+        return Runs(
+            text[heads],
+            start[heads] - offsets[text[heads]],
+            np.maximum.reduceat(stop, heads) - offsets[text[heads]],
+            anchors[pick[heads]],
+            np.add.reduceat(sighted | new, heads, dtype=np.int64),
         )
 
     def _picks(self, data: np.ndarray, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,11 +89,3 @@ class Anchoring:
         firsts = np.flatnonzero(changes(least))
         places = least[firsts] & ((1 << _PLACE_BITS) - 1)
         return at + firsts, at + places, hashes[places]
-
-
-def _in_portions(runs: Runs) -> Runs:
-    """Cut the long runs of periodic text into portions, most of which are then equal."""
-    counts = (runs.stop - runs.start - 1) // _LONGEST_RUN + 1
-    whole = Runs(*(column[owners_of(counts)] for column in runs))
-    start = whole.start + _LONGEST_RUN * ranges(0, counts)
-    return whole._replace(start=start, stop=np.minimum(start + _LONGEST_RUN, whole.stop))

@@ -37,6 +37,7 @@ from govlake.storage.scratch import materialize, scratch_folder
 
 MEMORY_BYTES = 128 << 20
 CROWDED_RUNS = 2000
+_HOME_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -108,7 +109,9 @@ def _shared_runs(texts: DataFrame, search: _Search) -> DataFrame:
     """
     runs = materialize(_runs(texts, search))
     shared = runs.groupBy("anchor").agg(F.sum("sightings").alias("n")).where("n > 1")
-    place = F.xxhash64("key", F.shiftright("start", 12)).alias("place")
+    # Places are ordered by a hash of their stretch of text, which is a home, and then within it.
+    stretch = F.xxhash64("key", F.shiftright("start", _HOME_BITS))
+    place = (F.shiftleft(stretch, _HOME_BITS) + F.col("start") % (1 << _HOME_BITS)).alias("place")
     runs = settle(lookup(runs.drop("sightings"), shared, "anchor", [], how="inner"))
     runs = runs.select("*", place, F.struct("anchor", "content").alias("variant"))
 
@@ -117,7 +120,8 @@ def _shared_runs(texts: DataFrame, search: _Search) -> DataFrame:
     )
     calm = (F.count("*") <= search.crowded_runs) | F.lit(search.choices == 1)
     anchors = variants.groupBy("anchor").agg(
-        F.when(calm, F.min("first")).alias("home"), F.bool_and("copied").alias("decided")
+        F.when(calm, F.shiftright(F.min("first"), _HOME_BITS)).alias("home"),
+        F.bool_and("copied").alias("decided"),
     )
     variants = lookup(variants, anchors, "anchor", ["home", "decided"])
     runs = lookup(runs, variants, "variant", ["copied", "first", "home", "decided"])
