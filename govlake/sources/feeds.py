@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from govlake.operators.frames import empty_frame
+from govlake.operators.frames import empty_frame, stack
 from govlake.sources.pages import PAGE_LAYOUTS, read_pages
 from govlake.sources.schemas import FEED_SCHEMAS
 from govlake.storage.files import Location
@@ -22,7 +22,7 @@ _ANY_DEPTH = {"recursiveFileLookup": True}
 class FeedFolder:
     """A folder that holds each feed as ``<name>.parquet``: one file, or a folder of files.
 
-    For batch jobs, a feed of records may instead be landed as raw pages in ``<name>.json``.
+    For batch jobs, a feed of records may also be landed as raw pages in ``<name>.json``.
     """
 
     spark: SparkSession
@@ -35,12 +35,14 @@ class FeedFolder:
 
     def __getitem__(self, name: str) -> DataFrame:
         """A feed with its declared schema. One that has never landed is empty."""
+        forms = []
         if Location(self.spark, self._feed_path(name)).exists():
             reader = self.spark.read.schema(FEED_SCHEMAS[name]).options(**_ANY_DEPTH)
-            return self._up_to_cutoff(reader.parquet(self._feed_path(name)))
-        pages = f"{self.path}/{name}.json"
-        if name in PAGE_LAYOUTS and Location(self.spark, pages).exists():
-            return self._up_to_cutoff(read_pages(self.spark, pages, name))
+            forms.append(reader.parquet(self._feed_path(name)))
+        if self._has_pages(name):
+            forms.append(read_pages(self.spark, f"{self.path}/{name}.json", name))
+        if forms:
+            return self._up_to_cutoff(stack(*forms))
         if not Location(self.spark, self.path).exists():
             raise FileNotFoundError(f"No feed folder at {self.path}")
         log.warning("%s has not landed in %s and counts as empty", name, self.path)
@@ -48,12 +50,17 @@ class FeedFolder:
 
     def stream(self, name: str, max_files: int | None = None) -> DataFrame:
         """A feed as a stream of its files, at most ``max_files`` in a micro-batch."""
+        if self._has_pages(name):
+            raise ValueError(f"{name} has landed as raw pages, which only batch jobs read")
         reader = self.spark.readStream.schema(FEED_SCHEMAS[name]).options(**_ANY_DEPTH)
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         # A file stream needs a folder or a pattern. The braces let a single file pass as well.
         return self._up_to_cutoff(reader.parquet(self._feed_path(f"{{{name}}}")))
 
+    def _has_pages(self, name: str) -> bool:
+        return name in PAGE_LAYOUTS and Location(self.spark, f"{self.path}/{name}.json").exists()
+
     def _feed_path(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"
 

@@ -5,7 +5,7 @@ the executors, so neither their size nor their number matters.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +26,18 @@ class PageLayout:
     fields: Mapping[str, str]
     other_fields: str | None = None
     """The column that keeps all remaining fields as JSON. Without one they are ignored."""
+    is_snapshot: bool = False
+    """Whether what a fetch does not list counts as removed, so that no page may be missing."""
 
 
 def _listing(array: str, other_fields: str | None = None, **fields: str) -> PageLayout:
     return PageLayout(f"{array} array<%s>", array, fields, other_fields)
 
 
+def _snapshot(array: str, **fields: str) -> PageLayout:
+    return replace(_listing(array, **fields), is_snapshot=True)
+
+
 def _query_result(table: str, **fields: str) -> PageLayout:
     return PageLayout(
         "results array<struct<tables: array<struct<rows: array<%s>>>>>",
@@ -42,7 +48,7 @@ def _query_result(table: str, **fields: str) -> PageLayout:
 
 # The field names of the admin API and of the capacity metrics queries.
 PAGE_LAYOUTS = {
-    "capacity_scans": _listing(
+    "capacity_scans": _snapshot(
         "value",
         capacity_id="id",
         display_name="displayName",
@@ -50,7 +56,7 @@ PAGE_LAYOUTS = {
         region="region",
         state="state",
     ),
-    "workspace_scans": _listing(
+    "workspace_scans": _snapshot(
         "workspaces",
         workspace_id="id",
         workspace_name="name",
@@ -58,7 +64,7 @@ PAGE_LAYOUTS = {
         capacity_id="capacityId",
         state="state",
     ),
-    "item_scans": _listing(
+    "item_scans": _snapshot(
         "itemEntities",
         item_id="id",
         workspace_id="workspaceId",
@@ -160,11 +166,12 @@ def read_pages(
     keep_other_fields: bool = True,
     expected_records: int | None = None,
 ) -> DataFrame:
-    """One row per record, with the columns of ``feed``. A page without its array has none.
+    """One row per record, with the columns of ``feed``, from the files at any depth of ``path``.
 
-    Files hold one page per line, unless ``page_per_file``. A malformed page is an error, because
-    skipping part of a snapshot would retire everything on it. So is a number of records other than
-    ``expected_records``, if the collector has counted them.
+    Files hold one page per line, unless ``page_per_file``. Skipping part of a snapshot would retire
+    everything on it, so a malformed page is an error, and so is a page of an inventory that lacks
+    its array, as the API's error responses do. In other feeds such a page has no records. A number
+    of records other than ``expected_records``, if the collector has counted them, is an error too.
 
     A feed that keeps the undeclared fields of its records has to parse each record twice. Without
     ``keep_other_fields`` they are ignored instead, and their column is null.
@@ -173,13 +180,16 @@ def read_pages(
     record_type = _loose(schema, layout)
     via_text = keep_other_fields and layout.other_fields is not None
     envelope = layout.envelope % ("string" if via_text else record_type)
-    pages = spark.read.json(
-        path, f"ingestion_ts string, {envelope}", multiLine=page_per_file, mode="FAILFAST"
-    )
+    reader = spark.read.options(multiLine=page_per_file, mode="FAILFAST", recursiveFileLookup=True)
+    pages = reader.json(path, f"ingestion_ts string, {envelope}")
     undated = F.raise_error(F.lit(f"A page in {path} has no valid ingestion_ts"))
+    listed = F.expr(layout.records)
+    if layout.is_snapshot:
+        complaint = F.lit(f"{path} holds an error page; land again or remove the fetch of ")
+        listed = F.coalesce(listed, F.raise_error(F.concat_ws("", complaint, "ingestion_ts")))
     records = pages.select(
         F.coalesce(parse_time("ingestion_ts"), undated).alias("ingestion_ts"),
-        F.expr(f"{layout.records} AS records"),
+        listed.alias("records"),
     ).selectExpr("ingestion_ts", "explode(records) AS record")
     records = records.where("record IS NOT NULL")
     if expected_records is not None and (found := records.count()) != expected_records:

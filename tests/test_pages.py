@@ -7,10 +7,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from govlake.plans.lakehouse import Tables
 from govlake.sources.feeds import FeedFolder
 from govlake.sources.pages import PAGE_LAYOUTS, read_pages
 from govlake.storage.tables import ValidationError
-from tests.support import assert_same_rows, fetch, records, tuples
+from tests.support import assert_same_rows, fetch, land, records, tuples
 
 FETCHED = {"ingestion_ts": "2025-03-01T06:00:00Z"}
 
@@ -45,7 +46,7 @@ def test_pages_give_back_the_feed(spark, unruly_folder, tmp_path, name):
         {"ingestion_ts": time, **({layout.records: rows} if is_listing else query_result(rows))}
         for (time, _), rows in by_page.items()
     ]
-    write_pages(tmp_path / f"{name}.json", [*pages, FETCHED])
+    write_pages(tmp_path / f"{name}.json", pages + [FETCHED] * (not layout.is_snapshot))
     landed = FeedFolder(spark, str(tmp_path))[name]
     assert landed.dtypes == original.dtypes
     assert_same_rows(landed.drop("extra_json"), original.drop("extra_json"))
@@ -75,6 +76,28 @@ def test_missing_records_are_noticed(spark, tmp_path):
         read_pages(spark, path, "capacity_scans", expected_records=2)
 
 
+def test_pages_in_subfolders_and_beside_parquet_files_are_all_read(spark, tmp_path):
+    (tmp_path / "item_scans.json" / "march").mkdir(parents=True)
+    for name, item in (("a.json", "top"), ("march/b.json", "nested")):
+        page = {**FETCHED, "itemEntities": [{"id": item}]}
+        write_pages(tmp_path / "item_scans.json" / name, [page])
+    land(tmp_path, "item_scans", [{"item_id": "table", "ingestion_ts": fetch(1)}])
+    feeds = FeedFolder(spark, str(tmp_path))
+    history = Tables(feeds)["bronze_items"].select("item_id", "is_current")
+    assert_same_rows(history, [("top", True), ("nested", True), ("table", True)])
+    with pytest.raises(ValueError, match="raw pages"):
+        feeds.stream("item_scans")
+
+
+def test_an_error_page_stops_an_inventory_but_not_the_audit_log(spark, tmp_path):
+    # The error response is made up for the test.
+    pages = [{**FETCHED, "itemEntities": [{"id": "a"}]}, {**FETCHED, "error": {"code": "Busy"}}]
+    path = write_pages(tmp_path / "a.json", pages)
+    assert read_pages(spark, path, "activity_log").isEmpty()
+    with pytest.raises(PySparkException, match="error page"):
+        read_pages(spark, path, "item_scans").count()
+
+
 def test_a_cut_off_page_is_an_error(spark, tmp_path):
     # The broken page is made up for the test.
     (tmp_path / "a.json").write_text(json.dumps({**FETCHED, "value": [{"id": "c"}]})[:-2])
