@@ -2,10 +2,10 @@
 
 1. Values with a telltale shape, such as numbers, ids and quoted names, become ``*``.
 2. Among the messages of one error code, a word that far fewer wordings contain than the words
-   around it is a value too. This needs no list of known messages and works in any language.
-3. Messages with equal templates are one problem. Those whose template does not recur are pooled
-   under their error code, with a null template. So are all messages of a code whose failures
-   seldom agree in their template: there the text is incidental, and the code names the problem.
+   around it is a value too, unless it recurs over many failures and items, as a cause does. This
+   needs no list of known messages and works in any language.
+3. Messages with equal templates are one problem, if the template recurs across items. Each is
+   judged on its own. The others are unclassified, and pooled under their error code.
 
 Every step is a count or an equi-join. Messages are never compared in pairs.
 """
@@ -17,9 +17,12 @@ from govlake.operators.joins import lookup
 from govlake.storage.scratch import materialize
 
 RARE_WORD_RATIO = 3
+# From how many failures and items on a template is a problem, and a word a cause. For an error code
+# with fewer items, all of them will do.
 MIN_RECURRENCES = 3
-# A code is split by template if two of its failures have at least this chance of sharing one.
-MIN_AGREEMENT = 0.1
+PROBLEM_ITEMS = 2
+CAUSE_FAILURES = 10
+CAUSE_ITEMS = 3
 
 # A stack frame tells where a problem struck, not what it is.
 _STACK_FRAME = r"""(?m)^[ \t]+(at |File ").*$"""
@@ -28,52 +31,59 @@ _VALUE_WORD = r"(?<!\S)\S*?(\d|\w[._/\\@]\w)\S*"
 _REPEATED_WILDCARD = r"(?<=\*) \*(?!\S)"
 
 
-def assign_problems(
-    failures: DataFrame,
-    min_recurrences: int = MIN_RECURRENCES,
-    min_agreement: float = MIN_AGREEMENT,
-) -> DataFrame:
-    """Add ``problem_id`` and ``template`` to failed runs, by kind, error code and message."""
+def assign_problems(failures: DataFrame, min_recurrences: int = MIN_RECURRENCES) -> DataFrame:
+    """Add ``problem_id``, ``template`` and ``is_classified`` to failed runs.
+
+    The unclassified runs of a kind and error code share an id, and have no template.
+    """
     runs = materialize(
         failures.withColumn("scope", _fingerprint("run_kind", "error_code"))
         .withColumn("wording", _without_values("message"))
         .withColumn("wording_id", _fingerprint("scope", "wording"))
     )
-    has_code = F.isnotnull("error_code").alias("has_code")
-    wordings = runs.groupBy("wording_id", "scope", has_code, "wording").agg(
-        F.count("*").alias("failures")
+    wordings = runs.groupBy("wording_id", "scope", "wording").agg(
+        F.count("*").alias("failures"), F.hll_sketch_agg("item_id").alias("items")
+    )
+    wordings = materialize(wordings)
+    scopes = wordings.groupBy("scope").agg(_items().alias("all_items"))
+    templates = materialize(lookup(_templates(wordings, scopes), wordings, "wording_id", ["items"]))
+    reach = (
+        templates.where(F.col("template").rlike(r"[^* ]"))
+        .groupBy("template_id", "scope", "template")
+        .agg(F.sum("failures").alias("failures"), _items())
+    )
+    recurring = lookup(reach, scopes, "scope", ["all_items"]).where(
+        _recurs(min_recurrences, PROBLEM_ITEMS)
     )
-    templates = materialize(_templates(wordings))
-    recurring = _recurring(templates, min_recurrences, min_agreement)
     known = lookup(templates.drop("template"), recurring, "template_id", ["template"], how="inner")
     return lookup(runs, known, "wording_id", ["template"]).select(
-        *failures.columns, _fingerprint("scope", "template").alias("problem_id"), "template"
+        *failures.columns,
+        _fingerprint("scope", "template").alias("problem_id"),
+        "template",
+        F.isnotnull("template").alias("is_classified"),
     )
 
 
 def summarize_problems(assigned: DataFrame) -> DataFrame:
-    """One row per problem with its reach and an example, the most frequent first."""
-    problems = assigned.groupBy("problem_id", "run_kind", "error_code", "template").agg(
+    """One row per problem with its reach and an example, the most frequent first, then the pools."""
+    described = ["problem_id", "run_kind", "error_code", "template", "is_classified"]
+    problems = assigned.groupBy(*described).agg(
         F.count("*").alias("failures"),
         F.count_distinct("item_id").alias("affected_items"),
         F.min("start_time").alias("first_seen"),
         F.max("start_time").alias("last_seen"),
         F.min(F.struct(F.length("message"), "message"))["message"].alias("example_message"),
     )
-    return problems.orderBy(F.desc("failures"), "problem_id")
+    return problems.orderBy(F.desc("is_classified"), F.desc("failures"), "problem_id")
 
 
-def _recurring(templates: DataFrame, min_recurrences: int, min_agreement: float) -> DataFrame:
-    """The templates that stand for a problem of their own."""
-    per_template = templates.groupBy("template_id", "scope", "has_code", "template").agg(
-        F.expr("double(sum(failures)) AS n")
-    )
-    per_scope = per_template.groupBy("scope").agg(
-        F.expr("try_divide(sum(n * (n - 1)), sum(n) * (sum(n) - 1)) AS agreement")
-    )
-    return lookup(per_template, per_scope, "scope", ["agreement"]).where(
-        f"n >= {min_recurrences} AND (agreement >= {min_agreement} OR NOT has_code)"
-    )
+def _items() -> Column:
+    """The different items behind some wordings. Their sketches are exact for small numbers."""
+    return F.hll_sketch_estimate(F.hll_union_agg("items")).alias("items")
+
+
+def _recurs(failures: int, items: int) -> Column:
+    return F.expr(f"failures >= {failures} AND items >= least({items}, all_items)")
 
 
 def _fingerprint(*columns: str) -> Column:
@@ -86,19 +96,26 @@ def _without_values(message: str) -> Column:
     return F.nullif(F.trim(F.regexp_replace(text, r"\s+", " ")), F.lit(""))
 
 
-def _templates(wordings: DataFrame) -> DataFrame:
+def _templates(wordings: DataFrame, scopes: DataFrame) -> DataFrame:
     """Give each distinct wording a ``template``, in which its rare words are ``*``."""
-    kept = [name for name in wordings.columns if name != "wording"]
+    kept = ["wording_id", "scope", "failures"]
+    term = F.concat("scope", "word").alias("term")
+    terms = (
+        wordings.withColumn("word", F.explode(F.array_distinct(F.split("wording", " "))))
+        .groupBy("scope", term)
+        .agg(F.count("*").alias("support"), F.sum("failures").alias("failures"), _items())
+    )
+    terms = lookup(terms, scopes, "scope", ["all_items"])
+    terms = terms.withColumn("cause", _recurs(CAUSE_FAILURES, CAUSE_ITEMS))
     words = wordings.selectExpr(*kept, "posexplode(split(wording, ' ')) AS (position, word)")
-    words = words.withColumn("term", F.concat("scope", "word"))
-    support = words.groupBy("term").agg(F.count_distinct("wording_id").alias("support"))
     rebuilt = (
-        lookup(words, support, "term", ["support"])
+        lookup(words.select("*", term), terms, "term", ["support", "cause"])
         .groupBy(*kept)
-        .agg(F.expr("sort_array(collect_list(struct(position, word, support))) AS words"))
+        .agg(F.expr("sort_array(collect_list(struct(position, word, support, cause))) AS words"))
         .selectExpr("*", "sort_array(words.support)[int(size(words) / 2)] AS typical")
     )
-    masked = f"transform(words, w -> IF(w.support * {RARE_WORD_RATIO} > typical, w.word, '*'))"
+    stays = f"w.cause OR w.support * {RARE_WORD_RATIO} > typical"
+    masked = f"transform(words, w -> IF({stays}, w.word, '*'))"
     template = F.regexp_replace(F.array_join(F.expr(masked), " "), _REPEATED_WILDCARD, "")
     return rebuilt.select(*kept, template.alias("template")).withColumn(
         "template_id", _fingerprint("scope", "template")

@@ -117,6 +117,25 @@ def test_messages_are_grouped_by_the_pattern_they_were_made_from(spark):
     assert {"Module * is not installed on the pool", "Table * is not in the store"} < templates
 
 
+def test_many_problems_and_their_causes_stay_apart_and_noise_is_unclassified(spark):
+    # The messages are made up for the test.
+    generator = random.Random(4)
+
+    def words(count):
+        return " ".join("".join(generator.choices("abcdefgh", k=8)) for _ in range(count))
+
+    causes = ["credentials expired", "gateway offline", "memory exhausted"]
+    recurring = [("Many", words(4)) for _ in range(50)]
+    recurring += [("Why", f"The refresh of the dataset failed because {why}") for why in causes]
+    messages = recurring * 50 + [("Many", words(6)) for _ in range(200)]
+    rows = [("job", n, f"item{n % 7}", fetch(1), *message) for n, message in enumerate(messages)]
+    problems = summarize_problems(assign_problems(frame(spark, FAILURES, rows)))
+    assert_same_rows(
+        problems.select("error_code", "template", "is_classified", "failures"),
+        [*((*problem, True, 50) for problem in recurring), ("Many", None, False, 200)],
+    )
+
+
 @pytest.mark.parametrize("feeds", ["sample_folder", "unruly_folder", "empty_folder"])
 def test_every_failure_belongs_to_exactly_one_problem(spark, request, feeds):
     folder = request.getfixturevalue(feeds)
