@@ -42,7 +42,8 @@ def evaluate(
     ``by`` names columns like ``dim_item.item_type``, and ``where`` gives a condition per table.
     Both reach a fact only along its relationships, plus the optional ones named in ``links``. A
     measure that a grouping does not reach repeats over its values; a filter that does not reach it
-    leaves it alone. Facts whose dimension row is missing fall into the null group.
+    leaves it alone. Facts whose dimension row is missing fall into the null group. Grouping by a
+    column of a fact gives only the combinations that occur in that fact.
 
     ``with_total`` adds a leading ``is_total`` and one row over everything, even over no rows.
     """
@@ -50,12 +51,13 @@ def evaluate(
     _check_request(measures, by, where, run_date)
     labels = {f"_by{position}": column for position, column in enumerate(by)}
     settings = {"run_date": run_date, "monthly_cost": monthly_cost}
-    request = _Request(tables, labels, where, links, with_total, settings)
+    request = _Request(tables, measures, labels, where, links, with_total, settings)
 
     by_reach: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for name in measures:
         by_reach[request.labels_reaching(MEASURES[name])].append(name)
-    result = request.aggregate(tuple(labels), by_reach.pop(tuple(labels), []))
+    fully_reached = by_reach.pop(tuple(labels), [])
+    result = request.aggregate(fully_reached, [r for r in by_reach if r or not fully_reached])
     for reach, names in by_reach.items():
         result = request.repeat_over(result, reach, names)
 
@@ -103,9 +105,19 @@ def _copied_into_total(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
     return copies.withColumns({name: F.expr(f"IF(is_total, NULL, {name})") for name in labels})
 
 
+def _combined(groups: DataFrame | None, values: DataFrame) -> DataFrame:
+    """Each group with each of the values that agree with it in the labels that both have."""
+    if groups is None:
+        return values
+    shared = {name: f"{name}_again" for name in values.columns if name in groups.columns}
+    agree = [F.col(name).eqNullSafe(F.col(again)) for name, again in shared.items()]
+    return groups.join(values.withColumnsRenamed(shared), agree or None).drop(*shared.values())
+
+
 @dataclass(frozen=True)
 class _Request:
     tables: Mapping[str, DataFrame]
+    measures: Sequence[str]
     labels: Mapping[str, str]
     """Working name of each grouping column."""
     where: Mapping[str, Column | str]
@@ -117,11 +129,13 @@ class _Request:
         reached = () if group.ignores_grouping else self._paths(group)
         return tuple(label for label, name in self.labels.items() if _table_of(name) in reached)
 
-    def aggregate(self, labels: Sequence[str], measures: Sequence[str]) -> DataFrame:
-        """The measures by the given labels. Without measures, just the groups that exist."""
-        rows = self._stacked(labels, measures)
+    def aggregate(self, measures: Sequence[str], reaches: Sequence[Sequence[str]]) -> DataFrame:
+        """The measures that all labels reach, also in the groups of those with lesser ``reaches``."""
+        labels = list(self.labels)
+        groups = [self._groups_around(reach) for reach in reaches]
         if not measures:
-            return rows.select(*self._keys(labels)).distinct()
+            return self._with_total_row(stack(*groups)).select(*self._keys(labels)).distinct()
+        rows = stack(self._stacked(labels, measures), *groups)
         return rows.groupBy(*self._keys(labels)).agg(*self._values(measures))
 
     def repeat_over(
@@ -150,8 +164,11 @@ class _Request:
 
     def _stacked(self, labels: Sequence[str], measures: Sequence[str]) -> DataFrame:
         """The labelled figures behind the measures, fact on top of fact."""
-        groups = list(dict.fromkeys(MEASURES[name] for name in measures)) or [self._bare_groups()]
-        rows = stack(*(self._figures(group, labels, len(groups) == 1) for group in groups))
+        groups = list(dict.fromkeys(MEASURES[name] for name in measures))
+        figures = (self._figures(group, labels, len(groups) == 1) for group in groups)
+        return self._with_total_row(stack(*figures))
+
+    def _with_total_row(self, rows: DataFrame) -> DataFrame:
         if not self.with_total:
             return rows
         # A row without figures changes no measure, but makes sure that the total exists.
@@ -164,13 +181,27 @@ class _Request:
     def _paths(self, group: MeasureGroup) -> dict[str, tuple[Link, ...]]:
         return paths_from(group.table, [*self.links, *group.links])
 
-    def _bare_groups(self) -> MeasureGroup:
-        """A table that has all grouping columns within reach, for when no measure does."""
-        for table in map(_table_of, self.labels.values()):
-            group = MeasureGroup(table, figures={}, measures={})
-            if len(self.labels_reaching(group)) == len(self.labels):
-                return group
-        raise ValueError(f"No relationship ties {list(self.labels.values())} together")
+    def _groups_around(self, reach: Sequence[str]) -> DataFrame:
+        """The groups over which the measures that only some labels ``reach`` repeat.
+
+        Labels that one table ties together take the combinations that occur in it, and unrelated
+        ones combine freely. The measures' own facts add to these, for the sake of the null group.
+        """
+        own = [name for name in self.measures if self.labels_reaching(MEASURES[name]) == reach]
+        tables = dict.fromkeys(map(_table_of, self.labels.values()))
+        bare = [MeasureGroup(table, figures={}, measures={}) for table in tables]
+        groups, covered = None, set()
+        for table in sorted(bare, key=lambda group: -len(self.labels_reaching(group))):
+            tied = self.labels_reaching(table)
+            if covered.issuperset(tied):
+                continue
+            values = self._figures(table, tied, alone=True)
+            if set(tied) <= set(reach):
+                values = stack(values, self._stacked(tied, own))
+            values = values.where("NOT is_total") if self.with_total else values
+            groups = _combined(groups, values.select(*tied).distinct())
+            covered.update(tied)
+        return groups.withColumn("is_total", F.lit(False))
 
     def _figures(self, group: MeasureGroup, labels: Sequence[str], alone: bool) -> DataFrame:
         """The group's figures, on rows that carry the labels and pass the filters.

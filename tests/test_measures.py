@@ -11,7 +11,7 @@ from govlake.queries import expected
 from govlake.queries.defaults import RUN_DATE
 from govlake.queries.measures import measure_query
 from govlake.sources.feeds import FeedFolder
-from tests.support import assert_same_rows, duckdb_result, expected_result, records
+from tests.support import assert_same_rows, duckdb_result, expected_result, records, tuples
 
 CASES = {
     "filter two dimensions away": (
@@ -54,6 +54,22 @@ CASES = {
                   count(DISTINCT i.item_id) AS total_items
            FROM fact_refresh r LEFT JOIN dim_item i ON i.item_id = r.item_id GROUP BY ALL""",
     ),
+    "unrelated dimensions combine freely": (
+        {"measures": ["total_refreshes"], "by": ["dim_item.item_type", "dim_date.year_month"]},
+        """SELECT item_type, year_month, count(refresh_id) AS total_refreshes
+           FROM fact_refresh FULL JOIN dim_item USING (item_id)
+           CROSS JOIN (SELECT DISTINCT year_month FROM dim_date) GROUP BY ALL""",
+    ),
+    "an optional link relates them": (
+        {
+            "measures": ["total_refreshes"],
+            "by": ["dim_item.item_type", "dim_date.year_month"],
+            "links": ["fact_refresh.date_id"],
+        },
+        """SELECT item_type, year_month, count(*) AS total_refreshes
+           FROM fact_refresh LEFT JOIN dim_item USING (item_id) LEFT JOIN dim_date USING (date_id)
+           GROUP BY ALL""",
+    ),
     "an optional date link": (
         {
             "measures": ["failed_refreshes"],
@@ -130,6 +146,14 @@ def test_measures_match_sql(folder, star, question, sql):
     assert_same_rows(result, duckdb_result(folder, expected.standalone(sql)))
 
 
+@pytest.mark.parametrize("further", ["distinct_publishers", "total_cu"])
+def test_a_further_measure_changes_no_value_of_the_first(star, further):
+    question = {"by": ["dim_item.item_type", "dim_date.year_month"], "with_total": True}
+    both = evaluate(star, ["total_refreshes", further], **question)
+    alone = evaluate(star, ["total_refreshes"], **question)
+    assert set(tuples(alone)) <= set(tuples(both.drop(further)))
+
+
 def test_all_measures_at_once_agree_with_the_report_cards(spark, folder):
     rows = records(measure_query(spark, folder))
     (total,) = [row for row in rows if row["is_total"]]
@@ -163,7 +187,6 @@ def test_the_monthly_cost_is_a_parameter(star):
         {"measures": ["total_items"], "by": ["item_type"]},
         {"measures": ["total_items"], "where": {"dim_items": "true"}},
         {"measures": ["total_items"], "links": ["dim_item.state"]},
-        {"measures": ["total_items"], "by": ["dim_item.state", "dim_date.year"]},
         {"measures": ["days_since_refresh"]},
     ],
 )
