@@ -55,9 +55,9 @@ def top_consumers(
     bronze_metrics: DataFrame, item_versions: DataFrame, count: int = TOP_CONSUMERS
 ) -> DataFrame:
     """The costliest rows of the latest snapshot. Only items that make the list are enriched."""
-    order = [F.desc("ingestion_date"), F.desc_nulls_last("sum_cu"), "item_id"]
-    leaders = bronze_metrics.orderBy(*order).select("item_id", "ingestion_date").take(count)
-    latest_date = leaders[0].ingestion_date if leaders else None
+    latest_date = bronze_metrics.agg(F.max("ingestion_date")).first()[0]
+    latest = bronze_metrics.where(F.col("ingestion_date") == latest_date)
+    leaders = latest.orderBy(F.desc_nulls_last("sum_cu"), "item_id").select("item_id").take(count)
     their_rows = bronze_metrics.where(F.col("item_id").isin([row.item_id for row in leaders]))
     enriched = silver.with_item_names(silver.metric_deltas(their_rows), item_versions)
     return _ranked(enriched.where(F.col("ingestion_date") == latest_date), count)
@@ -82,14 +82,15 @@ def workspace_chargeback(
 ) -> DataFrame:
     """Split the monthly cost among workspaces by their items' share of the latest snapshot.
 
-    Retired and unknown items are charged to a null workspace, so the charges add up to the cost.
+    A retired or unknown item is charged to the workspace that its metric row names. Rows that name
+    none go to a null workspace, so the charges add up to the cost.
     """
-    costs = latest_cu_by_item(usage)
-    share = F.try_divide("latest_cu", costs.agg(F.sum("latest_cu")).scalar())
+    costs = latest_snapshot(usage, "date_id")
+    share = F.try_divide("latest_cu", costs.agg(F.sum("sum_cu")).scalar())
     per_workspace = (
-        lookup(costs, items, "item_id", ["workspace_id"])
-        .groupBy("workspace_id")
-        .agg(F.count("*").alias("metered_items"), F.sum("latest_cu").alias("latest_cu"))
+        lookup(costs, items, "item_id", {"listed_in": "workspace_id"})
+        .groupBy(F.coalesce("listed_in", "workspace_id").alias("workspace_id"))
+        .agg(F.count_distinct("item_id").alias("metered_items"), F.sum("sum_cu").alias("latest_cu"))
     )
     return lookup(per_workspace, workspaces, "workspace_id", ["workspace_name"]).select(
         "workspace_id",

@@ -6,7 +6,7 @@ A run counts for the capacity that its item was on that day, not the one it is o
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from govlake.functions.times import utc_date
+from govlake.functions.times import SECONDS_PER_DAY, utc_date
 from govlake.operators.joins import lookup
 from govlake.reports.capacity import THROTTLED_ABOVE_PCT
 
@@ -20,7 +20,7 @@ def with_capacity_of_the_day(
 
 
 def run_concurrency(runs: DataFrame) -> DataFrame:
-    """For each capacity and day, the most runs under way when one started, and when that was.
+    """For each capacity and day with a run under way, the most at once, and from when.
 
     Runs count up to but not including the second of their end; those without an end are left out.
     Each is a step up and a step down, summed within the day and then carried from day to day. So
@@ -42,14 +42,26 @@ def run_concurrency(runs: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(net) AS net"),
             F.expr("sum(starts) AS runs_started"),
-            F.expr("min(struct(-rise, time, rise)) FILTER (WHERE starts > 0) AS peak"),
+            F.expr("min(struct(-rise, time, rise)) AS peak"),
+            F.expr("min(time) AS first_step"),
         )
     )
-    carried = F.sum("net").over(Window.partitionBy("capacity_id").orderBy("date_id")) - F.col("net")
+    calendar = "OVER (PARTITION BY capacity_id ORDER BY date_id)"
+    midnight = f"timestamp_seconds(unix_date(day) * {SECONDS_PER_DAY}L)"
+    # What is carried in may be the peak, and is all there is on the days until the next step.
     return (
-        days.withColumn("peak_runs", carried + F.col("peak.rise"))
-        .where("runs_started > 0")
-        .selectExpr("capacity_id", "date_id", "runs_started", "peak_runs", "peak.time AS peak_time")
+        days.selectExpr("*", f"sum(net) {calendar} AS open", f"lead(date_id) {calendar} AS next")
+        .selectExpr("*", "explode(sequence(date_id, IF(open > 0, next - 1, date_id))) AS day")
+        .selectExpr("*", "day = date_id AS stepped", "open - IF(day = date_id, net, 0) AS carried")
+        .withColumn("rose", F.expr(f"stepped AND (peak.rise > 0 OR first_step = {midnight})"))
+        .selectExpr(
+            "capacity_id",
+            "day AS date_id",
+            "IF(stepped, runs_started, 0) AS runs_started",
+            "carried + IF(rose, peak.rise, 0) AS peak_runs",
+            f"IF(rose, peak.time, {midnight}) AS peak_time",
+        )
+        .where("peak_runs > 0")
     )
 
 
