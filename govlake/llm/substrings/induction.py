@@ -10,6 +10,7 @@ Suffixes wait in a priority queue, as tuples that bring along the keys before th
 itself is never read (Bingmann, Fischer and Osipov, 2013).
 """
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -34,6 +35,7 @@ WIDTH = BEFORE + REACH + 1
 END = 1
 FRONT_ROWS = 1 << 12
 LOT_ROWS = 1 << 13
+FEW_ROWS = 48
 
 
 def induce(store: Store, samples: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -76,15 +78,20 @@ def _sweep(
     while len(rows := queue.peek()[:stride]):
         keys, before = rows[:, KEY].copy(), rows[:, BEFORE].copy()
         (sources,) = (_is_even(before) & (before != end)).nonzero()
-        count = _settled(keys, sources, before[sources])
-        rows, sources = queue.pop(count).copy(), sources[: sources.searchsorted(count)]
-        stride = min(max(4 * count, stride // 2, 256), LOT_ROWS)
+        count = _settled(keys, before[sources])
+        rows, stride = queue.pop(count).copy(), min(max(4 * count, stride // 2, 256), LOT_ROWS)
+        if count < min(len(keys), FEW_ROWS) and _are_within_runs(rows):
+            rows = _unrolled(rows, samples, unknown)
+            keys, before = rows[:, KEY], rows[:, BEFORE]
+            (sources,) = (_is_even(before) & (before != end) & (before != keys)).nonzero()
+        else:
+            keys, sources = keys[:count], sources[: sources.searchsorted(count)]
+            (short,) = (rows[:, BEFORE + 1] == unknown).nonzero()
+            if len(short):
+                rows[short, BEFORE:] = samples.read(len(short))[:, BEFORE:]
 
-        (short,) = (rows[:, BEFORE + 1] == unknown).nonzero()
-        if len(short):
-            rows[short, BEFORE:] = samples.read(len(short))[:, BEFORE:]
         sources = sources[stable_order(before[sources])]
-        prefixes.settle(rows, keys[:count])
+        prefixes.settle(rows, keys)
         common = prefixes.induce(rows[:, COMMON], sources, before[sources])
         if len(sources):
             queue.push_sorted(_predecessors(rows.take(sources, 0), common, unknown))
@@ -95,9 +102,37 @@ def _is_even(keys: np.ndarray) -> np.ndarray:
     return keys & 1 == 0
 
 
-def _settled(keys: np.ndarray, sources: np.ndarray, induced: np.ndarray) -> int:
+def _settled(keys: np.ndarray, induced: np.ndarray) -> int:
     """How many of the first tuples can leave at once: those that nothing they induce precedes."""
-    return keys.searchsorted(induced.min(), "right") if len(sources) else len(keys)
+    return keys.searchsorted(induced.min(), "right") if len(induced) else len(keys)
+
+
+def _are_within_runs(rows: np.ndarray) -> bool:
+    """Whether sorted tuples start with the same run of one symbol, which goes on before the first."""
+    first, last = rows[0].tolist(), rows[-1].tolist()
+    return first[KEY] == first[BEFORE] == last[KEY] and first[RUN] == last[RUN] and _is_even(last[KEY])
+
+
+def _unrolled(rows: np.ndarray, samples: Reader, unknown: int) -> np.ndarray:
+    """The last queued tuples of a key, followed by all that they induce with that same key.
+
+    Those follow in order of their repetition count, so they need not pass through the queue, where
+    a long run would cost a whole step for each of its symbols.
+    """
+    layer, unrolled = rows.tolist(), []
+    while layer:
+        longer, shared = [], layer[0][RUN] - 1
+        for row in layer:
+            if row[BEFORE + 1] == unknown:
+                row[BEFORE:] = samples.read(1)[0, BEFORE:].tolist()
+            shared = min(shared, row[COMMON]) if longer else shared
+            if row[BEFORE] == row[KEY]:
+                moved = [row[KEY], row[POSITION] - 1, shared + 1, row[RUN] + 1]
+                longer.append([*moved, *row[BEFORE + 1 :], unknown])
+                shared = math.inf
+        unrolled += layer
+        layer = longer
+    return np.array(unrolled, rows.dtype)
 
 
 def _predecessors(rows: np.ndarray, common: np.ndarray, unknown: int) -> np.ndarray:
