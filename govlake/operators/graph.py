@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins. Edges are ``source`` and ``target``, of one type.
 
-Both need only a logarithmic number of passes, and write each pass to scratch space so that plans
-stay short and a lost executor costs one pass at most.
+Each pass writes what it adds to scratch space, so that plans stay short and a lost executor costs
+one pass at most.
 """
 
 from itertools import count
@@ -20,20 +20,42 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
     A shortest path longer than n begins with one of exactly n. Extending only those by the paths
     known so far doubles the depth with each pass, and puts each path together in one way only.
     """
-    paths = materialize(_proper(edges).distinct().withColumn("hops", F.lit(1)))
+    paths = newest = materialize(_steps(edges))
     depth = 1
-    while not (longest := paths.where(F.col("hops") == depth)).isEmpty():
-        onward = paths.selectExpr("source AS via", "target", f"hops + {depth} AS hops")
-        salting = Salting.measure(onward, "via", spread_by=["target"])
-        extended = lookup(
-            onward, longest, "via", ["source"], dimension_key="target", salting=salting, how="inner"
-        )
-        known = paths.unionByName(extended.where("source != target").drop("via"))
-        paths = materialize(known.groupBy("source", "target").agg(F.min("hops").alias("hops")))
-        depth *= 2
+    while not (longest := newest.where(F.col("hops") == depth)).isEmpty():
+        newest = _extended(longest, paths, known=paths)
+        paths, depth = paths.union(newest), 2 * depth
+    return paths
+
+
+def reachable_from(edges: DataFrame, origins: DataFrame) -> DataFrame:
+    """The ``reachable_pairs`` whose ``source`` is among the distinct ones of ``origins``.
+
+    This takes a pass for each hop, but never forms the pairs of any other node.
+    """
+    steps = materialize(_steps(edges))
+    paths = newest = materialize(lookup(steps, origins, "source", [], how="inner"))
+    while not newest.isEmpty():
+        newest = _extended(newest, steps, known=paths)
+        paths = paths.union(newest)
     return paths
 
 
+def _steps(edges: DataFrame) -> DataFrame:
+    return _proper(edges).distinct().withColumn("hops", F.lit(1))
+
+
+def _extended(heads: DataFrame, tails: DataFrame, known: DataFrame) -> DataFrame:
+    """The pairs beyond the ``known`` ones that a head followed by a tail connects."""
+    heads = heads.selectExpr("source", "target AS via", "hops AS before")
+    tails = tails.withColumnRenamed("source", "via")
+    salting = Salting.measure(heads, "via", spread_by=["source"], partners=tails)
+    joined = lookup(heads, tails, "via", ["target", "hops"], salting=salting, how="inner")
+    ends = ["source", "target"]
+    shortest = joined.groupBy(*ends).agg(F.expr("min(before + hops) AS hops"))
+    return materialize(shortest.where("source != target").join(known, ends, "left_anti"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has an edge to another with one node of its ``component``.
 

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from govlake.functions.times import time_slot
-from govlake.operators.bloom import maybe_among
 from govlake.operators.salting import Salting
 
 
@@ -37,14 +36,15 @@ def lookup(
     wanted += [f"{source} AS {name}" for name, source in names.items()]
     # Adaptive execution splits a skewed join only if both inputs come straight from a shuffle.
     # A computed key keeps Spark from reusing a partitioning that the dimension already has.
-    condition = f"{key} = greatest(_key, _key)"
+    computed_key = "greatest(_key, _key)"
+    condition = f"{key} = {computed_key}"
     if as_of is not None:
         wanted += ["valid_from AS _from", "valid_to AS _to"]
         condition += f" AND _from <= {as_of} AND (_to IS NULL OR _to > {as_of})"
     dimension = dimension.selectExpr(*wanted)
-    if salting is not None and salting.salts:
-        rows = salting.scatter(rows, key, "_salt")
-        dimension = salting.replicate(dimension, "_key", "_key_salt")
+    if salting is not None and salting.salts is not None:
+        rows = salting.scatter(rows, F.col(key), "_salt")
+        dimension = salting.replicate(dimension, F.expr(computed_key), "_key_salt")
         condition += " AND _salt = _key_salt"
     joined = rows.join(dimension, F.expr(condition), how)
     return joined.drop("_key", "_from", "_to", "_salt", "_key_salt")
@@ -59,18 +59,21 @@ def join_within(
     end: Column,
     time: str,
     slot_seconds: int,
-    few_match: bool = False,
 ) -> DataFrame:
     """Pair each period with the events of its key whose ``time`` is in ``[start, end]``.
 
     Periods are copied to each time slot they touch and joined on key and slot. An event therefore
-    meets only nearby periods, and a busy key is spread over as many tasks as it has slots.
-
-    If ``few_match``, a Bloom filter drops most other events before they are shuffled.
+    meets only nearby periods, and a slot that gives very many pairs is salted on both sides.
     """
     touched = F.sequence(time_slot(start, slot_seconds), time_slot(end, slot_seconds))
-    periods = periods.withColumn("_slot", F.explode(touched))
-    events = events.withColumn("_slot", time_slot(time, slot_seconds))
-    if few_match:
-        events = maybe_among(events, periods, [key, "_slot"])
-    return periods.join(events, [key, "_slot"]).where(F.col(time).between(start, end)).drop("_slot")
+    own, theirs = periods.columns, [name for name in events.columns if name != key]
+
+    def in_cells(side: DataFrame, slot: Column) -> DataFrame:
+        slotted = side.withColumn("_slot", slot).dropna(subset=[key, "_slot"])
+        return slotted.withColumn("_cell", F.struct(key, "_slot"))
+
+    periods = in_cells(periods, F.explode(touched))
+    events = in_cells(events, time_slot(time, slot_seconds))
+    salting = Salting.measure(periods, "_cell", own, partners=events)
+    pairs = lookup(periods, events, "_cell", theirs, salting=salting, how="inner")
+    return pairs.where(F.col(time).between(start, end)).select(*own, *theirs)

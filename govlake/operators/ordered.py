@@ -17,13 +17,16 @@ def with_preceding(
     keys: Sequence[str],
     order: Sequence[Column | str],
     max_window_rows: int = MAX_WINDOW_ROWS,
+    has_hot_key: bool | None = None,
 ) -> DataFrame:
     """Add the nearest non-null ``value`` among the earlier rows of the same key.
 
-    The keys are counted first. If all are small, one window does the work; otherwise the sorted
-    rows are cut into slices that run in parallel. The result is the same either way.
+    If all keys are small, one window does the work; otherwise the sorted rows are cut into slices
+    that run in parallel. The result is the same either way. The keys are counted to tell which,
+    unless the caller knows.
     """
-    has_hot_key = not rows.groupBy(*keys).count().where(F.col("count") > max_window_rows).isEmpty()
+    if has_hot_key is None:
+        has_hot_key = not rows.groupBy(*keys).count().where(f"count > {max_window_rows}").isEmpty()
     valued = rows.withColumn("_value", value)
     if has_hot_key:
         result = _preceding_by_slices(valued, name, keys, order)

@@ -1,26 +1,31 @@
 """Spread the hot keys of a join over many tasks."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from govlake.storage.scratch import materialize
+
 ROWS_PER_SALT = 20_000
-MAX_HOT_KEYS = 64
-MAX_SALTS = 10_000
+# No part is made smaller than this share of the hot keys' output, as no cluster has more tasks to
+# give them. Fewer than 1 / FINEST_SHARE keys can exceed it, which bounds the table of salts.
+FINEST_SHARE = 1e-5
 
 
 @dataclass(frozen=True)
 class Salting:
-    """How many ways each hot text key is split, and which columns decide where a row goes.
+    """Into how many parts each hot key is split, and which columns decide where a row goes.
 
-    Only hot keys are salted, so the other side of the join grows by next to nothing. The choice
-    affects balance alone: every row finds its partners whether its key is salted or not.
+    A key's rows are cut into ``_down`` parts and its partners into ``_across``, and each pair of
+    parts is one salt. Only hot keys are listed, so the inputs grow by next to nothing. The choice
+    affects balance alone: every row meets each partner once, whether its key is salted or not.
     """
 
-    salts: Mapping[str, int]
+    salts: DataFrame | None
     spread_by: Sequence[Column | str]
+    fans_out: bool = False
 
     @classmethod
     def measure(
@@ -28,25 +33,52 @@ class Salting:
         rows: DataFrame,
         key: str,
         spread_by: Sequence[Column | str],
+        partners: DataFrame | None = None,
         rows_per_salt: int = ROWS_PER_SALT,
     ) -> "Salting":
-        """Count the keys and pick the most frequent. Null is a key like any other."""
-        counts = rows.groupBy(_or_blank(key)).count().where(F.col("count") > rows_per_salt)
-        hot = counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-        return cls({value: min(1 + n // rows_per_salt, MAX_SALTS) for value, n in hot}, spread_by)
+        """Size the salts by the rows that each key gives. Null is a key like any other.
+
+        For an inner join in which a row has many partners, pass those with the same ``key`` column.
+        """
 
-    def scatter(self, rows: DataFrame, key: str, name: str) -> DataFrame:
-        """Give each row one of its key's salts."""
-        return rows.withColumn(name, F.pmod(F.hash(*self.spread_by), self._salts_of(key)))
+        def counted(side: DataFrame, name: str) -> DataFrame:
+            keys = side.groupBy(F.xxhash64(key).alias("_hashed"))
+            return keys.agg(F.count("*").cast("double").alias(name))
 
-    def replicate(self, partners: DataFrame, key: str, name: str) -> DataFrame:
-        """Copy each row to all of its key's salts."""
-        return partners.withColumn(name, F.explode(F.sequence(F.lit(0), self._salts_of(key) - 1)))
+        sizes = counted(rows, "rows").withColumn("partners", F.lit(1))
+        if partners is not None:
+            sizes = counted(rows, "rows").join(counted(partners, "partners"), "_hashed")
+        output = F.col("rows") * F.col("partners")
+        total = sizes.where(output > rows_per_salt).agg(F.sum(output)).first()[0]
+        if total is None:
+            return cls(None, spread_by)
+        parts = F.ceil(output / max(rows_per_salt, total * FINEST_SHARE))
+        # Parts of equal size on both sides need the fewest copies.
+        square = F.floor(F.sqrt(parts * F.col("partners") / F.col("rows")))
+        across = F.greatest(F.least(square, parts), F.lit(1))
+        salts = sizes.where(parts > 1).select(
+            "_hashed", F.ceil(parts / across).alias("_down"), across.alias("_across")
+        )
+        return cls(materialize(salts), spread_by, partners is not None)
 
-    def _salts_of(self, key: str) -> Column:
-        entries = (F.lit(part) for entry in self.salts.items() for part in entry)
-        return F.coalesce(F.try_element_at(F.create_map(*entries), _or_blank(key)), F.lit(1))
+    def scatter(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
+        """Put each row into one of its key's parts, with a copy for each part of the partners."""
+        return self._salted(rows, key, name, F.hash(*self.spread_by), "_down", "_across")
 
+    def replicate(self, partners: DataFrame, key: Column, name: str) -> DataFrame:
+        """Put each partner into one of its key's parts, with a copy for each part of the rows."""
+        return self._salted(partners, key, name, F.hash(*partners.columns), "_across", "_down")
 
-def _or_blank(key: str) -> Column:
-    return F.coalesce(key, F.lit(""))
+    def _salted(
+        self, side: DataFrame, key: Column, name: str, lot: Column, own: str, other: str
+    ) -> DataFrame:
+        sized = side.join(F.broadcast(self.salts), F.xxhash64(key) == F.col("_hashed"), "left")
+        salted = (
+            sized.fillna(1, [own, other])
+            .withColumn(own, F.pmod(lot, F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .select(*side.columns, F.expr(f"shiftleft(_down, 32) + _across AS {name}"))
+        )
+        # Adaptive execution goes by the size of the input, and would merge the parts again.
+        tasks = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return salted.repartition(tasks, key, name) if self.fans_out else salted

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from govlake.functions.times import time_slot
-from govlake.operators.bloom import maybe_among
 from govlake.operators.frames import stack
 
 _MICROS_PER_SECOND = 1_000_000
@@ -29,7 +28,7 @@ def trailing_counts(
     reach = dated.select(key, F.explode(F.array(slot - 1, slot)).alias("slot"))
     countable = events.dropna(subset=[key, "time", "event_id"]).withColumn("slot", slot)
     steps = stack(
-        _steps(maybe_among(countable, reach, [key, "slot"]), key, window_seconds),
+        _steps(countable.join(reach, [key, "slot"], "left_semi"), key, window_seconds),
         dated.selectExpr(key, "unix_micros(time) AS moment", "0 AS step", "true AS asked"),
     )
     counts = _summed(steps, key).selectExpr(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from govlake.functions.json_text import string_field
 from govlake.functions.times import utc_date, week_start
 from govlake.layers import bronze_logs
-from govlake.operators.bloom import maybe_among
 from govlake.operators.frames import stack
 from govlake.plans.catalog import TABLES
 from govlake.plans.daily import run_daily
@@ -16,6 +15,7 @@ from govlake.plans.lakehouse import Lakehouse, Tables
 from govlake.plans.policy import Policy
 from govlake.sources.feeds import FeedFolder
 from govlake.sources.responses import call_failed
+from govlake.storage.scratch import materialize
 from govlake.storage.tables import Change, StoredTable
 
 # One table of each write mode, and one with a composite key.
@@ -30,7 +30,7 @@ _RUN_OUTCOME = ("item_id", "status", "start_time", "end_time", "duration_seconds
 
 
 def merge_item_snapshots(history: StoredTable, scans: DataFrame) -> bool:
-    """Merge whole inventory snapshots into a stored item history; tell whether any was new."""
+    """Merge inventory snapshots into a stored item history; tell whether any row was new."""
     return TABLES["bronze_items"].load(Tables({"item_scans": scans}), history)
 
 
@@ -84,9 +84,8 @@ def upsert_job_runs(runs: StoredTable, lookups: DataFrame) -> None:
     )
     version, weeks = runs.version(), []
     if version.number:
-        listed = sightings.select("job_id").distinct()
-        candidates = maybe_among(runs.read(version), listed, ["job_id"])
-        touched = candidates.join(listed, "job_id", "left_semi")
+        sightings = materialize(sightings)
+        touched = runs.read(version).join(sightings, "job_id", "left_semi")
         weeks = [week for (week,) in touched.select("first_seen_week").distinct().collect()]
         rewritten = runs.read(version, version.folders_of(weeks))
         sightings = sightings.unionByName(rewritten.drop("first_seen_week"))

@@ -10,6 +10,7 @@ from govlake.operators.frames import stack
 from govlake.operators.history import change_log
 from govlake.operators.joins import lookup
 from govlake.operators.salting import Salting
+from govlake.storage.scratch import materialize
 
 ADMIN_ROLE = "Admin"
 UNUSED_AFTER_DAYS = 45
@@ -23,12 +24,13 @@ def effective_access(items: DataFrame, roles: DataFrame, shares: DataFrame) -> D
     """
     placed = items.select("item_id", "workspace_id")
     principal = ["principal_display_name", "principal_type"]
+    roles = materialize(roles.select("workspace_id", "principal_id", *principal, "role"))
     by_role = lookup(
         placed,
         roles.withColumnRenamed("role", "access_level"),
         "workspace_id",
         ["principal_id", *principal, "access_level"],
-        salting=Salting.measure(placed, "workspace_id", spread_by=["item_id"]),
+        salting=Salting.measure(placed, "workspace_id", spread_by=["item_id"], partners=roles),
         how="inner",
     )
     by_share = placed.join(shares.withColumnRenamed("access_right", "access_level"), "item_id")

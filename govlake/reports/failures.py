@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from govlake.functions.json_text import string_field
 from govlake.functions.times import SECONDS_PER_DAY, add_seconds, seconds_between, week_start
-from govlake.operators.dedupe import first_per_key, without_keys
+from govlake.operators.dedupe import first_per_key
 from govlake.operators.frames import stack
 from govlake.operators.joins import join_within, lookup
 from govlake.operators.ordered import with_preceding
+from govlake.operators.trailing import trailing_counts
 from govlake.storage.scratch import materialize
 
 LOOKBACK_SECONDS = SECONDS_PER_DAY
@@ -31,7 +32,6 @@ def events_before(
         end=F.col("start_time"),
         time="creation_time",
         slot_seconds=max(1, lookback_seconds // _SLOTS_PER_LOOKBACK),
-        few_match=True,
     )
     return pairs.where("creation_time < start_time")
 
@@ -42,11 +42,14 @@ def changes_before_failure(
     """Each failed refresh with every event on its dataset before it, or once with none."""
     failures = materialize(refreshes.where("is_failure").select(*_REFRESH_KEY, "start_time"))
     event_columns = ["event_id", "creation_time", "activity", "user_id"]
-    # The pairs are read twice. An outer join would avoid that, but could not split a busy item.
-    pairs = materialize(
-        events_before(failures, activity.select("item_id", *event_columns), lookback_seconds)
-    )
-    unexplained = without_keys(failures, pairs.select(*_REFRESH_KEY).distinct(), _REFRESH_KEY)
+    concerned = activity.join(failures, "item_id", "left_semi")
+    events = materialize(concerned.select("item_id", *event_columns))
+    pairs = events_before(failures, events, lookback_seconds)
+    # An outer join could not split a busy item, so the failures without events are found apart.
+    timed = events.selectExpr("item_id", "creation_time AS time", "creation_time AS event_id")
+    probes = failures.withColumn("time", F.col("start_time"))
+    counted = trailing_counts(probes, timed, "item_id", lookback_seconds)
+    unexplained = counted.where("prior_events = 0")
     return stack(pairs, unexplained).select(
         *failures.columns,
         *event_columns,

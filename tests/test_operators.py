@@ -1,6 +1,7 @@
 """The generic operators against brute force."""
 
 import random
+from collections import Counter
 from collections import deque
 from datetime import timedelta
 from itertools import pairwise
@@ -105,16 +106,34 @@ def test_a_salted_lookup_spreads_hot_keys_and_equals_a_plain_join(spark, how):
     partners = [("hot", 1), ("hot", 1), ("a", 2), ("", 3), (None, 4)]
     right = frame(spark, "key string, role int", partners)
     salting = Salting.measure(left, "key", spread_by=["id"], rows_per_salt=7)
-    assert salting.salts == {"hot": 6, "": 4}
-    sizes = salting.scatter(left, "key", "salt").groupBy("key", "salt").count()
+    assert_same_rows(salting.salts.select("_down", "_across"), [(6, 1), (3, 1)])
+    sizes = salting.scatter(left, F.col("key"), "salt").groupBy("key", "salt").count()
     assert max(size for (size,) in tuples(sizes, "count")) < 15
     salted = lookup(left, right, "key", ["role"], salting=salting, how=how)
     assert_same_rows(salted, left.join(right, "key", how))
 
 
-@pytest.mark.parametrize("few_match", [False, True])
+def test_any_number_of_hot_keys_is_split(spark):
+    rows = spark.range(100_000).selectExpr("id", "id % 200 AS key")
+    salting = Salting.measure(rows, "key", spread_by=["id"], rows_per_salt=100)
+    sizes = salting.scatter(rows, F.col("key"), "salt").groupBy("key", "salt").count()
+    parts, largest, total = sizes.selectExpr("count(*)", "max(count)", "sum(count)").first()
+    assert (parts, total) == (1000, 100_000) and largest < 150
+
+
+@pytest.mark.parametrize(("count", "partner_count"), [(300, 300), (2, 45_000)])
+def test_a_hub_is_split_by_what_both_sides_give_together(spark, count, partner_count):
+    rows = spark.range(count).selectExpr("id", "'hub' AS key")
+    partners = spark.range(partner_count).selectExpr("id AS other", "'hub' AS key")
+    salting = Salting.measure(rows, "key", ["id"], partners=partners, rows_per_salt=500)
+    pairs = lookup(rows, partners, "key", ["other"], salting=salting, how="inner")
+    found = tuples(pairs.select("id", "other", F.spark_partition_id()))
+    assert len(found) == len({pair[:2] for pair in found}) == 90_000
+    assert max(Counter(task for *_, task in found).values()) < 90_000 / 4
+
+
 @pytest.mark.parametrize("slot_seconds", [7, 60, 3600])
-def test_join_within_equals_comparing_all_pairs(spark, slot_seconds, few_match):
+def test_join_within_equals_comparing_all_pairs(spark, slot_seconds):
     generator = random.Random(slot_seconds)
 
     def timed(count):
@@ -137,7 +156,6 @@ def test_join_within_equals_comparing_all_pairs(spark, slot_seconds, few_match):
         end=add_seconds("start", 60),
         time="time",
         slot_seconds=slot_seconds,
-        few_match=few_match,
     )
     assert_same_rows(pairs, wanted)
 
