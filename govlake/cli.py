@@ -72,7 +72,6 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--inactive-days", type=int, default=Policy.inactive_days)
     daily.add_argument("--horizon-weeks", type=int, default=Policy.horizon_weeks)
     daily.add_argument("--keep-skipped", action="store_true", help="failed lookups close nothing")
-    daily.add_argument("--digest-from-rows", type=int, default=Policy.digest_from_rows)
     daily.add_argument("--retry-wait", type=float, default=RETRY_WAIT_SECONDS, metavar="SECONDS")
 
     status = command("status", _status)

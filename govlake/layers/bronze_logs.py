@@ -12,6 +12,7 @@ from govlake.functions.times import parse_time, seconds_between, utc_date
 from govlake.operators.dedupe import first_per_key, first_sightings, without_keys
 from govlake.sources.fetches import Fetches
 from govlake.sources.responses import records, spread_for_parsing
+from govlake.storage.scratch import materialize
 
 BUCKET_KEY = ("sku", "window_start_time")
 
@@ -39,6 +40,11 @@ def activity_events(activity_log: Fetches) -> DataFrame:
     return typed_events(activity_log.first_of_each_day())
 
 
+def report_reads(activity_log: DataFrame) -> DataFrame:
+    """Which dataset each report reads, as shown by the audit events that name both."""
+    return activity_log.select("dataset_id", "report_id").dropna().distinct()
+
+
 def typed_metrics(metrics: DataFrame) -> DataFrame:
     """Rolling 14-day totals, with ids in lower case as the inventory spells them."""
     return metrics.select(
@@ -97,6 +103,13 @@ def refresh_history(polls: DataFrame, stored: DataFrame | None = None) -> DataFr
     return first_sightings(refresh_sightings(polls), "refresh_id", "ingestion_ts", stored)
 
 
+def last_polls(polls: DataFrame) -> DataFrame:
+    """The last poll that showed each refresh, which knows best how it ended."""
+    shown = polls.where(~never_refreshed())
+    order = [F.desc("ingestion_ts"), "last_refresh.status", parse_time("last_refresh.start_time")]
+    return first_per_key(shown, ["dataset_id", "last_refresh.request_id"], order)
+
+
 def job_sightings(lookups: DataFrame) -> DataFrame:
     """Every notebook or orchestration run that each lookup lists."""
     fields = """
@@ -132,7 +145,7 @@ def job_sightings(lookups: DataFrame) -> DataFrame:
 
 def job_history(lookups: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Each job run as it was first seen, with the repeats of that fetch."""
-    return first_sightings(job_sightings(lookups), "job_id", "ingestion_ts", stored)
+    return first_sightings(materialize(job_sightings(lookups)), "job_id", "ingestion_ts", stored)
 
 
 def cu_buckets(buckets: DataFrame, stored: DataFrame | None = None) -> DataFrame:

@@ -171,17 +171,24 @@ def items_with_lifecycle(
         .groupBy("item_id")
         .agg(*(F.max(signal).alias(signal) for signal in signals))
     )
+    seen = items.join(latest, "item_id", "left").withColumn("last_seen_date", F.greatest(*signals))
+    return _with_status(seen, run_date, active_days, inactive_days)
+
+
+def items_with_stored_signals(items: DataFrame, lifecycle: DataFrame, **settings) -> DataFrame:
+    """``items_with_lifecycle`` from the stored fact, whatever date that was built for."""
+    return _with_status(items.join(lifecycle, "item_id"), **settings)
+
+
+def _with_status(seen: DataFrame, run_date: date, active_days: int, inactive_days: int) -> DataFrame:
     status = f"""
         CASE WHEN last_seen_date IS NULL THEN '{NO_ACTIVITY}'
              WHEN days_since_last_seen <= {active_days} THEN '{ACTIVE}'
              WHEN days_since_last_seen <= {inactive_days} THEN '{INACTIVE}'
              ELSE '{CLEANUP_CANDIDATE}' END"""
-    return (
-        items.join(latest, "item_id", "left")
-        .withColumn("last_seen_date", F.greatest(*signals))
-        .withColumn("days_since_last_seen", F.datediff(F.lit(run_date), utc_date("last_seen_date")))
-        .withColumn("lifecycle_status", F.expr(status))
-    )
+    idle_days = F.datediff(F.lit(run_date), utc_date("last_seen_date"))
+    aged = seen.withColumn("days_since_last_seen", idle_days)
+    return aged.withColumn("lifecycle_status", F.expr(status))
 
 
 def fact_item_lifecycle(

@@ -92,17 +92,24 @@ def distinct_events(bronze: DataFrame) -> DataFrame:
 
 
 def activity_events(bronze: DataFrame, item_versions: DataFrame) -> DataFrame:
-    """Distinct audit events with the current type and workspace name of the item acted on."""
-    context = ["item_type", "workspace_name"]
-    events = lookup(
-        distinct_events(bronze),
+    """Distinct audit events with the current type and workspace name of the item acted on.
+
+    The lookup runs on ids alone. Whole events, with their JSON, are shuffled once, by their id.
+    """
+    context, order = ["item_type", "workspace_name"], ["ingestion_ts", "object_id"]
+    targets = lookup(
+        first_per_key(bronze.select("event_id", *order), ["event_id"], order),
         current(item_versions),
         "object_id",
         context,
         dimension_key="item_id",
         salting=Salting.measure(bronze, "object_id", spread_by=["event_id"]),
+        how="inner",
+    )
+    events = first_per_key(bronze, ["event_id"], order)
+    return events.join(targets.select("event_id", *context), "event_id", "left").select(
+        *bronze.columns, *context, mentions_failure("result_status").alias("is_failure")
     )
-    return events.select(*bronze.columns, *context, "is_failure")
 
 
 def timed_refreshes(refreshes: DataFrame) -> DataFrame:
@@ -151,13 +158,18 @@ def job_history(bronze: DataFrame, workspace_versions: DataFrame) -> DataFrame:
     return _with_workspace_name(distinct_jobs(bronze), workspace_versions, salting)
 
 
-def metric_deltas(bronze: DataFrame) -> DataFrame:
+def metric_deltas(bronze: DataFrame, has_hot_item: bool | None = None) -> DataFrame:
     """Add ``delta_cu``, the change from the item's previous row.
 
     The totals are rolling, so this signals a trend and is not the cost of a day.
     """
     previous = with_preceding(
-        bronze, "previous", F.struct("sum_cu"), keys=["item_id"], order=_metric_order(bronze)
+        bronze,
+        "previous",
+        F.struct("sum_cu"),
+        keys=["item_id"],
+        order=_metric_order(bronze),
+        has_hot_key=has_hot_item,
     )
     return previous.withColumn("delta_cu", F.expr("sum_cu - previous.sum_cu")).drop("previous")
 
@@ -166,7 +178,7 @@ def item_metrics(bronze: DataFrame, item_versions: DataFrame) -> DataFrame:
     """Rolling item totals with their change and the item's current names."""
     # Metric rows have no id. Equal copies can be told apart only by the partition they are in.
     salting = Salting.measure(bronze, "item_id", spread_by=[*_METRIC_ORDER, F.spark_partition_id()])
-    return with_item_names(metric_deltas(bronze), item_versions, salting)
+    return with_item_names(metric_deltas(bronze, salting.salts is not None), item_versions, salting)
 
 
 def last_metrics(bronze: DataFrame) -> DataFrame:

@@ -9,7 +9,13 @@ from govlake.operators.history import current
 from govlake.plans.loads.base import Check, Table, View
 from govlake.plans.loads.digests import distinct_values, latest_per_item
 from govlake.plans.loads.from_feeds import DailyLog, History, KeyedLog
-from govlake.plans.loads.from_tables import DailySummary, EnrichedLog, ProjectedLog, Rebuilt
+from govlake.plans.loads.from_tables import (
+    DailySummary,
+    EnrichedDays,
+    EnrichedRecords,
+    ProjectedLog,
+    Rebuilt,
+)
 from govlake.reports import cost, load_checks
 from govlake.sources.responses import call_failed, call_unusable
 
@@ -75,6 +81,7 @@ BRONZE = (
         "bronze_activity_events",
         bronze_logs.activity_events,
         ["activity_log"],
+        extracts=[bronze_logs.report_reads],
         report=_counts_by("ingestion_date", "activity"),
     ),
     KeyedLog(
@@ -82,6 +89,7 @@ BRONZE = (
         bronze_logs.refresh_history,
         ["refresh_polls"],
         skipped=bronze_logs.never_refreshed,
+        extracts=[bronze_logs.last_polls],
         report=load_checks.refresh_status_counts,
     ),
     KeyedLog(
@@ -127,32 +135,31 @@ SILVER = (
         ["bronze_workspace_roles", "current_workspaces"],
     ),
     Rebuilt("silver_item_users", silver.item_users, ["bronze_item_users", "placed_items"]),
-    EnrichedLog(
+    EnrichedRecords(
         "silver_activity_events",
         silver.activity_events,
         ["bronze_activity_events", "placed_items"],
         keys=["event_id"],
         report=_counts_by("activity", "is_failure"),
     ),
-    EnrichedLog(
+    EnrichedRecords(
         "silver_refresh_history",
         silver.refresh_history,
         ["bronze_refresh_history", "placed_items"],
         keys=["refresh_id", "dataset_id"],
         report=_run_stats_by("dataset_name", "is_failure"),
     ),
-    EnrichedLog(
+    EnrichedRecords(
         "silver_job_history",
         silver.job_history,
         ["bronze_job_history", "current_workspaces"],
         keys=["job_id"],
         report=_run_stats_by("item_name", "item_type", "is_failure"),
     ),
-    EnrichedLog(
+    EnrichedDays(
         "silver_item_metrics",
         silver.item_metrics,
         ["bronze_item_metrics", "placed_items"],
-        keys=["ingestion_date"],
         look_back=silver.last_metrics,
         report=cost.costliest_of_latest_snapshot,
     ),
@@ -229,10 +236,6 @@ def _job_runs(lookups: DataFrame) -> DataFrame:
     return silver.distinct_jobs(bronze_logs.job_sightings(lookups))
 
 
-def _join_on_item(items: DataFrame, lifecycle: DataFrame) -> DataFrame:
-    return items.join(lifecycle, "item_id")
-
-
 def _current_versions(name: str, history: str) -> View:
     return View(
         name, current, [f"bronze_{history}"], stored_in=[f"silver_{history}"], from_stored=current
@@ -288,7 +291,7 @@ _VIEWS = (
         ["dim_item", "fact_refresh", "fact_item_job_history", "fact_activity"],
         settings=_LIFECYCLE_SETTINGS,
         stored_in=["dim_item", "fact_item_lifecycle"],
-        from_stored=_join_on_item,
+        from_stored=gold.items_with_stored_signals,
     ),
 )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from govlake.operators.frames import literal_frame
 from govlake.plans.catalog import TABLES, VIEWS
+from govlake.plans.loads.digests import Digest
 from govlake.plans.policy import Policy
 from govlake.sources.feeds import FeedFolder
 from govlake.sources.schemas import FEED_SCHEMAS
@@ -129,6 +130,12 @@ class Tables:
             return F.timestamp_micros(F.lit(max(fetches, default=None)).cast("bigint"))
         return self[TABLES[name].inputs[0]].agg(F.max("ingestion_ts")).scalar()
 
+    def extracted(self, name: str, extract: Digest) -> DataFrame:
+        """One of the extracts of a bronze table's feed, archived fetches included."""
+        if name in self.in_lakehouse:
+            return extract(self.stored(name).companion(extract.__name__).read())
+        return extract(self[TABLES[name].inputs[0]])
+
     def sources(self, names: Iterable[str]) -> set[str]:
         """The feeds and stored tables that are read to get the named ones."""
         found = set()
@@ -156,7 +163,7 @@ class Tables:
         if stored := self.stored_as(name):
             return stored.read()
         if self._is_stored_view(name):
-            return self.call(VIEWS[name].from_stored, VIEWS[name].stored_in)
+            return self.call(VIEWS[name].from_stored, VIEWS[name].stored_in, VIEWS[name].settings)
         derived = (TABLES.get(name) or VIEWS[name]).derive(self)
         return materialize(derived) if name in self.reused else derived
 
@@ -169,9 +176,12 @@ def open_tables(
 ) -> Tables:
     """The tables of a lakehouse, or those that a feed folder would give if it were loaded.
 
-    ``run_date`` applies to what is derived. Stored tables keep the date of the run that built them.
+    ``run_date`` applies to views and to what is derived. Stored tables keep the date of the run
+    that built them, and the idle days by which that run judged items hold for the views too.
     """
     lakehouse = Lakehouse(spark, folder)
     published = frozenset(lakehouse.published())
     feeds = None if published else FeedFolder(spark, folder)
-    return Tables(feeds, lakehouse, published, run_date=run_date, reused=reused)
+    used = lakehouse.table("fact_item_lifecycle").version().progress.get("settings", {})
+    policy = Policy(**{name: int(days) for name, days in used.items() if name != "run_date"})
+    return Tables(feeds, lakehouse, published, run_date=run_date, policy=policy, reused=reused)

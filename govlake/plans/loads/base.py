@@ -62,14 +62,14 @@ class Table(ABC):
 
     def load(self, tables: Tables, target: StoredTable) -> bool:
         """Bring ``target`` up to date, and tell whether there was anything to do."""
-        first = version = target.version()
-        while change := self.next_change(tables, target, version):
-            staged = target.stage(change, version)
-            self._audit(tables, target, staged)
-            version = target.publish(staged)
-            if not version.progress.get("more_pending"):
-                break
-        return version is not first
+        version = target.version()
+        change = self.next_change(tables, target, version)
+        if change is None:
+            return False
+        staged = target.stage(change, version)
+        self._audit(tables, target, staged)
+        target.publish(staged)
+        return True
 
     def _audit(self, tables: Tables, target: StoredTable, staged: Version) -> None:
         for check in self.checks:

@@ -1,19 +1,24 @@
-"""Loads of the bronze tables, which take in the fetches of a feed."""
+"""Loads of the bronze tables, which take in the fetches of a feed.
+
+A table remembers how many rows it saw of each fetch, and so notices one that was still landing when
+it was loaded. It then goes back to its last version without that fetch and loads on from there.
+"""
 
 from __future__ import annotations
 
 import logging
 from abc import abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import KW_ONLY, dataclass, replace
-from typing import TYPE_CHECKING
+from typing import TYPE_CHECKING, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from govlake.operators.history import Versioning, current
 from govlake.plans.loads.base import Table
-from govlake.sources.fetches import MAX_LISTED_FETCHES, Fetches, fetch_day, fetched_at
+from govlake.plans.loads.digests import Digest
+from govlake.sources.fetches import Fetches, fetch_day, fetched_at
 from govlake.storage.tables import Change, StoredTable, Version
 
 if TYPE_CHECKING:
@@ -22,48 +27,95 @@ if TYPE_CHECKING:
 log = logging.getLogger(__name__)
 
 
+class Landed(NamedTuple):
+    """What a feed holds of one fetch."""
+
+    rows: int
+    skipped: int
+
+
+def _loaded(version: Version) -> dict[int, int]:
+    """The times of the fetches behind a version, each with the number of rows it had."""
+    times = version.progress.get("fetches", [])
+    # Where no counts were recorded, the fetches that the feed still holds are loaded again.
+    return dict(zip(times, version.progress.get("fetch_rows", [0] * len(times)), strict=True))
+
+
 @dataclass(frozen=True)
 class FeedTable(Table):
-    """A table that takes in the fetches of one feed, and remembers which it has seen."""
+    """A table that takes in the fetches of one feed.
+
+    Going back needs the fetches that were loaded since. If some of them have been archived, the
+    fetch that called for it waits, with a warning on every run, until they are restored.
+    """
 
     _: KW_ONLY
     skipped: Callable[[], Column] | None = None
     """The feed rows that ``build`` has no use for. They are counted for each load."""
-    fetches_per_load: int = MAX_LISTED_FETCHES
+    extracts: Sequence[Digest] = ()
+    """What reports need of the feed beyond the table's rows. Each is kept beside the table."""
 
     def next_change(self, tables: Tables, target: StoredTable, version: Version) -> Change | None:
         feed = tables[self.inputs[0]]
-        seen = version.progress.get("fetches", [])
-        pending = self._pending_fetches(feed, seen)
+        start, waiting = self._starting_point(feed, target, version)
+        seen = _loaded(start)
+        pending = self._pending(feed, [*seen, *waiting])
         if version.number and not pending:
             return None
-        taken = self._acceptable(sorted(pending), seen)
+        taken = self._acceptable(sorted(pending), list(seen))
         counts = {
             "fetches_taken": len(taken),
             "fetches_passed_over": len(pending) - len(taken),
-            "rows_skipped": sum(pending[time] for time in taken),
+            "fetches_waiting": len(waiting),
+            "rows_skipped": sum(pending[time].skipped for time in taken),
         }
         log.info("%s: %s", self.name, counts)
-        progress = {
-            "fetches": sorted([*seen, *pending]),
-            "more_pending": len(pending) == self.fetches_per_load,
-            **counts,
-        }
-        stored = target.read(version) if version.number else None
+        for extract in self.extracts:
+            rows = extract(feed.where(fetched_at(pending)))
+            target.companion(extract.__name__).write(Change(rows))
+        sizes = dict(sorted((seen | {time: own.rows for time, own in pending.items()}).items()))
+        progress = {"fetches": list(sizes), "fetch_rows": list(sizes.values()), **counts}
+        stored = target.read(start) if start.number else None
         change = self._change(tables, Fetches(feed.where(fetched_at(taken)), taken), stored)
-        return replace(change, progress=progress)
-
-    def _pending_fetches(self, feed: DataFrame, seen: list[int]) -> dict[int, int]:
-        """The times of the oldest fetches not seen yet, each with its number of skipped rows."""
-        unseen, skipped = feed.where(~fetched_at(seen)), F.lit(False)
+        return replace(change, progress=progress, goes_back_to=start)
+
+    def _starting_point(
+        self, feed: DataFrame, target: StoredTable, version: Version
+    ) -> tuple[Version, list[int]]:
+        """The version to load on from, and the fetches that have to wait."""
+        seen = _loaded(version)
+        landed = dict(feed.groupBy(F.unix_micros("ingestion_ts")).count().collect()) if seen else {}
+        grown = [time for time, rows in seen.items() if landed.get(time, 0) > rows]
+        unsettled = sorted([*grown, *self._out_of_order(sorted(landed.keys() - seen), list(seen))])
+        for number, time in enumerate(unsettled):
+            settled = [fetch for fetch in seen.items() if fetch[0] < time]
+
+            def precedes(earlier: Version, settled: list = settled) -> bool:
+                behind = list(_loaded(earlier).items())
+                return behind == settled[: len(behind)]
+
+            start = target.latest_intact(version, precedes)
+            if all(landed.get(later, -1) >= seen[later] for later in seen.keys() - _loaded(start)):
+                log.warning("%s: rows landed late; going back to load %d", self.name, start.number)
+                return start, unsettled[:number]
+            log.warning("%s: late rows of fetch %d wait for archived fetches", self.name, time)
+        return version, unsettled
+
+    def _pending(self, feed: DataFrame, done: list[int]) -> dict[int, Landed]:
+        """All fetches but the ``done`` ones."""
+        others, skipped = feed.where(~fetched_at(done)), F.lit(False)
         if self.skipped is not None:
             skipped = self.skipped()
-            if seen:
+            if done:
                 # With this bound, nothing but the times is read from the files of old fetches.
-                oldest = unseen.agg(F.min("ingestion_ts")).scalar()
-                unseen = unseen.where(F.col("ingestion_ts") >= oldest)
-        fetches = unseen.groupBy(F.unix_micros("ingestion_ts").alias("time"))
-        return dict(fetches.agg(F.count_if(skipped)).orderBy("time").take(self.fetches_per_load))
+                oldest = others.agg(F.min("ingestion_ts")).scalar()
+                others = others.where(F.col("ingestion_ts") >= oldest)
+        sizes = others.groupBy(F.unix_micros("ingestion_ts")).agg(F.count("*"), F.count_if(skipped))
+        return {time: Landed(*counts) for time, *counts in sizes.collect()}
+
+    def _out_of_order(self, new: list[int], seen: list[int]) -> list[int]:
+        """The new fetches that cannot be loaded after the seen ones."""
+        return []
 
     def _acceptable(self, pending: list[int], seen: list[int]) -> list[int]:
         return pending
@@ -75,11 +127,7 @@ class FeedTable(Table):
 
 @dataclass(frozen=True)
 class History(FeedTable):
-    """Versions merged from snapshots. A load rewrites the current versions, never closed ones.
-
-    A snapshot that lands after a newer one cannot be merged. The history is then built anew, if
-    the feed still holds all snapshots behind it. Otherwise the latecomer is passed over.
-    """
+    """Versions merged from snapshots, in time order. A load rewrites only the current versions."""
 
     _: KW_ONLY
     versioning: Versioning
@@ -87,20 +135,8 @@ class History(FeedTable):
     def derive(self, tables: Tables) -> DataFrame:
         return self.build(Fetches(tables[self.inputs[0]]), **tables.settings(self.settings))
 
-    def next_change(self, tables: Tables, target: StoredTable, version: Version) -> Change | None:
-        change = super().next_change(tables, target, version)
-        if change is None or not change.progress["fetches_passed_over"]:
-            return change
-        seen = version.progress["fetches"]
-        retained = tables[self.inputs[0]].where(fetched_at(seen)).select("ingestion_ts").distinct()
-        if retained.count() < len(seen):
-            log.warning("%s: snapshots older than the stored history are left out", self.name)
-            return change
-        log.warning("%s: a snapshot landed late, so the history is built anew", self.name)
-        return replace(super().next_change(tables, target, Version()), replaces_all=True)
-
-    def _acceptable(self, pending: list[int], seen: list[int]) -> list[int]:
-        return [time for time in pending if not seen or time > seen[-1]]
+    def _out_of_order(self, new: list[int], seen: list[int]) -> list[int]:
+        return [time for time in new if time < seen[-1]]
 
     def _change(self, tables: Tables, fetches: Fetches, stored: DataFrame | None) -> Change:
         open_versions = None if stored is None else current(stored)
@@ -113,7 +149,7 @@ class History(FeedTable):
 
 @dataclass(frozen=True)
 class DailyLog(FeedTable):
-    """A log that takes one fetch for each UTC day and passes over the others."""
+    """A log, laid out by date, that takes one fetch for each UTC day and passes over the others."""
 
     def derive(self, tables: Tables) -> DataFrame:
         return self.build(Fetches(tables[self.inputs[0]]))
@@ -124,7 +160,7 @@ class DailyLog(FeedTable):
         return [time for day, time in first_of_day.items() if day not in stored_days]
 
     def _change(self, tables: Tables, fetches: Fetches, stored: DataFrame | None) -> Change:
-        return Change(self.build(fetches))
+        return Change(self.build(fetches), partition_by="ingestion_date")
 
 
 @dataclass(frozen=True)

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from govlake.functions.times import SECONDS_PER_DAY, time_slot
-from govlake.operators.dedupe import keys_to_check, without_keys
+from govlake.operators.dedupe import without_keys
 from govlake.operators.frames import stack
 from govlake.plans.loads.base import Table
 from govlake.plans.loads.digests import Digest, digested
 from govlake.storage.scratch import materialize
-from govlake.storage.tables import Change, StoredTable, Version
+from govlake.storage.tables import Change, StoredTable, Version, partition_of
 
 if TYPE_CHECKING:
     from govlake.plans.lakehouse import Tables
@@ -29,41 +29,74 @@ if TYPE_CHECKING:
 class EnrichedLog(Table):
     """A log that follows its first input, a bronze log. Rows keep the names of their load day.
 
-    Only bronze loads not read before are opened, and of those only unseen ``keys`` are appended.
+    Only bronze loads not read before are opened. If the bronze log has gone back, so does this one.
     """
 
+    def next_change(self, tables: Tables, target: StoredTable, version: Version) -> Change | None:
+        available = tables.stored(self.inputs[0]).version()
+
+        def added_since(own: Version) -> list[str] | None:
+            return available.folders_added_to(own.progress.get("bronze_folders", []))
+
+        start = version
+        if added_since(version) is None:
+            start = target.latest_intact(version, lambda own: added_since(own) is not None)
+        elif version.number and not added_since(version):
+            return None
+        change = self._change(tables, target, start, available, added_since(start))
+        progress = {"bronze_folders": list(available.folders)}
+        return replace(change, progress=progress, goes_back_to=start)
+
+    def _enriched(self, rows: DataFrame, tables: Tables) -> DataFrame:
+        return self.build(rows, *(tables[name] for name in self.inputs[1:]))
+
+    @abstractmethod
+    def _change(
+        self, tables: Tables, target: StoredTable, start: Version, log: Version, new: list[str]
+    ) -> Change:
+        """What the ``new`` folders of the bronze ``log`` add to version ``start`` of the target."""
+
+
+@dataclass(frozen=True)
+class EnrichedRecords(EnrichedLog):
+    """An enriched log to which only unseen ``keys`` are appended."""
+
     _: KW_ONLY
     keys: Sequence[str]
-    look_back: Digest | None = None
+
+    def _change(
+        self, tables: Tables, target: StoredTable, start: Version, log: Version, new: list[str]
+    ) -> Change:
+        rows = self._enriched(tables.stored(self.inputs[0]).read(log, new), tables)
+        return Change(without_keys(rows, target.read(start), self.keys) if start.number else rows)
+
+
+@dataclass(frozen=True)
+class EnrichedDays(EnrichedLog):
+    """An enriched log of whole days. The names of the bronze folders tell which days are new."""
+
+    _: KW_ONLY
+    look_back: Digest
     """Picks the rows of earlier ingestion dates that ``build`` must see beside the new ones."""
 
-    def next_change(self, tables: Tables, target: StoredTable, version: Version) -> Change | None:
-        bronze = tables.stored(self.inputs[0])
-        available = bronze.version()
-        done = available.limited_to(version.progress.get("bronze_folders", []))
-        pending = available.folders_added_to(done.folders)
-        if version.number and not pending:
-            return None
-        rows = bronze.read(available, pending)
-        if done.folders and self.look_back is not None:
-            rows = stack(rows, self._preceding(rows, done, tables, target))
-        enriched = self.build(rows, *(tables[name] for name in self.inputs[1:]))
-        if version.number:
-            known = keys_to_check(target.read(version), rows, self.keys)
-            enriched = without_keys(enriched, known, self.keys)
-        return Change(enriched, progress={"bronze_folders": list(available.folders)})
+    def _change(
+        self, tables: Tables, target: StoredTable, start: Version, log: Version, new: list[str]
+    ) -> Change:
+        bronze, days = tables.stored(self.inputs[0]), sorted(map(partition_of, new))
+        rows, done = bronze.read(log, new), log.limited_to(log.folders.keys() - new)
+        if not (days and done.folders):
+            return Change(self._enriched(rows, tables))
+        preceding = self._preceding(days[0], bronze, done, target.companion(self.inputs[0]))
+        enriched = self._enriched(stack(rows, preceding), tables)
+        return Change(enriched.where(F.col("ingestion_date").isin(days)))
 
     def _preceding(
-        self, new: DataFrame, done: Version, tables: Tables, target: StoredTable
+        self, first_day: str, bronze: StoredTable, done: Version, digest: StoredTable
     ) -> DataFrame:
-        bronze = tables.stored(self.inputs[0])
-        is_earlier = F.col("ingestion_date") < new.agg(F.min("ingestion_date")).first()[0]
-        if done.row_count >= tables.policy.digest_from_rows:
-            latest = digested(bronze, done, self.look_back, target.companion(self.inputs[0]))
-            # The digest will not do for a day that landed late: what it follows lies further back.
-            if latest.where(~is_earlier).isEmpty():
-                return latest
-        older = bronze.read(done)
+        if max(map(partition_of, done.folders)) < first_day:
+            return digested(bronze, done, self.look_back, digest)
+        # The digest will not do for a day that landed late: what it follows lies further back.
+        older, is_earlier = bronze.read(done), F.col("ingestion_date") < first_day
         return materialize(stack(self.look_back(older.where(is_earlier)), older.where(~is_earlier)))
 
 
@@ -85,9 +118,10 @@ class Rebuilt(Table):
 
     def _input(self, name: str, tables: Tables, target: StoredTable) -> DataFrame:
         log = tables.stored_as(name) if name in self.digests else None
-        if log is None or (version := log.version()).row_count < tables.policy.digest_from_rows:
+        if log is None:
             return tables[name]
-        return digested(log, version, self.digests[name], target.companion(name), tables.rebuild)
+        store = target.companion(name)
+        return digested(log, log.version(), self.digests[name], store, tables.rebuild)
 
 
 @dataclass(frozen=True)

@@ -17,8 +17,6 @@ class Policy:
     """How far the capacity forecast looks ahead."""
     keep_skipped: bool = False
     """Whether sources, roles and shares stay open when their lookup fails."""
-    digest_from_rows: int = 10_000_000
-    """The size from which a log is summarized step by step. A smaller one is quicker read whole."""
 
     def __post_init__(self):
         if self.inactive_days < self.active_days:

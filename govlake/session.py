@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The legacy default, INT96, has no statistics by which scans could skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Logs have a folder per day. Listing a few months of them is quicker without a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A run has hundreds of stages. These three cut what each costs to plan and compile.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",

@@ -52,10 +52,11 @@ class Fetches:
     @cached_property
     def _times(self) -> list[int] | None:
         """The fetch times in order, or None if there are too many to list."""
-        if self._known_times is not None:
-            return sorted(self._known_times)
-        found = self._distinct().select(F.unix_micros("ingestion_ts")).take(self._max_listed + 1)
-        return sorted(time for (time,) in found) if len(found) <= self._max_listed else None
+        found = self._known_times
+        if found is None:
+            times = self._distinct().select(F.unix_micros("ingestion_ts"))
+            found = [time for (time,) in times.take(self._max_listed + 1)]
+        return sorted(found) if len(found) <= self._max_listed else None
 
     def first_time(self) -> Column:
         """Time of the earliest fetch; null if there is none."""

@@ -8,14 +8,16 @@ own, and counts only once a small version file lists it::
     bronze_items/_versions/000002.json
 
 Nothing is ever deleted here. Folders that the newest version does not list are reported by
-``unused_folders`` and can be left to a retention job. Of two overlapping writers, the one
-that publishes second is refused.
+``unused_folders`` and can be left to a retention job.
+
+A table must have one writer at a time. Where a rename never overwrites, as on HDFS, the second of
+two overlapping writers is refused. Object stores give no such guarantee, and both could win.
 """
 
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import Any
@@ -51,6 +53,8 @@ class Change:
     """Shuffle the rows into files of even size, rather than one for each task and partition."""
     progress: Mapping[str, Any] = field(default_factory=dict)
     """What the job must remember for its next run. It is published together with the rows."""
+    goes_back_to: "Version | None" = None
+    """An earlier version whose rows are changed instead, which undoes the loads since then."""
 
 
 @dataclass(frozen=True)
@@ -117,6 +121,16 @@ class StoredTable:
     def exists(self) -> bool:
         return self._version_file(1).exists()
 
+    def latest_intact(self, before: Version, suits: Callable[[Version], bool]) -> Version:
+        """The newest earlier version that suits and still has its folders; else the empty one."""
+        for number in reversed(range(1, before.number)):
+            version = Version(**json.loads(self._version_file(number).read_text()))
+            replaced = version.folders.keys() - before.folders.keys()
+            present = (Location(self.spark, f"{self.path}/{name}").exists() for name in replaced)
+            if suits(version) and all(present):
+                return version
+        return Version()
+
     def read(
         self, version: Version | None = None, folders: Collection[str] | None = None
     ) -> DataFrame:
@@ -143,9 +157,10 @@ class StoredTable:
         if change.replaces_all:
             schema, kept = change.rows.schema, {}
         else:
-            schema = _with_new_columns(base.schema, change.rows.schema)
-            replaced = set(base.folders_of(change.replaces_partitions))
-            kept = {folder: rows for folder, rows in base.folders.items() if folder not in replaced}
+            start = change.goes_back_to or base
+            schema = _with_new_columns(start.schema, change.rows.schema)
+            replaced = set(start.folders_of(change.replaces_partitions))
+            kept = {name: rows for name, rows in start.folders.items() if name not in replaced}
         return Version(
             number=base.number + 1,
             load=load,

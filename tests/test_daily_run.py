@@ -44,15 +44,11 @@ def feeds(spark, unruly_folder):
 
 @pytest.fixture(scope="module")
 def grown(spark, feeds, tmp_path_factory):
-    """A lakehouse that began empty and took in the fetches over three more runs.
-
-    Its logs outgrow the size for digests on the way.
-    """
+    """A lakehouse that began empty and took in the fetches over three more runs."""
     lakehouse = Lakehouse(spark, str(tmp_path_factory.mktemp("lakehouse")))
-    policy = Policy(digest_from_rows=10)
     for cutoff in (FETCHES[0], FETCHES[4], FETCHES[11]):
-        run_daily(feeds.before(cutoff), lakehouse, cutoff.date(), policy=policy)
-    run_daily(feeds, lakehouse, RUN_DATE, policy=policy)
+        run_daily(feeds.before(cutoff), lakehouse, cutoff.date())
+    run_daily(feeds, lakehouse, RUN_DATE)
     return lakehouse
 
 
@@ -99,6 +95,14 @@ def test_reports_run_on_the_stored_tables(lakehouse_reports, name):
     lakehouse_reports[name].result()
 
 
+@pytest.mark.parametrize(
+    "name", ["cleanup_list", "cleanup_kpis", "items_by_lifecycle", "idle_item_cost"]
+)
+def test_cleanup_reports_follow_the_date_that_is_asked_for(spark, unruly_folder, grown, name):
+    report, later = LAKEHOUSE_REPORTS[name], RUN_DATE + timedelta(140)
+    assert_same_rows(report(spark, grown.path, later), report(spark, unruly_folder, later))
+
+
 def test_a_replay_writes_nothing(feeds, grown):
     before = [grown.table(name).version() for name in TABLES]
     assert set(statuses(run_daily(feeds, grown, RUN_DATE)).values()) == {Status.UP_TO_DATE}

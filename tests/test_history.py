@@ -179,7 +179,7 @@ def stepwise_loads(spark, unruly_folder, tmp_path_factory, request):
     def compare(name, keep_skipped):
         tables_of = partial(Tables, policy=Policy(keep_skipped=keep_skipped))
         target = StoredTable(spark, str(folder / f"{name}-{keep_skipped}"))
-        table = replace(TABLES[name], fetches_per_load=5, report=None)
+        table = replace(TABLES[name], report=None)
         for cutoff in (FETCHES[0], FETCHES[4], FETCHES[5], FETCHES[7]):
             table.load(tables_of(feeds.before(cutoff)), target)
         assert table.load(tables_of(feeds), target)

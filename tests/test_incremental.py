@@ -2,19 +2,14 @@
 
 import pytest
 
-from govlake.operators.bloom import maybe_among
 from govlake.plans.catalog import TABLES
 from govlake.plans.daily import run_daily
 from govlake.plans.lakehouse import Lakehouse, Tables
 from govlake.plans.loads.digests import digested, latest_per_item
-from govlake.plans.policy import Policy
 from govlake.sources.feeds import FeedFolder
 from govlake.storage.tables import Change, StoredTable
-from tests.support import assert_same_rows, day, fetch, frame, land, tuples
-
-with_and_without_digests = pytest.mark.parametrize(
-    "policy", [Policy(digest_from_rows=0), Policy()], ids=["digests", "whole logs"]
-)
+from tests.support import assert_same_rows, day, fetch, frame, land, records, tuples
+from tests.unruly_feeds import FETCHES
 
 
 @pytest.fixture
@@ -27,16 +22,6 @@ def lakehouse(spark, tmp_path):
     return Lakehouse(spark, str(tmp_path / "lakehouse"))
 
 
-@pytest.mark.parametrize(("words", "most_strangers"), [(1, 50_000), (256, 1_000), (2**22, 5)])
-def test_a_bloom_filter_loses_no_match_however_full_it_is(spark, words, most_strangers):
-    def keyed(count):
-        return spark.range(count).selectExpr("id", "nullif(string(id), '0') AS key")
-
-    passed = [n for (n,) in tuples(maybe_among(keyed(51_000), keyed(1_000), ["key"], words), "id")]
-    assert sorted(passed)[:1_000] == list(range(1_000))
-    assert len(passed) - 1_000 <= most_strangers
-
-
 def test_a_digest_reads_each_load_once_and_starts_over_when_the_log_is_replaced(spark, tmp_path):
     log = StoredTable(spark, str(tmp_path))
     files_read = []
@@ -62,7 +47,7 @@ def test_a_digest_reads_each_load_once_and_starts_over_when_the_log_is_replaced(
 
 def test_an_item_that_comes_back_finds_its_last_use_in_the_digest(tmp_path, feeds, lakehouse):
     logs = ["bronze_activity_events", "silver_activity_events", "fact_activity"]
-    how = {"only": [*logs, "fact_item_lifecycle"], "policy": Policy(digest_from_rows=0)}
+    how = {"only": [*logs, "fact_item_lifecycle"]}
     for number, (listed, used) in enumerate(["aa", "bb", "ab"], start=1):
         fetched = {"ingestion_ts": fetch(number)}
         event = {"event_id": str(number), "creation_time": f"{day(number)}T01:00:00"}
@@ -85,13 +70,12 @@ def test_late_buckets_complete_their_day_and_leave_the_others(tmp_path, feeds, l
     )
 
 
-@with_and_without_digests
-def test_deltas_reach_back_over_missed_days_and_from_a_late_day(tmp_path, feeds, lakehouse, policy):
+def test_deltas_reach_back_over_missed_days_and_from_a_late_day(tmp_path, feeds, lakehouse):
     only = ["bronze_item_metrics", "silver_item_metrics"]
     for number, items in ((1, "ab"), (2, "a"), (4, "a"), (5, "ab"), (3, "ab")):
         snapshot = {"ingestion_ts": fetch(number), "sum_cu": float(number**2)}
         land(tmp_path, "item_metrics", [{**snapshot, "item_id": item} for item in items])
-        run_daily(feeds, lakehouse, only=only, policy=policy)
+        run_daily(feeds, lakehouse, only=only)
     deltas = {"a": {1: None, 2: 3.0, 3: 5.0, 4: 12.0, 5: 9.0}, "b": {1: None, 3: 8.0, 5: 24.0}}
     assert_same_rows(
         lakehouse.read("silver_item_metrics").select("item_id", "ingestion_date", "delta_cu"),
@@ -106,3 +90,38 @@ def test_a_late_snapshot_takes_its_place_while_the_feed_is_whole(tmp_path, feeds
         run_daily(feeds, lakehouse, only=["bronze_items"])
     assert lakehouse.table("bronze_items").version().row_count == 4
     assert_same_rows(lakehouse.read("bronze_items"), TABLES["bronze_items"].derive(Tables(feeds)))
+
+
+def test_fetches_that_land_in_parts_equal_a_single_load(
+    spark, unruly_folder, tmp_path, feeds, lakehouse
+):
+    bronze = ["bronze_items", "bronze_activity_events", "bronze_item_metrics", "bronze_job_history"]
+    only = [*bronze, "silver_activity_events", "silver_item_metrics", "fact_activity"]
+    whole = FeedFolder(spark, unruly_folder)
+    rows = {feed: records(whole[feed]) for name in bronze for feed in TABLES[name].inputs}
+
+    def delivery(number, row):
+        if row["ingestion_ts"] < FETCHES[5]:
+            return 0
+        return 1 if number % 2 and row["ingestion_ts"] < FETCHES[9] else 2
+
+    for step in range(3):
+        for feed, own in rows.items():
+            land(tmp_path, feed, [row for n, row in enumerate(own) if delivery(n, row) == step])
+        run_daily(feeds, lakehouse, only=only)
+    for name in only:
+        names_at_load = ["item_name", "item_type", "workspace_name"] * (name not in bronze)
+        stored, derived = lakehouse.read(name), Tables(whole)[name]
+        assert_same_rows(stored.drop(*names_at_load), derived.drop(*names_at_load))
+    kept = {folder[:11] for folder in lakehouse.table("silver_activity_events").version().folders}
+    assert kept == {"load=000001", "load=000003"}
+
+
+def test_a_late_snapshot_waits_until_the_archive_is_restored(tmp_path, feeds, lakehouse):
+    scans = [{"item_id": "a", "ingestion_ts": fetch(n), "item_name": str(n)} for n in (1, 2, 3, 4)]
+    land(tmp_path, "item_scans", scans)
+    feed, history = feeds["item_scans"], lakehouse.table("bronze_items")
+    for offered, names in (((1, 3), "13"), ((2, 4), "134"), ((1, 2, 3, 4), "1234")):
+        present = feed.where(feed.ingestion_ts.isin([fetch(number) for number in offered]))
+        TABLES["bronze_items"].load(Tables({"item_scans": present}), history)
+        assert_same_rows(history.read().select("item_name"), [(name,) for name in names])

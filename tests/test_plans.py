@@ -1,15 +1,19 @@
 """The properties of the physical plans on which running at scale relies."""
 
 import re
+import threading
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from govlake.layers import silver
 from govlake.plans.catalog import TABLES
-from govlake.plans.lakehouse import open_tables
+from govlake.plans.daily import run_daily
+from govlake.plans.lakehouse import Lakehouse, open_tables
 from govlake.queries import expected
 from govlake.queries.defaults import RUN_DATE
 from govlake.queries.index import REPORTS, entry_points
+from govlake.sources.feeds import FeedFolder
 from tests.support import assert_same_rows, executed_plan, expected_result, settings, side_by_side
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -25,17 +29,36 @@ def tables(spark, sample_folder):
     return open_tables(spark, sample_folder, RUN_DATE)
 
 
+@pytest.fixture(scope="module")
+def all_stages():
+    """Builds a result, and gives it with its plan and those of all that was written on the way."""
+    written, write = threading.local(), DataFrameWriter.parquet
+
+    def recording(writer, *arguments):
+        getattr(written, "plans", []).append(planned(writer._df))
+        write(writer, *arguments)
+
+    def build(make):
+        written.plans = []
+        result = make()
+        return result, "\n".join([*written.plans, planned(result)])
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameWriter, "parquet", recording)
+        yield build
+
+
 @pytest.mark.parametrize("name", TABLES)
-def test_no_table_needs_a_broadcast_a_cross_join_or_python(spark, tables, name):
+def test_no_table_needs_a_broadcast_a_cross_join_or_python(spark, tables, all_stages, name):
     with settings(spark, NO_BROADCAST):
-        assert not UNSCALABLE.search(planned(tables[name].select("*")))
+        assert not UNSCALABLE.search(all_stages(lambda: tables[name].select("*"))[1])
 
 
 @pytest.fixture(scope="module")
-def runs_without_broadcast(spark, unruly_folder, request):
+def runs_without_broadcast(spark, unruly_folder, all_stages, request):
     def check(name):
-        result = entry_points(REPORTS)[name](spark, unruly_folder)
-        assert not UNSCALABLE.search(planned(result))
+        result, plans = all_stages(lambda: entry_points(REPORTS)[name](spark, unruly_folder))
+        assert not UNSCALABLE.search(plans)
         if name in expected.definitions():
             assert_same_rows(result, expected_result(unruly_folder, name))
 
@@ -60,9 +83,29 @@ def test_scans_read_only_the_columns_in_use(spark, tables):
     assert "ReadSchema: struct<event_id:string,ingestion_ts:timestamp,user_id:string>" in plan
 
 
-@pytest.mark.parametrize("name", ["bronze_item_users", "bronze_workspace_roles", "job_runs"])
-def test_bodies_are_parsed_once(tables, name):
-    assert planned(tables[name]).count("from_json") == 1
+@pytest.mark.parametrize(
+    "name", ["bronze_item_users", "bronze_workspace_roles", "bronze_job_history", "job_runs"]
+)
+def test_bodies_are_parsed_once(spark, sample_folder, all_stages, name):
+    assert all_stages(lambda: open_tables(spark, sample_folder)[name])[1].count("from_json") == 1
+
+
+def test_the_json_of_audit_events_crosses_one_shuffle(spark, tables):
+    def shuffles(node):
+        own = node.nodeName() == "Exchange" and "raw_json" in node.schema().toDDL()
+        children = node.children()
+        return own + sum(shuffles(children.apply(n)) for n in range(children.size()))
+
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": False}):
+        events = silver.activity_events(tables["bronze_activity_events"], tables["placed_items"])
+        assert shuffles(events._jdf.queryExecution().executedPlan()) == 1
+
+
+def test_a_day_of_a_stored_log_is_read_from_its_own_folder(spark, unruly_folder, tmp_path):
+    lakehouse = Lakehouse(spark, str(tmp_path))
+    run_daily(FeedFolder(spark, unruly_folder), lakehouse, only=["bronze_item_metrics"])
+    one_day = lakehouse.read("bronze_item_metrics").where(f"ingestion_date = '{RUN_DATE}'")
+    assert re.search(r"PartitionFilters: \[[^]]*ingestion_date", planned(one_day))
 
 
 def test_a_history_that_is_used_three_times_is_scanned_once(spark, sample_folder):
