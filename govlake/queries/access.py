@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from govlake.layers.bronze_history import DATASOURCES, GATEWAYS, ITEM_USERS, WORKSPACE_ROLES
+from govlake.layers.bronze_logs import last_polls, refresh_sightings, report_reads
 from govlake.operators.history import change_log, state_as_of
 from govlake.plans.lakehouse import open_tables
 from govlake.queries.defaults import PAST_INVENTORY_DATE, RUN_DATE
-from govlake.reports import access, failures, lineage
+from govlake.reports import access, lineage
 
 
 def effective_access(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,21 +86,20 @@ def datasource_change_log(spark: SparkSession, folder: str) -> DataFrame:
     return change_log(versions, DATASOURCES.keys, DATASOURCES.tracked)
 
 
-def lineage_impact(spark: SparkSession, feeds: str) -> DataFrame:
+def lineage_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Everything downstream of each store or dataset, through any number of steps."""
-    tables = open_tables(spark, feeds)
-    return lineage.lineage_impact(
-        tables["bridge_item_datasource"], tables["activity_log"], tables["dim_item"]
-    )
+    tables = open_tables(spark, folder)
+    reads = tables.extracted("bronze_activity_events", report_reads)
+    return lineage.lineage_impact(tables["bridge_item_datasource"], reads, tables["dim_item"])
 
 
-def stale_dependants(spark: SparkSession, feeds: str) -> DataFrame:
+def stale_dependants(spark: SparkSession, folder: str) -> DataFrame:
     """The reports and datasets that show old data because a dataset upstream keeps failing."""
-    tables = open_tables(spark, feeds, reused=["dim_item"])
-    items = tables["dim_item"]
+    tables = open_tables(spark, folder, reused=["dim_item"])
+    items, reads = tables["dim_item"], tables.extracted("bronze_activity_events", report_reads)
     return lineage.stale_dependants(
-        lineage.lineage_impact(tables["bridge_item_datasource"], tables["activity_log"], items),
-        failures.failure_streaks(failures.refresh_runs(tables["fact_refresh"])),
+        lineage.lineage_edges(tables["bridge_item_datasource"], reads, items),
+        refresh_sightings(tables.extracted("bronze_refresh_history", last_polls)),
         items,
         tables["fact_activity"],
     )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from govlake.functions.json_text import string_field
+from govlake.functions.text import mentions_failure
 from govlake.operators.frames import stack
-from govlake.operators.graph import connected_components, reachable_pairs
+from govlake.operators.graph import connected_components, reachable_from, reachable_pairs
 from govlake.operators.joins import lookup
 from govlake.storage.scratch import materialize
 
@@ -30,15 +31,14 @@ def gateway_dependencies(links: DataFrame, gateways: DataFrame, items: DataFrame
     )
 
 
-def lineage_edges(links: DataFrame, activity_log: DataFrame, items: DataFrame) -> DataFrame:
+def lineage_edges(links: DataFrame, report_reads: DataFrame, items: DataFrame) -> DataFrame:
     """Direct dependencies between current items, from ``source`` upstream to ``target``.
 
-    A data source that is itself an item ends its path with the item's id. Which dataset a report
-    reads shows only in the audit events that name both.
+    A data source that is itself an item ends its path with the item's id.
     """
     segments = F.array_remove(F.split(string_field("connection_details_json", "path"), "/"), "")
     last_segment = F.lower(F.try_element_at(segments, F.lit(-1)))
-    views = activity_log.selectExpr("dataset_id AS source", "report_id AS target").dropna()
+    views = report_reads.selectExpr("dataset_id AS source", "report_id AS target")
     edges = stack(
         links.select(last_segment.alias("source"), F.col("item_id").alias("target")), views
     ).distinct()
@@ -47,24 +47,41 @@ def lineage_edges(links: DataFrame, activity_log: DataFrame, items: DataFrame) -
     return edges
 
 
-def lineage_impact(links: DataFrame, activity_log: DataFrame, items: DataFrame) -> DataFrame:
+def lineage_impact(links: DataFrame, report_reads: DataFrame, items: DataFrame) -> DataFrame:
     """Everything downstream of each item, at any depth, with the fewest steps to it."""
-    pairs = reachable_pairs(lineage_edges(links, activity_log, items))
+    pairs = reachable_pairs(lineage_edges(links, report_reads, items))
     return pairs.selectExpr("source AS upstream_id", "target AS downstream_id", "hops")
 
 
+def open_outages(outcomes: DataFrame) -> DataFrame:
+    """The datasets with failed refreshes that no completed one has followed.
+
+    A refresh that is still running or was cancelled brings no new data, and so ends nothing.
+    """
+    timed = outcomes.where("start_time IS NOT NULL")
+    completed = timed.where("lower(status) = 'completed'").groupBy("dataset_id")
+    fresh = completed.agg(F.max("start_time").alias("fresh_from"))
+    return (
+        lookup(timed.where(mentions_failure("status")), fresh, "dataset_id", ["fresh_from"])
+        .where("fresh_from IS NULL OR start_time > fresh_from")
+        .groupBy(F.col("dataset_id").alias("source"))
+        .agg(F.min("start_time").alias("failing_since"), F.count("*").alias("failures"))
+    )
+
+
 def stale_dependants(
-    impact: DataFrame, refresh_streaks: DataFrame, items: DataFrame, activity: DataFrame
+    edges: DataFrame, outcomes: DataFrame, items: DataFrame, activity: DataFrame
 ) -> DataFrame:
     """The items downstream of each dataset whose refreshes are still failing.
 
-    ``used_while_stale`` tells whether anyone has worked with the item since the failures began.
+    ``outcomes`` has each refresh as it was last seen. ``used_while_stale`` tells whether anyone has
+    worked with the item since the failures began.
     """
-    failing = refresh_streaks.where("next_run_time IS NULL")
-    outage = {"failing_since": "first_failure_time", "failures": "failures"}
+    failing, outage = materialize(open_outages(outcomes)), ["failing_since", "failures"]
+    impact = reachable_from(edges, failing).toDF("upstream_id", "downstream_id", "hops")
     uses = activity.groupBy("item_id").agg(F.max("creation_time").alias("last_used"))
     dependants = lookup(
-        lookup(impact, failing, "upstream_id", outage, dimension_key="item_id", how="inner"),
+        lookup(impact, failing, "upstream_id", outage, dimension_key="source", how="inner"),
         items.join(uses, "item_id", "left"),
         "downstream_id",
         ["item_name", "item_type", "last_used"],

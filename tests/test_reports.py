@@ -2,8 +2,8 @@
 
 from datetime import timedelta
 
-from govlake.layers import gold, silver
-from govlake.reports import access, capacity, cost, failures, workload
+from govlake.layers import bronze_logs, gold, silver
+from govlake.reports import access, capacity, cost, failures, lineage, workload
 from tests.support import assert_same_rows, day, feed, fetch, frame, tuples
 
 REFRESHES = """
@@ -151,7 +151,62 @@ def test_concurrency_carries_runs_over_midnight_and_frees_the_second_of_an_end(s
     schema = "capacity_id string, start_time timestamp, duration_seconds long"
     assert_same_rows(
         workload.run_concurrency(frame(spark, schema, runs)),
-        [("c", day(1), 1, 1, fetch(1, 23)), ("c", day(3), 2, 2, fetch(3, 1))],
+        [
+            ("c", day(1), 1, 1, fetch(1, 23)),
+            ("c", day(2), 0, 1, fetch(2, 0)),
+            ("c", day(3), 2, 2, fetch(3, 1)),
+        ],
+    )
+
+
+def test_runs_carried_in_at_midnight_can_be_the_peak_unless_they_end_just_then(spark):
+    runs = [("over", fetch(1, 23), 7200), ("until", fetch(1, 23), 3600)] * 5
+    runs += [("over", fetch(2, 12), 60), ("until", fetch(2, 23), 3600)]
+    schema = "capacity_id string, start_time timestamp, duration_seconds long"
+    assert_same_rows(
+        workload.run_concurrency(frame(spark, schema, runs)).where(f"date_id > '{day(1)}'"),
+        [("over", day(2), 1, 5, fetch(2, 0)), ("until", day(2), 1, 1, fetch(2, 23))],
+    )
+
+
+def test_an_unknown_item_is_charged_to_the_workspace_that_its_metrics_name(spark):
+    metered = [("moved", "old", 50.0), ("gone", "old", 30.0), ("lost", None, 20.0)]
+    schema = "item_id string, workspace_id string, sum_cu double, date_id date"
+    charges = cost.workspace_chargeback(
+        frame(spark, schema, [(*row, day(2)) for row in metered]),
+        frame(spark, "item_id string, workspace_id string", [("moved", "new")]),
+        frame(spark, "workspace_id string, workspace_name string", [("old", "Old")]),
+        monthly_cost=1000,
+    )
+    assert_same_rows(
+        charges.select("workspace_id", "workspace_name", "charge_usd"),
+        [("new", None, 500.0), ("old", "Old", 300.0), (None, None, 200.0)],
+    )
+
+
+def test_only_a_completed_refresh_ends_an_outage(spark):
+    polled = {
+        "fails later": [(1, "Failed"), (2, "Unknown"), (2, "Failed")],
+        "still running": [(1, "Completed"), (2, "failed"), (3, "Unknown")],
+        "recovers": [(1, "Failed"), (2, "Unknown"), (2, "Completed")],
+    }
+    polls = [
+        {
+            "dataset_id": name,
+            "ingestion_ts": fetch(5 + number),
+            "last_refresh": {
+                "request_id": f"{name} {run}",
+                "start_time": f"{day(run)}T06:00:00",
+                "status": status,
+            },
+        }
+        for name, shown in polled.items()
+        for number, (run, status) in enumerate(shown)
+    ]
+    last = bronze_logs.last_polls(feed(spark, "refresh_polls", polls))
+    assert_same_rows(
+        lineage.open_outages(bronze_logs.refresh_sightings(last)),
+        [("fails later", fetch(1), 2), ("still running", fetch(2), 1)],
     )
 
 
