@@ -1,20 +1,20 @@
 """What the streaming jobs have in common.
 
 Records can be days late and none may be lost, so no watermark could ever release executor state.
-The jobs keep their state in stored tables instead, and a micro-batch touches only the days it
+The jobs keep their state in stored tables instead, and a micro-batch touches only the groups it
 concerns. Applying a micro-batch twice changes nothing, which makes a restart safe.
 """
 
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from govlake.functions.times import DAYS_PER_WEEK
 from govlake.operators.frames import empty_frame
 from govlake.sources.feeds import FeedFolder
 from govlake.sources.schemas import FEED_SCHEMAS
@@ -62,78 +62,81 @@ class FeedStream(ABC):
         return self.result()
 
 
-class DailyRollup(FeedStream):
-    """A summary whose rows for a day follow from the source rows of that day.
+class JournaledStream(FeedStream):
+    """A job that appends its source rows to a journal, so that it can look at earlier ones again.
 
-    The source gives each row a ``date_id``. Rows are appended to a journal, and the days they fall
-    on are summarized again from it, so neither arrival order nor batching matters.
+    The source gives each row a ``date_id``, by which the journal is laid out.
     """
 
-    lookback_days = 0
-    """How many earlier days the summary of a day depends on as well."""
-    max_pieces_per_week = 64
+    max_pieces_per_day = 64
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.journal = StoredTable(spark, f"{folder}/journal")
 
+    def record(self, batch: DataFrame, batch_id: int) -> Version:
+        """Append a micro-batch unless that has been done, and return the version that holds it."""
+        journal = self.journal.version()
+        if journal.progress.get("batch_id") == batch_id:
+            return journal
+        entry = replace(_replacing([], _with_day(batch)), progress={"batch_id": batch_id})
+        return self.journal.write(entry, self._compacted(journal))
+
+    def _compacted(self, journal: Version) -> Version:
+        """Rewrite the days that many micro-batches have fragmented."""
+        pieces = Counter(map(partition_of, journal.folders))
+        days = [day for day, count in pieces.items() if count >= self.max_pieces_per_day]
+        if not days:
+            return journal
+        rows = self.journal.read(journal, journal.folders_of(days))
+        return self.journal.write(_replacing(days, rows), journal)
+
+
+class DailyRollup(JournaledStream):
+    """A summary whose rows for a day and ``group`` follow from the source rows of just those.
+
+    What a micro-batch touches is summarized again from the journal, so neither arrival order nor
+    batching matters. Other days are not read, and other groups of its days are only carried over.
+    """
+
+    group: str
+    """A column of both the source and the summary."""
+    lookback_days = 0
+    """How many earlier days the summary of a day depends on as well."""
+
     @abstractmethod
     def summarize(self, rows: DataFrame) -> DataFrame:
         """The summary, with a ``date_id``, of journal rows that may hold redeliveries."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        journal = self.journal.version()
-        if journal.progress.get("batch_id") != batch_id:
-            entry = Change(_with_week(batch), partition_by="week", progress={"batch_id": batch_id})
-            journal = self.journal.write(entry, self._compacted(journal))
-        arrived = self.journal.read(journal, journal.new_folders)
-        days = [day for (day,) in arrived.select(F.unix_date("date_id")).distinct().collect()]
+        journal = self.record(batch, batch_id)
+        days = [int(partition_of(folder)) for folder in journal.new_folders]
         changed = _shifted(days, range(self.lookback_days + 1))
         needed = _shifted(changed, range(-self.lookback_days, 1))
+        arrived = self.journal.read(journal, journal.new_folders)
+        touched = arrived.select(F.col(self.group).alias("_touched")).distinct()
+        is_touched = F.col(self.group).eqNullSafe(F.col("_touched"))
 
-        evidence = self.journal.read(journal, journal.folders_of(_weeks(needed))).where(_on(needed))
-        rows = _with_week(self.summarize(evidence).where(_on(changed)))
-        table, weeks = self.table.version(), _weeks(changed)
+        evidence = self.journal.read(journal, journal.folders_of(needed))
+        summary = _with_day(self.summarize(evidence.join(touched, is_touched, "left_semi")))
+        rows, table = summary.where(F.col("day").isin(changed)), self.table.version()
         if table.number:
-            same_weeks = self.table.read(table, table.folders_of(weeks))
-            rows = rows.unionByName(same_weeks.where(~_on(changed)))
-        self.table.write(_replacing(weeks, rows), table)
-
-    def _compacted(self, journal: Version) -> Version:
-        """Rewrite the weeks that many micro-batches have fragmented, without repeated rows."""
-        pieces = Counter(map(partition_of, journal.folders))
-        weeks = [week for week, count in pieces.items() if count >= self.max_pieces_per_week]
-        if not weeks:
-            return journal
-        rows = self.journal.read(journal, journal.folders_of(weeks)).distinct()
-        return self.journal.write(_replacing(weeks, rows), journal)
+            same_days = self.table.read(table, table.folders_of(changed))
+            rows = rows.unionByName(same_days.join(touched, is_touched, "left_anti"))
+        self.table.write(_replacing(changed, rows), table)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("week")
-
-
-def _replacing(weeks: Collection[PartitionValue], rows: DataFrame) -> Change:
-    return Change(rows, partition_by="week", replaces_partitions=weeks, gather_partitions=True)
-
+        return self.table.read().drop("day")
 
-# Days and weeks are handled as numbers since the epoch: sources use placeholder dates in the years
-# 1 and 9999, at the very edge of what Python's dates can hold. The epoch was a Thursday.
-_DAYS_SINCE_MONDAY = 3
 
+def _replacing(days: Collection[PartitionValue], rows: DataFrame) -> Change:
+    return Change(rows, partition_by="day", replaces_partitions=days, gather_partitions=True)
 
-def _with_week(rows: DataFrame) -> DataFrame:
-    week = F.floor((F.unix_date("date_id") + _DAYS_SINCE_MONDAY) / DAYS_PER_WEEK)
-    return rows.withColumn("week", week)
 
-
-def _weeks(days: Collection[int]) -> set[int]:
-    return {(day + _DAYS_SINCE_MONDAY) // DAYS_PER_WEEK for day in days}
+def _with_day(rows: DataFrame) -> DataFrame:
+    """Days are numbers since the epoch, as placeholder dates lie at the edge of Python's range."""
+    return rows.withColumn("day", F.unix_date("date_id"))
 
 
 def _shifted(days: Collection[int], offsets: range) -> set[int]:
     return {day + offset for day in days for offset in offsets}
-
-
-def _on(days: Collection[int]) -> Column:
-    listed = ", ".join(f"date_from_unix_date({day})" for day in days)
-    return F.expr(f"date_id IN ({listed})" if days else "false")

@@ -12,12 +12,14 @@ from govlake.operators.frames import stack
 from govlake.operators.trailing import trailing_counts
 from govlake.plans.maintenance import merge_item_snapshots, upsert_job_runs
 from govlake.reports.failures import LOOKBACK_SECONDS
-from govlake.streaming.base import DailyRollup, FeedStream
+from govlake.streaming.base import DailyRollup, FeedStream, JournaledStream
 
 
 class ActivityCounts(DailyRollup):
     """Distinct audit events and failures per hour and activity."""
 
+    group = "hour_start"
+
     def source(self, read_feed: Callable[[str], DataFrame]) -> DataFrame:
         events = bronze_logs.typed_events(read_feed("activity_log"))
         return events.where("creation_time IS NOT NULL").select(
@@ -42,6 +44,8 @@ class ActivityCounts(DailyRollup):
 class DailyUtilization(DailyRollup):
     """The daily utilization of the silver layer, kept current as telemetry arrives."""
 
+    group = "sku"
+
     def source(self, read_feed: Callable[[str], DataFrame]) -> DataFrame:
         return read_feed("cu_buckets").select(
             utc_date("window_start_time").alias("date_id"),
@@ -66,6 +70,7 @@ class FailureAlerts(DailyRollup):
     Unlike the refresh history, this also catches a refresh that an earlier poll showed running.
     """
 
+    group = "item_id"
     lookback_days = 1
 
     def source(self, read_feed: Callable[[str], DataFrame]) -> DataFrame:
@@ -83,25 +88,26 @@ class FailureAlerts(DailyRollup):
         failures = rows.where("refresh_id IS NOT NULL").select("item_id", "refresh_id", "time")
         events = rows.where("event_id IS NOT NULL")
         alerts = trailing_counts(failures.distinct(), events, "item_id", LOOKBACK_SECONDS)
-        dated = alerts.withColumn("date_id", utc_date("time"))
-        return dated.withColumnsRenamed({"item_id": "dataset_id", "time": "start_time"})
+        return alerts.withColumn("date_id", utc_date("time"))
 
     def result(self) -> DataFrame:
-        return super().result().drop("date_id")
+        alerts = super().result().drop("date_id")
+        return alerts.withColumnsRenamed({"item_id": "dataset_id", "time": "start_time"})
 
 
-class ItemHistory(FeedStream):
+class ItemHistory(JournaledStream):
     """The version history of items.
 
-    Snapshots must arrive whole and in time order, so set ``max_files`` only if no snapshot is
-    spread over several files.
+    A snapshot may arrive in parts or late. It is then merged again from the journal, together with
+    those after it. Until its last part has arrived, the items of that part look retired.
     """
 
     def source(self, read_feed: Callable[[str], DataFrame]) -> DataFrame:
-        return read_feed("item_scans")
+        return read_feed("item_scans").withColumn("date_id", utc_date("ingestion_ts"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        merge_item_snapshots(self.table, batch)
+        scans = self.journal.read(self.record(batch, batch_id))
+        merge_item_snapshots(self.table, scans.drop("date_id", "day"))
 
 
 class JobRuns(FeedStream):

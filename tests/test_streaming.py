@@ -16,6 +16,7 @@ ORDER_FREE_JOBS = [
     (jobs.DailyUtilization, "silver_daily_utilization", ["cu_buckets"]),
     (jobs.FailureAlerts, "stream_failure_alerts", ["refresh_polls", "activity_log"]),
     (jobs.JobRuns, "job_runs_upsert", ["job_lookups"]),
+    (jobs.ItemHistory, "bronze_items", ["item_scans"]),
 ]
 
 
@@ -41,7 +42,7 @@ def test_stream_ignores_arrival_order_and_batching(
             for part in parts:
                 land(tmp_path, name, rows[name][part::3])
         restarted = job(spark, str(tmp_path / "job"))
-        restarted.max_pieces_per_week = 3
+        restarted.max_pieces_per_day = 3
         result = restarted.catch_up(FeedFolder(spark, str(tmp_path)), max_files=1)
     assert_same_rows(result, expected_result(unruly_folder, relation))
 
@@ -80,7 +81,7 @@ def test_a_stop_in_mid_batch_loses_and_doubles_nothing(
     assert job.journal.version().row_count == 2
 
 
-def test_a_late_event_updates_the_next_days_alert_and_rewrites_no_other_week(spark, tmp_path):
+def test_a_late_event_updates_the_next_days_alert_and_rewrites_no_other_day(spark, tmp_path):
     feeds, job = FeedFolder(spark, str(tmp_path)), jobs.FailureAlerts(spark, str(tmp_path / "job"))
     polls = [
         {
@@ -104,11 +105,30 @@ def test_a_late_event_updates_the_next_days_alert_and_rewrites_no_other_week(spa
     assert {touched, untouched} & job.table.version().folders.keys() == {untouched}
 
 
-def test_a_fragmented_week_of_the_journal_is_compacted(spark, tmp_path):
+def test_a_small_batch_summarizes_only_its_own_day_and_hour(spark, tmp_path, monkeypatch):
+    feeds, job = FeedFolder(spark, str(tmp_path)), jobs.ActivityCounts(spark, str(tmp_path / "job"))
+    times = ["2025-03-04T10:00:00", "2025-03-05T10:00:00", "2025-03-05T11:00:00"]
+    land(tmp_path, "activity_log", [event(time, time) for time in times])
+    job.catch_up(feeds)
+    other_day, _ = sorted(job.table.version().folders)
+    summarize, shown = job.summarize, []
+
+    def watching(rows):
+        shown.append((sorted(tuples(rows, "event_id")), len(rows.inputFiles())))
+        return summarize(rows)
+
+    monkeypatch.setattr(job, "summarize", watching)
+    land(tmp_path, "activity_log", [event("late", "2025-03-05T10:30:00")])
+    assert_same_rows(job.catch_up(feeds).select("event_count"), [(1,), (2,), (1,)])
+    assert shown == [([(times[1],), ("late",)], 2)]
+    assert other_day in job.table.version().folders
+
+
+def test_a_fragmented_day_of_the_journal_is_compacted(spark, tmp_path):
     for name in "abacad":
         land(tmp_path, "activity_log", [event(name, "2025-03-01T10:00:00")])
     job = jobs.ActivityCounts(spark, str(tmp_path / "job"))
-    job.max_pieces_per_week = 2
+    job.max_pieces_per_day = 2
     result = job.catch_up(FeedFolder(spark, str(tmp_path)), max_files=1)
     assert tuples(result, "event_count") == [(4,)]
     assert len(job.journal.version().folders) == 2
