@@ -143,9 +143,12 @@ def test_every_failure_belongs_to_exactly_one_problem(spark, request, feeds):
     failed = [(row["run_kind"], row["run_id"], row["item_id"]) for row in runs if row["failed"]]
     assigned = refreshes.failures_by_problem(spark, folder)
     assert_same_rows(assigned.select("run_kind", "run_id", "item_id"), failed)
-    sizes = tuples(refreshes.failure_message_groups(spark, folder), "failures")
-    assert sum(size for (size,) in sizes) == len(failed)
-    assert len(sizes) < 30
+    groups = records(refreshes.failure_message_groups(spark, folder))
+    assert sum(group["failures"] for group in groups) == len(failed)
+    assert all(group["failures"] >= 3 for group in groups if group["is_classified"])
+    pools = [(g["run_kind"], g["error_code"]) for g in groups if not g["is_classified"]]
+    assert len(pools) == len(set(pools))
+    assert sum(group["run_kind"] == "job" for group in groups) <= 12
 
 
 def test_planted_spikes_are_flagged_and_nothing_else(spark):
