@@ -35,10 +35,9 @@ def similar_groups(sets: DataFrame, threshold: Threshold, group_sets: int) -> Da
     """
     seats = _seats(materialize(_leaders(sets)), group_sets)
     seated = lookup(seats, sets, "node", ["size", "tokens"])
-    blocks = seated.groupBy("leader", "weight", "block").agg(
+    blocks = seated.groupBy("family", "weight", "block").agg(
         F.collect_list(F.struct("guest", "node", "size", "tokens")).alias("seated")
     )
-    blocks = blocks.withColumn("leader", F.xxhash64("leader"))
 
     def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -66,14 +65,13 @@ def _seats(followers: DataFrame, group_sets: int) -> DataFrame:
     load = F.greatest(F.count("*") / group_sets, F.sum("size") / GROUP_TOKENS)
     followings = followers.groupBy("leader").agg(F.count("*").alias("weight"), load.alias("load"))
     share = F.pmod(F.xxhash64("node"), F.ceil("load"))
-    seats = lookup(followers, followings, "leader", ["weight", "load"]).select(
-        "leader", "weight", F.xxhash64("leader", share).alias("block"), "node"
-    )
+    seats = lookup(followers, followings, "leader", ["weight", "load"])
+    ids = F.xxhash64("leader").alias("family"), F.xxhash64("leader", share).alias("block")
     both = F.array(
         F.struct(F.col("node"), F.lit(False).alias("guest")),
         F.struct(F.col("leader").alias("node"), F.lit(True).alias("guest")),
     )
-    return seats.select("leader", "weight", "block", F.inline(both)).distinct()
+    return seats.select(*ids, "weight", F.inline(both)).distinct()
 
 
 def _groups(blocks: pa.RecordBatch, threshold: Threshold) -> pa.RecordBatch:
@@ -85,7 +83,7 @@ def _groups(blocks: pa.RecordBatch, threshold: Threshold) -> pa.RecordBatch:
         links = spanning_links(everyone.nodes, *np.nonzero(linked))
         close = linked[guest.argmax()]
         for group, family, wanted in (
-            (row["block"], row["leader"], close & ~guest),
+            (row["block"], row["family"], close & ~guest),
             (~row["block"], ~row["block"], ~close),
         ):
             if wanted.any():

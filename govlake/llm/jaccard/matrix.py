@@ -31,7 +31,7 @@ def links_between(groups: DataFrame, threshold: Threshold) -> DataFrame:
 def _shared_cells(groups: DataFrame) -> DataFrame:
     """Each group's ``shared`` tokens in order, with the number of groups that hold them."""
     cells = groups.select("group", F.explode("union").alias("token"))
-    spread = cells.groupBy("token").count().where("count > 1")
+    spread = settle(cells.groupBy("token").count().where("count > 1"))
     shared = F.sort_array(F.collect_list(F.struct("token", "count"))).alias("shared")
     return lookup(cells, spread, "token", ["count"], how="inner").groupBy("group").agg(shared)
 
