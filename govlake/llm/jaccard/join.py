@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from govlake.llm.common.classes import with_classes
-from govlake.llm.common.rows import digest, packed, unpacked, utf8
+from govlake.llm.common.rows import digest, packed, settle, unpacked, utf8
 from govlake.llm.jaccard.groups import GROUP_SETS, similar_groups
 from govlake.llm.jaccard.matrix import links_between
 from govlake.llm.jaccard.screening import token_sets
@@ -34,34 +34,45 @@ def link_near_duplicates(
     back once, repeated ones too, and texts of any length are taken whole. An empty table stays
     empty, and results replace input columns of the same name.
     """
-    classified = _classified(documents, key, text, width, Threshold(percent), group_sets)
+    classes = _classes(documents, key, text, width, Threshold(percent), group_sets)
+    classified = lookup(_with_nodes(documents, key, text), classes, "node", ["size", "component_id"])
     least = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id"))
     return unpacked(classified, n_shingles=F.col("size"), component_id=least)
 
 
 def drop_near_duplicates(
-    documents: DataFrame, *, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 75
+    documents: DataFrame,
+    *,
+    key: str = "doc_id",
+    text: str = "text",
+    width: int = 5,
+    percent: int = 75,
 ) -> DataFrame:
     """Keep one row of each class of ``link_near_duplicates``: the one with the least key.
 
     Just one stays even if keys are null or repeat. Rows without words are in no class and all stay.
     """
-    classified = _classified(documents, key, text, width, Threshold(percent), GROUP_SETS)
-    least = classified.where((F.col("size") > 0) & F.col("id").eqNullSafe(F.col("component_id")))
+    classes = _classes(documents, key, text, width, Threshold(percent), GROUP_SETS)
+    least = first_per_key(classes.where("size > 0"), ["component"], [F.asc_nulls_last("id"), "node"])
+    # Both steps go by node, so the texts are shuffled once, with their copies thinned out before.
+    different = first_per_key(_with_nodes(documents, key, text), ["node"], [F.asc_nulls_last("id")])
+    kept = different.join(settle(least.select("node")), "node")
     wordless = documents.where(~F.coalesce(text, F.lit("")).rlike(r"[^\x20\x09-\x0D]"))
-    return unpacked(first_per_key(least, ["component"], ["node"])).union(wordless)
+    return unpacked(kept).union(wordless)
 
 
-def _classified(
+def _classes(
     documents: DataFrame, key: str, text: str, width: int, threshold: Threshold, group_sets: int
 ) -> DataFrame:
+    """One row for each different text, with its number of shingles and its class."""
     if not 0 < threshold.percent <= 100:
         raise ValueError("The threshold must be above 0 and at most 100 percent.")
-    number = F.col(key).cast("long")
-    texts = documents.select(number.alias("id"), utf8(text).alias("text"))
+    texts = documents.select(F.col(key).cast("long").alias("id"), utf8(text).alias("text"))
     sets = token_sets(texts, width, threshold)
     groups = similar_groups(sets.where(F.size("tokens") > 0), threshold, group_sets)
     links = groups.select(F.inline("links")).union(links_between(groups, threshold))
-    classes = with_classes(sets.select("node", "id", "size"), links)
-    rows = packed(documents, id=number, node=digest(utf8(text)))
-    return lookup(rows, classes, "node", ["size", "component", "component_id"])
+    return with_classes(sets.select("node", "id", "size"), links)
+
+
+def _with_nodes(documents: DataFrame, key: str, text: str) -> DataFrame:
+    return packed(documents, id=F.col(key).cast("long"), node=digest(utf8(text)))
