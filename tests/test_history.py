@@ -207,10 +207,10 @@ def test_a_merge_leaves_closed_versions_where_they_are(spark, tmp_path):
     assert target.version().row_count == 3
 
 
-def test_a_snapshot_older_than_the_history_is_passed_over(spark, tmp_path, caplog):
+def test_a_snapshot_older_than_an_archived_history_waits_unseen(spark, tmp_path, caplog):
     target = StoredTable(spark, str(tmp_path))
     for scans in ([scan(5)], [scan(2, name="Stale")]):
         merge_item_snapshots(target, feed(spark, "item_scans", scans))
     assert tuples(target.read(), "item_name", "is_current") == [("Sales", True)]
-    assert target.version().progress["fetches_passed_over"] == 1
-    assert "older than the stored history" in caplog.text
+    assert len(target.version().progress["fetches"]) == 1
+    assert "wait for archived fetches" in caplog.text
