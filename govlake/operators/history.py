@@ -82,6 +82,21 @@ def state_as_of(history: DataFrame, day: date) -> DataFrame:
     return history.where((F.col("valid_from") <= day) & ends_later)
 
 
+def covered_periods(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The days on which some version of a key is in force, as periods that do not overlap.
+
+    Starts and ends are netted per day first, so the calendar bounds the window of any key.
+    """
+    steps = versions.selectExpr(*keys, "stack(2, valid_from, 1, valid_to, -1) AS (day, step)")
+    net = steps.where("day IS NOT NULL").groupBy(*keys, "day").agg(F.sum("step").alias("step"))
+    by_day = Window.partitionBy(*keys).orderBy("day")
+    turns = net.withColumn("in_force", F.sum("step").over(by_day)).where(
+        "(in_force > 0) != (in_force - step > 0)"
+    )
+    periods = turns.withColumn("valid_to", F.lead("day").over(by_day)).where("in_force > 0")
+    return periods.selectExpr(*keys, "day AS valid_from", "valid_to")
+
+
 def change_log(history: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Turn one-per-day versions into ``created``, ``changed``, ``returned`` and ``retired`` events.
 

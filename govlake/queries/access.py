@@ -4,12 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from govlake.layers.bronze_history import DATASOURCES, GATEWAYS, ITEM_USERS, WORKSPACE_ROLES
+from govlake.layers.bronze_history import DATASOURCES, GATEWAYS, ITEM_USERS, ITEMS, WORKSPACE_ROLES
 from govlake.layers.bronze_logs import last_polls, refresh_sightings, report_reads
 from govlake.operators.history import change_log, state_as_of
 from govlake.plans.lakehouse import open_tables
 from govlake.queries.defaults import PAST_INVENTORY_DATE, RUN_DATE
-from govlake.reports import access, lineage
+from govlake.reports import access, lineage, principals
 
 
 def effective_access(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,6 +36,24 @@ def access_change_log(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def activity_access_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Each use of an item with the kind of grant that allowed it on that day, if any is known."""
+    tables = open_tables(spark, folder)
+    return principals.activity_access_audit(
+        tables["fact_activity"],
+        ITEMS.one_per_day(tables["bronze_items"]),
+        WORKSPACE_ROLES.one_per_day(tables["bronze_workspace_roles"]),
+        ITEM_USERS.one_per_day(tables["bronze_item_users"]),
+    )
+
+
+def principal_access_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Each person, group or application with its reach and last activity, under all its names."""
+    tables = open_tables(spark, folder, reused=["dim_item"])
+    inputs = ("current_roles", "current_shares", "dim_item", "fact_activity")
+    return principals.principal_access_review(*(tables[name] for name in inputs))
+
+
 def unused_shares(
     spark: SparkSession,
     folder: str,
