@@ -48,10 +48,10 @@ def evaluate(
     ``with_total`` adds a leading ``is_total`` and one row over everything, even over no rows.
     """
     where = where or {}
-    _check_request(measures, by, where, run_date)
+    check_request(measures, by, where, run_date)
     labels = {f"_by{position}": column for position, column in enumerate(by)}
     settings = {"run_date": run_date, "monthly_cost": monthly_cost}
-    request = _Request(tables, measures, labels, where, links, with_total, settings)
+    request = Request(tables, measures, labels, where, links, with_total, settings)
 
     by_reach: dict[tuple[str, ...], list[str]] = defaultdict(list)
     for name in measures:
@@ -68,9 +68,10 @@ def evaluate(
     )
 
 
-def _check_request(
+def check_request(
     measures: Sequence[str], by: Sequence[str], where: Collection[str], run_date: date | None
 ) -> None:
+    """Refuse unknown measures and tables, and dated measures without a run date."""
     if not measures or not set(measures) <= set(MEASURES):
         raise ValueError(f"Choose measures from {list(MEASURES)}, not {list(measures)}")
     known = {table for link in LINKS for table in (link.table, link.dimension)}
@@ -81,6 +82,11 @@ def _check_request(
         raise ValueError(f"A run date is needed for {dated}")
 
 
+def combined_figures(group: MeasureGroup) -> list[Column]:
+    """The aggregates that reduce a group's figures to a coarser grain."""
+    return [F.expr(f"{figure.combine}({name}) AS {name}") for name, figure in group.figures.items()]
+
+
 def _table_of(column: str) -> str:
     return column.partition(".")[0]
 
@@ -115,7 +121,9 @@ def _combined(groups: DataFrame | None, values: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class _Request:
+class Request:
+    """The tables, grouping and filters under which some measures are evaluated."""
+
     tables: Mapping[str, DataFrame]
     measures: Sequence[str]
     labels: Mapping[str, str]
@@ -212,9 +220,7 @@ class _Request:
         wanted = {*(_table_of(self.labels[label]) for label in labels), *self.where} & set(paths)
         used = [link for link in LINKS if any(link in paths[table] for table in wanted)]
         direct = [link for link in used if link.table == group.table]
-        combined = [
-            F.expr(f"{figure.combine}({name}) AS {name}") for name, figure in group.figures.items()
-        ]
+        combined = combined_figures(group)
 
         rows = self._labelled(self.tables[group.table], group.table, labels)
         kept = [*(name for name in labels if name in rows.columns), *(k.column for k in direct)]
