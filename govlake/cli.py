@@ -8,11 +8,13 @@ from dataclasses import fields
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from govlake.measures.definitions import MEASURES, MONTHLY_COST_USD
 from govlake.measures.relationships import LINKS
 from govlake.plans.catalog import TABLES
 from govlake.plans.daily import RETRY_WAIT_SECONDS, IncompleteRun, run_daily
+from govlake.plans.inventory import load_inventory
 from govlake.plans.lakehouse import Lakehouse
 from govlake.plans.policy import Policy
 from govlake.queries.index import REPORTS, entry_points, needs_feeds
@@ -74,6 +76,11 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--keep-skipped", action="store_true", help="failed lookups close nothing")
     daily.add_argument("--retry-wait", type=float, default=RETRY_WAIT_SECONDS, metavar="SECONDS")
 
+    inventory = command("inventory", _inventory)
+    inventory.add_argument("--feeds", required=True)
+    inventory.add_argument("--lakehouse", required=True)
+    inventory.add_argument("--rows", type=int, default=50, help="held-back snapshots to print")
+
     status = command("status", _status)
     status.add_argument("--lakehouse", required=True)
     details = status.add_mutually_exclusive_group()
@@ -159,6 +166,13 @@ def _daily(options: argparse.Namespace) -> None:
     lakehouse.row_counts(options.only).show(len(TABLES), truncate=False)
 
 
+def _inventory(options: argparse.Namespace) -> None:
+    """Merge the whole inventory snapshots, and list those that wait for a page."""
+    spark = create_session()
+    load = load_inventory(FeedFolder(spark, options.feeds), Lakehouse(spark, options.lakehouse))
+    load.held_back.orderBy(F.desc("ingestion_ts"), "feed").show(options.rows, truncate=False)
+
+
 def _status(options: argparse.Namespace) -> None:
     """Show what a lakehouse holds, or the summary of one table's last load."""
     lakehouse = Lakehouse(create_session(), options.lakehouse)
@@ -176,7 +190,7 @@ def _list(options: argparse.Namespace) -> None:
     """List the reports and the measures."""
     for name, report in _reports().items():
         remark = " Needs the feed folder." if needs_feeds(report) else ""
-        print(f"{name:24}{inspect.getdoc(report)}{remark}")
+        print(f"{name:26}{inspect.getdoc(report)}{remark}")
     print("\nMeasures:", ", ".join(MEASURES))
 
 

@@ -2,13 +2,14 @@
 
 import logging
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from govlake.operators.frames import empty_frame, stack
-from govlake.sources.pages import PAGE_LAYOUTS, read_pages
+from govlake.sources.fetches import fetched_at
+from govlake.sources.pages import PAGE_LAYOUTS, read_pages, snapshot_states
 from govlake.sources.schemas import FEED_SCHEMAS
 from govlake.storage.files import Location
 
@@ -22,7 +23,8 @@ _ANY_DEPTH = {"recursiveFileLookup": True}
 class FeedFolder:
     """A folder that holds each feed as ``<name>.parquet``: one file, or a folder of files.
 
-    For batch jobs, a feed of records may also be landed as raw pages in ``<name>.json``.
+    For batch jobs, a feed of records may also be landed as raw pages in ``<name>.json``. A snapshot
+    of an inventory then shows only once all its pages are there.
     """
 
     spark: SparkSession
@@ -39,8 +41,12 @@ class FeedFolder:
         if Location(self.spark, self._feed_path(name)).exists():
             reader = self.spark.read.schema(FEED_SCHEMAS[name]).options(**_ANY_DEPTH)
             forms.append(reader.parquet(self._feed_path(name)))
-        if self._has_pages(name):
-            forms.append(read_pages(self.spark, f"{self.path}/{name}.json", name))
+        if self._has_snapshot_pages(name):
+            whole, partial = self._judged_snapshots(name)
+            forms = [rows.where(~fetched_at(partial)) for rows in forms]
+            forms.append(read_pages(self.spark, self._pages_path(name), name, whole_fetches=whole))
+        elif self._has_pages(name):
+            forms.append(read_pages(self.spark, self._pages_path(name), name))
         if forms:
             return self._up_to_cutoff(stack(*forms))
         if not Location(self.spark, self.path).exists():
@@ -58,8 +64,33 @@ class FeedFolder:
         # A file stream needs a folder or a pattern. The braces let a single file pass as well.
         return self._up_to_cutoff(reader.parquet(self._feed_path(f"{{{name}}}")))
 
+    def held_back(self) -> DataFrame:
+        """The ``feed`` and ``ingestion_ts`` of each snapshot that is not whole, and the ``reason``."""
+        states = (
+            snapshot_states(self.spark, self._pages_path(name), name).withColumn("feed", F.lit(name))
+            for name in filter(self._has_snapshot_pages, PAGE_LAYOUTS)
+        )
+        none = empty_frame(self.spark, "feed string, ingestion_ts timestamp, reason string")
+        return self._up_to_cutoff(stack(none, *states).where("reason IS NOT NULL"))
+
+    def _judged_snapshots(self, name: str) -> tuple[list[int], list[int]]:
+        """The fetch times of the whole snapshots, and those of the others, which are logged."""
+        states = snapshot_states(self.spark, self._pages_path(name), name)
+        reasons = dict(states.select(F.unix_micros("ingestion_ts"), "reason").collect())
+        partial = sorted(time for time, reason in reasons.items() if reason)
+        for time in partial:
+            fetched = datetime.fromtimestamp(time // 1_000_000, UTC)
+            log.warning("%s: the snapshot of %s is held back: %s", name, fetched, reasons[time])
+        return sorted(reasons.keys() - partial), partial
+
     def _has_pages(self, name: str) -> bool:
-        return name in PAGE_LAYOUTS and Location(self.spark, f"{self.path}/{name}.json").exists()
+        return name in PAGE_LAYOUTS and Location(self.spark, self._pages_path(name)).exists()
+
+    def _has_snapshot_pages(self, name: str) -> bool:
+        return self._has_pages(name) and PAGE_LAYOUTS[name].is_snapshot
+
+    def _pages_path(self, name: str) -> str:
+        return f"{self.path}/{name}.json"
 
     def _feed_path(self, name: str) -> str:
         return f"{self.path}/{name}.parquet"

@@ -2,16 +2,21 @@
 
 A page is the response of the admin API plus the ``ingestion_ts`` of its fetch. Pages are parsed on
 the executors, so neither their size nor their number matters.
+
+The pages of an inventory should also carry their ``page`` number, counted from 1. All but the last
+have the API's ``continuationToken``, so the files alone tell whether a snapshot is whole.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StructField, StructType
 
+from govlake.functions.text import empty_to_null
 from govlake.functions.times import parse_time
+from govlake.sources.fetches import fetched_at
 from govlake.sources.schemas import FEED_SCHEMAS
 from govlake.storage.tables import ValidationError
 
@@ -165,6 +170,7 @@ def read_pages(
     page_per_file: bool = False,
     keep_other_fields: bool = True,
     expected_records: int | None = None,
+    whole_fetches: Collection[int] | None = None,
 ) -> DataFrame:
     """One row per record, with the columns of ``feed``, from the files at any depth of ``path``.
 
@@ -172,6 +178,7 @@ def read_pages(
     everything on it, so a malformed page is an error, and so is a page of an inventory that lacks
     its array, as the API's error responses do. In other feeds such a page has no records. A number
     of records other than ``expected_records``, if the collector has counted them, is an error too.
+    Given the times of ``whole_fetches``, only those are read, and failed tries among them ignored.
 
     A feed that keeps the undeclared fields of its records has to parse each record twice. Without
     ``keep_other_fields`` they are ignored instead, and their column is null.
@@ -180,17 +187,13 @@ def read_pages(
     record_type = _loose(schema, layout)
     via_text = keep_other_fields and layout.other_fields is not None
     envelope = layout.envelope % ("string" if via_text else record_type)
-    reader = spark.read.options(multiLine=page_per_file, mode="FAILFAST", recursiveFileLookup=True)
-    pages = reader.json(path, f"ingestion_ts string, {envelope}")
-    undated = F.raise_error(F.lit(f"A page in {path} has no valid ingestion_ts"))
-    listed = F.expr(layout.records)
-    if layout.is_snapshot:
+    pages, listed = _pages(spark, path, envelope, page_per_file), F.expr(layout.records)
+    if whole_fetches is not None:
+        pages = pages.where(fetched_at(whole_fetches))
+    elif layout.is_snapshot:
         complaint = F.lit(f"{path} holds an error page; land again or remove the fetch of ")
-        listed = F.coalesce(listed, F.raise_error(F.concat_ws("", complaint, "ingestion_ts")))
-    records = pages.select(
-        F.coalesce(parse_time("ingestion_ts"), undated).alias("ingestion_ts"),
-        listed.alias("records"),
-    ).selectExpr("ingestion_ts", "explode(records) AS record")
+        listed = F.coalesce(listed, F.raise_error(F.concat_ws("", complaint, "fetch_label")))
+    records = pages.select("ingestion_ts", F.explode(listed).alias("record"))
     records = records.where("record IS NOT NULL")
     if expected_records is not None and (found := records.count()) != expected_records:
         raise ValidationError(f"{path}: {expected_records} records landed, {found} were read")
@@ -202,6 +205,36 @@ def read_pages(
     return records.withColumns(parts).select(*columns)
 
 
+def snapshot_states(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Each landed snapshot of an inventory with the ``reason`` why it is not whole, else null.
+
+    A snapshot is whole when its answered pages run from the first to the last without a gap. A page
+    may land twice, and an error is made good by a later answer with its number. Among pages without
+    numbers, only an error or the lack of a last page can be noticed.
+    """
+    layout = PAGE_LAYOUTS[feed]
+    envelope = f"page long, continuationToken string, {layout.envelope % 'struct<id: string>'}"
+    answered = F.expr(layout.records).isNotNull()
+    tries = _pages(spark, path, envelope).groupBy("ingestion_ts", "page")
+    pages = tries.agg(
+        F.when(F.isnull("page"), F.bool_and(answered)).otherwise(F.bool_or(answered)).alias("good"),
+        F.bool_or(answered & F.isnull(empty_to_null("continuationToken"))).alias("is_last"),
+    )
+    reason = """
+        CASE WHEN NOT bool_and(good) THEN 'error page'
+             WHEN NOT max(struct(page, is_last)).is_last THEN 'last page missing'
+             WHEN min(page) != 1 OR max(page) != count(page) THEN 'page missing' END"""
+    return pages.groupBy("ingestion_ts").agg(F.expr(reason).alias("reason"))
+
+
+def _pages(spark: SparkSession, path: str, envelope: str, page_per_file: bool = False) -> DataFrame:
+    reader = spark.read.options(multiLine=page_per_file, mode="FAILFAST", recursiveFileLookup=True)
+    pages = reader.json(path, f"ingestion_ts string, {envelope}")
+    undated = F.raise_error(F.lit(f"A page in {path} has no valid ingestion_ts"))
+    fetched = F.coalesce(parse_time("ingestion_ts"), undated)
+    return pages.withColumns({"fetch_label": F.col("ingestion_ts"), "ingestion_ts": fetched})
+
+
 def _loose(data_type: DataType, layout: PageLayout) -> str:
     """The type to parse a field as, so that ``64``, ``64.0`` and ``"64"`` all pass."""
     if isinstance(data_type, StructType):
