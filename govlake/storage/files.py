@@ -53,3 +53,8 @@ class Location:
             raise FileExistsError(self._path.toString())
         self._file_system.mkdirs(self._path)
         self._file_system.deleteOnExit(self._path)
+
+    def remove_temporary_folder(self) -> None:
+        """Remove a folder ahead of time, but only if this application made it as a temporary one."""
+        if self._file_system.cancelDeleteOnExit(self._path):
+            self._file_system.delete(self._path, True)

@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
+from contextvars import ContextVar
 from pathlib import Path
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,11 +12,34 @@ from govlake.storage.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_recorded: ContextVar[list[Location]] = ContextVar("recorded")
+
+
+class WorkingTables:
+    """The scratch folders that one thread makes inside a ``with`` block.
+
+    They outlast the block, so that a long job can ``remove`` them once their last reader is done.
+    """
+
+    def __enter__(self) -> Self:
+        self._folders: list[Location] = []
+        self._outer = _recorded.set(self._folders)
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        _recorded.reset(self._outer)
+
+    def remove(self) -> None:
+        for folder in self._folders:
+            folder.remove_temporary_folder()
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
     folder = f"{_scratch_root(spark).rstrip('/')}/govlake-{uuid.uuid4().hex}"
-    Location(spark, folder).create_temporary_folder()
+    location = Location(spark, folder)
+    location.create_temporary_folder()
+    _recorded.get([]).append(location)
     return folder
 
 
