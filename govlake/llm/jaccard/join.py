@@ -11,6 +11,7 @@ from govlake.llm.jaccard.screening import token_sets
 from govlake.llm.jaccard.sets import Threshold
 from govlake.operators.dedupe import first_per_key
 from govlake.operators.joins import lookup
+from govlake.storage.scratch import WorkingTables, materialize
 
 
 def link_near_duplicates(
@@ -68,10 +69,17 @@ def _classes(
     if not 0 < threshold.percent <= 100:
         raise ValueError("The threshold must be above 0 and at most 100 percent.")
     texts = documents.select(F.col(key).cast("long").alias("id"), utf8(text).alias("text"))
-    sets = token_sets(texts, width, threshold)
-    groups = similar_groups(sets.where(F.size("tokens") > 0), threshold, group_sets)
-    links = groups.select(F.inline("links")).union(links_between(groups, threshold))
-    return with_classes(sets.select("node", "id", "size"), links)
+    # Tokens take more space than the corpus, so each table of them goes as soon as it has served.
+    with WorkingTables() as screening:
+        sets = token_sets(texts, width, threshold)
+    nodes = materialize(sets.select("node", "id", "size"))
+    with WorkingTables() as matching:
+        groups = similar_groups(sets.where(F.size("tokens") > 0), threshold, group_sets)
+        screening.remove()
+        found = groups.select(F.inline("links")).union(links_between(groups, threshold))
+    links = settle(found)
+    matching.remove()
+    return with_classes(nodes, links)
 
 
 def _with_nodes(documents: DataFrame, key: str, text: str) -> DataFrame:
