@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from govlake.measures.definitions import MEASURES, MONTHLY_COST_USD, MeasureGroup
 from govlake.measures.evaluation import Request, check_request, combined_figures
 from govlake.operators.frames import literal_frame
+from govlake.storage.scratch import materialize
+
+MAX_LISTED_VALUES = 100_000
 
 
 class Cell(NamedTuple):
@@ -35,7 +38,7 @@ def evaluate_matrix(
 
     ``by`` maps the name of a flag, which tells whether a row uses the label, to a column like
     ``dim_item.item_type``. A label takes the values of its dimension, and null for facts that match
-    none. Name the label with the most values first: the others' values are listed in the plan.
+    none. Name the label with the most values first: the others may have ``MAX_LISTED_VALUES``.
     Each of ``cells`` is a result column, and repeats over the labels that do not reach its fact.
     """
     check_request([cell.measure for cell in cells.values()], list(by.values()), (), run_date)
@@ -75,6 +78,9 @@ def _grid(tables: Mapping[str, DataFrame], labels: Mapping[str, str]) -> DataFra
     first, *others = labels
     grid = choices(first)
     for label in others:
-        listed = grid.withColumn(label, choices(label).agg(F.collect_list(label)).scalar())
+        values = materialize(choices(label))
+        if values.count() > MAX_LISTED_VALUES:
+            raise ValueError(f"{labels[label]} has too many values for any label but the first")
+        listed = grid.withColumn(label, values.agg(F.collect_list(label)).scalar())
         grid = listed.withColumn(label, F.explode(label))
     return grid
