@@ -66,7 +66,9 @@ def mix(
     A shard's rows come together, in an order that is shuffled within the task that holds it.
     """
     planned = _planned(rows, recipe, source, size, identity)
-    drawn = planned.select("row", "lot", "before", F.inline("draws")).repartition("shard")
+    # Shards are of one size, so they are dealt out in turn. Hashing would pile several on one task.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    drawn = planned.select("row", "lot", "before", F.inline("draws")).repartitionById(tasks, "shard")
     return unpacked(drawn.sortWithinPartitions("shard", F.xxhash64("lot", "before", "epoch")))
 
 

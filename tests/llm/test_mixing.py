@@ -64,6 +64,14 @@ def test_sources_come_near_their_targets_and_the_mix_follows_the_plan(spark, cor
     assert tally(collected(mixed), "doc_id") == +draws
 
 
+def test_as_many_shards_as_tasks_get_a_task_each(spark):
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = frame(spark, [(n, "word", "a") for n in range(1000 * tasks)], SCHEMA)
+    mixed = mix(table, Recipe(in_turn([1]), block_size=20, shard_size=1000), **columns())
+    loads = Counter(task for (task,) in mixed.select(F.spark_partition_id()).collect())
+    assert list(loads.values()) == pytest.approx([1000] * tasks, rel=0.15)
+
+
 def test_a_very_long_text_is_taken_whole(spark):
     table = frame(spark, [(1, "w " * 300_000, "a")], SCHEMA)
     (row,) = collected(plan_mix(table, Recipe(in_turn([1]), share=2), **columns()))
