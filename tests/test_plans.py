@@ -108,6 +108,19 @@ def test_a_day_of_a_stored_log_is_read_from_its_own_folder(spark, unruly_folder,
     assert re.search(r"PartitionFilters: \[[^]]*ingestion_date", planned(one_day))
 
 
+def test_audit_records_are_sorted_by_day_before_their_json_is_made(
+    spark, unruly_folder, all_stages, tmp_path
+):
+    name = "bronze_activity_events"
+    target = Lakehouse(spark, str(tmp_path)).table(name)
+
+    def load():
+        TABLES[name].load(open_tables(spark, unruly_folder), target)
+        return target.read()
+
+    assert re.search(r"AS raw_json.*\n.*Sort \[", all_stages(load)[1])
+
+
 def test_a_history_that_is_used_three_times_is_scanned_once(spark, sample_folder):
     plan = executed_plan(entry_points()["refresh_kpis"](spark, sample_folder))
     assert len(re.findall(r"FileScan parquet \[item_id.*display_name", plan)) == 1

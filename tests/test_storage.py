@@ -1,6 +1,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -24,6 +25,14 @@ def test_a_table_that_was_never_published_cannot_be_read(table):
         table.read()
 
 
+def test_stored_ids_take_little_more_than_half_their_length(spark, table):
+    ids = spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS id")
+    version = table.write(Change(ids))
+    (file,) = Path(table.path, version.load).glob("*.parquet")
+    assert pq.read_metadata(file).num_rows == 20_000
+    assert file.stat().st_size < 0.65 * 32 * 20_000
+
+
 def test_the_newest_version_is_found(table):
     for number in range(1, 20):
         table.publish(Version(number))
