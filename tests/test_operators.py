@@ -16,7 +16,7 @@ from govlake.operators.joins import join_within, lookup
 from govlake.operators.ordered import top, with_preceding
 from govlake.operators.salting import Salting
 from govlake.operators.trailing import trailing_counts
-from tests.support import assert_same_rows, day, fetch, frame, settings, tuples
+from tests.support import assert_same_rows, day, executed_plan, fetch, frame, settings, tuples
 
 EDGES = "source string, target string"
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": False}
@@ -213,5 +213,25 @@ def test_first_sightings_keep_ties_and_skip_known_keys(spark):
     assert_same_rows(first_sightings(rows, "key", "time", known), [(1, "a"), (1, "a"), (2, "b")])
 
 
+@pytest.mark.parametrize("max_window_rows", [3, 1000])
+def test_first_sightings_are_the_same_with_and_without_a_hot_key(spark, max_window_rows):
+    generator = random.Random(5)
+    times, keys = [None, 1, 2, 3], [None, *"abcdefgh"]
+    seen = [(generator.choice(times), generator.choice(keys), n % 3) for n in range(120)]
+    usable = [row for row in seen if row[0] and row[1] not in (None, "c")]
+    wanted = [row for row in usable if row[0] == min(t for t, key, _ in usable if key == row[1])]
+    rows = frame(spark, "time int, key string, value int", seen)
+    known = frame(spark, "key string", [("c",), (None,)])
+    first = first_sightings(rows, "key", "time", known, max_window_rows)
+    assert_same_rows(first, wanted)
+    assert ("Window" in executed_plan(first)) == (max_window_rows == 1000)
+
+
+def test_first_sightings_of_small_keys_take_one_shuffle(spark):
+    rows = spark.range(100, numPartitions=4).selectExpr("id % 10 AS key", "id AS time")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert executed_plan(first_sightings(rows, "key", "time")).count("Exchange") == 1
+
+
 def test_top_numbers_the_leading_rows(spark):
     assert tuples(top(spark.range(100), [F.desc("id")], 3)) == [(1, 99), (2, 98), (3, 97)]
