activity_access_audit: judge access by period instead of by day

Symptom: The audit shuffled over seven times its input and ran out of its disk allowance on 0.11 GB.
Evidence: Each user, item and day was copied for four kinds of grant, shuffled to the grants (131 MB) and regrouped (146 MB, 235 MB in one task).
Fix: Settle group grants once per item, cut each user's use of an item into periods with one basis, and join the events once to those, salted for busy users. Only the bounded table of salts is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1009 -> 649 s, shuffle 9.33 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 2.31 -> 2.77 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 875 -> 235 MB; at 6 GB of input CPU 3454 -> 2600 s, shuffle 57.94 -> 28.58 GB, spill 0.80 -> 0.00 GB, read 14.03 -> 16.90 GB, longest task 35 -> 14 s, peak JVM execution memory of a task 2115 -> 436 MB; with hot keys, at 1 GB of input CPU 1086 -> 942 s, shuffle 10.26 -> 6.25 GB, spill 0.01 -> 0.00 GB, read 2.11 -> 2.51 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 974 -> 472 MB.

@@ -97,6 +97,26 @@ def covered_periods(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return periods.selectExpr(*keys, "day AS valid_from", "valid_to")
 
 
+def with_gaps(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Periods that do not overlap and the gaps around them, told apart by ``is_covered``.
+
+    Every day lies in exactly one row of a key. The first gap has a null ``valid_from``.
+    """
+    by_day = Window.partitionBy(*keys).orderBy("valid_from")
+    ordered = periods.withColumns(
+        {"place": F.row_number().over(by_day), "next_start": F.lead("valid_from").over(by_day)}
+    )
+    parts = ordered.selectExpr(
+        *keys,
+        """stack(3,
+            place = 1, NULL, valid_from, false,
+            true, valid_from, valid_to, true,
+            valid_to IS NOT NULL, valid_to, next_start, false
+        ) AS (occurs, valid_from, valid_to, is_covered)""",
+    )
+    return parts.where("occurs").drop("occurs")
+
+
 def change_log(history: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Turn one-per-day versions into ``created``, ``changed``, ``returned`` and ``retired`` events.
 

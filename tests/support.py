@@ -155,3 +155,21 @@ def executed_plan(result: DataFrame) -> str:
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString()
     return plan.rpartition("\n+- == Initial Plan ==")[0] or plan
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """The rows that all shuffles of a result write when it is run."""
+
+    def written(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return written(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        children = node.children()
+        below = sum(written(children.apply(n)) for n in range(children.size()))
+        if node.nodeName() == "Exchange":
+            return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())

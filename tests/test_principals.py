@@ -1,12 +1,41 @@
 """Access audits on rows worked out by hand. All people and addresses are made up for the tests."""
 
-from govlake.operators.history import covered_periods
+import random
+
+from pyspark.sql import functions as F
+
+from govlake.operators.history import covered_periods, with_gaps
+from govlake.operators.salting import ROWS_PER_SALT
 from govlake.reports.principals import activity_access_audit, principal_access_review
-from tests.support import assert_same_rows, day, fetch, frame
+from tests.support import assert_same_rows, day, fetch, frame, settings, shuffled_rows, tuples
 
 VALID = "valid_from date, valid_to date"
 ROLE = "workspace_id string, principal_id string, user_principal_name string, principal_type string"
 SHARE = "item_id string, graph_id string, principal_identifier string, principal_type string"
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
+
+
+def audit_of(spark, events, items, roles, shares):
+    return activity_access_audit(
+        events,
+        frame(spark, f"item_id string, workspace_id string, {VALID}", items),
+        frame(spark, f"{ROLE}, {VALID}", roles),
+        frame(spark, f"{SHARE}, {VALID}", shares),
+    )
+
+
+def audit_of_one_user(spark, count, days):
+    """So many views of one item, spread over so many days."""
+    events = spark.range(count, numPartitions=4).selectExpr(
+        "string(id) AS event_id",
+        f"date_add(DATE '{day(1)}', int(id % {days})) AS date_id",
+        "'View' AS activity",
+        "'kim' AS user_id",
+        "'i' AS item_id",
+    )
+    roles = [("w", "kim", None, "User", day(3), day(5))]
+    shares = [("i", "team", None, "Group", day(2), None)]
+    return audit_of(spark, events, [("i", "w", day(1), None)], roles, shares)
 
 
 def test_overlapping_and_touching_versions_make_one_period(spark):
@@ -15,6 +44,15 @@ def test_overlapping_and_touching_versions_make_one_period(spark):
     assert_same_rows(covered_periods(versions, ["k"]), [(0, day(1), day(5)), (0, day(7), None)])
 
 
+def test_periods_and_their_gaps_hold_every_day_once(spark):
+    periods = [(0, day(1), day(5)), (0, day(7), None), (None, day(2), day(3))]
+    gaps = [(0, None, day(1)), (0, day(5), day(7)), (None, None, day(2)), (None, day(3), None)]
+    assert_same_rows(
+        with_gaps(frame(spark, f"k int, {VALID}", periods), ["k"]),
+        [(*row, row in periods) for row in periods + gaps],
+    )
+
+
 def test_an_event_takes_the_best_grant_of_its_day(spark):
     items = [("i", "w", day(1), day(8)), ("i", None, day(8), None)]
     roles = [
@@ -40,6 +78,56 @@ def test_an_event_takes_the_best_grant_of_its_day(spark):
     assert_same_rows(audit.select("event_id", "basis"), [(str(n), b) for n, b in enumerate(bases, 1)])
 
 
+def test_nulls_repeats_and_odd_periods_are_judged_as_event_by_event(spark):
+    pick = random.Random(3).choice
+    ids, names = [None, "", *"abcdef"], [None, "", "kim", "KIM", "Äda", "äda", "lu", "mo", "jo"]
+    days, kinds = [None, *map(day, range(1, 12))], [None, "Group", "None", *["User"] * 9]
+    events = [(pick([None, str(n)]), pick(days), None, pick(names), pick(ids)) for n in range(900)]
+    items = 2 * [(pick(ids), pick(ids), pick(days), pick(days)) for _ in range(40)]
+    spans = [(day(n), end) for n in range(1, 12) for end in (day(n), day(n + 1), day(n + 3), None)]
+    roles, shares = (
+        2 * [(*map(pick, (ids, names, names, kinds)), *pick(spans)) for _ in range(50)]
+        for _ in range(2)
+    )
+
+    def covering(versions, key, when):
+        own = [row for row in versions if key is not None and row[0] == key and row[-2]]
+        return [row for row in own if row[-2] <= when and (row[-1] is None or when < row[-1])]
+
+    def basis(user, item, workspace, when):
+        met = {"workspace": covering(roles, workspace, when), "direct": covering(shares, item, when)}
+        for way, grants in met.items():
+            if user.lower() in [alias and alias.lower() for row in grants for alias in row[1:3]]:
+                return way
+        types = {row[3] for grants in met.values() for row in grants}
+        return "unverified" if types & {"Group", "None"} else "none"
+
+    wanted = [
+        (event, when, activity, user, item, workspace, basis(user, item, workspace, when))
+        for event, when, activity, user, item in events
+        if when and user is not None
+        for workspace in {row[1] for row in covering(items, item, when)}
+    ]
+    assert len({row[-1] for row in wanted}) == 4
+    schema = "event_id string, date_id date, activity string, user_id string, item_id string"
+    assert_same_rows(audit_of(spark, frame(spark, schema, events), items, roles, shares), wanted)
+    assert_same_rows(audit_of(spark, frame(spark, schema, []), items, [], []), [])
+
+
+def test_daily_use_of_an_item_shuffles_little_more_than_its_events(spark):
+    with settings(spark, NO_BROADCAST):
+        assert 2000 <= shuffled_rows(audit_of_one_user(spark, 2000, days=1000)) < 2100
+
+
+def test_the_events_of_a_busy_user_on_one_item_are_spread_over_tasks(spark):
+    count = 8 * ROWS_PER_SALT
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        by_task = audit_of_one_user(spark, count, days=1).groupBy(F.spark_partition_id()).count()
+        sizes = [rows for (rows,) in tuples(by_task, "count")]
+    assert sum(sizes) == count
+    assert max(sizes) < count / 2
+
+
 def test_chained_aliases_make_one_principal_that_reaches_each_item_once(spark):
     roles = [
         ("w", "ID-1", "kim@example.org", "User", "Admin"),
