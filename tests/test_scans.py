@@ -1,16 +1,19 @@
 """How often loads read their rows. All events and items here are made up for the tests."""
 
 import uuid
+from contextlib import suppress
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from govlake.operators.salting import Salting
 from govlake.plans.catalog import TABLES
 from govlake.plans.daily import run_daily
-from govlake.plans.lakehouse import Lakehouse
+from govlake.plans.lakehouse import Lakehouse, Tables
 from govlake.reports.load_checks import counts_by
 from govlake.sources.feeds import FeedFolder
 from govlake.sources.fetches import Fetches
@@ -19,6 +22,8 @@ from tests.support import assert_same_rows, day, fetch, frame, land, tuples
 
 EVENTS = 600
 AUDIT_LOGS = ["bronze_activity_events", "silver_activity_events"]
+SUMMARIES = ["dim_date", "fact_item_lifecycle"]
+ITEMS = ["item-1", "item-2", "shared", "unused"]
 
 
 @pytest.fixture
@@ -43,8 +48,12 @@ def rows_read(spark, action) -> int:
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    rows = 0
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # A long session soon forgets its skipped stages, which read nothing.
+        with suppress(Py4JJavaError):
+            rows += core.statusStore().lastStageAttempt(stage).inputRecords()
+    return rows
 
 
 def land_events(folder, number):
@@ -62,6 +71,12 @@ def land_events(folder, number):
     land(folder, "activity_log", 2 * events)
 
 
+def assert_summaries_follow_from_the_feeds(spark, folder, lakehouse):
+    derived = Tables(FeedFolder(spark, str(folder)), run_date=day(9))
+    for name in SUMMARIES:
+        assert_same_rows(lakehouse.read(name), derived[name])
+
+
 def test_the_audit_logs_are_not_scanned_just_to_count_them(tmp_path, lakehouse, load):
     land_events(tmp_path, 1)
     bronze, silver = AUDIT_LOGS
@@ -131,3 +146,23 @@ def test_a_history_is_reported_whole_without_scanning_it(tmp_path, lakehouse, lo
         load(name)
         assert tuples(history.read_report()) == [counts]
     assert TABLES[name]._report(history, history.version()).inputFiles() == []
+
+
+def test_the_calendar_and_the_lifecycle_do_not_scan_a_fact_again(spark, tmp_path, lakehouse, load):
+    land_events(tmp_path, 1)
+    land(tmp_path, "item_scans", [{"item_id": key, "ingestion_ts": fetch(1)} for key in ITEMS])
+    load("fact_activity", "dim_item", "fact_refresh", "fact_item_job_history")
+    assert 0 < load(*SUMMARIES) < lakehouse.table("fact_activity").version().row_count / 4
+    assert_summaries_follow_from_the_feeds(spark, tmp_path, lakehouse)
+
+
+def test_a_load_stored_without_a_report_still_counts(spark, tmp_path, lakehouse, load, monkeypatch):
+    land(tmp_path, "item_scans", [{"item_id": key, "ingestion_ts": fetch(1)} for key in ITEMS])
+    fact = TABLES["fact_activity"]
+    for number, table in enumerate([replace(fact, tally=None), fact], start=1):
+        monkeypatch.setitem(TABLES, fact.name, table)
+        land_events(tmp_path, number)
+        load(*AUDIT_LOGS, fact.name)
+    load(*SUMMARIES)
+    assert len(lakehouse.table(fact.name).version().folders) == 2
+    assert_summaries_follow_from_the_feeds(spark, tmp_path, lakehouse)
